@@ -1,0 +1,229 @@
+"""Find the elements of one HTML page that CSS selectors name.
+
+Nesting cannot be matched by a regular expression, so this one step runs in Python. It only
+locates elements and returns their raw text and links; what they mean is decided in Spark.
+
+No tree is built. A page is read once, and what a tag does at a given place in the page is
+worked out once and remembered, so pages of one template cost a dictionary lookup per tag.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Sequence
+from html import unescape
+from html.entities import html5
+from typing import NamedTuple
+
+# HTML elements that never have content.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+
+# End tags that a start tag implies: start tag -> (elements it ends, elements that shield them).
+IMPLIED_ENDS = {
+    "a": (("a",), ("table",)),
+    "li": (("li",), ("ul", "ol")),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("tr",), ("table",)),
+    "body": (("head",), ()),
+    **dict.fromkeys("p div ul ol table h1 h2 h3 h4 h5 h6".split(), (("p",), ("table",))),
+}
+
+_MARKUP = re.compile(
+    r"""(<(?:
+          /[A-Za-z][^<>]*+>?
+        | (?i:script)(?=[\s/>]).*?(?:</(?i:script)(?=[\s/>])[^>]*+>?|\Z)
+        | (?i:style)(?=[\s/>]).*?(?:</(?i:style)(?=[\s/>])[^>]*+>?|\Z)
+        | [A-Za-z][^<>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^<>=]*+)*+>?
+        | !--.*?(?:-->|\Z)
+        | [!?][^>]*+>?
+    ))""",
+    re.DOTALL | re.VERBOSE,
+)
+_TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
+_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+_QUOTED_HREF = re.compile(r"""(<\w+(?:\s+[\w-]+="[^"]*")*?\s+href=")([^"]*)(".*)""", re.DOTALL)
+_SELF_CLOSED = re.compile(r"""(?:^<[^\s/>]+|["'\s])/>\Z""")
+_ENTITY = re.compile(r"&(?:#[0-9]{1,20}(?![0-9])|#[xX][0-9A-Fa-f]+|([A-Za-z][A-Za-z0-9]*))([;=]?)")
+_STEP = re.compile(r"""\s*(>?)\s*((?:[\w.#-]|\[[\w-]+(?:[*^]?="[^"]*")?\])+)""")
+_CONDITION = re.compile(r"""([.#]?)([\w-]+)|\[([\w-]+)(?:([*^]?=)"([^"]*)")?\]""")
+_COMPARE = {
+    "": lambda value, wanted: True,
+    "=": lambda value, wanted: value == wanted,
+    "^=": lambda value, wanted: value.startswith(wanted),
+    "*=": lambda value, wanted: wanted in value,
+    "~=": lambda value, wanted: wanted in value.split(),
+}
+_SHORTHAND = {"": ("<tag>", "="), ".": ("class", "~="), "#": ("id", "=")}
+_MOST_REMEMBERED_MOVES = 100_000
+
+
+def decode_text(text: str) -> str:
+    """Replace named and numeric entities, once."""
+    return _ENTITY.sub(lambda entity: unescape(entity[0]), text) if "&" in text else text
+
+
+def decode_attribute(value: str) -> str:
+    """Replace entities in an attribute, where ``&copy=1`` and ``&region`` are query parameters."""
+
+    def decoded(entity: re.Match) -> str:
+        name, ending = entity.groups()
+        return unescape(entity[0]) if name is None else html5.get(name + ending, entity[0])
+
+    return _ENTITY.sub(decoded, value) if "&" in value else value
+
+
+class Step(NamedTuple):
+    """One element of a selector: its (attribute, comparison, value) conditions."""
+
+    child_only: bool
+    conditions: tuple[tuple[str, str, str], ...]
+
+
+def selector_steps(selector: str) -> list[Step]:
+    """Split a selector made of tags, ``.class``, ``#id``, ``[attr]`` tests, spaces and ``>``."""
+    parts = _STEP.findall(selector)
+    if not parts or parts[0][0] or _STEP.sub("", selector).strip():
+        raise ValueError(f"unsupported selector: {selector!r}")
+    steps = []
+    for arrow, element in parts:
+        conditions = [
+            (*_SHORTHAND[sign], word if sign else word.lower()) if word else (name.lower(), test, value)
+            for sign, word, name, test, value in _CONDITION.findall(element)
+        ]
+        steps.append(Step(bool(arrow), tuple(conditions)))
+    return steps
+
+
+class _Place:
+    """A chain of open elements, and the (selector, step) pairs that its next child may match."""
+
+    def __init__(self, parent: _Place | None, tag: str, awaited: frozenset[tuple[int, int]]):
+        self.parent = parent
+        self.depth = parent.depth + 1 if parent else 0
+        self.innermost = {**parent.innermost, tag: self} if parent else {}
+        self.awaited = awaited
+        self.children = {}
+        self.moves = {}
+
+
+class Scan(NamedTuple):
+    """What one page holds.
+
+    ``matches`` has a list per selector of ``[start, end, href]`` in document order; the text
+    of a match is ``texts[start:end]``. ``faults`` names the kinds of broken markup met.
+    """
+
+    texts: list[str]
+    matches: list[list[list]]
+    faults: set[str]
+
+
+class Scanner:
+    """Matches a fixed list of selectors against page after page.
+
+    An end tag closes everything left open inside its element, a stray end tag is ignored, and a
+    tag without its ``>`` ends where the next begins. With ``implied_ends``, a new cell, row,
+    list item, link or paragraph also ends the one before it.
+    """
+
+    def __init__(self, selectors: Sequence[str], implied_ends: bool = True):
+        self._selectors = [selector_steps(selector) for selector in selectors]
+        self._implied_ends = IMPLIED_ENDS if implied_ends else {}
+        conditions = {c for steps in self._selectors for step in steps for c in step.conditions}
+        self._href_tests = [(_COMPARE[test], value) for name, test, value in conditions if name == "href" and test]
+        self._forget()
+
+    def scan(self, html: str) -> Scan:
+        """Read a whole page and return the matches of every selector."""
+        if self._remembered > _MOST_REMEMBERED_MOVES:
+            self._forget()
+        pieces = _MARKUP.split(html)
+        texts, tags = pieces[0::2], pieces[1::2]
+        matches, faults = [[] for _ in self._selectors], set()
+        if tags and not texts[-1] and not tags[-1].endswith(">"):
+            # The page stops inside this tag, so an id in its link may have lost digits.
+            tags.pop()
+            faults.add("half_written")
+        place, open_matches, open_depth = self._root, [], 0
+        for position, tag in enumerate(tags, 1):
+            place, kept_depth, matched, fault, href = place.moves.get(tag) or self._move(place, tag)
+            while open_depth > kept_depth:
+                match, open_depth = open_matches.pop()
+                match[1] = position
+            if matched:
+                match = [position, position, href]
+                for selector in matched:
+                    matches[selector].append(match)
+                if place.depth > kept_depth:
+                    match[1] = len(texts)
+                    open_matches.append((match, open_depth))
+                    open_depth = place.depth
+            if fault:
+                faults.add(fault)
+        if place.depth:
+            faults.add("unclosed")
+        return Scan(texts, matches, faults)
+
+    def _forget(self) -> None:
+        self._root = _Place(None, "", frozenset((index, 0) for index in range(len(self._selectors))))
+        self._remembered = 0
+
+    def _move(self, place: _Place, tag: str) -> tuple:
+        """Work out and remember what a tag does. Links that differ only in target share a move."""
+        link = _QUOTED_HREF.match(tag)
+        key = tag
+        if link:
+            before, href, after = link.groups()
+            href = decode_attribute(href) if "&" in href else href
+            key = (before, after, *[holds(href, value) for holds, value in self._href_tests])
+        move = place.moves.get(key)
+        if move is None:
+            move = place.moves[key] = self._interpret(place, tag)
+            self._remembered += 1
+        return (*move[:4], href) if link else move
+
+    def _interpret(self, place: _Place, tag: str) -> tuple:
+        """Return (next place, depth left open, selectors matched, fault, href) for a tag."""
+        head = _TAG_NAME.match(tag)
+        name = head[2].lower() if head else None
+        if name in (None, "script", "style"):
+            return place, place.depth, (), None, None
+        fault = None if tag.endswith(">") else "half_written"
+        if head[1]:
+            ended = place.innermost.get(name)
+            if ended is None:
+                return place, place.depth, (), fault or "misnested", None
+            return ended.parent, ended.depth - 1, (), fault or (None if ended is place else "unclosed"), None
+
+        ends, shields = self._implied_ends.get(name, ((), ()))
+        depths = {other: place.innermost[other].depth for other in ends + shields if other in place.innermost}
+        nearest = max(depths, key=depths.get, default=None)
+        if nearest in ends:
+            place, fault = place.innermost[nearest].parent, fault or "unclosed"
+
+        attributes = {"<tag>": name}
+        for attribute, *spellings in _ATTRIBUTE.findall(tag, head.end()):
+            attributes.setdefault(attribute.lower(), decode_attribute("".join(spellings)))
+        matched, awaited = self._advance(place.awaited, attributes)
+        inside = place
+        if name not in VOID_TAGS and not _SELF_CLOSED.search(tag):
+            inside = place.children.setdefault((name, awaited), _Place(place, name, awaited))
+        return inside, place.depth, matched, fault, attributes.get("href")
+
+    def _advance(self, awaited: frozenset, attributes: dict[str, str]) -> tuple[list[int], frozenset]:
+        """Return the selectors that an element completes, and the steps awaited inside it."""
+        matched, inside = [], set()
+        for selector, index in awaited:
+            steps = self._selectors[selector]
+            if not steps[index].child_only:
+                inside.add((selector, index))
+            if all(
+                name in attributes and _COMPARE[test](attributes[name], value)
+                for name, test, value in steps[index].conditions
+            ):
+                if index + 1 == len(steps):
+                    matched.append(selector)
+                else:
+                    inside.add((selector, index + 1))
+        return matched, frozenset(inside)

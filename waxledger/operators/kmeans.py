@@ -1,0 +1,232 @@
+"""K-means over a DataFrame of ``indices`` and ``numbers``.
+
+Each iteration is one Spark job: tasks tally their vectors against the centres, a shuffle adds
+the tallies up, and only those sums come back. MLlib's KMeans is not used because it refuses
+k = 1, cannot start from given centres, ignores weights when it seeds, gives another result
+under another partitioning, and reads the data anew for every k and seed.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from waxledger.functions import vector_math
+from waxledger.functions.vector_math import COST, MILLIONTHS, MOVED, SIZE, SUMS, Block
+from waxledger.sources import scratch
+
+# The arithmetic travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(vector_math)
+
+# Starting centres are chosen among this many vectors, as k-means|| chooses among its candidates.
+SEED_CANDIDATES = 2048
+SEED_TRIES = 5
+SEED_ITERATIONS = 15
+
+# A fit is done once moving its centres would save this share of the cost and move this share of the rows.
+COST_TOLERANCE = 0.001
+MOVED_TOLERANCE = 0.005
+MOST_ITERATIONS = 300
+
+# Centres are sent to every task; all fits of a pass together may have this many coordinates.
+MOST_COORDINATES = 1 << 24
+
+
+@dataclass(frozen=True, eq=False)
+class Fit:
+    """Centres, and the number, mean and summed squared distance of the vectors nearest to each."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+
+    @classmethod
+    def of_tally(cls, centres: np.ndarray, tally: np.ndarray, n_numbers: int) -> Fit:
+        """A centre without vectors stands in for their mean."""
+        sizes = tally[:, SIZE]
+        units = np.repeat([1, MILLIONTHS], [centres.shape[1] - n_numbers, n_numbers])
+        means = np.divide(tally[:, SUMS:], np.outer(sizes, units), out=centres.copy(), where=sizes[:, None] > 0)
+        return cls(centres, sizes.astype(np.int64), means, tally[:, COST])
+
+    @classmethod
+    def of_centres(cls, centres: Sequence[Sequence[float]] | np.ndarray) -> Fit:
+        """Centres that have not met any vectors."""
+        centres = np.array(centres, dtype=float)
+        return cls(centres, np.zeros(len(centres), np.int64), centres, np.zeros(len(centres)))
+
+    @property
+    def cost(self) -> float:
+        return math.fsum(self.costs)
+
+    @property
+    def savings(self) -> np.ndarray:
+        """What moving each centre to its mean would take off its cost."""
+        return self.sizes * np.square(self.means - self.centres).sum(axis=1)
+
+
+class Points:
+    """The distinct vectors of a DataFrame, weighted by how often they occur.
+
+    Catalogues repeat few combinations of labels, year and rating very often. Iterating over
+    each once gives the same fit as iterating over all rows, and no vector is ever a hot key.
+    """
+
+    def __init__(self, vectors: DataFrame, n_sparse: int, n_numbers: int):
+        counted = vectors.groupBy("indices", "numbers").agg(F.count("*").alias("weight"))
+        self._points = scratch.materialize(counted, "points")
+        self._n_numbers = n_numbers
+        self._width = n_sparse + n_numbers
+
+    def fit(self, k: int, seed: int = 0) -> Fit:
+        """Fit ``k`` clusters, or one per distinct vector if there are fewer. No cluster is empty."""
+        return self.fit_many([(k, seed)])[0]
+
+    def fit_many(self, runs: Sequence[tuple[int, int]], tries: int = SEED_TRIES) -> list[Fit]:
+        """Fit once for each (k, seed). All fits advance in the same passes over the data."""
+        if any(k < 1 for k, _ in runs):
+            raise ValueError("k must be at least 1")
+        candidates = self._candidates(max(SEED_CANDIDATES, *[4 * k for k, _ in runs]))
+        if candidates is None:
+            return [Fit.of_centres(np.empty((0, self._width))) for _ in runs]
+        moving = {run: self._seed(candidates, k, seed, tries) for run, (k, seed) in enumerate(runs)}
+        fits = {}
+        for _ in range(MOST_ITERATIONS):
+            if not moving:
+                break
+            questions = [(centres, fits[run].centres if run in fits else None) for run, centres in moving.items()]
+            for run, tally in zip(list(moving), self._tally(questions)):
+                fit = Fit.of_tally(moving.pop(run), tally, self._n_numbers)
+                if run in fits and _has_settled(fits[run], tally[:, MOVED].sum()):
+                    continue
+                fits[run] = fit
+                if not _is_fixed_point(fit):
+                    moving[run] = _next_centres(fit, candidates)
+        return [fits[run] for run in range(len(runs))]
+
+    def iterate(self, centres: Sequence[Sequence[float]] | np.ndarray, iterations: int) -> Fit:
+        """Run Lloyd's algorithm from given centres. They keep their numbers, and one without vectors stays put."""
+        fit = Fit.of_centres(centres)
+        if fit.centres.ndim != 2 or fit.centres.shape[1] != self._width:
+            raise ValueError(f"each centre must have {self._width} coordinates")
+        for _ in range(iterations + 1):
+            fit = Fit.of_tally(fit.means, self._tally([(fit.means, None)])[0], self._n_numbers)
+            if np.array_equal(fit.means, fit.centres):
+                break
+        return fit
+
+    def _tally(self, questions: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[np.ndarray]:
+        """One pass over all points: ``Block.tally`` for each (centres, earlier centres)."""
+        ends = np.cumsum([len(centres) for centres, _ in questions])
+        n_cells = int(ends[-1]) * (SUMS + self._width)
+        if n_cells > MOST_COORDINATES:
+            raise ValueError(f"{ends[-1]} centres of {self._width} coordinates are too large to send to every task")
+
+        def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            amounts = np.zeros(n_cells)
+            for block in (Block.of(batch) for batch in batches if batch.num_rows):
+                amounts += np.vstack([block.tally(*question) for question in questions]).ravel()
+            cells = np.flatnonzero(amounts)
+            yield pa.record_batch({"cell": cells, "amount": amounts[cells]})
+
+        partial = self._points.mapInArrow(tally_partition, "cell bigint, amount double")
+        cells, amounts = partial.groupBy("cell").sum("amount").toArrow().columns
+        total = np.zeros(n_cells)
+        total[cells.to_numpy()] = amounts.to_numpy()
+        return np.split(total.reshape(ends[-1], -1), ends[:-1])
+
+    def _candidates(self, size: int) -> Block | None:
+        """At most ``size`` points whose weights stand for all; None if there are no points.
+
+        This is priority sampling (Duffield, Lund and Thorup, JACM 2007). Its random numbers are
+        hashes of the vectors, so the choice is the same however the data is partitioned.
+        """
+        priority = F.expr("weight / (shiftrightunsigned(xxhash64(indices, numbers), 11) + 1) * pow(2, 53)")
+        ranked = self._points.withColumn("priority", priority).orderBy(F.desc("priority"), "indices", "numbers")
+        top = ranked.limit(size + 1).toArrow().combine_chunks()
+        if not top.num_rows:
+            return None
+        block = Block.of(top.slice(0, size).to_batches()[0])
+        threshold = top["priority"][size].as_py() if top.num_rows > size else 0
+        return block._replace(weights=np.maximum(block.weights, threshold))
+
+    def _seed(self, candidates: Block, k: int, seed: int, tries: int) -> np.ndarray:
+        """The cheapest of several k-means++ starts, each first settled on the candidates to save passes."""
+        random = np.random.default_rng(seed)
+        fits = []
+        for _ in range(tries):
+            centres = _spread_out(candidates, min(k, len(candidates.weights)), self._width, random)
+            for _ in range(SEED_ITERATIONS):
+                fit = Fit.of_tally(centres, candidates.tally(centres), self._n_numbers)
+                if _is_fixed_point(fit):
+                    break
+                centres = _next_centres(fit, candidates)
+            fits.append(fit)
+        return _next_centres(min(fits, key=lambda fit: fit.cost), candidates)
+
+
+def _spread_out(candidates: Block, k: int, width: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++: draw a few vectors far from the centres so far, and keep the one that helps most."""
+    centres, nearest = [], np.full(len(candidates.weights), np.inf)
+    for _ in range(k):
+        odds = candidates.weights * nearest if centres else candidates.weights
+        rows = random.choice(len(odds), 2 + int(math.log(k)) if centres else 1, p=odds / odds.sum())
+        drawn = np.array([candidates.dense(row, width) for row in rows])
+        distances = np.minimum(candidates.sq_distances(drawn), nearest)
+        best = (distances * candidates.weights).sum(axis=1).argmin()
+        centres.append(drawn[best])
+        nearest = distances[best]
+    return np.array(centres)
+
+
+def _next_centres(fit: Fit, candidates: Block) -> np.ndarray:
+    """The means, with each empty cluster restarted at the candidate farthest from all centres."""
+    centres = fit.means.copy()
+    for cluster in np.flatnonzero(fit.sizes == 0):
+        centres[cluster] = candidates.dense(candidates.sq_distances(centres).min(axis=0).argmax(), centres.shape[1])
+    return centres
+
+
+def _is_fixed_point(fit: Fit) -> bool:
+    return fit.sizes.all() and np.array_equal(fit.means, fit.centres)
+
+
+def _has_settled(fit: Fit, moved: float) -> bool:
+    """Whether a fit is good enough, given the weight that is nearer to the mean of another cluster."""
+    is_cheap = fit.savings.sum() <= COST_TOLERANCE * fit.cost
+    return fit.sizes.all() and is_cheap and moved <= MOVED_TOLERANCE * fit.sizes.sum()
+
+
+def _with_cluster_and(vectors: DataFrame, name: str, measure: Callable[[Block], tuple]) -> DataFrame:
+    """Replace the vector columns by ``cluster`` and one more measure, without a shuffle."""
+    kept = [column for column in vectors.schema if column.name not in ("indices", "numbers")]
+    schema = T.StructType(kept).add("cluster", T.IntegerType()).add(name, T.DoubleType())
+    names = schema.fieldNames()
+
+    def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (batch for batch in batches if batch.num_rows):
+            clusters, values = measure(Block.of(batch))
+            yield pa.record_batch([*batch.select(names[:-2]).columns, clusters.astype(np.int32), values], names)
+
+    return vectors.mapInArrow(measure_batches, schema)
+
+
+def assign(vectors: DataFrame, fit: Fit) -> DataFrame:
+    """Give each vector its ``cluster`` and its ``sq_distance`` to that cluster's mean. No centres, no rows."""
+    centres, means = fit.centres, fit.means
+    placeable = vectors.where(F.lit(len(centres) > 0))
+    return _with_cluster_and(placeable, "sq_distance", lambda block: block.placements(centres, means))
+
+
+def silhouettes(vectors: DataFrame, fit: Fit) -> DataFrame:
+    """Give each fitted vector its ``cluster`` and its exact ``silhouette`` under squared Euclidean distance."""
+    model = fit.centres, fit.means, fit.sizes, np.maximum(fit.costs - fit.savings, 0) / fit.sizes
+    return _with_cluster_and(vectors, "silhouette", lambda block: block.silhouettes(*model))
