@@ -1,0 +1,166 @@
+"""The command line: ``python -m waxledger <command>``."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from waxledger.plans.clustering.fitting import DEFAULT_K, run_assignment, run_clustering
+from waxledger.plans.crawl.backlog import publish_resume_queue
+from waxledger.plans.crawl.frontier import run_crawl_harvest
+from waxledger.plans.features.choice import FEATURES
+from waxledger.plans.harvest.jobs import HARVESTED_TABLES, run_harvest, run_merge
+from waxledger.plans.harvest.loading import copy_catalog
+from waxledger.plans.reports.charts import ALL_REPORTS, DEFAULT_REPORT, run_reports
+from waxledger.queries import QUERIES
+from waxledger.session import build_session
+from waxledger.sources import versions
+from waxledger.sources.jdbc import read_database_table
+from waxledger.sources.schemas import CATALOG_TABLES
+from waxledger.sources.store import Store, TableWriteError
+from waxledger.streaming.pages import start_harvest
+
+Arguments = argparse.Namespace
+
+# The locations that commands take, and what each is.
+LOCATIONS = {
+    "pages": "Parquet file or folder of raw pages",
+    "data": "folder of tables, such as a store",
+    "store": "folder of the catalogue store; created if missing",
+    "progress": "folder in which the stream records how far it got",
+    "model": "folder of saved clustering models",
+    "output": "folder in which the result is published as a new version",
+}
+
+
+def _harvest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Harvest raw pages into a store."""
+    return run_harvest(spark, args.pages, args.store)
+
+
+def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fill a store with an existing catalogue, then with raw pages, and count what they added."""
+    return run_merge(spark, args.pages, args.data, args.store)
+
+
+def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Harvest only the pages that the start listings lead to."""
+    return run_crawl_harvest(spark, args.pages, args.store, args.start_url)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Harvest page files as they arrive, going on from the last run."""
+    options = {"files_per_batch": args.files_per_batch, "follow": args.follow}
+    start_harvest(spark, args.pages, args.store, args.progress, **options).awaitTermination()
+    return Store(spark, args.store).row_counts(HARVESTED_TABLES)
+
+
+def _queue(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the urls that a stopped crawl still has to fetch."""
+    return publish_resume_queue(spark, args.data, args.output)
+
+
+def _import(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Copy a catalogue from a relational database into a store."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    store = Store(spark, args.store)
+    copy_catalog({table: read_database_table(spark, args.url, table, properties) for table in CATALOG_TABLES}, store)
+    return store.row_counts(CATALOG_TABLES)
+
+
+def _report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a standard report, or all of them, as chart series."""
+    return run_reports(spark, args.data, args.output, ALL_REPORTS if args.name == "all" else [args.name])
+
+
+def _cluster(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cluster the stored releases and save the model."""
+    options = {"seed": args.seed, "whole_labels": args.whole_labels}
+    return run_clustering(spark, args.data, args.model, args.k, args.features, **options)
+
+
+def _assign(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Place the releases of raw pages that are not stored yet in the clusters of a saved model."""
+    return versions.publish(run_assignment(spark, args.pages, args.data, args.model), args.output)
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a named query."""
+    rows = QUERIES[args.name](spark, args.data)
+    return versions.publish(rows, args.output) if args.output else rows
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"must be a whole number of at least 1, not {text!r}")
+    return int(text)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="waxledger", description="Harvest, report on and cluster a music catalogue.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def command(name: str, run: Callable, *locations: str) -> argparse.ArgumentParser:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for location in locations:
+            sub.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
+        sub.add_argument("--show", type=_positive, default=20, metavar="ROWS", help="rows of the result to print")
+        return sub
+
+    command("harvest", _harvest, "pages", "store")
+    command("merge", _merge, "pages", "data", "store")
+
+    crawl = command("crawl", _crawl, "pages", "store")
+    crawl.add_argument("--start-url", action="append", help="may be repeated; default: page 1 of every search")
+
+    stream = command("stream", _stream, "pages", "store", "progress")
+    stream.add_argument("--files-per-batch", type=_positive, help="default: all files that have arrived")
+    stream.add_argument("--follow", action="store_true", help="keep waiting for files instead of ending when caught up")
+
+    command("queue", _queue, "data", "output")
+
+    database = command("import", _import, "store")
+    database.add_argument("--url", required=True, help="JDBC url of the database")
+    database.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
+
+    report = command("report", _report, "data", "output")
+    report.add_argument("name", nargs="?", default=DEFAULT_REPORT, choices=[*ALL_REPORTS, "all"])
+
+    cluster = command("cluster", _cluster, "data", "model")
+    cluster.add_argument("-k", type=_positive, default=DEFAULT_K, help="number of clusters")
+    cluster.add_argument("--features", nargs="+", choices=FEATURES, default=FEATURES)
+    cluster.add_argument("--seed", type=int, default=0)
+    cluster.add_argument("--whole-labels", action="store_true", help="use whole genre and style names, not their words")
+
+    command("assign", _assign, "pages", "data", "model", "output")
+
+    query = command("query", _query, "data")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that the list command shows")
+    query.add_argument("--output", help=LOCATIONS["output"])
+
+    commands.add_parser("list", help="List the named queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and print the start of its result. Returns the exit status."""
+    args = build_parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in QUERIES.items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return 0
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    try:
+        args.run(build_session(), args).show(args.show, truncate=100)
+    except (ValueError, FileNotFoundError, TableWriteError, AnalysisException) as error:
+        print(f"waxledger: {error}", file=sys.stderr)
+        return 1
+    return 0

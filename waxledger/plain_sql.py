@@ -2,26 +2,31 @@
 
 The ``.sql`` files lie beside the code that they describe and are never run on Spark. They are a
 second, independent statement of each result, and the tests hold the two against each other.
-``${name}`` in a file stands for the query in ``name.sql``.
+``${name}`` in a file stands for the result of ``name.sql``.
 """
 
 from __future__ import annotations
 
-import re
 from functools import cache
 from pathlib import Path
+from string import Template
 
 
 @cache
-def _sql_files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
+def _statements() -> dict[str, Template]:
+    return {path.stem: Template(path.read_text(encoding="utf-8")) for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _expanded(name: str) -> str:
-    text = _sql_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda included: f"(\n{_expanded(included[1])})", text)
+def _with_those_used(name: str) -> list[str]:
+    """A statement's name, after the names of all that it builds on."""
+    used = [earlier for direct in _statements()[name].get_identifiers() for earlier in _with_those_used(direct)]
+    return [*dict.fromkeys(used), name]
 
 
 def plain_sql(name: str) -> str | None:
     """The SQL for a named query, over views named like the tables; None if SQL cannot state it."""
-    return _expanded(name) if name in _sql_files() else None
+    if name not in _statements():
+        return None
+    names = {used: used for used in _with_those_used(name)}
+    steps = ",\n".join(f"{used} AS (\n{_statements()[used].safe_substitute(names)})" for used in names)
+    return f"WITH {steps}\nSELECT * FROM {name}"

@@ -17,7 +17,7 @@ from waxledger.plans.pages import site
 from waxledger.plans.pages.parsing import parse_records
 from waxledger.sources import scratch
 from waxledger.sources.schemas import CRAWL_PAGES, RELEASE_GENRES, RELEASE_STYLES, RELEASES
-from waxledger.sources.tables import read_tables
+from waxledger.sources.tables import read_path, read_table, read_tables
 
 DEFAULT_K = 8
 REFRESH_ITERATIONS = 10
@@ -62,6 +62,13 @@ def place_new_releases(release_pages: DataFrame, stored_releases: DataFrame, mod
     return model.assign(model.space.vectors(with_terms(new, labels, model.space.choice)))
 
 
+def run_assignment(spark: SparkSession, pages_path: str, data_dir: str, model_dir: str) -> DataFrame:
+    """Place the releases at ``pages_path`` that ``data_dir`` lacks, with the latest model in ``model_dir``."""
+    model = ClusterModel.load(spark, model_dir)
+    release_pages = parse_release_pages(read_path(spark, pages_path, CRAWL_PAGES))
+    return place_new_releases(release_pages, read_table(spark, data_dir, RELEASES), model)
+
+
 def cluster_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the releases that have a genre and a style into eight clusters by label words, year and rating."""
     return run_clustering(spark, data_dir, scratch.new_folder(spark, "model"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.functions.numbers import exact_mean
+from waxledger.functions.vector_math import MILLIONTHS
 from waxledger.operators import kmeans
 from waxledger.operators.combine import union_all
 from waxledger.plans.clustering.fitting import DEFAULT_K
@@ -65,15 +66,22 @@ def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
 def single_cluster_centre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean release vector, which is the fit for k = 1, and each feature's part of its cost.
 
-    Zeros are never spelt out: their share of the cost follows from how many vectors lack the entry.
+    Both follow from the sum and the sum of squares of a feature, to which its zeros add nothing.
+    The sums are taken in whole millionths, so subtracting them loses no precision.
     """
     space, vectors = learn_vectors(spark, data_dir, FeatureChoice.of())
-    listed = space.entries(vectors).groupBy("feature_index")
-    moments = listed.agg(F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
-    named = moments.withColumn("share", F.try_divide("n", F.lit(vectors.count()))).join(
-        space.feature_names(), "feature_index"
+    sums = (
+        space.entries(vectors)
+        .withColumn("units", F.rint(F.col("value") * MILLIONTHS).cast("decimal(9,0)"))
+        .groupBy("feature_index")
+        .agg(F.sum("units").alias("total"), F.sum(F.col("units") * F.col("units")).alias("squares"))
+    )
+    n, total = F.lit(vectors.count()), F.col("total")
+    return sums.join(space.feature_names(), "feature_index").select(
+        "feature",
+        (total.cast("double") / n / MILLIONTHS).alias("centre"),
+        ((n * F.col("squares") - total * total).cast("double") / n / MILLIONTHS**2).alias("cost"),
     )
-    return named.selectExpr("feature", "mean * share AS centre", "n * (variance + mean * mean * (1 - share)) AS cost")
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

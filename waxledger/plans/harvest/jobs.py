@@ -26,11 +26,13 @@ def run_harvest(spark: SparkSession, pages_path: str, store_dir: str) -> DataFra
     return store.row_counts(HARVESTED_TABLES)
 
 
-def merge_crawl(pages: DataFrame, catalog: Mapping[Table, DataFrame], store: Store) -> DataFrame:
-    """Fill a store with a catalogue and then with a new crawl; return what the crawl did to each given table.
+def run_merge(spark: SparkSession, pages_path: str, data_dir: str, store_dir: str) -> DataFrame:
+    """Fill a store with the catalogue in ``data_dir``, then with a new crawl; return what each table gained.
 
     Inserts are counted from the written tables and not by accumulators, which a retried stage inflates.
     """
+    pages, catalog = read_path(spark, pages_path, CRAWL_PAGES), read_catalog(spark, data_dir)
+    store = Store(spark, store_dir)
     loading.copy_catalog(catalog, store)
     before = {table: store.read(table) for table in catalog}
     with loading.staged_pages(pages) as parsed:
@@ -40,7 +42,7 @@ def merge_crawl(pages: DataFrame, catalog: Mapping[Table, DataFrame], store: Sto
             n_before, n_after = before[table].count(), store.read(table).count()
             return table.name, n_before, loading.offered_rows(parsed, table).count(), n_after - n_before, n_after
 
-        return local_table(store.spark, map_concurrently(store.spark, summary, catalog), MERGE_SUMMARY)
+        return local_table(spark, map_concurrently(spark, summary, catalog), MERGE_SUMMARY)
 
 
 def refresh_charts(pages: DataFrame, catalog: Mapping[Table, DataFrame], store: Store, charts_dir: str) -> DataFrame:
@@ -67,8 +69,7 @@ def harvest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_into_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new crawl into a copy of the stored catalogue and count what each table gained."""
-    store = Store(spark, scratch.new_folder(spark, "store"))
-    return merge_crawl(read_table(spark, data_dir, CRAWL_PAGES), read_catalog(spark, data_dir), store)
+    return run_merge(spark, CRAWL_PAGES.path(data_dir), data_dir, scratch.new_folder(spark, "store"))
 
 
 def harvest_to_charts(spark: SparkSession, data_dir: str) -> DataFrame:
