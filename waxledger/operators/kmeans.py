@@ -97,20 +97,22 @@ class Points:
         candidates = self._candidates(max(SEED_CANDIDATES, *[4 * k for k, _ in runs]))
         if candidates is None:
             return [Fit.of_centres(np.empty((0, self._width))) for _ in runs]
-        moving = {run: self._seed(candidates, k, seed, tries) for run, (k, seed) in enumerate(runs)}
-        fits = {}
-        for _ in range(MOST_ITERATIONS):
+        starts = [self._seed(candidates, k, seed, tries) for k, seed in runs]
+        # Starts come from the candidates alone. No fit ends on them: all data moves them at least once.
+        tallies = self._tally([(start, None) for start in starts])
+        fits = [Fit.of_tally(start, tally, self._n_numbers) for start, tally in zip(starts, tallies)]
+        settled = set()
+        for iteration in range(MOST_ITERATIONS):
+            moving = [run for run, fit in enumerate(fits) if run not in settled and not _is_fixed_point(fit)]
             if not moving:
                 break
-            questions = [(centres, fits[run].centres if run in fits else None) for run, centres in moving.items()]
-            for run, tally in zip(list(moving), self._tally(questions)):
-                fit = Fit.of_tally(moving.pop(run), tally, self._n_numbers)
-                if run in fits and _has_settled(fits[run], tally[:, MOVED].sum()):
-                    continue
-                fits[run] = fit
-                if not _is_fixed_point(fit):
-                    moving[run] = _next_centres(fit, candidates)
-        return [fits[run] for run in range(len(runs))]
+            moves = [(_next_centres(fits[run], candidates), fits[run].centres) for run in moving]
+            for run, (centres, _), tally in zip(moving, moves, self._tally(moves)):
+                if iteration > 0 and _has_settled(fits[run], tally[:, MOVED].sum()):
+                    settled.add(run)
+                else:
+                    fits[run] = Fit.of_tally(centres, tally, self._n_numbers)
+        return fits
 
     def iterate(self, centres: Sequence[Sequence[float]] | np.ndarray, iterations: int) -> Fit:
         """Run Lloyd's algorithm from given centres. They keep their numbers, and one without vectors stays put."""

@@ -1,25 +1,3 @@
-WITH paired AS (
-    SELECT
-        page_id, id_artist,
-        unnest(list_zip(track_hrefs, track_titles, durations, true)) AS track,
-        generate_subscripts(track_hrefs, 1) AS position
-    FROM ${parsed_pages}
-    WHERE intact
-),
-tracks AS (
-    SELECT
-        *,
-        try_cast(regexp_extract(split_part(track[1], '/', 3), '^[0-9]{1,18}$') AS BIGINT) AS id_composition,
-        regexp_extract(trim(track[3]), '^(?:([0-9]{1,4}):)?([0-9]{1,4}):([0-9]{1,4})$', ['h', 'm', 's']) AS clock
-    FROM paired
-)
-SELECT
-    id_composition,
-    id_artist,
-    translate(track[2], '"''', '') AS name,
-    coalesce(try_cast(clock.h AS INTEGER), 0) * 3600
-        + try_cast(clock.m AS INTEGER) * 60
-        + try_cast(clock.s AS INTEGER) AS length
-FROM tracks
-WHERE id_composition IS NOT NULL
+SELECT id_composition, id_artist, name, length
+FROM ${offered_tracks}
 QUALIFY row_number() OVER (PARTITION BY id_composition ORDER BY page_id, position) = 1
