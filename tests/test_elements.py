@@ -6,7 +6,8 @@ from html import escape
 
 import pytest
 
-from waxledger.operators.elements import HREF, LINK, every, first, pick_elements
+from waxledger.functions.picks import HREF, LINK, every, first
+from waxledger.operators.elements import pick_elements
 from waxledger.sources.tables import local_table
 
 

@@ -2,50 +2,25 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-from operator import itemgetter
+import math
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from waxledger.functions import html_scan
-from waxledger.functions.html_scan import Scanner, decode_text
-from waxledger.operators.sizing import spread_small_input
+from waxledger.functions import markup, picks
+from waxledger.functions.markup import Markup
+from waxledger.functions.picks import Pick, take
+from waxledger.operators.sizing import MEGABYTE, spread_small_input
 
-# The scanner travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(html_scan)
+# These two travel with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(picks)
 
-TEXT = "text"
-HREF = "href"
-LINK = {"href": HREF, "text": TEXT}
-
-
-@dataclass(frozen=True)
-class Pick:
-    """Which elements to find and what to take from each.
-
-    ``take`` is ``TEXT``, ``HREF`` or a mapping that gives a struct. The values of a mapping may
-    be picks again; these look inside the element only.
-    """
-
-    selector: str
-    take: str | Mapping[str, str | Pick]
-    only_first: bool
-
-
-def first(selector: str, take: str | Mapping = TEXT) -> Pick:
-    """The first match in document order, or null."""
-    return Pick(selector, take, only_first=True)
-
-
-def every(selector: str, take: str | Mapping = TEXT) -> Pick:
-    """An array of all matches in document order."""
-    return Pick(selector, take, only_first=False)
+# Pages are read in blocks of about this size; the arrays of a block take some five times as much.
+BLOCK_BYTES = 16 * MEGABYTE
 
 
 def _data_type(wanted: Pick | Mapping | str) -> T.DataType:
@@ -56,54 +31,30 @@ def _data_type(wanted: Pick | Mapping | str) -> T.DataType:
     return T.StringType()
 
 
-def _reader(wanted: Pick | Mapping | str, selectors: list[str], scope: str = "") -> Callable:
-    """Build ``read(scan, element)`` for a value, adding the selectors it needs to ``selectors``."""
-    if wanted == HREF:
-        return lambda scan, element: element[2]
-    if wanted == TEXT:
-        return lambda scan, element: "".join(map(decode_text, scan.texts[element[0] : element[1]]))
-    if isinstance(wanted, Mapping):
-        parts = [_reader(part, selectors, scope) for part in wanted.values()]
-        return lambda scan, element: tuple([read(scan, element) for read in parts])
-
-    index, only_first, start_of = len(selectors), wanted.only_first, itemgetter(0)
-    selectors.append(f"{scope} {wanted.selector}")
-    read_match = _reader(wanted.take, selectors, selectors[index])
-
-    def read_matches(scan, element):
-        matches = scan.matches[index]
-        if element:
-            start, end, _ = element
-            matches = matches[bisect_right(matches, start, key=start_of) : bisect_right(matches, end - 1, key=start_of)]
-        if only_first:
-            return read_match(scan, matches[0]) if matches else None
-        return [read_match(scan, match) for match in matches]
-
-    return read_matches
-
-
 def pick_elements(
-    pages: DataFrame, picks: Mapping[str, Pick], *, keep_html: bool = False, implied_ends: bool = True
+    pages: DataFrame, wanted: Mapping[str, Pick], *, keep_html: bool = False, implied_ends: bool = True
 ) -> DataFrame:
-    """Replace the ``html`` column by one column per pick, reading each page once.
+    """Replace the ``html`` column by one column per pick, reading each page once and to its end.
 
     A text is all text inside the element, untrimmed; entities are decoded in texts and links.
-    Comments, scripts and styles hold neither elements nor text. Null html matches nothing. The
-    added column ``markup_faults`` lists the kinds of broken markup that had to be forgiven.
+    Comments, scripts and styles hold neither elements nor text. Null html matches nothing.
+
+    Broken markup is forgiven, and its kinds are listed in the added column ``markup_faults``. An
+    element left open ends with its parent; with ``implied_ends``, also where the next cell, row,
+    list item, link or paragraph begins.
     """
-    selectors = []
-    readers = [_reader(pick, selectors) for pick in picks.values()]
-    readers.append(lambda scan, _: sorted(scan.faults))
-    scanner = Scanner(selectors, implied_ends)
-    added = _data_type(picks).add("markup_faults", T.ArrayType(T.StringType()))
-    added_type = to_arrow_type(added)
     kept = [column for column in pages.schema if keep_html or column.name != "html"]
-    kept_names = [column.name for column in kept]
+    schema = T.StructType([*kept, *_data_type(wanted)]).add("markup_faults", T.ArrayType(T.StringType()))
+    names, n_kept = schema.fieldNames(), len(kept)
 
-    def scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pick_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scans = (scanner.scan(html.as_py() or "") for html in batch["html"])
-            found = pa.array([tuple([read(scan, None) for read in readers]) for scan in scans], added_type)
-            yield pa.record_batch(batch.select(kept_names).columns + found.flatten(), kept_names + added.names)
-
-    return spread_small_input(pages).mapInArrow(scan_batches, T.StructType([*kept, *added]))
+            n_rows = math.ceil((batch.num_rows + 1) / (batch.nbytes // BLOCK_BYTES + 1))
+            for start in range(0, batch.num_rows, n_rows):
+                block = batch.slice(start, n_rows)
+                tags = Markup(block["html"], implied_ends)
+                found = take(wanted, tags, tags.roots).flatten()
+                faults = pa.array(map(sorted, tags.faults), pa.list_(pa.string()))
+                yield pa.record_batch([*block.select(names[:n_kept]).columns, *found, faults], names)
+
+    return spread_small_input(pages).mapInArrow(pick_from_batches, schema)

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.functions.picks import LINK, every
 from waxledger.functions.times import utc_day
-from waxledger.operators.elements import LINK, every, pick_elements
+from waxledger.operators.elements import pick_elements
 from waxledger.plans.pages.parsing import RECORD_ACTIONS, of_action, parse_pages
 from waxledger.sources.schemas import CRAWL_PAGES, WEB_PAGES
 from waxledger.sources.tables import read_table

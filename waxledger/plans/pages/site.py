@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from waxledger.operators.elements import HREF, LINK, every, first
+from waxledger.functions.picks import HREF, LINK, every, first
 
 BASE_URL = "https://catalog.example"
 
