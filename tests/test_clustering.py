@@ -50,6 +50,7 @@ def check_assignments(assignments, catalog, k=8):
         (fitting.cluster_releases, ALL_FEATURES),
         (fitting.cluster_releases_numeric, NUMBERS),
         (fitting.cluster_releases_by_genre, ["genre"]),
+        (fitting.cluster_releases_by_style, ["style"]),
     ],
 )
 def test_releases_are_well_partitioned(spark, data_dir, query, features):
@@ -62,6 +63,16 @@ def test_any_k_and_choice_of_features_can_be_fitted(spark, tiny_dir, tmp_path, k
     check_assignments(assignments, DenseCatalog(tiny_dir, features), k)
 
 
+def test_releases_are_clustered_straight_from_their_pages(spark, tiny_dir, tmp_path):
+    links = rows_of(sql_result(tiny_dir, "extract_label_links"))
+    labels = {
+        f"release_{wanted}s": [(release, name) for kind, release, label_type, name in links if (kind, label_type) == ("release", wanted)]
+        for wanted in ("genre", "style")
+    }
+    harvested = write_tables(tmp_path, releases=rows_of(sql_result(tiny_dir, "extract_releases")), **labels)
+    check_assignments(fitting.cluster_harvested_releases(spark, tiny_dir), DenseCatalog(harvested))
+
+
 def test_the_passes_over_the_data_mend_a_start_from_very_few_candidates(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(kmeans, "SEED_CANDIDATES", 40)
     check_assignments(fitting.cluster_releases(spark, sample_dir), DenseCatalog(sample_dir))

@@ -13,14 +13,17 @@ from waxledger.plans.features.choice import FEATURES, NUMBERS, FeatureChoice
 from waxledger.plans.features.labels import with_terms
 from waxledger.plans.features.vectors import learn_vectors
 from waxledger.plans.harvest import entities
+from waxledger.plans.harvest.loading import harvest_pages
 from waxledger.plans.pages import site
 from waxledger.plans.pages.parsing import parse_records
 from waxledger.sources import scratch
 from waxledger.sources.schemas import CRAWL_PAGES, RELEASE_GENRES, RELEASE_STYLES, RELEASES
+from waxledger.sources.store import Store
 from waxledger.sources.tables import read_path, read_table, read_tables
 
 DEFAULT_K = 8
 REFRESH_ITERATIONS = 10
+FEATURE_TABLES = (RELEASES, RELEASE_GENRES, RELEASE_STYLES)
 
 
 def run_clustering(
@@ -49,8 +52,7 @@ def run_clustering(
 
 def parse_release_pages(pages: DataFrame) -> DataFrame:
     """The intact release pages with all that a vector is made from, as a working table."""
-    elements = entities.elements_needed([RELEASES, RELEASE_GENRES, RELEASE_STYLES])
-    records = parse_records(pages, elements, [site.RELEASE])
+    records = parse_records(pages, entities.elements_needed(FEATURE_TABLES), [site.RELEASE])
     return scratch.materialize(records.drop("url", "final_url", "fetched_at"), "release-pages")
 
 
@@ -84,6 +86,18 @@ def cluster_releases_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_clustering(spark, data_dir, scratch.new_folder(spark, "model"), features=["genre"])
 
 
+def cluster_releases_by_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the releases that have a style into eight clusters by their style words alone."""
+    return run_clustering(spark, data_dir, scratch.new_folder(spark, "model"), features=["style"])
+
+
+def cluster_harvested_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw pages alone to eight saved clusters, as for a first crawl that has no catalogue yet."""
+    store = Store(spark, scratch.new_folder(spark, "store"))
+    harvest_pages(read_table(spark, data_dir, CRAWL_PAGES), store, FEATURE_TABLES)
+    return run_clustering(spark, store.folder, f"{store.folder}/model")
+
+
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the saved eight-cluster model: every coordinate of every centre by name, with cluster size and cost."""
     model_dir = scratch.new_folder(spark, "model")

@@ -88,6 +88,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         fitting.cluster_releases,
         fitting.cluster_releases_numeric,
         fitting.cluster_releases_by_genre,
+        fitting.cluster_releases_by_style,
+        fitting.cluster_harvested_releases,
         fitting.cluster_centres,
         fitting.cluster_from_given_centres,
         fitting.assign_harvested_releases,
