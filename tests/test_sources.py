@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from tests.support.compare import rows_of
-from tests.support.datasets import write_tables
+from tests.support.datasets import write_rows, write_tables
 from waxledger.plans.audits.integrity import catalog_load_profile
 from waxledger.sources import scratch, versions
 from waxledger.sources.jdbc import read_database_table
@@ -49,6 +49,15 @@ def test_a_store_keeps_the_row_it_has_and_a_read_is_a_snapshot(spark, tmp_path):
     assert rows_of(earlier) == [(1, None)]
 
 
+def test_what_a_killed_write_left_behind_is_not_added_to_its_rerun(spark, tmp_path):
+    # Made up for the test: the output of a task that finished just before its whole job was killed.
+    left_behind = Path(ARTISTS.path(tmp_path), "_temporary/0/task_202403010000_0001_m_000000/part-00000-old.parquet")
+    write_rows(left_behind, ARTISTS, [(1, "A")])
+    store = Store(spark, str(tmp_path))
+    store.insert_absent(ARTISTS, local_table(spark, [(1, "A"), (2, "B")], ARTISTS.schema))
+    assert rows_of(store.read(ARTISTS)) == [(1, "A"), (2, "B")]
+
+
 def test_a_store_refuses_rows_of_another_type(spark, tmp_path):
     with pytest.raises(SchemaError):
         Store(spark, str(tmp_path)).insert_absent(ARTISTS, local_table(spark, [], "id_artist int, name string"))
