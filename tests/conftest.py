@@ -53,6 +53,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(sizing, "SPREAD_BYTES_PER_CORE", -1)
     monkeypatch.setattr(dedupe, "SMALL_OFFER_BYTES", -1)
+    monkeypatch.setattr(dedupe, "FEW_WIDE_BYTES", -1)
     monkeypatch.setattr(frontier, "SMALL_FRONTIER_BYTES", -1)
     monkeypatch.setattr(vocabulary, "MOST_BROADCAST_TERMS", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

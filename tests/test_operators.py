@@ -2,10 +2,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import plan_of, rows_of
-from waxledger.operators import dedupe, sizing
+from waxledger.operators import dedupe, key_filter, sizing
 from waxledger.operators.combine import map_concurrently
-from waxledger.operators.counting import count_classes, number_rows, top_per_group
-from waxledger.operators.skew import salted_join
+from waxledger.operators.counting import count_classes, count_tables, number_rows, top_per_group
+from waxledger.operators.name_sets import WORD, NameSets, united
+from waxledger.operators.skew import salted_join, salts_of_hot_keys
 from waxledger.operators.vocabulary import Vocabulary
 from waxledger.sources import scratch
 from waxledger.sources.tables import local_table
@@ -40,6 +41,24 @@ def test_a_salted_join_shares_a_hot_key_among_the_tasks(spark, as_if_large, unco
     assert largest_share(salted_join(rows, counts, "key")) < 0.2
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_still_split(spark, as_if_large, uncoalesced):
+    rows = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id < 10000, 0, id) AS key", "id")
+    joined = salted_join(rows, rows.groupBy("key").count(), "key")
+    assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count("count")).collect()) < 8_000
+
+
+def test_only_hot_keys_get_salts_and_in_proportion_to_their_share(spark):
+    rows = spark.range(0, 40_000, numPartitions=40).selectExpr(
+        "CASE WHEN id % 100 < 45 THEN -1 WHEN id % 100 < 55 THEN NULL ELSE id END AS key"
+    )
+    assert salts_of_hot_keys(rows, "key") == {-1: 58, None: 13}
+    assert salts_of_hot_keys(spark.range(40_000), "id") == salts_of_hot_keys(spark.range(0), "id") == {}
+
+
+def test_a_join_without_hot_keys_is_not_salted(spark, as_if_large):
+    assert "salt" not in plan_of(salted_join(spark.range(1000), spark.range(1000), "id"))
+
+
 def test_a_salted_join_refuses_to_keep_the_repeated_side(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), "id", "full")
@@ -62,6 +81,49 @@ def test_a_small_offer_filters_a_large_store_during_its_scan(spark, as_if_large,
     assert rows_of(absent) == [(-1, ""), (4, "2")]
 
 
+@pytest.mark.parametrize(("word_bits", "most_false_matches"), [(21, 0), (8, 18_000 // 20), (1, 18_000)])
+def test_a_key_filter_never_loses_a_match_however_full_it_is(spark, monkeypatch, word_bits, most_false_matches):
+    monkeypatch.setattr(key_filter, "WORD_BITS", word_bits)
+    rows = spark.range(20_000).selectExpr("id", "string(id % 7) AS role")
+    sides = rows, rows.where("id % 10 = 0"), ["id", "role"]
+    passed, missed = rows_of(key_filter.possible_matches(*sides)), rows_of(key_filter.certain_misses(*sides))
+    assert sorted(passed + missed) == rows_of(rows)
+    assert all(number % 10 for number, _ in missed)
+    assert len(passed) - 2_000 <= most_false_matches
+
+
+def test_wide_rows_come_once_and_only_the_contested_ones_are_shuffled(spark, as_if_large):
+    pages = spark.range(0, 5_000, numPartitions=4).selectExpr("id", "repeat(string(id), 20) AS html")
+    offered = scratch.materialize(pages.union(pages.where("id % 100 = 0")), "offered")
+    absent = dedupe.absent_wide_rows(offered, spark.range(-50, 150), ["id"])
+    assert rows_of(absent) == rows_of(pages.where("id >= 150"))
+    uncontested = plan_of(dedupe.absent_wide_rows(offered, spark.range(-50, 150), ["id"])).split("FileScan")[0]
+    assert "LeftAnti, BuildRight" in uncontested
+    assert "Exchange" not in uncontested
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_name_sets_unite_like_sets_also_beyond_one_word(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+    links = [(key, f"name {number}") for key in range(1, 9) for number in range(0, 150, key)] + [(8, "")] * 2
+    names = NameSets(local_table(spark, links, "key bigint, name string"), "key", "name")
+    by_parity = names.table.groupBy((F.col("key") % 2).alias("parity"), WORD).agg(united())
+    assert by_parity.count() == 6
+    assert rows_of(names.spell_out(by_parity, "name")) == sorted({(key % 2, name) for key, name in links})
+
+
+def test_tables_are_counted_even_if_empty(spark):
+    assert rows_of(count_tables({"none": spark.range(0), "some": spark.range(7)})) == [("none", 0), ("some", 7)]
+
+
+def test_a_middling_input_is_shuffled_only_if_its_scan_leaves_cores_idle(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TINY_BYTES_PER_CORE", 0)
+    rows = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
+    assert "Exchange" not in plan_of(sizing.spread_small_input(rows))
+    assert "Exchange" in plan_of(sizing.spread_small_input(rows.where("id < 2")))
+
+
 def test_only_a_small_input_is_shuffled_to_reach_all_cores(spark):
     assert "Exchange" in plan_of(sizing.spread_small_input(spark.range(10)))
     assert "Exchange" not in plan_of(sizing.spread_small_input(spark.range(10**12).where("id < 10")))

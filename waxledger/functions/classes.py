@@ -56,9 +56,14 @@ def script_kind(name: str, pattern: str = CYRILLIC_TEST) -> Column:
     return F.when(text.rlike(pattern), CYRILLIC_KIND).when(text.isNotNull(), LATIN_KIND)
 
 
-def alphabet(name: str) -> Column:
-    """The one alphabet that a name uses, else ``mixed`` or ``none``; null for null."""
+def alphabets_used(name: str) -> Column:
+    """The alphabets that occur in a name, separated by spaces; empty if none does, and null for null."""
     text = F.col(name)
-    used = F.concat_ws(" ", *[F.when(text.rlike(letters), label) for label, letters in ALPHABETS.items()])
-    one_or_mixed = F.nullif(F.regexp_replace(used, ".+ .+", "mixed"), F.lit(""))
-    return F.when(text.isNotNull(), F.coalesce(one_or_mixed, F.lit("none")))
+    used = [F.when(text.rlike(letters), label) for label, letters in ALPHABETS.items()]
+    return F.when(text.isNotNull(), F.concat_ws(" ", *used))
+
+
+def sole_alphabet(alphabets: str) -> Column:
+    """The one alphabet in a result of ``alphabets_used``, else ``mixed`` or ``none``; null for null."""
+    used = F.col(alphabets)
+    return F.when(used == "", "none").when(used.contains(" "), "mixed").otherwise(used)

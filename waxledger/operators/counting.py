@@ -2,31 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from waxledger.operators.combine import union_all
 from waxledger.sources import scratch
 from waxledger.sources.tables import local_table
 
 
+def count_tables(tables: Mapping[str, DataFrame], count_name: str = "n_rows") -> DataFrame:
+    """``table_name`` and the number of rows of each table, empty ones included, counted in one stage."""
+    spark = next(iter(tables.values())).sparkSession
+    names = local_table(spark, [(name, 0) for name in tables], "table_name string, one int")
+    rows = [table.selectExpr(f"'{name}' AS table_name", "1 AS one") for name, table in tables.items()]
+    return union_all([names, *rows]).groupBy("table_name").agg(F.sum("one").alias(count_name))
+
+
 def count_classes(
-    rows: DataFrame, column: str, classes: Sequence[str | None], count_name: str, by: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    classes: Sequence[str | None],
+    count_name: str,
+    *,
+    by: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """Count the rows of each class that occurs, beside the ``total`` of its ``by`` group.
 
     ``classes`` lists the values of ``column`` to report; None stands for null. Rows with any other
-    value only count towards the total. Counts and total come from one aggregate, so a share needs
-    neither a second scan nor a join.
+    value only count towards the total. A row counts as its ``weight``, if a column is named.
+    Counts and total come from one aggregate, so a share needs neither a second scan nor a join.
     """
-    value = F.col(column)
-    counts = [
-        F.struct(F.lit(name).cast("string").alias(column), F.count_if(value.eqNullSafe(name)).alias(count_name))
-        for name in classes
-    ]
-    groups = rows.groupBy(*by).agg(F.array(*counts).alias("counts"), F.count("*").alias("total"))
+    value, amount = F.col(column), F.col(weight) if weight else F.lit(1)
+
+    def counted(name: str | None) -> Column:
+        count = F.sum(F.when(value.eqNullSafe(name), amount))
+        return F.struct(F.lit(name).cast("string").alias(column), count.alias(count_name))
+
+    groups = rows.groupBy(*by).agg(F.array(*map(counted, classes)).alias("counts"), F.sum(amount).alias("total"))
     return groups.select(*by, F.inline("counts"), "total").where(F.col(count_name) > 0)
 
 

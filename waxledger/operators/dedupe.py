@@ -7,10 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.sizing import MEGABYTE, scanned_bytes
+from waxledger.operators.key_filter import certain_misses, possible_matches
+from waxledger.operators.sizing import GIGABYTE, MEGABYTE, fits_broadcast, scanned_bytes
 
-# The hashed keys of an offer that comes from no more input than this are broadcast.
-SMALL_OFFER_BYTES = 32 * MEGABYTE
+# An offer that comes from more input than this has too many keys for a key filter to be of use.
+SMALL_OFFER_BYTES = 2 * GIGABYTE
+
+# Wide rows are scanned twice instead of shuffled if their input lies between these sizes. Below,
+# the shuffle is cheaper than the extra steps; above, the repeated keys would fill the key filter.
+FEW_WIDE_BYTES = 32 * MEGABYTE
+MOST_WIDE_BYTES = 2048 * GIGABYTE
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable) -> DataFrame:
@@ -32,15 +38,34 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def _stored_keys_to_compare(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored keys, less most of those that a much smaller offer does not hold."""
+    stored_keys, offer_bytes = stored.select(*key), scanned_bytes(offered)
+    if offer_bytes > min(SMALL_OFFER_BYTES, scanned_bytes(stored) / 2) or fits_broadcast(stored_keys):
+        return stored_keys
+    return possible_matches(stored_keys, offered, key)
+
+
 def absent_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The offered rows whose key is not stored.
 
     An anti join cannot broadcast its left side, so every small batch would shuffle all stored
     keys. When the offer is small and the store is not, the store is first narrowed, during its
-    scan, to the keys whose hash is on offer. Otherwise both sides are shuffled by key.
+    scan, to the keys that may be on offer. Otherwise both sides are shuffled by key.
+    """
+    return offered.join(_stored_keys_to_compare(offered, stored, key), list(key), "left_anti")
+
+
+def absent_wide_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One copy of each offered row whose key is not stored. Offered rows with equal keys must be copies.
+
+    This is for rows, such as whole pages, that cost far more to shuffle than their keys. The keys
+    alone show which few rows are repeated or stored. Only those are shuffled and compared; all
+    others go straight from the scan to the result.
     """
-    stored_keys = stored.select(*key)
-    if scanned_bytes(stored) > SMALL_OFFER_BYTES >= scanned_bytes(offered):
-        hashes = offered.select(F.xxhash64(*key).alias("offered_hash"))
-        stored_keys = stored_keys.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("offered_hash"), "left_semi")
-    return offered.join(stored_keys, list(key), "left_anti")
+    if not FEW_WIDE_BYTES < scanned_bytes(offered) <= MOST_WIDE_BYTES:
+        return absent_rows(offered.distinct(), stored, key)
+    stored_keys = _stored_keys_to_compare(offered, stored, key)
+    contested = offered.select(*key).union(stored_keys).groupBy(*key).count().where("count > 1")
+    settled = possible_matches(offered, contested, key).distinct().join(stored_keys, list(key), "left_anti")
+    return certain_misses(offered, contested, key).unionByName(settled)

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.combine import run_concurrently
+from waxledger.operators.sizing import fits_broadcast
 from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
 
 # A table of jumps is squared only while the result has at most this many rows per row of its own.
 JUMP_GROWTH_LIMIT = 1.25
 
+# By this step, a search through groups has usually passed most of the members that it will reach.
+FIRST_PRUNING = 3
+
 
 def shortest_steps(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``node`` and ``depth``, the fewest directed edges from any start, for every node reached.
@@ -72,20 +76,28 @@ def steps_through_groups(memberships: DataFrame, starts: DataFrame) -> DataFrame
     """``member`` and ``distance`` for every member reached, where sharing a group is one step.
 
     ``memberships`` has a member and a group column, and ``starts`` a member column. The search
-    goes from members to groups and back, so the members of a group are never paired. Members
-    leave the table once reached, which makes the long thin end of a search cheap.
+    goes from members to groups and back, so the members of a group are never paired.
+
+    At steps 3, 6, 12 and so on, the table is rewritten without the members that the search has
+    left behind. The long thin end of a search then scans little, and rewrites stay few.
     """
     reached = scratch.GrowingTable(starts.toDF("member").distinct().withColumn("distance", F.lit(0)), "reached")
-    waiting = memberships.toDF("member", "group")
+    waiting, lowest_waiting, next_pruning = memberships.toDF("member", "group"), 0, FIRST_PRUNING
     with scratch.workspace(memberships.sparkSession, "memberships") as workspace:
         for distance in count(1):
             if reached.last_part.isEmpty():
                 return reached.read()
-            marked = workspace.materialize(salted_join(waiting, reached.last_part, "member", "left"))
-            entered = marked.where("distance IS NOT NULL").select("group").distinct()
-            waiting = marked.where("distance IS NULL").drop("distance")
+            if distance == next_pruning:
+                lowest_waiting, next_pruning = distance - 1, 2 * distance
+                behind = reached.read().where(F.col("distance") < lowest_waiting).select("member")
+                waiting = workspace.materialize(salted_join(waiting, behind, "member", "left_anti"))
+            recent = reached.read(first_part=lowest_waiting).select("member")
+            entered = salted_join(waiting, recent, "member", "left_semi").select("group")
+            if not fits_broadcast(entered):
+                # Written down, the groups have a true size, and if they are few the table is not shuffled.
+                entered = workspace.materialize(entered.distinct())
             met = salted_join(waiting, entered, "group", "left_semi").select("member").distinct()
-            reached.add(met.withColumn("distance", F.lit(distance)))
+            reached.add(met.join(recent, "member", "left_anti").withColumn("distance", F.lit(distance)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

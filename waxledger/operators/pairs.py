@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from waxledger.operators.sizing import shuffle_partitions
 from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
 
@@ -49,7 +50,7 @@ def _meetings(candidates: DataFrame) -> DataFrame:
     placed = salted_join(candidates, blocks, "group").withColumn("block", F.pmod(F.xxhash64("member"), "n_blocks"))
     tile = ["group", "row", "column"]
     every_block = "explode(sequence(0L, n_blocks - 1))"
-    partitions = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(candidates.sparkSession)
     left = placed.selectExpr("*", "block AS row", f"{every_block} AS column").repartition(partitions, *tile)
     right = placed.selectExpr("*", f"{every_block} AS row", "block AS column")
     a_sets_less_aside = "(a.aside_size, a.aside_group) < (b.aside_size, b.aside_group)"

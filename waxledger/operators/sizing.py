@@ -1,12 +1,16 @@
-"""Size checks that choose between two plans without running a job."""
+"""Size checks that choose between the plan for a small input and the plan for a large one."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MEGABYTE = 1 << 20
+GIGABYTE = 1 << 30
 
-# Below this much input per core, row groups are too few to give every core a share.
+# Below the first size per core, a scan always leaves most cores idle. Above the second, it has
+# row groups enough. In between, that depends on how the files were written.
+TINY_BYTES_PER_CORE = 2 * MEGABYTE
 SPREAD_BYTES_PER_CORE = 32 * MEGABYTE
 
 
@@ -16,12 +20,30 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).computeStats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark, by its own estimate and the session's limit, will broadcast these rows in a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which a shuffle divides its rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work.
+    """Deal an input out to all cores ahead of costly per-row work, if its scan would leave most of them idle.
 
     A large input has enough splits of its own and is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or scanned_bytes(rows) > cores * SPREAD_BYTES_PER_CORE:
+    if rows.isStreaming or (size := scanned_bytes(rows)) > cores * SPREAD_BYTES_PER_CORE:
+        return rows
+    if size > cores * TINY_BYTES_PER_CORE and _filled_partitions(rows) > cores / 2:
         return rows
     return rows.repartition(cores)
+
+
+def _filled_partitions(rows: DataFrame) -> int:
+    """How many tasks of a scan get any rows. No wide column is read to find out."""
+    return rows.select(F.spark_partition_id()).distinct().count()

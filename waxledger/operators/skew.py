@@ -7,27 +7,46 @@ joins on keys that can be hot are salted here instead.
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.operators.sizing import MEGABYTE, scanned_bytes
+from waxledger.operators.sizing import MEGABYTE, fits_broadcast, scanned_bytes, shuffle_partitions
 from waxledger.sources.tables import local_table
 
-# Keys with more than this share of the rows are split. There are at most 1 / HOT_SHARE of them.
-HOT_SHARE = 0.001
+# One task can take all of an input this small, so it is not searched for hot keys.
+ONE_TASK_BYTES = 2 * MEGABYTE
 
-# Enough parts to bring a key with half of all rows below HOT_SHARE.
-SALTS = 512
+# The commonest keys that are considered for splitting. Any other key has under a thousandth of the rows.
+MOST_HOT_KEYS = 1000
+
+# A key is hot if it alone fills this much of an average shuffle partition. It is cut into far
+# smaller pieces, because hashing puts several pieces into some partitions and none into others.
+HOT_FILL = 1 / 2
+PIECE_FILL = 1 / 16
+
+# The sketches of all input partitions are merged in this many tasks, not in a single one.
+SKETCH_GROUPS = 32
 
-# One task can take all of an input this small, so it is not searched for hot keys.
-ONE_TASK_BYTES = 64 * MEGABYTE
 
+def salts_of_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
+    """For each hot key, the number of pieces to cut its rows into.
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """At most ``1 / HOT_SHARE`` keys, among them every hot one. Takes one scan and no shuffle of rows."""
-    keys = rows.select(key)
-    frequent = keys.stat.freqItems([key], HOT_SHARE).first()[0]
-    return local_table(rows.sparkSession, [(value,) for value in frequent], keys.schema)
+    Keys are counted by a frequent-items sketch, which takes one scan of the column and shuffles no rows.
+    """
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    n_keys = min(math.ceil(n_partitions / HOT_FILL), MOST_HOT_KEYS)
+    commonest = F.expr(f"approx_top_k(`{key}`, {n_keys}, {3 * MOST_HOT_KEYS})").alias("commonest")
+    groups = rows.select(key).groupBy(F.spark_partition_id() % SKETCH_GROUPS)
+    counts, total = Counter(), 0
+    for group in groups.agg(commonest, F.count("*").alias("n_rows")).collect():
+        counts.update(dict(group.commonest))
+        total += group.n_rows
+    fills = {value: n_partitions * count / total for value, count in counts.most_common(n_keys)}
+    return {value: math.ceil(fill / PIECE_FILL) for value, fill in fills.items() if fill > HOT_FILL}
 
 
 def salted_join(
@@ -35,16 +54,28 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, where ``key`` can be hot in ``rows`` but not in ``lookup``.
 
-    The rows of a hot key are salted by the partition they come from, which also parts exact
-    copies, and the lookup rows of that key are repeated for every salt. Where ``rows`` are costly
-    to compute, ``keys_from`` names the plain table they derive from, to be searched in their place.
+    The rows of a hot key are dealt out over its salts, and its lookup rows are repeated for each
+    salt. Without a hot key, or with a lookup that Spark broadcasts, this is the plain join.
+
+    Where ``rows`` are costly to compute, ``keys_from`` names the plain table they derive from, to
+    be searched for hot keys in their place.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
-    if scanned_bytes(rows) <= ONE_TASK_BYTES:
+    is_harmless = scanned_bytes(rows) <= ONE_TASK_BYTES or fits_broadcast(lookup)
+    salts = {} if is_harmless else salts_of_hot_keys(rows if keys_from is None else keys_from, key)
+    if not salts:
         return rows.join(lookup, key, how)
-    hot = F.broadcast(hot_keys(rows if keys_from is None else keys_from, key).withColumn("salts", F.lit(SALTS)))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("salt", F.spark_partition_id() % salts)
-    repeated = lookup.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(repeated.drop("salts"), [key, "salt"], how).drop("salt")
+
+    key_type = rows.schema[key].dataType.simpleString()
+    hot = F.broadcast(local_table(rows.sparkSession, salts.items(), f"hot_key {key_type}, n_salts int"))
+
+    def with_n_salts(side: DataFrame) -> DataFrame:
+        return side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left").fillna({"n_salts": 1})
+
+    # The partition parts exact copies. Nothing depends on row order, so a repeated task salts its rows alike.
+    salt = F.when(F.col("n_salts") > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "n_salts")).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
+    salted = with_n_salts(rows).select(*rows.columns, salt.alias("salt"))
+    repeated = with_n_salts(lookup).select(*lookup.columns, every_salt.alias("salt"))
+    return salted.join(repeated, [key, "salt"], how).drop("salt")

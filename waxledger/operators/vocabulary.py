@@ -53,6 +53,13 @@ class Vocabulary:
         table = scratch.materialize(numbered, "vocabulary")
         return cls(table, table.count(), None)
 
+    def look_up(self, rows: DataFrame, by: str, how: str = "inner") -> DataFrame:
+        """Add ``term_index`` to rows that have ``term``, or the other way round; ``by`` names the one they have."""
+        numbered = self.table.select("term", "term_index")
+        if self.terms is None:
+            return salted_join(rows, numbered, by, how)
+        return rows.join(F.broadcast(numbered), by, how)
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace ``terms`` by their ascending ``indices``, ignoring unknown terms. Rows must be distinct."""
         others = [column for column in rows.columns if column != "terms"]
@@ -62,5 +69,5 @@ class Vocabulary:
             model = CountVectorizerModel.from_vocabulary(self.terms, inputCol="terms", outputCol="bag", binary=True)
             return model.transform(rows).select(*others, F.unwrap_udt("bag")["indices"].alias("indices"))
         terms = rows.select(*others, F.explode_outer("terms").alias("term"))
-        numbered = salted_join(terms, self.table.select("term", "term_index"), "term", "left")
+        numbered = self.look_up(terms, "term", "left")
         return numbered.groupBy(others).agg(F.sort_array(F.collect_list("term_index")).alias("indices"))

@@ -16,20 +16,32 @@ OWNER_OF_ID = {table.key[0]: table for table in (ARTISTS, MASTERS, RELEASES, COM
 
 
 def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """Rows, repeated rows, nulls and distinct values for each column, from one scan of the table."""
-    nulls = [F.expr(f"coalesce(sum(copies) FILTER (WHERE `{name}` IS NULL), 0) AS n_null") for name in rows.columns]
-    columns = [
-        F.struct(F.lit(name).alias("column_name"), n_null, F.count_distinct(name).alias("n_distinct"))
-        for name, n_null in zip(rows.columns, nulls)
-    ]
-    totals = (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .agg(
-            F.expr("coalesce(sum(copies), 0) AS n_rows"),
-            F.expr("coalesce(sum(copies - 1), 0) AS n_repeated"),
-            F.array(*columns).alias("columns"),
-        )
+    """Rows, repeated rows, nulls and distinct values for each column, from one scan and one shuffle.
+
+    The table is grouped by whole rows and by each single column at once. Every task collapses its
+    repeated values before the shuffle, and what follows only counts the groups.
+    """
+    names = rows.columns
+    # A grouping id has a bit for each column that its grouping leaves out, the first column highest.
+    whole_rows, no_column = 0, (1 << len(names)) - 1
+    grouping_of = {name: no_column - (1 << place) for place, name in enumerate(reversed(names))}
+    groupings = dict.fromkeys([tuple(names), *[(name,) for name in names]])
+    groups = rows.groupingSets(list(groupings), *names).agg(
+        F.grouping_id().alias("grouping"), F.count("*").alias("copies")
+    )
+
+    def total(amount: str, grouping: int, condition: str = "true") -> str:
+        return f"coalesce(sum({amount}) FILTER (WHERE grouping = {grouping} AND {condition}), 0)"
+
+    def figures(name: str) -> str:
+        n_null = total("copies", grouping_of[name], f"`{name}` IS NULL")
+        n_distinct = total("1", grouping_of[name], f"`{name}` IS NOT NULL")
+        return f"('{name}' AS column_name, {n_null} AS n_null, {n_distinct} AS n_distinct)"
+
+    totals = groups.selectExpr(
+        f"{total('copies', whole_rows)} AS n_rows",
+        f"{total('copies - 1', whole_rows)} AS n_repeated",
+        f"array({', '.join(map(figures, names))}) AS columns",
     )
     profile = totals.select(F.lit(table_name).alias("table_name"), "n_rows", "n_repeated", F.inline("columns"))
     return profile.select("table_name", "column_name", "n_rows", "n_repeated", "n_null", "n_distinct")

@@ -13,9 +13,10 @@ from waxledger.sources.tables import read_table
 
 def composition_script_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count composition names by the script that the reports give them and the alphabet they really use."""
-    names = read_table(spark, data_dir, COMPOSITIONS)
-    classed = names.select(classes.script_kind("name").alias("kind"), classes.alphabet("name").alias("alphabet"))
-    return classed.groupBy("kind", "alphabet").agg(F.count("*").alias("n_compositions"))
+    verdicts = classes.script_kind("name").alias("kind"), classes.alphabets_used("name").alias("alphabets")
+    counts = read_table(spark, data_dir, COMPOSITIONS).groupBy(*verdicts).count()
+    by_alphabet = counts.groupBy("kind", classes.sole_alphabet("alphabets").alias("alphabet"))
+    return by_alphabet.agg(F.sum("count").alias("n_compositions"))
 
 
 def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from waxledger.operators.combine import union_all
 from waxledger.operators.graph import shortest_steps
-from waxledger.operators.sizing import MEGABYTE, scanned_bytes
+from waxledger.operators.key_filter import possible_matches
+from waxledger.operators.sizing import GIGABYTE, scanned_bytes
 from waxledger.operators.skew import salted_join
 from waxledger.plans.crawl.links import next_links, work_items
 from waxledger.plans.harvest import loading
@@ -20,8 +21,8 @@ from waxledger.sources.schemas import CRAWL_PAGES
 from waxledger.sources.store import Store
 from waxledger.sources.tables import local_table, read_path, read_table
 
-# The hashes of a table of reached urls up to this size are broadcast to the scan of the pages.
-SMALL_FRONTIER_BYTES = 64 * MEGABYTE
+# A table of reached urls up to this size is made into a key filter for the scan of the pages.
+SMALL_FRONTIER_BYTES = 2 * GIGABYTE
 
 
 def expand_frontier(pages: DataFrame, start_urls: Sequence[str] | None = None) -> DataFrame:
@@ -53,8 +54,7 @@ def run_crawl_harvest(
     record_depth = F.min(F.when(F.col("action") != site.LISTING, F.col("depth"))).alias("depth")
     reached = scratch.materialize(expand_frontier(pages, start_urls).groupBy("url").agg(record_depth), "frontier")
     if scanned_bytes(reached) <= SMALL_FRONTIER_BYTES:
-        hashes = F.broadcast(reached.select(F.xxhash64("url").alias("reached_hash")))
-        pages = pages.join(hashes, F.xxhash64("url") == F.col("reached_hash"), "left_semi")
+        pages = possible_matches(pages, reached, ["url"])
     parsed = salted_join(loading.parse_for(pages), reached, "url", keys_from=pages)
     # A url reached only as a listing is no record to harvest, but its page can still be damaged.
     parsed = scratch.materialize(parsed.where(F.isnotnull("depth") | F.isnotnull("reason")), "parsed-pages")

@@ -34,35 +34,41 @@ def read_labels(spark: SparkSession, data_dir: str, label_types: Sequence[str] =
     )
 
 
-def words(name: str) -> Column:
-    """The lower-cased words of a label: ``Non-Song`` gives two and ``Q & Z`` none."""
-    return F.regexp_extract_all(F.lower(name), F.lit(WORD_PATTERN), 0)
+def words(text: Column | str) -> Column:
+    """The distinct lower-cased words of a text: ``Non-Song`` gives two and ``Q & Z`` none."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
+
+
+def label_names(labels: DataFrame, label_types: Sequence[str] = LABEL_TYPES) -> DataFrame:
+    """Per release, a column for each kind of label with its distinct names in order; null if it has none."""
+    names = [
+        F.expr(f"collect_set(name) FILTER (WHERE label_type = '{label_type}')").alias(label_type)
+        for label_type in label_types
+    ]
+    gathered = labels.where(F.col("label_type").isin(*label_types)).groupBy("id_release").agg(*names)
+    return gathered.withColumns({name: F.when(F.size(name) > 0, F.sort_array(name)) for name in label_types})
 
 
 def with_terms(releases: DataFrame, labels: DataFrame | None, choice: FeatureChoice) -> DataFrame:
-    """Add the distinct ``terms`` of each release, keeping only releases that have every chosen kind of label."""
-    if not choice.label_types:
+    """Add the distinct ``terms`` of each release, keeping only releases that have every chosen kind of label.
+
+    Words are cut once per release that takes part, and not once per link.
+    """
+    kinds = choice.label_types
+    if not kinds:
         return releases.withColumn("terms", F.array().cast("array<string>"))
-    terms = F.array(F.concat_ws(":", "label_type", "name")) if choice.whole_labels else words("name")
-    has_kinds = [F.bool_or(F.col("label_type") == label_type) for label_type in choice.label_types]
-    bags = (
-        labels.where(F.col("label_type").isin(*choice.label_types))
-        .withColumn("term", F.explode_outer(terms))
-        .groupBy("id_release")
-        .agg(F.collect_set("term").alias("terms"), F.array_min(F.array(*has_kinds)).alias("has_all"))
-    )
-    return releases.join(bags.where("has_all").drop("has_all"), "id_release")
+    if choice.whole_labels:
+        terms = F.concat(*[F.expr(f"transform({kind}, name -> '{kind}:' || name)") for kind in kinds])
+    else:
+        terms = words(F.concat_ws(" ", *kinds))
+    labelled = releases.join(label_names(labels, kinds).dropna(), "id_release")
+    return labelled.select(*releases.columns, terms.alias("terms"))
 
 
 def label_texts(labels: DataFrame) -> DataFrame:
     """Per release, its ``genre``, ``style`` and ``genre_style`` text; null where it lacks such labels."""
-    names = [
-        F.expr(f"sort_array(collect_set(name) FILTER (WHERE label_type = '{label_type}')) AS {label_type}")
-        for label_type in LABEL_TYPES
-    ]
-    texts = {name: F.when(F.size(name) > 0, F.array_join(name, ",")) for name in LABEL_TYPES}
-    joined = labels.groupBy("id_release").agg(*names).withColumns(texts)
-    return joined.withColumn("genre_style", F.concat("genre", F.lit(" "), "style"))
+    texts = label_names(labels).withColumns({kind: F.array_join(kind, ",") for kind in LABEL_TYPES})
+    return texts.withColumn("genre_style", F.concat("genre", F.lit(" "), "style"))
 
 
 def release_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,31 +87,40 @@ def release_label_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.unpivot("id_release", None, "choice", "label_text").dropna()
 
 
-def feature_choice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every choice of features how many releases would be clustered and in how many dimensions.
+def _coverage_by_labels(releases: DataFrame, labels: DataFrame, choices: Sequence[FeatureChoice]) -> DataFrame:
+    """``n_releases`` and ``n_words`` for each combination of ``labels`` among the choices, in one pass.
 
-    Only the labels of a choice decide who takes part, so its four cases are counted in one pass.
+    A release is counted at its first name and a name at its first word. Only distinct names are cut into words.
     """
-    word_sets = [
-        F.expr(
-            f"if(bool_or(label_type = '{kind}'), collect_set(word) FILTER (WHERE label_type = '{kind}'), NULL) AS {kind}"
-        )
-        for kind in LABEL_TYPES
-    ]
-    labels = read_labels(spark, data_dir).withColumn("word", F.explode_outer(words("name")))
-    releases = read_table(spark, data_dir, RELEASES).join(labels.groupBy("id_release").agg(*word_sets), "id_release", "left")
-
-    choices = all_choices()
     # A kind of label that a release lacks is null, and then so is its concatenation with others.
-    cases = {",".join(choice.label_types): F.concat(F.array(), *choice.label_types) for choice in choices}
-    by_case = F.map_from_arrays(F.lit(list(cases)), F.array(*cases.values()))
-    counts = (
-        releases.select(F.explode(by_case).alias("labels", "words"))
+    names_of = {",".join(choice.label_types): F.concat(F.array(), *choice.label_types) for choice in choices}
+    cases = F.map_from_arrays(F.lit(list(names_of)), F.array(*names_of.values()))
+    is_first = F.coalesce("position", F.lit(0)) == 0
+    names = (
+        releases.join(label_names(labels), "id_release", "left")
+        .select(F.explode(cases).alias("labels", "names"))
         .dropna()
-        .select("labels", F.posexplode_outer("words").alias("position", "word"))
+        .select("labels", F.posexplode_outer("names").alias("position", "name"))
+        .groupBy("labels", "name")
+        .agg(F.count_if(is_first).alias("n_releases"))
+    )
+    return (
+        names.select("labels", "n_releases", F.posexplode_outer(words("name")).alias("position", "word"))
         .groupBy("labels")
-        .agg(F.expr("count_if(coalesce(position, 0) = 0) AS n_releases"), F.count_distinct("word").alias("n_words"))
+        .agg(
+            F.sum(F.when(is_first, F.col("n_releases"))).alias("n_releases"),
+            F.count_distinct("word").alias("n_words"),
+        )
     )
+
+
+def feature_choice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every choice of features how many releases would be clustered and in how many dimensions.
+
+    Only the labels of a choice decide who takes part; each number just adds a dimension.
+    """
+    choices = all_choices()
+    counts = _coverage_by_labels(read_table(spark, data_dir, RELEASES), read_labels(spark, data_dir), choices)
     described = [(",".join(choice.features), ",".join(choice.label_types), len(choice.numbers)) for choice in choices]
     rows = local_table(spark, described, "features string, labels string, n_numbers int").join(counts, "labels", "left")
     return rows.fillna(0).selectExpr("features", "n_releases", "int(n_numbers + n_words) AS n_dimensions")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.operators.combine import map_concurrently, run_concurrently, union_all
+from waxledger.operators.counting import count_tables
 from waxledger.plans.harvest import loading
 from waxledger.plans.reports import charts
 from waxledger.sources import scratch, versions
@@ -33,33 +34,49 @@ def run_merge(spark: SparkSession, pages_path: str, data_dir: str, store_dir: st
     """
     pages, catalog = read_path(spark, pages_path, CRAWL_PAGES), read_catalog(spark, data_dir)
     store = Store(spark, store_dir)
-    loading.copy_catalog(catalog, store)
-    before = {table: store.read(table) for table in catalog}
-    with loading.staged_pages(pages) as parsed:
-        loading.insert_parsed(parsed, store)
-
-        def summary(table: Table) -> tuple:
-            n_before, n_after = before[table].count(), store.read(table).count()
-            return table.name, n_before, loading.offered_rows(parsed, table).count(), n_after - n_before, n_after
-
-        return local_table(spark, map_concurrently(spark, summary, catalog), MERGE_SUMMARY)
+    with scratch.workspace(spark, "merge") as workspace:
+        parsed, _ = run_concurrently(
+            spark, lambda: workspace.materialize(loading.parse_for(pages)), lambda: loading.copy_catalog(catalog, store)
+        )
+        before, offered = {table.name: store.read(table) for table in catalog}, {}
+
+        def offer(table: Table) -> DataFrame:
+            """An offer that is counted afterwards is written down, so that it is extracted only once."""
+            rows = loading.offered_rows(parsed, table)
+            if table in catalog:
+                rows = offered[table.name] = workspace.materialize(rows)
+            return rows
+
+        store.insert_into_each(HARVESTED_TABLES, offer)
+        after = {table.name: store.read(table) for table in catalog}
+        n_before, n_offered, n_after = map_concurrently(
+            spark, lambda tables: dict(count_tables(tables).collect()), [before, offered, after]
+        )
+    gains = [(name, n_before[name], n_offered[name], n_after[name] - n_before[name], n_after[name]) for name in before]
+    return local_table(spark, gains, MERGE_SUMMARY)
 
 
 def refresh_charts(pages: DataFrame, catalog: Mapping[Table, DataFrame], store: Store, charts_dir: str) -> DataFrame:
     """Merge a crawl into the tables behind the reports, publish the new series and compare them with the old."""
     tables = charts.tables_needed()
-    loading.copy_catalog(catalog, store)
-    before = charts.report_points({table: store.read(table) for table in tables})
-    before, _ = run_concurrently(
-        store.spark,
-        lambda: scratch.materialize(before, "charts-before"),
-        lambda: loading.harvest_pages(pages, store, tables),
-    )
-    series = charts.chart_series(charts.report_points({table: store.read(table) for table in tables}))
-    after = versions.publish(series, charts_dir, partition_by=["report"])
+
+    def stored_points() -> DataFrame:
+        return charts.report_points({table: store.read(table) for table in tables})
+
+    def copy_and_report() -> DataFrame:
+        loading.copy_catalog(catalog, store)
+        return scratch.materialize(stored_points(), "charts-before")
+
+    with scratch.workspace(store.spark, "parsed-pages") as workspace:
+        before, parsed = run_concurrently(
+            store.spark, copy_and_report, lambda: workspace.materialize(loading.parse_for(pages, tables))
+        )
+        loading.insert_parsed(parsed, store, tables)
+    after = versions.publish(charts.chart_series(stored_points()), charts_dir, partition_by=["report"])
+    runs = {"value_before": before, "value_after": after}
+    both = union_all(points.withColumnRenamed("value", name) for name, points in runs.items())
     # Grouping, unlike a join, lets a null label meet a null label.
-    both = union_all([before.withColumnRenamed("value", "value_before"), after.withColumnRenamed("value", "value_after")])
-    return both.groupBy("report", "label").agg(*[F.max(name).alias(name) for name in ("value_before", "value_after")])
+    return both.groupBy("report", "label").agg(*[F.max(name).alias(name) for name in runs])
 
 
 def harvest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

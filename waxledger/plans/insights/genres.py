@@ -6,13 +6,14 @@ distinct ids, and says what it does about missing records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waxledger.functions import classes
 from waxledger.functions.numbers import exact_mean, percent
 from waxledger.functions.sketches import distinct_sketch
 from waxledger.operators.counting import count_classes, top_per_group
+from waxledger.operators.name_sets import BITS, WORD, NameSets, united
 from waxledger.operators.skew import salted_join
 from waxledger.plans.insights.artists import of_known_artists
 from waxledger.sources import schemas
@@ -21,26 +22,28 @@ from waxledger.sources.tables import read_tables
 PLACES = 6
 PERCENTS = (10, 25, 50, 75, 90, 99)
 
-# A quantile is off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 2000
-
 
 def _decades(records: DataFrame, key: str) -> DataFrame:
     return records.where(F.isnotnull("year")).select(key, classes.decade("year").alias("decade"))
 
 
-def _genres_of_releases(release_genres: DataFrame) -> DataFrame:
-    return release_genres.select("id_release", F.col("genre_name").alias("genre")).distinct()
+def length_histograms(compositions: DataFrame, tracks: DataFrame, release_genres: DataFrame) -> DataFrame:
+    """``n_compositions`` for each ``genre`` and ``length``.
 
+    A timed composition counts once for every genre of any release that it is on. Genres travel as
+    sets, so a track is joined and shuffled once and not once per genre.
+    """
+    genres = NameSets(release_genres, "id_release", "genre_name")
+    tagged = salted_join(tracks, genres.table, "id_release").groupBy("id_composition", WORD).agg(united())
+    timed = tagged.join(compositions.where(F.isnotnull("length")), "id_composition")
+    counts = timed.groupBy(WORD, BITS, "length").agg(F.count("*").alias("n_compositions"))
+    by_genre = genres.spell_out(counts, "genre").groupBy("genre", "length")
+    return by_genre.agg(F.sum("n_compositions").alias("n_compositions"))
 
-def _lengths_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``genre`` and ``length`` of each timed composition, once per genre of any release that it is on."""
-    compositions, tracks, release_genres = read_tables(
-        spark, data_dir, schemas.COMPOSITIONS, schemas.RELEASE_COMPOSITIONS, schemas.RELEASE_GENRES
-    )
-    tagged = salted_join(tracks, _genres_of_releases(release_genres), "id_release")
-    timed = compositions.where(F.isnotnull("length"))
-    return tagged.select("id_composition", "genre").distinct().join(timed, "id_composition").select("genre", "length")
+
+def _stored_length_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = schemas.COMPOSITIONS, schemas.RELEASE_COMPOSITIONS, schemas.RELEASE_GENRES
+    return length_histograms(*read_tables(spark, data_dir, *tables))
 
 
 def top_genres_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,8 @@ def top_styles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     releases, release_genres, release_styles = read_tables(
         spark, data_dir, schemas.RELEASES, schemas.RELEASE_GENRES, schemas.RELEASE_STYLES
     )
-    rated = _genres_of_releases(release_genres).join(releases.select("id_release", "rating"), "id_release")
+    genres = release_genres.select("id_release", F.col("genre_name").alias("genre")).distinct()
+    rated = genres.join(releases.select("id_release", "rating"), "id_release")
     styles = release_styles.select("id_release", F.col("style_name").alias("style")).distinct()
     counts = (
         salted_join(styles, rated, "id_release", keys_from=release_styles)
@@ -73,36 +77,49 @@ def top_styles_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_classes_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each genre's timed compositions by class of playing time, with their share of the genre."""
-    classed = _lengths_by_genre(spark, data_dir).withColumn("category", classes.length_class("length"))
-    counts = count_classes(classed, "category", list(classes.LENGTH_CLASSES), "n_compositions", by=["genre"])
+    classed = _stored_length_histograms(spark, data_dir).withColumn("category", classes.length_class("length"))
+    counts = count_classes(
+        classed, "category", list(classes.LENGTH_CLASSES), "n_compositions", by=["genre"], weight="n_compositions"
+    )
     return counts.select("genre", "category", "n_compositions", percent("n_compositions", "total").alias("pct"))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of track length per genre, to see whether the fixed length classes fit the catalogue."""
-    lengths = F.percentile_approx("length", [point / 100 for point in PERCENTS], QUANTILE_ACCURACY)
-    genres = (
-        _lengths_by_genre(spark, data_dir)
-        .groupBy("genre")
-        .agg(F.count("*").alias("n_compositions"), F.map_from_arrays(F.lit(list(PERCENTS)), lengths).alias("quantiles"))
+    """Give quantiles of track length per genre, to see whether the fixed length classes fit the catalogue.
+
+    Lengths are whole seconds, so their histogram is as small as a quantile sketch would be and has
+    no error. The running total goes over the distinct lengths of a genre, never over its tracks.
+    """
+    genre = Window.partitionBy("genre")
+    ranked = _stored_length_histograms(spark, data_dir).select(
+        "genre",
+        "length",
+        F.sum("n_compositions").over(genre.orderBy("length")).alias("n_up_to"),
+        F.sum("n_compositions").over(genre).alias("n_compositions"),
+    )
+    return (
+        ranked.withColumn("percent", F.explode(F.lit(list(PERCENTS))))
+        .where("100 * n_up_to >= percent * n_compositions")
+        .groupBy("genre", "percent", "n_compositions")
+        .agg(F.min("length").alias("approx_length"))
     )
-    quantiles = genres.select("genre", "n_compositions", F.explode("quantiles").alias("percent", "approx_length"))
-    return quantiles.select("genre", "percent", "n_compositions", "approx_length")
 
 
 def approx_artists_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the different known artists credited per genre and decade, and per genre under decade ``all``.
 
-    Credits are read once; the figure for all decades merges the sketches of the single ones.
+    Each credit enters one sketch, that of its release's decade and set of genres. The figures for
+    a genre, and for all decades, come from merging those sketches.
     """
     credits, releases, release_genres = read_tables(
         spark, data_dir, schemas.CREDITS, schemas.RELEASES, schemas.RELEASE_GENRES
     )
-    cells = _genres_of_releases(release_genres).join(_decades(releases, "id_release"), "id_release")
+    genres = NameSets(release_genres, "id_release", "genre_name")
+    cells = genres.table.join(_decades(releases, "id_release"), "id_release")
+    credited = salted_join(of_known_artists(credits).select("id_release", "id_artist"), cells, "id_release")
+    sketches = credited.groupBy(WORD, BITS, "decade").agg(distinct_sketch("id_artist").alias("artists"))
     return (
-        salted_join(of_known_artists(credits), cells, "id_release")
-        .groupBy("genre", "decade")
-        .agg(distinct_sketch("id_artist").alias("artists"))
+        genres.spell_out(sketches, "genre")
         .withColumn("decade", F.explode(F.array("decade", F.lit("all"))))
         .groupBy("genre", "decade")
         .agg(F.hll_sketch_estimate(F.hll_union_agg("artists")).alias("approx_artists"))

@@ -13,12 +13,14 @@ from waxledger.sources.store import Store
 from waxledger.sources.tables import read_table
 
 # Whole pages in a folder per kind, so that a reader of one kind never opens the others.
-ROUTED_PAGES = replace(CRAWL_PAGES, name="routed_pages", partition_by=("kind",)).with_columns(id_record=ID, kind=TEXT)
+ROUTED_PAGES = replace(
+    CRAWL_PAGES.with_columns(id_record=ID, kind=TEXT), name="routed_pages", partition_by=("kind",), is_wide=True
+)
 
 
 def deliver_by_kind(pages: DataFrame, store: Store) -> DataFrame:
     """Write each page once into the folder of its kind and return all pages delivered so far."""
-    store.insert_absent(ROUTED_PAGES, with_route(pages.distinct()))
+    store.insert_absent(ROUTED_PAGES, with_route(pages))
     return store.read(ROUTED_PAGES)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,44 +17,61 @@ from waxledger.sources.tables import read_catalog
 
 
 @dataclass(frozen=True)
-class Report:
-    """How a report is computed, from which tables, and what orders its points before their labels do."""
+class Summary:
+    """How a table of labels and values is computed, from which tables, and what orders it before its labels do."""
 
     compute: Callable[..., DataFrame]
     tables: tuple[Table, ...]
     rank: Callable[[], Column] = lambda: F.lit(0)
 
 
+DECADES = Summary(standard.decade_counts, (MASTERS,))
+LEADING_GENRES = Summary(standard.leading_genres, (MASTERS, MASTER_GENRES), lambda: -F.col("n_masters"))
+LENGTHS = Summary(standard.length_counts, (COMPOSITIONS,), lambda: standard.length_class_rank("category"))
+SCRIPTS = Summary(standard.script_summary, (COMPOSITIONS,))
+GENRE_COUNTS = Summary(standard.genre_count_summary, (MASTERS, MASTER_GENRES))
+
+# Each report charts one column of a summary.
 REPORTS = {
-    "masters_per_decade": Report(standard.decade_counts, (MASTERS,)),
-    "top_master_genres": Report(standard.leading_genres, (MASTERS, MASTER_GENRES), lambda: -F.col("value")),
-    "composition_length_classes": Report(
-        standard.length_counts, (COMPOSITIONS,), lambda: standard.length_class_rank("label")
-    ),
-    "composition_script_share": Report(standard.script_shares, (COMPOSITIONS,)),
-    "composition_script_counts": Report(standard.script_counts, (COMPOSITIONS,)),
-    "master_genre_count_classes": Report(standard.genre_count_classes, (MASTERS, MASTER_GENRES)),
-    "master_genre_count_share": Report(standard.genre_count_shares, (MASTERS, MASTER_GENRES)),
+    "masters_per_decade": (DECADES, "n_masters"),
+    "top_master_genres": (LEADING_GENRES, "n_masters"),
+    "composition_length_classes": (LENGTHS, "n_compositions"),
+    "composition_script_share": (SCRIPTS, "pct"),
+    "composition_script_counts": (SCRIPTS, "n_compositions"),
+    "master_genre_count_classes": (GENRE_COUNTS, "n_masters"),
+    "master_genre_count_share": (GENRE_COUNTS, "pct"),
 }
 ALL_REPORTS = tuple(REPORTS)
 DEFAULT_REPORT = "master_genre_count_share"
 
 
+def _columns_by_summary(names: Iterable[str]) -> dict[Summary, dict[str, str]]:
+    """For each summary behind the named reports, the column that each of its reports charts."""
+    columns = defaultdict(dict)
+    for name in names:
+        summary, column = REPORTS[name]
+        columns[summary][name] = column
+    return columns
+
+
 def tables_needed(names: Iterable[str] = ALL_REPORTS) -> list[Table]:
     """The tables that the named reports read."""
-    return list(dict.fromkeys(table for name in names for table in REPORTS[name].tables))
+    return list(dict.fromkeys(table for summary in _columns_by_summary(names) for table in summary.tables))
 
 
 def report_points(catalog: Mapping[Table, DataFrame], names: Iterable[str] = ALL_REPORTS) -> DataFrame:
-    """The rows of the named reports in one shape: ``report``, ``label``, ``value`` and ``rank``."""
+    """The rows of the named reports in one shape: ``report``, ``label``, ``value`` and ``rank``.
+
+    A summary is computed once, however many reports come from it.
+    """
 
-    def points(name: str) -> DataFrame:
-        report = REPORTS[name]
-        rows = report.compute(*[catalog[table] for table in report.tables]).toDF("label", "value")
-        value = F.col("value").cast("decimal(20,2)").alias("value")
-        return rows.select(F.lit(name).alias("report"), "label", value, report.rank().cast("bigint").alias("rank"))
+    def points(summary: Summary, columns: dict[str, str]) -> DataFrame:
+        rows = summary.compute(*[catalog[table] for table in summary.tables])
+        values = [F.col(column).cast("decimal(20,2)").alias(name) for name, column in columns.items()]
+        wide = rows.select(F.col(rows.columns[0]).alias("label"), summary.rank().cast("bigint").alias("rank"), *values)
+        return wide.unpivot(["label", "rank"], list(columns), "report", "value")
 
-    return union_all(points(name) for name in names)
+    return union_all(points(summary, columns) for summary, columns in _columns_by_summary(names).items())
 
 
 def chart_series(points: DataFrame) -> DataFrame:
@@ -72,7 +90,7 @@ def run_reports(spark: SparkSession, data_dir: str, output_dir: str, names: Sequ
     if unknown or not names:
         raise ValueError(f"unknown reports {unknown}; choose from {', '.join(REPORTS)}")
     catalog = read_catalog(spark, data_dir, tables_needed(names))
-    series = chart_series(report_points(catalog, dict.fromkeys(names)))
+    series = chart_series(report_points(catalog, names))
     return versions.publish(series, output_dir, partition_by=["report"])
 
 

@@ -1,11 +1,13 @@
 """The seven standard reports.
 
-Each takes the tables it needs and returns two columns, a label and a value. The named queries
-at the end run them on a data folder.
+Five summaries lie behind them. Each takes the tables it needs and returns a label column
+followed by its values. The named queries at the end run them on a data folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,18 +22,22 @@ TOP_GENRES = 6
 
 
 def decade_counts(masters: DataFrame, width: int = 10) -> DataFrame:
+    """``decade`` and ``n_masters``, for spans of ``width`` years."""
     return masters.groupBy(classes.decade("year", width).alias("decade")).agg(F.count("*").alias("n_masters"))
 
 
 def leading_genres(masters: DataFrame, master_genres: DataFrame, n: int = TOP_GENRES) -> DataFrame:
+    """``genre`` and ``n_masters`` of the ``n`` genres with the most stored masters."""
     links = salted_join(master_genres, masters.select("id_master"), "id_master", "left_semi")
     counts = links.groupBy(F.col("genre_name").alias("genre")).agg(F.count_distinct("id_master").alias("n_masters"))
     return counts.orderBy(F.desc("n_masters"), "genre").limit(n)
 
 
-def length_counts(compositions: DataFrame) -> DataFrame:
+def length_counts(compositions: DataFrame, bounds: Mapping[str, int | None] = classes.LENGTH_CLASSES) -> DataFrame:
+    """``category`` and ``n_compositions`` of the timed compositions; ``bounds`` has each class's longest length."""
     timed = compositions.where(F.col("length").isNotNull())
-    return timed.groupBy(classes.length_class("length").alias("category")).agg(F.count("*").alias("n_compositions"))
+    category = classes.class_by_bound("length", bounds).alias("category")
+    return timed.groupBy(category).agg(F.count("*").alias("n_compositions"))
 
 
 def length_class_rank(category: str) -> Column:
@@ -39,33 +45,20 @@ def length_class_rank(category: str) -> Column:
     return F.array_position(F.lit(list(classes.LENGTH_CLASSES)), F.col(category))
 
 
-def _script_totals(compositions: DataFrame, pattern: str) -> DataFrame:
+def script_summary(compositions: DataFrame, pattern: str = classes.CYRILLIC_TEST) -> DataFrame:
+    """``kind``, ``n_compositions`` and ``pct``, where a name that matches ``pattern`` is Cyrillic."""
     kinds = compositions.select(classes.script_kind("name", pattern).alias("kind"))
-    return count_classes(kinds, "kind", classes.SCRIPT_KINDS, "n_compositions")
-
-
-def script_counts(compositions: DataFrame, pattern: str = classes.CYRILLIC_TEST) -> DataFrame:
-    return _script_totals(compositions, pattern).drop("total")
-
-
-def script_shares(compositions: DataFrame, pattern: str = classes.CYRILLIC_TEST) -> DataFrame:
-    return _script_totals(compositions, pattern).select("kind", percent("n_compositions", "total").alias("pct"))
+    counts = count_classes(kinds, "kind", classes.SCRIPT_KINDS, "n_compositions")
+    return counts.select("kind", "n_compositions", percent("n_compositions", "total").alias("pct"))
 
 
-def _genre_count_totals(masters: DataFrame, master_genres: DataFrame) -> DataFrame:
-    """Stored masters per class. The total is every master with a genre link, stored or not."""
+def genre_count_summary(masters: DataFrame, master_genres: DataFrame) -> DataFrame:
+    """``kind``, ``n_masters`` and ``pct`` of the stored masters. The base is every master with a genre link."""
     linked = master_genres.groupBy("id_master").agg(F.count_distinct("genre_name").alias("n_genres"))
     known = linked.join(masters.select("id_master", F.lit(True).alias("stored")), "id_master", "left")
     kinds = known.select(F.when(F.col("stored"), classes.genre_count_class("n_genres")).alias("kind"))
-    return count_classes(kinds, "kind", list(classes.GENRE_COUNT_CLASSES), "n_masters")
-
-
-def genre_count_classes(masters: DataFrame, master_genres: DataFrame) -> DataFrame:
-    return _genre_count_totals(masters, master_genres).drop("total")
-
-
-def genre_count_shares(masters: DataFrame, master_genres: DataFrame) -> DataFrame:
-    return _genre_count_totals(masters, master_genres).select("kind", percent("n_masters", "total").alias("pct"))
+    counts = count_classes(kinds, "kind", list(classes.GENRE_COUNT_CLASSES), "n_masters")
+    return counts.select("kind", "n_masters", percent("n_masters", "total").alias("pct"))
 
 
 def masters_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +78,17 @@ def composition_length_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def composition_script_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count Cyrillic and Latin composition names; missing names form a null kind."""
-    return script_counts(read_table(spark, data_dir, COMPOSITIONS))
+    return script_summary(read_table(spark, data_dir, COMPOSITIONS)).select("kind", "n_compositions")
 
 
 def composition_script_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give Cyrillic, Latin and missing names as per cent of all compositions."""
-    return script_shares(read_table(spark, data_dir, COMPOSITIONS))
+    return script_summary(read_table(spark, data_dir, COMPOSITIONS)).select("kind", "pct")
 
 
 def master_genre_count_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored masters with one, two, three, or four and more different genres."""
-    return genre_count_classes(*read_tables(spark, data_dir, MASTERS, MASTER_GENRES))
+    return genre_count_summary(*read_tables(spark, data_dir, MASTERS, MASTER_GENRES)).select("kind", "n_masters")
 
 
 def master_genre_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +97,4 @@ def master_genre_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
     The base is every master that has a genre link. Links to masters that were never stored are
     part of it but of no class, so the shares can add up to less than 100.
     """
-    return genre_count_shares(*read_tables(spark, data_dir, MASTERS, MASTER_GENRES))
+    return genre_count_summary(*read_tables(spark, data_dir, MASTERS, MASTER_GENRES)).select("kind", "pct")

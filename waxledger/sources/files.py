@@ -22,11 +22,6 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -20,6 +20,7 @@ class Table:
 
     ``entity`` is what one row is called; harvest summaries and relational databases go by it.
     ``key`` holds the columns that a store keeps unique. They are never null.
+    ``is_wide`` marks rows, such as whole pages, that are too large to shuffle without need.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     schema: T.StructType = field(compare=False, repr=False)
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
+    is_wide: bool = False
 
     @property
     def columns(self) -> list[str]:

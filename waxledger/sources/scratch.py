@@ -81,14 +81,16 @@ class GrowingTable:
 
     def __init__(self, first_part: DataFrame, label: str):
         self._folder = new_temporary_folder(first_part.sparkSession, label)
+        self._paths = []
         self.add(first_part)
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Write one more part and return it."""
-        self.last_part = Workspace(self._folder).materialize(rows)
+        path = f"{self._folder}/part-{len(self._paths)}"
+        self.last_part = _write_and_read(rows, path)
+        self._paths.append(path)
         return self.last_part
 
-    def read(self) -> DataFrame:
-        """All parts so far."""
-        reader = self.last_part.sparkSession.read.schema(self.last_part.schema)
-        return reader.parquet(self._folder, recursiveFileLookup=True)
+    def read(self, first_part: int = 0) -> DataFrame:
+        """The parts so far, which are numbered from 0."""
+        return self.last_part.sparkSession.read.schema(self.last_part.schema).parquet(*self._paths[first_part:])

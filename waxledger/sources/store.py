@@ -8,13 +8,14 @@ the layout of a data folder, so every report runs on it directly. It takes one w
 from __future__ import annotations
 
 import logging
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from waxledger.operators.combine import map_concurrently, union_all
-from waxledger.operators.dedupe import absent_rows
+from waxledger.operators.combine import map_concurrently
+from waxledger.operators.counting import count_tables
+from waxledger.operators.dedupe import absent_rows, absent_wide_rows
 from waxledger.sources import files
 from waxledger.sources.schemas import Table
 from waxledger.sources.tables import check_schema, local_table
@@ -38,21 +39,39 @@ class Store:
         self.folder = folder
 
     def has(self, table: Table) -> bool:
+        """Whether anything was ever written to the table."""
         return files.exists(self.spark, table.path(self.folder))
 
     def read(self, table: Table) -> DataFrame:
-        """The rows stored now; later inserts do not show in the result. A missing table is empty."""
+        """The rows stored now; later inserts do not show in the result. A missing table is empty.
+
+        Do not put an earlier and a later read of one table into the same query: Spark takes them for equal.
+        """
         if not self.has(table):
             return local_table(self.spark, [], table.schema)
         return self.spark.read.schema(table.schema).parquet(table.path(self.folder))
 
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
-        """Append the rows whose key is not stored yet. ``rows`` must hold each key once."""
+        """Append the rows whose key is not stored yet.
+
+        ``rows`` must hold each key once, except that those for a wide table may come in several copies.
+        """
         check_schema(rows.schema, table)
-        if self.has(table):
+        rows = rows.select(table.columns)
+        if table.is_wide:
+            rows = absent_wide_rows(rows, self.read(table), table.key)
+        elif self.has(table):
             rows = absent_rows(rows, self.read(table), table.key)
-        writer = rows.select(table.columns).write.partitionBy(*table.partition_by)
-        writer.mode("append").parquet(table.path(self.folder))
+        self.append(table, rows)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Append rows without looking at those stored.
+
+        Hadoop commits all task output that it finds under the job's attempt number, which Spark
+        leaves at 0. A number of its own keeps this write from committing what a killed one left behind.
+        """
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.partitionBy(*table.partition_by).mode("append").parquet(table.path(self.folder))
 
     def insert_into_each(self, tables: Iterable[Table], rows_for: Callable[[Table], DataFrame]) -> None:
         """Insert into several tables at once.
@@ -75,7 +94,4 @@ class Store:
 
     def row_counts(self, tables: Iterable[Table]) -> DataFrame:
         """``table_name`` (the entity, such as ``master``) and ``n_rows`` of each table."""
-        return union_all(
-            self.read(table).select(F.lit(table.entity).alias("table_name"), F.count("*").alias("n_rows"))
-            for table in tables
-        )
+        return count_tables({table.entity: self.read(table) for table in tables})

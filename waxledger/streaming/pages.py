@@ -64,7 +64,7 @@ def routing_writer(pages: DataFrame, store_dir: str) -> DataStreamWriter:
         with scratch.workspace(batch.sparkSession, "judged-pages") as workspace:
             checked = workspace.materialize(parse_pages(batch, keep_html=True).select(QUARANTINED_PAGES.columns))
             store = Store(batch.sparkSession, store_dir)
-            store.insert_into_each(selections, lambda table: checked.where(selections[table]).distinct())
+            store.insert_into_each(selections, lambda table: checked.where(selections[table]))
 
     return pages.writeStream.foreachBatch(route)
 

@@ -34,7 +34,7 @@ def outcomes_writer(requests: DataFrame, store_dir: str) -> DataStreamWriter:
     """Append the hours that each batch changed to a store; ``current_outcomes`` reads them."""
 
     def append(changed: DataFrame, _: int) -> None:
-        changed.write.mode("append").parquet(OUTCOME_HISTORY.path(store_dir))
+        Store(changed.sparkSession, store_dir).append(OUTCOME_HISTORY, changed)
 
     return hourly_outcomes(requests).writeStream.outputMode("update").foreachBatch(append)
 
