@@ -1,24 +1,19 @@
-"""The tags of a block of HTML pages as arrays: where each stands, how deep, and where its element ends.
+"""Work out how the elements of a block of HTML pages nest.
 
 Nesting is beyond regular expressions and so beyond Spark's own functions, which is why this one
 step runs on Arrow batches. It only locates elements; what they mean is decided in Spark. Python
-sees each distinct tag once, and walks tag by tag only through pages whose tags do not balance.
+walks tag by tag only through the few pages whose tags do not balance.
 """
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Callable
-from html import unescape
-from html.entities import html5
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# HTML elements that never have content.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+from waxledger.functions.tags import CLOSES, OPENS, Tags
 
 # End tags that a start tag implies: start tag -> (elements it ends, elements that shield them).
 IMPLIED_ENDS = {
@@ -31,209 +26,79 @@ IMPLIED_ENDS = {
     **dict.fromkeys("p div ul ol table h1 h2 h3 h4 h5 h6".split(), (("p",), ("table",))),
 }
 
-# What a tag does to the depth.
-CLOSES, NEUTRAL, OPENS = -1, 0, 1
-
-# The pseudo-attribute that holds the name of an element.
-TAG = "<tag>"
-
-# An empty declaration. One is put before each page, and one stands in for each comment, script and style.
-_BLANK = b"<!>"
-
-_IS_TAG = "^<([!?]|/?[A-Za-z])"
-
-# A tag that may go on past the next angle bracket, and the pattern that finds where it does end.
-_MAY_GO_ON = r"""(?is)^<([!?][^>]*$|!--|(script|style)[\s/>]|[a-z].*=\s*("[^"]*|'[^']*)$)"""
-_WHOLE_TAG = re.compile(
-    rb"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*+>? | (script|style)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)
-            | (?P<element>[^<>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^<>=]*+)*+>?) )""",
-    re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_LINK = r"""(?s)^(?P<before><\w+(?:\s+[\w-]+=(?:"[^"]*"|'[^']*'))*?\s+href=)(?P<href>"[^"]*"|'[^']*')(?P<after>.*)"""
-_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)")
-_ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_SELF_CLOSED = re.compile(r"""(?:^<[^\s/>]+|["'\s])/>\Z""")
-_ENTITY = re.compile(r"&(?:#[0-9]{1,20}(?![0-9])|#[xX][0-9A-Fa-f]+|([A-Za-z][A-Za-z0-9]*))([;=]?)")
-
-
-def ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of each range in a row, and the offsets that cut them into the ranges again."""
-    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts), offsets
-
-
-def _matching(values: pa.Array, pattern: str) -> np.ndarray:
-    found = pc.match_substring_regex(values, pattern).fill_null(False) if pattern else values.is_valid()
-    return found.to_numpy(zero_copy_only=False)
-
-
-def _in_text(entity: re.Match) -> str:
-    return unescape(entity[0])
-
-
-def _in_attribute(entity: re.Match) -> str:
-    """Here ``&copy=1`` and ``&region`` are query parameters and stay."""
-    return unescape(entity[0]) if entity[1] is None else html5.get(entity[1] + entity[2], entity[0])
-
-
-def _decoded(values: pa.Array, meaning: Callable[[re.Match], str]) -> pa.Array:
-    """Replace entities once, visiting only the distinct values that have any."""
-    has_entity, places = _matching(values, "&"), np.arange(len(values))
-    distinct = values.filter(has_entity).dictionary_encode()
-    plain = [_ENTITY.sub(meaning, value.decode(errors="replace")) for value in distinct.dictionary.to_pylist()]
-    places[has_entity] = len(values) + distinct.indices.to_numpy()
-    return pa.concat_arrays([values, pa.array(plain, values.type)]).take(places)
-
-
-def _read_tag(tag: str) -> tuple[int, str, dict[str, str]]:
-    """What a tag does to the depth, its name and, if it starts an element, its attributes."""
-    head = _NAME.match(tag)
-    if head is None or head[1]:
-        return (CLOSES, head[2].lower(), {}) if head else (NEUTRAL, "", {})
-    attributes = {TAG: head[2].lower()}
-    for name, *spellings in _ATTRIBUTE.findall(tag, head.end()):
-        attributes.setdefault(name.lower(), _ENTITY.sub(_in_attribute, "".join(spellings)))
-    is_empty = attributes[TAG] in VOID_TAGS or _SELF_CLOSED.search(tag)
-    return NEUTRAL if is_empty else OPENS, attributes[TAG], attributes
+# The kinds of broken markup: a tag without its ">", an element without its end tag, and the reverse.
+HALF_WRITTEN, UNCLOSED, MISNESTED = "half_written", "unclosed", "misnested"
 
 
 class Markup:
-    """The tags of some pages, numbered in document order; an element goes by the number of its start tag.
+    """The elements of some pages. An element goes by the number of its start tag in ``tags``.
 
     Element ``e`` is a child of ``parents[e]`` and holds the tags before ``ends[e]``. ``roots`` has
     an element around each page, and ``faults`` the kinds of broken markup met on it.
     """
 
     def __init__(self, pages: pa.Array, implied_ends: bool):
+        self.tags = Tags(pages)
+        self.roots = self.tags.page_bounds[:-1]
         self.faults = [set() for _ in range(len(pages))]
-        self._found = {}
-        self._find_tags(pages)
-        self._read_tags()
-        for page in self._pair_tags():
-            self._pair_broken_tags(page, IMPLIED_ENDS if implied_ends else {})
-
-    def elements(self, conditions: tuple[tuple[str, str], ...]) -> np.ndarray:
-        """The elements that meet all conditions, each an attribute and a pattern to find in its value."""
-        if conditions not in self._found:
-            holds = np.ones(len(self._distinct), bool)
-            for name, pattern in conditions:
-                if name == "href":
-                    holds &= _matching(self._hrefs, pattern)
-                else:
-                    holds &= _matching(self._of_shapes(name), pattern)[self._shapes]
-            self._found[conditions] = np.flatnonzero(holds.take(self._codes))
-        return self._found[conditions]
-
-    def href(self, elements: np.ndarray) -> pa.Array:
-        """The link target of each element, entities decoded; null if it has none."""
-        return self._hrefs.take(self._codes[elements]).view(pa.string())
+        for page in self.tags.page_of(self.tags.half_written):
+            self.faults[page].add(HALF_WRITTEN)
+        for page in self._nest_balanced_pages():
+            self._nest_broken_page(page, IMPLIED_ENDS if implied_ends else {})
 
     def text(self, elements: np.ndarray) -> pa.Array:
         """All text inside each element, entities decoded."""
-        inside, offsets = ranges(elements, self.ends[elements])
-        pieces = _decoded(self._pieces.take(2 * inside + 1), _in_text)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces), b"").view(pa.string())
-
-    def _find_tags(self, pages: pa.Array) -> None:
-        """Cut the pages into tags and the texts that follow them. A tag without ``>`` ends at the next ``<``."""
-        padded = pa.concat_arrays([pages.cast(pa.binary()).fill_null(b""), pa.array([b""])])
-        _, offsets, data = pc.binary_join_element_wise(_BLANK, padded, b"").buffers()
-        page_starts = np.frombuffer(offsets, np.int32, len(padded))
-        chars = np.frombuffer(data, np.uint8, page_starts[-1] + len(_BLANK))
-
-        def cut() -> pa.Array:
-            bounds = np.append(np.column_stack([starts, stops]), np.int32(len(chars)))
-            return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), data])
-
-        brackets = np.flatnonzero((chars == ord("<")) | (chars == ord(">"))).astype(np.int32)
-        is_closing = chars[brackets] == ord(">")
-        opening = np.flatnonzero(~is_closing)
-        starts, stops = brackets[opening], (brackets + is_closing)[opening + 1]
-        found = cut().take(np.arange(0, 2 * len(starts), 2)).dictionary_encode()
-        codes, extra = found.indices.to_numpy().astype(np.intp), []
-        is_tag = _matching(found.dictionary, _IS_TAG)[codes]
-        doubtful = np.flatnonzero(_matching(found.dictionary, _MAY_GO_ON)[codes])
-        for tag, page_end in zip(doubtful, page_starts[page_starts.searchsorted(starts[doubtful], "right")]):
-            if is_tag[tag]:
-                whole = _WHOLE_TAG.match(memoryview(data), starts[tag], page_end)
-                stops[tag], codes[tag] = whole.end(), len(found.dictionary) + len(extra)
-                is_tag[tag + 1 : starts.searchsorted(stops[tag])] = False
-                extra.append(whole[0] if whole["element"] else _BLANK)
-        starts, stops, self._codes = starts[is_tag], stops[is_tag], codes[is_tag]
-        self._distinct = pa.concat_arrays([found.dictionary, pa.array(extra, pa.binary())])
-        self._pieces, self._page_bounds = cut(), starts.searchsorted(page_starts)
-        self.roots = self._page_bounds[:-1]
-        for tag in np.flatnonzero(chars[stops - 1] != ord(">")):
-            page = self._page_of(tag)
-            self.faults[page].add("half_written")
-            if stops[tag] == page_starts[page + 1]:
-                # The page stops inside this tag, so an id in its link may have lost digits.
-                self._codes[tag] = self._codes[0]
-
-    def _read_tags(self) -> None:
-        """Read each shape of tag once. Links that differ only in their target have one shape."""
-        before, href, after = pc.extract_regex(self._distinct, _LINK).flatten()
-        shapes = pc.coalesce(pc.binary_join_element_wise(before, after, b'""'), self._distinct).dictionary_encode()
-        read = [_read_tag(shape.decode(errors="replace")) for shape in shapes.dictionary.to_pylist()]
-        effects, names, self._attributes = zip(*read)
-        self._names, name_codes = np.unique(np.array(names, object), return_inverse=True)
-        self._shapes = shapes.indices.to_numpy()
-        self._effects = np.array(effects, np.int8)[self._shapes][self._codes]
-        self._name_codes = name_codes[self._shapes][self._codes]
-        unquoted = _decoded(pc.binary_slice(href, 1, -1), _in_attribute)
-        self._hrefs = pc.coalesce(unquoted, self._of_shapes("href").take(self._shapes))
-
-    def _of_shapes(self, attribute: str) -> pa.Array:
-        return pa.array([attributes.get(attribute) for attributes in self._attributes], pa.binary())
-
-    def _pair_tags(self) -> np.ndarray:
-        """Find ends and parents as if all tags balanced, and return the pages on which they do not.
-
-        Sorted by depth, an end tag comes right after its start tag, and siblings follow their first.
-        """
-        closes, running = self._effects == CLOSES, np.cumsum(self._effects, dtype=np.int32)
-        depths = running - (self._effects == OPENS)
+        return self.tags.text_between(elements, self.ends[elements])
+
+    def _nest_balanced_pages(self) -> np.ndarray:
+        """Find parents and ends as if all tags balanced, and return the pages on which they do not."""
+        effects, names, page_bounds = self.tags.effects, self.tags.name_codes, self.tags.page_bounds
+        n_open = np.cumsum(effects, dtype=np.int32)
+        depths = n_open - (effects == OPENS)
         by_depth = pc.sort_indices(depths).to_numpy().view(np.int64)
-        follows_parent = np.diff(depths, prepend=depths[0]) > 0
-        follows_parent[self.roots + 1] = True
-        is_first = follows_parent[by_depth]
+
+        # A first child comes right after its parent. Sorted by depth, its siblings follow it.
+        is_first_child = np.diff(depths, prepend=depths[0]) > 0
+        is_first_child[self.roots + 1] = True
+        starts_family = is_first_child[by_depth]
         self.parents = np.empty_like(by_depth)
-        self.parents[by_depth] = by_depth[is_first][np.cumsum(is_first) - 1] - 1
+        self.parents[by_depth] = by_depth[starts_family][np.cumsum(starts_family) - 1] - 1
 
-        at_ends = np.flatnonzero(closes[by_depth])
-        starts, ends = by_depth[at_ends - 1], by_depth[at_ends]
-        fit = (self._name_codes[starts] == self._name_codes[ends]) & (self._effects[starts] == OPENS)
+        # Sorted by depth, an end tag comes right after its start tag.
+        places = np.flatnonzero(effects[by_depth] == CLOSES)
+        start_tags, end_tags = by_depth[places - 1], by_depth[places]
+        is_pair = (names[start_tags] == names[end_tags]) & (effects[start_tags] == OPENS)
         self.ends = np.arange(len(depths))
-        self.ends[starts[fit]], self.ends[self.roots] = ends[fit], self._page_bounds[1:]
+        self.ends[start_tags[is_pair]] = end_tags[is_pair]
+        self.ends[self.roots] = page_bounds[1:]
 
-        at_roots = running[self._page_bounds]
-        unbalanced = (at_roots[1:] != at_roots[:-1]) | (np.minimum.reduceat(running, self.roots) < at_roots[:-1])
-        return np.union1d(np.flatnonzero(unbalanced), self._page_of(ends[~fit]))
+        before, after = n_open[self.roots], n_open[page_bounds[1:]]
+        is_unbalanced = (after != before) | (np.minimum.reduceat(n_open, self.roots) < before)
+        return np.union1d(np.flatnonzero(is_unbalanced), self.tags.page_of(end_tags[~is_pair]))
 
-    def _pair_broken_tags(self, page: int, implied_ends: dict) -> None:
+    def _nest_broken_page(self, page: int, implied_ends: dict) -> None:
         """An end tag closes all that is open inside its element, and one without an element is ignored."""
-        first, last = self._page_bounds[page] + 1, self._page_bounds[page + 1]
-        names, faults = self._names[self._name_codes[first:last]], self.faults[page]
+        root, page_end = self.tags.page_bounds[page : page + 2]
+        effects = self.tags.effects[root + 1 : page_end].tolist()
+        names = self.tags.names[self.tags.name_codes[root + 1 : page_end]]
+        # The open elements with their names, and for each name the depths at which it is open.
         stack, depths_of = [], defaultdict(lambda: [-1])
-        for tag, effect, name in zip(range(first, last), self._effects[first:last].tolist(), names):
+        for tag, (effect, name) in enumerate(zip(effects, names), root + 1):
             ended, shields = ((name,), ()) if effect == CLOSES else implied_ends.get(name, ((), ()))
             depth = max((depths_of[other][-1] for other in ended + shields), default=-1)
             if depth >= 0 and stack[depth][1] in ended:
                 if effect != CLOSES or depth < len(stack) - 1:
-                    faults.add("unclosed")
+                    self.faults[page].add(UNCLOSED)
                 while len(stack) > depth:
                     element, closed = stack.pop()
                     self.ends[element] = tag
                     depths_of[closed].pop()
             elif effect == CLOSES:
-                faults.add("misnested")
-            self.parents[tag] = stack[-1][0] if stack else first - 1
+                self.faults[page].add(MISNESTED)
+            self.parents[tag] = stack[-1][0] if stack else root
             if effect == OPENS:
-                self.ends[tag] = last
+                self.ends[tag] = page_end
                 depths_of[name].append(len(stack))
                 stack.append((tag, name))
         if stack:
-            faults.add("unclosed")
-
-    def _page_of(self, tags: np.ndarray) -> np.ndarray:
-        return self._page_bounds.searchsorted(tags, "right") - 1
+            self.faults[page].add(UNCLOSED)

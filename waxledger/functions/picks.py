@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from waxledger.functions.markup import TAG, Markup, ranges
+from waxledger.functions.markup import Markup
+from waxledger.functions.tags import TAG, ranges
 
 TEXT = "text"
 HREF = "href"
@@ -72,7 +73,8 @@ def take(wanted: Pick | Mapping | str, markup: Markup, elements: np.ndarray) ->
     if isinstance(wanted, Mapping):
         return pa.StructArray.from_arrays([take(part, markup, elements) for part in wanted.values()], list(wanted))
     if isinstance(wanted, str):
-        return {TEXT: markup.text, HREF: markup.href}[wanted](elements)
+        return {TEXT: markup.text, HREF: markup.tags.href}[wanted](elements)
+    # The matches are in document order, so those inside an element are one range of them.
     matches = _matches(wanted.steps, markup)
     starts = matches.searchsorted(elements, "right")
     stops = np.maximum(matches.searchsorted(markup.ends[elements]), starts)
@@ -84,12 +86,14 @@ def take(wanted: Pick | Mapping | str, markup: Markup, elements: np.ndarray) ->
 
 
 def _matches(steps: tuple[Step, ...], markup: Markup) -> np.ndarray:
-    matches = markup.elements(steps[0].conditions)
+    """The elements of all pages that a selector matches."""
+    matches = markup.tags.meeting(steps[0].conditions)
     for step in steps[1:]:
-        candidates = markup.elements(step.conditions)
+        candidates = markup.tags.meeting(step.conditions)
         if step.child_only:
             matches = candidates[np.isin(markup.parents[candidates], matches, kind="table")]
         else:
+            # A candidate lies inside a match if some match starts before it and ends after it.
             farthest_end = np.maximum.accumulate(np.append(0, markup.ends[matches]))
             matches = candidates[farthest_end[matches.searchsorted(candidates)] > candidates]
     return matches

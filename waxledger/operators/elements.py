@@ -10,14 +10,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from waxledger.functions import markup, picks
+from waxledger.functions import markup, picks, tags
 from waxledger.functions.markup import Markup
 from waxledger.functions.picks import Pick, take
 from waxledger.operators.sizing import MEGABYTE, spread_small_input
 
-# These two travel with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(picks)
+# These modules travel with each task, so executors need not have this package installed.
+for module in (tags, markup, picks):
+    cloudpickle.register_pickle_by_value(module)
 
 # Pages are read in blocks of about this size; the arrays of a block take some five times as much.
 BLOCK_BYTES = 16 * MEGABYTE
@@ -52,9 +52,9 @@ def pick_elements(
             n_rows = math.ceil((batch.num_rows + 1) / (batch.nbytes // BLOCK_BYTES + 1))
             for start in range(0, batch.num_rows, n_rows):
                 block = batch.slice(start, n_rows)
-                tags = Markup(block["html"], implied_ends)
-                found = take(wanted, tags, tags.roots).flatten()
-                faults = pa.array(map(sorted, tags.faults), pa.list_(pa.string()))
+                elements = Markup(block["html"], implied_ends)
+                found = take(wanted, elements, elements.roots).flatten()
+                faults = pa.array(map(sorted, elements.faults), pa.list_(pa.string()))
                 yield pa.record_batch([*block.select(names[:n_kept]).columns, *found, faults], names)
 
     return spread_small_input(pages).mapInArrow(pick_from_batches, schema)
