@@ -42,7 +42,11 @@ def odd_pages() -> list[tuple]:
         genres=["Pulse", "pulse", "Q & Z", "Toddler's", ""],
         styles=["Deep Šum", "Never Seen"],
         tracks=[(None, "Side A", None), (500, "One", "1:02:03"), ("x", "Two", "3:07"), (501, "Three", "?")],
-        credits=[("Voice [Side A]", [(8, "D'Arcy"), ("various", "Various")]), (None, [(9, "No Role")]), ("", [(1, "A")])],
+        credits=[
+            ("Voice [Side A]", [(8, "D'Arcy"), ("various", "Various")]),
+            (None, [(9, "No Role")]),
+            ("", [(1, "A")]),
+        ],
         versions=[77],
     )
     return [
@@ -55,8 +59,12 @@ def odd_pages() -> list[tuple]:
         listing_page(7, "b", 1, ["/x/release/11", "/x/RELEASE/12"]),
         page(8, "/search/?q=c&page=1", 1, None),
         page(9, "/search/?q=d", 1, listing_html(["/x/release/31"])),
-        master_page(10, 1, ' "Quoted" at Night', year=" 1971 ", rating="--", genres=["Pulse"], versions=[10, 60, "x", 41]),
-        master_page(11, 1, "Renamed", hours=3, year="Unknown", styles=["Late"], versions=[61], credits=[("No", [(6, "F")])]),
+        master_page(
+            10, 1, ' "Quoted" at Night', year=" 1971 ", rating="--", genres=["Pulse"], versions=[10, 60, "x", 41]
+        ),
+        master_page(
+            11, 1, "Renamed", hours=3, year="Unknown", styles=["Late"], versions=[61], credits=[("No", [(6, "F")])]
+        ),
         master_page(12, LARGEST_ID, "Ђак", artist=("various", "Various"), tracks=[(500, "First 'Offer'", "")]),
         full_release,
         full_release,
@@ -149,7 +157,11 @@ def odd_tables() -> dict[str, list[tuple]]:
             request(12, "/x/release/11", 429, hours=26),
         ],
         "pages": [
-            (1, None, '<title>A &amp;amp; B</title><nav><a href="/a?x&amp;y">a</a><a href="b">b</a></nav><a href="/c">c</a>'),
+            (
+                1,
+                None,
+                '<title>A &amp;amp; B</title><nav><a href="/a?x&amp;y">a</a><a href="b">b</a></nav><a href="/c">c</a>',
+            ),
             (2, "u", '<div class="ad"></div><div class="ad"></div><article><h1> Head </h1></article><h1>Other</h1>'),
             (3, "u", None),
         ],

@@ -50,12 +50,13 @@ def record_html(
     versions: Sequence[int | str] = (),
     credits: Sequence[tuple] = (),
 ) -> str:
+    title = f"Artist - {name} at Example Catalog" if title is None else title
     wrapper = "span" if kind == "master" else "spanitemprop"
     by = link(f"/artist/{artist[0]}-slug", artist[1]) if artist else "Nobody"
     labels = [link("/genre/g", text) for text in genres] + [link("/style/s", text) for text in styles]
     editions = [f'<tr class="row release"><td class="title">{link(f"/x/release/{key}")}</td></tr>' for key in versions]
     parts = [
-        f"<html><head><title>{escape(f'Artist - {name} at Example Catalog' if title is None else title)}</title></head>",
+        f"<html><head><title>{escape(title)}</title></head>",
         f"<body><nav>{link('/genre/advert', 'Advert')}</nav>",
         f'<div class="profile"><h1 id="profile_title"><span itemprop="by"><{wrapper}>{by}</{wrapper}></span></h1>',
         f"<div>{', '.join(labels)}</div><div>{'' if year is None else link('/search/?a=1&year=1', year)}</div></div>",
@@ -69,7 +70,9 @@ def record_html(
     return "\n".join(parts)
 
 
-def page(page_id: int, path: str, action: int, html: str | None, *, final: str | None = None, hours: float = 0) -> tuple:
+def page(
+    page_id: int, path: str, action: int, html: str | None, *, final: str | None = None, hours: float = 0
+) -> tuple:
     """A row of the raw pages table."""
     return page_id, START + timedelta(hours=hours), SITE + path, action, SITE + (final or path), html
 

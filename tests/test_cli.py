@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 
 import waxledger
-from tests.support.compare import assert_same, sql_result
-from tests.support.datasets import odd_pages, write_rows
+from tests.support.compare import assert_same, rows_of, sql_result
+from tests.support.datasets import odd_pages, odd_tables, write_rows
 from waxledger.cli import main
+from waxledger.plans.clustering.model import read_assignments
 from waxledger.plans.reports.charts import REPORTS, run_reports
 from waxledger.queries import QUERIES
 from waxledger.sources import versions
-from waxledger.sources.schemas import CRAWL_PAGES
+from waxledger.sources.schemas import CRAWL_PAGES, FETCH_LOG, MASTER_GENRES, RELEASES
 
 
 @pytest.fixture
@@ -34,7 +35,10 @@ def test_a_harvested_store_can_be_charted_and_clustered(spark, run, tmp_path, ti
     run(f"report all --data {store} --output {charts}")
     assert [len(list(version.glob("report=*"))) for version in sorted(charts.iterdir())] == [1, len(REPORTS)]
 
-    assert "|id_release|cluster|sq_distance|" in run(f"cluster --data {store} --model {model} -k 3 --features year genre")
+    printed = run(f"cluster --data {store} --model {model} -k 3 --restarts 2 --features year genre")
+    assert "|id_release|cluster|sq_distance|" in printed
+    run(f"refresh --data {store} --model {model}")
+    assert len(list(model.iterdir())) == 2
     run(f"assign --pages {CRAWL_PAGES.path(odd_dir)} --data {odd_dir} --model {model} --output {tmp_path / 'new'}")
     assert {row.id_release for row in versions.read_published(spark, str(tmp_path / "new")).collect()} == {30, 31}
 
@@ -42,11 +46,41 @@ def test_a_harvested_store_can_be_charted_and_clustered(spark, run, tmp_path, ti
 def test_the_other_ways_into_a_store(run, tmp_path, odd_dir):
     pages = Path(write_rows(tmp_path / "inbox" / "pages.parquet", CRAWL_PAGES, odd_pages())).parent
     assert "|releases|8|5|3|11|" in run(f"merge --pages {pages} --data {odd_dir} --store {tmp_path / 'merged'}")
-    assert "|release|5|" in run(f"stream --pages {pages} --store {tmp_path / 'streamed'} --progress {tmp_path / 'progress'}")
+    streamed = tmp_path / "streamed"
+    assert "|release|5|" in run(f"stream harvest --pages {pages} --store {streamed} --progress {tmp_path / 'progress'}")
+    assert "|release|5|" in run(f"compact --data {streamed} --store {tmp_path / 'compacted'}")
     start = "https://catalog.example/search/?q=d"
     assert "|release|31|26|1|" in run(f"crawl --pages {pages} --store {tmp_path / 'crawled'} --start-url {start}")
 
 
+@pytest.mark.parametrize(
+    ("table", "line", "printed"),
+    [
+        (CRAWL_PAGES, "route --pages {inbox} --store {out}", "|unknown|unknown_kind|2|"),
+        (CRAWL_PAGES, "dedupe --pages {inbox} --table {out}", "/x/release/48|0|"),
+        (CRAWL_PAGES, "links --pages {inbox} --table {out}", "/x/release/404|3|"),
+        (FETCH_LOG, "requests --input {inbox} --store {out}", "|2|0|1|0|0|0|8|"),
+        (MASTER_GENRES, "genres --input {inbox} --data {data} --store {out} --output {out}/report", "|two_genres|1|"),
+    ],
+)
+def test_each_stream_runs_on_a_folder(run, tmp_path, odd_dir, table, line, printed):
+    inbox = Path(write_rows(tmp_path / "inbox" / "rows.parquet", table, odd_tables()[table.name])).parent
+    options = line.format(inbox=inbox, data=odd_dir, out=tmp_path / "out")
+    assert printed in run(f"stream {options} --progress {tmp_path / 'progress'} --show 100")
+
+
+def test_arriving_releases_are_placed_as_the_saved_fit_placed_them(spark, run, tmp_path, odd_dir):
+    model, table = tmp_path / "model", tmp_path / "assigned"
+    inbox = Path(write_rows(tmp_path / "inbox" / "rows.parquet", RELEASES, odd_tables()["releases"])).parent
+    run(f"cluster --data {odd_dir} --model {model} -k 3 --features year rating")
+    run(f"stream assign --input {inbox} --model {model} --table {table} --progress {tmp_path / 'progress'}")
+    assert rows_of(spark.read.parquet(str(table))) == rows_of(read_assignments(spark, str(model)))
+
+
+def test_a_sweep_shows_the_cost_of_each_count(run, odd_dir):
+    assert "|5|0.0|1|" in run(f"sweep --data {odd_dir} -k 1 5 --features year")
+
+
 def test_queries_and_the_queue_are_published(spark, run, tmp_path, odd_dir):
     for command, name in {"query fetch_triage": "fetch_triage", "queue": "crawl_resume_queue"}.items():
         run(f"{command} --data {odd_dir} --output {tmp_path}")

@@ -2,7 +2,8 @@
 
 import json
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,7 @@ from tests.support.clusters import (
 from tests.support.compare import rows_of, sql_result
 from tests.support.datasets import write_tables
 from waxledger.operators import kmeans
-from waxledger.plans.clustering import fitting, quality
+from waxledger.plans.clustering import fitting, profiles, quality
 from waxledger.plans.clustering.model import STANDING_CENTRES, ClusterModel
 from waxledger.plans.features.vectors import releases_with_terms
 from waxledger.queries import QUERIES
@@ -38,6 +39,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+def harvested_labels(data_dir, label_type):
+    """The (release, name) links of one kind of label that the raw pages hold."""
+    links = rows_of(sql_result(data_dir, "extract_label_links"))
+    return [(record, name) for kind, record, found_type, name in links if (kind, found_type) == ("release", label_type)]
+
+
 def check_assignments(assignments, catalog, k=8):
     ids, clusters, distances = zip(*rows_of(assignments))
     assert list(ids) == catalog.ids
@@ -57,18 +64,16 @@ def test_releases_are_well_partitioned(spark, data_dir, query, features):
     check_assignments(query(spark, data_dir), DenseCatalog(data_dir, features))
 
 
-@pytest.mark.parametrize(("k", "features"), [(3, ["year"]), (4, ["rating"]), (5, ["rating", "style"]), (1, ALL_FEATURES)])
+@pytest.mark.parametrize(
+    ("k", "features"), [(3, ["year"]), (4, ["rating"]), (5, ["rating", "style"]), (1, ALL_FEATURES)]
+)
 def test_any_k_and_choice_of_features_can_be_fitted(spark, tiny_dir, tmp_path, k, features):
     assignments = fitting.run_clustering(spark, tiny_dir, str(tmp_path), k, features)
     check_assignments(assignments, DenseCatalog(tiny_dir, features), k)
 
 
 def test_releases_are_clustered_straight_from_their_pages(spark, tiny_dir, tmp_path):
-    links = rows_of(sql_result(tiny_dir, "extract_label_links"))
-    labels = {
-        f"release_{wanted}s": [(release, name) for kind, release, label_type, name in links if (kind, label_type) == ("release", wanted)]
-        for wanted in ("genre", "style")
-    }
+    labels = {f"release_{label_type}s": harvested_labels(tiny_dir, label_type) for label_type in ("genre", "style")}
     harvested = write_tables(tmp_path, releases=rows_of(sql_result(tiny_dir, "extract_releases")), **labels)
     check_assignments(fitting.cluster_harvested_releases(spark, tiny_dir), DenseCatalog(harvested))
 
@@ -82,7 +87,8 @@ def test_the_result_does_not_depend_on_row_order_or_plan(spark, sample_dir, tmp_
     monkeypatch.setattr(kmeans, "SEED_CANDIDATES", 300)
     expected = rows_of(fitting.cluster_releases(spark, sample_dir))
     for name in ("releases", "release_genres", "release_styles"):
-        pq.write_to_dataset(pq.read_table(f"{sample_dir}/{name}.parquet")[::-1], tmp_path / f"{name}.parquet", max_rows_per_file=400, row_group_size=400)
+        backwards = pq.read_table(f"{sample_dir}/{name}.parquet")[::-1]
+        pq.write_to_dataset(backwards, tmp_path / f"{name}.parquet", max_rows_per_file=400, row_group_size=400)
     request.getfixturevalue("as_if_large")
     assert rows_of(fitting.cluster_releases(spark, str(tmp_path))) == expected
 
@@ -101,13 +107,15 @@ def test_labels_without_any_word_give_one_cluster(spark, tmp_path):
 
 @pytest.mark.parametrize("years", [(1990, 1990), (None, None)])
 def test_years_without_a_span_count_as_missing(spark, tmp_path, years):
-    data_dir = write_tables(tmp_path, releases=[(release, 1, None, year, Decimal(release)) for release, year in enumerate(years)])
-    assert sorted(row[1:3] for row in rows_of(quality.cluster_profiles(spark, data_dir))) == [(-1, 0), (-1, 0.2)]
+    releases = [(release, 1, None, year, Decimal(release)) for release, year in enumerate(years)]
+    data_dir = write_tables(tmp_path, releases=releases)
+    assert sorted(row[1:3] for row in rows_of(profiles.cluster_profiles(spark, data_dir))) == [(-1, 0), (-1, 0.2)]
 
 
 def test_a_cluster_that_falls_empty_is_restarted(spark, monkeypatch):
     monkeypatch.setattr(kmeans.Points, "_seed", lambda *_: np.array([[0.0], [50.0], [60.0]]))
-    vectors = local_table(spark, [([], [value]) for value in (0.0, 0.1, 1.0, 2.0)], "indices array<int>, numbers array<double>")
+    rows = [([], [value]) for value in (0.0, 0.1, 1.0, 2.0)]
+    vectors = local_table(spark, rows, "indices array<int>, numbers array<double>")
     fit = kmeans.Points(vectors, 0, 1).fit(3)
     assert sorted(zip(fit.centres[:, 0], fit.sizes)) == [(0.05, 2), (1, 1), (2, 1)]
 
@@ -128,7 +136,8 @@ def test_centres_are_named_and_match_their_members(spark, data_dir):
     clusters, sizes, costs = zip(*sorted({(cluster, size, cost) for cluster, _, _, size, cost in rows}))
     values = {(cluster, feature): value for cluster, feature, value, *_ in rows}
     assert len(rows) == len(clusters) * len(catalog.names)
-    assert_good_centres(catalog.matrix, [[values[c, name] for name in catalog.names] for c in clusters], sizes, costs, 8)
+    centres = [[values[cluster, name] for name in catalog.names] for cluster in clusters]
+    assert_good_centres(catalog.matrix, centres, sizes, costs, 8)
 
 
 def test_each_swept_count_is_a_good_fit(spark, data_dir):
@@ -176,7 +185,7 @@ def test_silhouettes_are_zero_without_a_second_cluster(spark, tmp_path):
 
 
 def test_profiles_describe_the_members_of_each_centre(spark, data_dir):
-    catalog, rows = DenseCatalog(data_dir, NUMBERS), rows_of(quality.cluster_profiles(spark, data_dir))
+    catalog, rows = DenseCatalog(data_dir, NUMBERS), rows_of(profiles.cluster_profiles(spark, data_dir))
     centres = np.array([row[1:3] for row in rows])
     distances = sq_distances(catalog.matrix, centres)
     costs = np.bincount(distances.argmin(axis=1), distances.min(axis=1))
@@ -184,13 +193,89 @@ def test_profiles_describe_the_members_of_each_centre(spark, data_dir):
     links = set(rows_of(pq.read_table(f"{data_dir}/release_genres.parquet")))
     for cluster, *_, first_year, last_year, mean_rating, top_genre in rows:
         members = set(np.array(catalog.ids)[clusters == cluster])
-        years, ratings = ([value for value in values if value is not None] for values in zip(*map(catalog.releases.get, members)))
+        values = [catalog.releases[release] for release in members]
+        years = [year for year, _ in values if year is not None]
+        ratings = [rating for _, rating in values if rating is not None]
         genres = Counter(genre for release, genre in links if release in members)
         assert (first_year, last_year) == (min(years, default=None), max(years, default=None))
         assert mean_rating == (pytest.approx(float(sum(ratings) / len(ratings)), rel=1e-12) if ratings else None)
         assert top_genre == min(genres, key=lambda genre: (-genres[genre], genre), default=None)
 
 
+def test_keywords_and_exemplars_describe_the_fitted_clusters(spark, data_dir):
+    catalog, assignments = DenseCatalog(data_dir), rows_of(fitting.cluster_releases(spark, data_dir))
+    clusters = np.array([cluster for _, cluster, _ in assignments])
+
+    def word_shares(matrix):
+        shares = (Decimal(int(count) * 100) / len(matrix) for count in matrix.sum(axis=0)[: len(catalog.words)])
+        return [share.quantize(Decimal("0.01"), ROUND_HALF_UP) for share in shares]
+
+    keywords, exemplars = [], []
+    for cluster in range(clusters.max() + 1):
+        shares = zip(catalog.words, word_shares(catalog.matrix[clusters == cluster]), word_shares(catalog.matrix))
+        ranked = sorted((overall - own, word, own, overall) for word, own, overall in shares if own > overall)
+        keywords += [(cluster, place, *row[1:]) for place, row in enumerate(ranked[:5], 1)]
+        members = sorted((distance, release) for release, own, distance in assignments if own == cluster)
+        exemplars += [
+            (cluster, place, release, *catalog.releases[release], distance)
+            for place, (distance, release) in enumerate(members[:5], 1)
+        ]
+    assert rows_of(profiles.cluster_keywords(spark, data_dir)) == keywords
+    assert rows_of(profiles.cluster_exemplars(spark, data_dir).drop("name")) == exemplars
+
+
+def agreement_over_all_pairs(first, second):
+    """The adjusted Rand index, from how the two partitions treat every pair of rows."""
+    pairs = Counter((first[a] == first[b], second[a] == second[b]) for a, b in combinations(range(len(first)), 2))
+    both, neither, only_first, only_second = pairs[1, 1], pairs[0, 0], pairs[1, 0], pairs[0, 1]
+    if not only_first and not only_second:
+        return 1
+    scale = (both + only_first) * (only_first + neither) + (both + only_second) * (only_second + neither)
+    return 2 * (both * neither - only_first * only_second) / scale
+
+
+def test_the_agreement_of_partitions_equals_counting_all_pairs(spark):
+    chance = np.random.default_rng(3)
+    cases = [
+        ([0, 0, 1, 1], [1, 1, 0, 0]),
+        ([0, 0, 1, 1], [0, 1, 0, 1]),
+        ([0, 0, 0], [0, 0, 0]),
+        ([0, 0, 0], [0, 1, 2]),
+        ([0, 1], [1, 0]),
+        ([0], [0]),
+        chance.integers(4, size=(2, 90)).tolist(),
+    ]
+    rows = [(number, *clusters) for number, case in enumerate(cases) for clusters in zip(*case)]
+    found = rows_of(quality.adjusted_rand_index(local_table(spark, rows, "run int, a int, b int"), "run", "a", "b"))
+    expected = [(number, len(case[0]), agreement_over_all_pairs(*case)) for number, case in enumerate(cases)]
+    np.testing.assert_allclose(found, expected, atol=1e-12)
+
+
+def test_stability_compares_each_seed_with_the_first(spark, tiny_dir, tmp_path):
+    first, last = (
+        [cluster for _, cluster, _ in rows_of(fitting.run_clustering(spark, tiny_dir, str(tmp_path), seed=seed))]
+        for seed in (0, 4)
+    )
+    rows = rows_of(quality.cluster_stability(spark, tiny_dir))
+    assert [row[:2] for row in rows] == [(seed, len(first)) for seed in (1, 2, 3, 4)]
+    assert rows[-1][2] == pytest.approx(agreement_over_all_pairs(first, last))
+
+
+def test_a_refresh_moves_saved_centres_in_the_saved_feature_space(spark, tiny_dir, sample_dir, tmp_path):
+    model_dir = str(tmp_path)
+    fitting.run_clustering(spark, tiny_dir, model_dir, 4, NUMBERS)
+    earlier = ClusterModel.load(spark, model_dir)
+    assignments = rows_of(fitting.run_refresh(spark, sample_dir, model_dir, iterations=3))
+
+    old_catalog, new_catalog = DenseCatalog(tiny_dir, NUMBERS), DenseCatalog(sample_dir, NUMBERS)
+    matrix = np.array([old_catalog.vector(set(), *values) for values in new_catalog.releases.values()])
+    centres = lloyd(matrix, earlier.fit.centres, 3)
+    refreshed = ClusterModel.load(spark, model_dir)
+    assert refreshed.space.bounds == earlier.space.bounds
+    np.testing.assert_allclose(refreshed.fit.centres, centres, atol=1e-12)
+    assert [row[:2] for row in assignments] == list(zip(new_catalog.ids, sq_distances(matrix, centres).argmin(axis=1)))
+
+
 def test_given_centres_move_as_ten_plain_iterations_move_them(spark, data_dir):
     matrix = DenseCatalog(data_dir, NUMBERS).matrix
     centres = lloyd(matrix, np.array(STANDING_CENTRES), 10)
@@ -205,8 +290,7 @@ def test_new_releases_are_placed_without_moving_the_stored_clusters(spark, data_
     stored = [(release, *rest) for release, is_new, *rest in rows if not is_new]
     assert stored == rows_of(fitting.cluster_releases(spark, data_dir))
 
-    links = rows_of(sql_result(data_dir, "extract_label_links"))
-    genres, styles = (words_by_release(row[1::2] for row in links if row[0::2] == ("release", kind)) for kind in ("genre", "style"))
+    genres, styles = (words_by_release(harvested_labels(data_dir, label_type)) for label_type in ("genre", "style"))
     vectors = {
         release: catalog.vector(genres[release] | styles[release], year, rating)
         for release, _, _, year, rating in rows_of(sql_result(data_dir, "extract_releases"))
@@ -214,7 +298,8 @@ def test_new_releases_are_placed_without_moving_the_stored_clusters(spark, data_
     }
     ids, _, clusters, found = zip(*[row for row in rows if row[1]])
     assert list(ids) == list(vectors)
-    distances = sq_distances(np.array(list(vectors.values())), means_of(catalog.matrix, np.array([row[1] for row in stored])))
+    means = means_of(catalog.matrix, np.array([cluster for _, cluster, _ in stored]))
+    distances = sq_distances(np.array(list(vectors.values())), means)
     np.testing.assert_allclose(found, distances[np.arange(len(ids)), clusters], atol=1e-9)
     assert np.mean(found <= distances.min(axis=1) + 1e-9) >= 0.98
 

@@ -138,7 +138,8 @@ class Node:
 def grow(parent, depth, chance):
     for _ in range(chance.randint(0, 4) if depth else 0):
         href = chance.choice([None, "/a?x=1&y=2", "/b", "c/a"])
-        child = Node(chance.choice(["div", "span", "b"]), chance.sample(["x", "xy", "z"], chance.randint(0, 2)), href, parent)
+        tag, classes = chance.choice(["div", "span", "b"]), chance.sample(["x", "xy", "z"], chance.randint(0, 2))
+        child = Node(tag, classes, href, parent)
         parent.content += [grow(child, depth - 1, chance), chance.choice(["", " ", "Ž & <t>", "it's"])]
     return parent
 
@@ -147,7 +148,11 @@ def rendered(node, chance):
     if isinstance(node, str):
         return escape(node) + chance.choice(["", "", "<!-- <b class='x'> -->", "<script>'<div>'</script>", "<br>"])
     quote, tag = chance.choice("\"'"), chance.choice([node.tag, node.tag.upper()])
-    attributes = {"class": " ".join(node.classes), "href": node.href and escape(node.href), "title": chance.choice(["", "<b>"])}
+    attributes = {
+        "class": " ".join(node.classes),
+        "href": node.href and escape(node.href),
+        "title": chance.choice(["", "<b>"]),
+    }
     written = [f" {name}={quote}{value}{quote}" for name, value in attributes.items() if value]
     chance.shuffle(written)
     return f"<{tag}{''.join(written)}>{''.join(rendered(part, chance) for part in node.content)}</{node.tag}>"
@@ -158,7 +163,9 @@ def test_random_trees_give_what_walking_them_gives(spark):
         ".x": lambda node: "x" in node.classes,
         "div > span.z": lambda node: node.tag == "span" and "z" in node.classes and node.parent.tag == "div",
         '.z b[href^="/a"]': lambda node: (
-            node.tag == "b" and (node.href or "").startswith("/a") and any("z" in above.classes for above in node.ancestors())
+            node.tag == "b"
+            and (node.href or "").startswith("/a")
+            and any("z" in above.classes for above in node.ancestors())
         ),
         '[href*="a"] > [class*="x"] b': lambda node: (
             node.tag == "b"
@@ -170,7 +177,9 @@ def test_random_trees_give_what_walking_them_gives(spark):
     picks = {f"pick_{index}": every(selector, LINK) for index, selector in enumerate(tests)}
     found = picked(spark, [rendered(tree, chance) for tree in trees], picks)
     for name, holds in zip(picks, tests.values()):
-        expected = [[{"href": node.href, "text": node.text()} for node in tree.descendants() if holds(node)] for tree in trees]
+        expected = [
+            [{"href": node.href, "text": node.text()} for node in tree.descendants() if holds(node)] for tree in trees
+        ]
         assert any(expected)
         assert [row[name] for row in found] == expected
     assert not any(row["markup_faults"] for row in found)

@@ -22,7 +22,8 @@ def assert_close(estimated, exact):
 
 
 def test_artists_per_genre(spark, data_dir):
-    assert_close(rows_of(approx_artists_per_genre(spark, data_dir)), rows_of(sql_result(data_dir, "exact_artists_per_genre")))
+    exact = rows_of(sql_result(data_dir, "exact_artists_per_genre"))
+    assert_close(rows_of(approx_artists_per_genre(spark, data_dir)), exact)
 
 
 def test_crawl_progress(spark, data_dir):

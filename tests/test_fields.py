@@ -8,6 +8,11 @@ from waxledger.functions.numbers import exact_quotient, percent
 from waxledger.plans.features.labels import words
 from waxledger.sources.tables import local_table
 
+
+def alphabet(name):
+    return classes.sole_alphabet(classes.alphabets_used(name))
+
+
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
 TEXT_CASES = {
@@ -32,7 +37,12 @@ TEXT_CASES = {
         "A -  at Site": "at Site",
         "A - ": "",
     },
-    fields.release_name: {"A -  It's \"Q\"  at Site": " Its Q ", "A -  at Site": "", "A - - B": "- B", "A - None": "None"},
+    fields.release_name: {
+        "A -  It's \"Q\"  at Site": " Its Q ",
+        "A -  at Site": "",
+        "A - - B": "- B",
+        "A - None": "None",
+    },
     fields.role_name: {"Voice [Side A] [2]": "Voice", "Keys, 'Kit' ": "Keys, Kit ", " [x]": "", "A[b]": "A[b]"},
     fields.plain_year: {"1987": 1987, "\n 87\t": 87, "0": 0, "19870": None, "Unknown": None, "": None},
     fields.last_year: {"03 Mar 1987": 1987, "1984,\nagain 1987": 1987, "12345": 2345, "19??": None, "4000": None},
@@ -55,7 +65,7 @@ TEXT_CASES = {
         **dict.fromkeys(["", "187", "3:", "3:x7", "1:2:3:4", "12345:00", "-1:00"]),
     },
     classes.script_kind: {"Жук": "cyrilic", "aΩ": "cyrilic", "ЂЉћё": "latin", "123": "latin", "": "latin"},
-    classes.alphabet: {"Ђ": "cyrillic", "ά": "greek", "Ž": "latin", "aЖΩ": "mixed", "ЖΩ": "mixed", "1×÷": "none"},
+    alphabet: {"Ђ": "cyrillic", "ά": "greek", "Ž": "latin", "aЖΩ": "mixed", "ЖΩ": "mixed", "1×÷": "none"},
     words: {"Non-Song": ["non", "song"], "Q & Z": [], "lo_Šota 77/ΟΔΟΣ": ["lo_šota", "77", "οδος"]},
 }
 

@@ -5,6 +5,7 @@ import re
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_same, in_order, rows_of, sql_result
@@ -12,7 +13,7 @@ from tests.support.datasets import write_rows, write_tables
 from tests.support.markup import SITE, listing_page, listing_path, master_page, page, release_page
 from waxledger.plans.crawl.frontier import run_crawl_harvest
 from waxledger.plans.harvest.extraction import extract_from_broken_markup, extract_track_links
-from waxledger.plans.harvest.jobs import HARVESTED_TABLES, harvest_to_charts, run_harvest, run_merge
+from waxledger.plans.harvest.jobs import HARVESTED_TABLES, harvest_to_charts, run_compaction, run_harvest, run_merge
 from waxledger.plans.pages.routing import ROUTED_PAGES, deliver_by_kind
 from waxledger.plans.reports.charts import chart_reports
 from waxledger.sources.schemas import CRAWL_PAGES, CREDITS
@@ -106,7 +107,8 @@ def test_a_table_that_cannot_be_written_is_reported_after_the_others_are_done(sp
 
 def test_a_merge_keeps_stored_rows_and_completes_the_fifteen_tables(spark, tmp_path, pages_path):
     stored_release, old_credit = (10, 77, None, None, None), (9, 10, "")
-    data_dir = write_tables(tmp_path / "data", releases=[stored_release], credits=[old_credit, old_credit, (4, 10, "Keys")])
+    credits = [old_credit, old_credit, (4, 10, "Keys")]
+    data_dir = write_tables(tmp_path / "data", releases=[stored_release], credits=credits)
     first, second = (rows_of(run_merge(spark, pages_path, data_dir, str(tmp_path / "store"))) for _ in range(2))
     assert {("releases", 1, 1, 0, 1), ("credits", 2, 3, 2, 4)} <= set(first)
     assert {n_inserted for _, _, _, n_inserted, _ in second} == {0}
@@ -114,6 +116,21 @@ def test_a_merge_keeps_stored_rows_and_completes_the_fifteen_tables(spark, tmp_p
     assert contents(spark, tmp_path / "store") == merged
 
 
+def test_compaction_gives_the_same_rows_in_one_sorted_file_and_leaves_the_old_store(spark, tmp_path):
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    with pytest.raises(FileNotFoundError):
+        run_compaction(spark, old, new)
+    credits = [(artist, release, "Voice") for release in (3, 1, 2) for artist in (9, 4)]
+    for number, credit in enumerate(credits):
+        write_rows(Path(CREDITS.path(old), f"{number}.parquet"), CREDITS, [credit])
+
+    assert rows_of(run_compaction(spark, old, new)) == [("credit", 6)]
+    (written,) = Path(CREDITS.path(new)).glob("*.parquet")
+    assert [tuple(row.values()) for row in pq.read_table(written).to_pylist()] == sorted(credits)
+    assert rows_of(run_compaction(spark, old, new)) == [("credit", 6)]
+    assert rows_of(read_table(spark, old, CREDITS)) == sorted(credits)
+
+
 @pytest.mark.parametrize("damage", DAMAGES)
 def test_broken_markup_gives_back_the_whole_catalogue(spark, tmp_path, damage):
     broken = [(*row[:-1], DAMAGES[damage](row[-1])) for row in RECORD_PAGES]
@@ -128,7 +145,9 @@ def test_a_page_cut_anywhere_never_yields_a_wrong_id(spark, tmp_path):
     cut = [page(length, f"/x/release/{length}", 3, html[:length]) for length in range(len(html))]
     links = rows_of(extract_track_links(spark, write_tables(tmp_path, crawl_pages=cut)))
     complete_at = {track: html.index(f'/track/{track}">') + len(f'/track/{track}">') for track in (100, 101)}
-    assert links == [("release", length, track) for length in range(len(html)) for track, end in complete_at.items() if length >= end]
+    assert links == [
+        ("release", length, track) for length in range(len(html)) for track, end in complete_at.items() if length >= end
+    ]
 
 
 def test_a_crawl_from_given_urls_stores_and_quarantines_only_what_it_reaches(spark, tmp_path):

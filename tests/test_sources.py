@@ -117,7 +117,8 @@ def test_a_database_table_is_read_in_id_ranges_and_cast_to_its_schema(spark, mon
         calls.append(options)
         if "MIN(" in options["table"]:
             return local_table(spark, [(5, 90)], "lowest int, highest int")
-        return local_table(spark, [(5, 1, "N", "1987", 4.5)], "id_release int, id_artist int, name string, year string, rating float")
+        columns = "id_release int, id_artist int, name string, year string, rating float"
+        return local_table(spark, [(5, 1, "N", "1987", 4.5)], columns)
 
     monkeypatch.setattr(DataFrameReader, "jdbc", answer)
     releases = read_database_table(spark, "jdbc:mysql://db.example/catalog", RELEASES, connections=4)

@@ -80,7 +80,8 @@ def test_a_following_harvest_takes_files_that_arrive_later(spark, tmp_path):
     inbox.folder.mkdir()
     running = pages.start_harvest(spark, str(inbox.folder), inbox.store.folder, str(inbox.progress), follow=True)
     try:
-        Path(write_rows(tmp_path / "new.parquet", CRAWL_PAGES, [release_page(1, 10)])).rename(inbox.folder / "new.parquet")
+        written = Path(write_rows(tmp_path / "new.parquet", CRAWL_PAGES, [release_page(1, 10)]))
+        written.rename(inbox.folder / written.name)
         running.processAllAvailable()
         running.processAllAvailable()
         assert running.isActive
@@ -131,7 +132,8 @@ def test_request_monitor(spark, tmp_path, odd_dir):
 def test_genre_report_is_published_after_every_batch(spark, tmp_path, odd_dir):
     inbox, report_dir = Inbox(spark, tmp_path, schemas.MASTER_GENRES), tmp_path / "report"
     masters = read_table(spark, odd_dir, schemas.MASTERS)
-    inbox.run_with_mishaps(lambda stream: genre_report.report_writer(stream, masters, inbox.store.folder, str(report_dir)))
+    folders = inbox.store.folder, str(report_dir)
+    inbox.run_with_mishaps(lambda stream: genre_report.report_writer(stream, masters, *folders))
     assert_same(versions.read_published(spark, str(report_dir)), sql_result(odd_dir, "stream_genre_count_share"))
     first, repeated, last = (rows_of(spark.read.parquet(str(version))) for version in sorted(report_dir.iterdir()))
     assert first == repeated != last
@@ -151,7 +153,8 @@ def test_a_replay_brings_every_row_once_in_three_batches(spark, tmp_path, n_file
         write_rows(tmp_path / "artists.parquet" / f"{number}.parquet", schemas.ARTISTS, rows[number::n_files])
     batches = []
     stream = feeds.replay_table(spark, str(tmp_path), schemas.ARTISTS)
-    feeds.catch_up(stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch))), str(tmp_path / "progress"))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    feeds.catch_up(writer, str(tmp_path / "progress"))
     assert len(batches) == 3
     assert sorted(row for batch in batches for row in batch) == rows
 

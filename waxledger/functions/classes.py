@@ -43,10 +43,12 @@ def class_by_bound(value: str, upper_bounds: Mapping[str, int | None]) -> Column
 
 
 def length_class(seconds: str) -> Column:
+    """The class of a playing time, from ``below90`` to ``over360``."""
     return class_by_bound(seconds, LENGTH_CLASSES)
 
 
 def genre_count_class(n_genres: str) -> Column:
+    """The class of a number of genres, from ``one_genre`` to ``four_and_more_genres``."""
     return class_by_bound(n_genres, GENRE_COUNT_CLASSES)
 
 
@@ -63,7 +65,6 @@ def alphabets_used(name: str) -> Column:
     return F.when(text.isNotNull(), F.concat_ws(" ", *used))
 
 
-def sole_alphabet(alphabets: str) -> Column:
+def sole_alphabet(used: Column) -> Column:
     """The one alphabet in a result of ``alphabets_used``, else ``mixed`` or ``none``; null for null."""
-    used = F.col(alphabets)
     return F.when(used == "", "none").when(used.contains(" "), "mixed").otherwise(used)

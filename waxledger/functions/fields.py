@@ -95,4 +95,6 @@ def rating(text: Column | str) -> Column:
 def duration_seconds(text: Column | str) -> Column:
     """``m:ss`` or ``h:mm:ss`` in seconds: ``3:07`` gives 187 and ``1:02:03`` gives 3723."""
     clock = _captured(trimmed(text), r"^([0-9]{1,4}(?::[0-9]{1,4}){1,2})\z")
-    return F.aggregate(F.split(clock, ":"), F.lit(0), lambda seconds, part: seconds * 60 + part.cast("int"))
+    with_hours = F.concat(F.lit("0:"), clock)
+    hours, minutes, seconds = (F.split_part(with_hours, F.lit(":"), F.lit(place)).cast("int") for place in (-3, -2, -1))
+    return (hours * 60 + minutes) * 60 + seconds

@@ -10,8 +10,10 @@ SECONDS_PER_DAY = 86400
 
 
 def utc_day(moment: str) -> Column:
+    """The date of a timestamp in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_hour_start(moment: str) -> Column:
+    """A timestamp rounded down to the full UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / SECONDS_PER_HOUR) * SECONDS_PER_HOUR)

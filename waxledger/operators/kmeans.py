@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from waxledger.functions import vector_math
 from waxledger.functions.vector_math import COST, MILLIONTHS, MOVED, SIZE, SUMS, Block
@@ -65,6 +66,7 @@ class Fit:
 
     @property
     def cost(self) -> float:
+        """The summed squared distance of all vectors to their nearest centres."""
         return math.fsum(self.costs)
 
     @property
@@ -117,8 +119,8 @@ class Points:
     def iterate(self, centres: Sequence[Sequence[float]] | np.ndarray, iterations: int) -> Fit:
         """Run Lloyd's algorithm from given centres. They keep their numbers, and one without vectors stays put."""
         fit = Fit.of_centres(centres)
-        if fit.centres.ndim != 2 or fit.centres.shape[1] != self._width:
-            raise ValueError(f"each centre must have {self._width} coordinates")
+        if not len(fit.centres) or fit.centres.shape[1:] != (self._width,):
+            raise ValueError(f"give at least one centre, each with {self._width} coordinates")
         for _ in range(iterations + 1):
             fit = Fit.of_tally(fit.means, self._tally([(fit.means, None)])[0], self._n_numbers)
             if np.array_equal(fit.means, fit.centres):
@@ -207,28 +209,37 @@ def _has_settled(fit: Fit, moved: float) -> bool:
     return fit.sizes.all() and is_cheap and moved <= MOVED_TOLERANCE * fit.sizes.sum()
 
 
-def _with_cluster_and(vectors: DataFrame, name: str, measure: Callable[[Block], tuple]) -> DataFrame:
-    """Replace the vector columns by ``cluster`` and one more measure, without a shuffle."""
+def _measured(vectors: DataFrame, fit: Fit, added: str, measure: Callable[[Block], Sequence]) -> DataFrame:
+    """Replace the vector columns by the ``added`` ones that ``measure`` gives. No centres, no rows."""
     kept = [column for column in vectors.schema if column.name not in ("indices", "numbers")]
-    schema = T.StructType(kept).add("cluster", T.IntegerType()).add(name, T.DoubleType())
-    names = schema.fieldNames()
+    schema = T.StructType([*kept, *T.DataType.fromDDL(added)])
+    kept_names, arrow_schema = [column.name for column in kept], to_arrow_schema(schema)
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch for batch in batches if batch.num_rows):
-            clusters, values = measure(Block.of(batch))
-            yield pa.record_batch([*batch.select(names[:-2]).columns, clusters.astype(np.int32), values], names)
+            yield pa.record_batch([*batch.select(kept_names).columns, *measure(Block.of(batch))], schema=arrow_schema)
 
-    return vectors.mapInArrow(measure_batches, schema)
+    return vectors.where(F.lit(len(fit.centres) > 0)).mapInArrow(measure_batches, schema)
 
 
 def assign(vectors: DataFrame, fit: Fit) -> DataFrame:
-    """Give each vector its ``cluster`` and its ``sq_distance`` to that cluster's mean. No centres, no rows."""
-    centres, means = fit.centres, fit.means
-    placeable = vectors.where(F.lit(len(centres) > 0))
-    return _with_cluster_and(placeable, "sq_distance", lambda block: block.placements(centres, means))
+    """Give each vector its ``cluster`` and its ``sq_distance`` to that cluster's mean, without a shuffle."""
+    model = fit.centres, fit.means
+    return _measured(vectors, fit, "cluster int, sq_distance double", lambda block: block.placements(*model))
 
 
 def silhouettes(vectors: DataFrame, fit: Fit) -> DataFrame:
     """Give each fitted vector its ``cluster`` and its exact ``silhouette`` under squared Euclidean distance."""
     model = fit.centres, fit.means, fit.sizes, np.maximum(fit.costs - fit.savings, 0) / fit.sizes
-    return _with_cluster_and(vectors, "silhouette", lambda block: block.silhouettes(*model))
+    return _measured(vectors, fit, "cluster int, silhouette double", lambda block: block.silhouettes(*model))
+
+
+def clusters_under_each(vectors: DataFrame, fits: Sequence[Fit]) -> DataFrame:
+    """Give each vector its ``clusters``, one for each of several fits."""
+    models = [fit.centres for fit in fits]
+
+    def measure(block: Block) -> list[pa.Array]:
+        clusters = np.column_stack([block.nearest(centres) for centres in models])
+        return [pa.FixedSizeListArray.from_arrays(clusters.ravel(), len(models))]
+
+    return _measured(vectors, fits[0], "clusters array<int>", measure)

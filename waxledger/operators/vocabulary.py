@@ -32,6 +32,7 @@ class Vocabulary:
 
     @classmethod
     def empty(cls, spark: SparkSession) -> Vocabulary:
+        """The vocabulary of vectors that have no terms."""
         return cls(local_table(spark, [], VOCABULARY_SCHEMA), 0, [])
 
     @classmethod

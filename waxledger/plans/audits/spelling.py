@@ -15,7 +15,7 @@ def composition_script_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count composition names by the script that the reports give them and the alphabet they really use."""
     verdicts = classes.script_kind("name").alias("kind"), classes.alphabets_used("name").alias("alphabets")
     counts = read_table(spark, data_dir, COMPOSITIONS).groupBy(*verdicts).count()
-    by_alphabet = counts.groupBy("kind", classes.sole_alphabet("alphabets").alias("alphabet"))
+    by_alphabet = counts.groupBy("kind", classes.sole_alphabet(F.col("alphabets")).alias("alphabet"))
     return by_alphabet.agg(F.sum("count").alias("n_compositions"))
 
 

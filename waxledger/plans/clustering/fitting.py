@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from waxledger.operators.combine import run_concurrently, union_all
 from waxledger.plans.clustering.model import STANDING_CENTRES, ClusterModel, centre_table, points_of, read_assignments
 from waxledger.plans.features.choice import FEATURES, NUMBERS, FeatureChoice
 from waxledger.plans.features.labels import with_terms
-from waxledger.plans.features.vectors import learn_vectors
+from waxledger.plans.features.vectors import learn_vectors, releases_with_terms
 from waxledger.plans.harvest import entities
 from waxledger.plans.harvest.loading import harvest_pages
 from waxledger.plans.pages import site
@@ -26,6 +26,17 @@ REFRESH_ITERATIONS = 10
 FEATURE_TABLES = (RELEASES, RELEASE_GENRES, RELEASE_STYLES)
 
 
+def fit_model(
+    spark: SparkSession, data_dir: str, choice: FeatureChoice, k: int = DEFAULT_K, seeds: Sequence[int] = (0,)
+) -> tuple[ClusterModel, DataFrame]:
+    """Fit ``k`` clusters once per seed. Return the cheapest model and the release vectors that it was fitted to."""
+    if k < 1 or not seeds:
+        raise ValueError(f"k and the number of fits must be at least 1, not {k} and {len(seeds)}")
+    space, vectors = learn_vectors(spark, data_dir, choice)
+    fits = points_of(space, vectors).fit_many([(k, seed) for seed in seeds])
+    return ClusterModel(space, min(fits, key=lambda fit: fit.cost)), vectors
+
+
 def run_clustering(
     spark: SparkSession,
     data_dir: str,
@@ -34,6 +45,7 @@ def run_clustering(
     features: Iterable[str] = FEATURES,
     *,
     seed: int = 0,
+    restarts: int = 1,
     whole_labels: bool = False,
 ) -> DataFrame:
     """Cluster the stored releases on any of year, rating, genre and style, and save the model in ``model_dir``.
@@ -42,10 +54,21 @@ def run_clustering(
     each release with its cluster and its squared distance to the mean of that cluster.
     """
     choice = FeatureChoice.of(features, whole_labels)
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    space, vectors = learn_vectors(spark, data_dir, choice)
-    model = ClusterModel(space, points_of(space, vectors).fit(k, seed))
+    model, vectors = fit_model(spark, data_dir, choice, k, range(seed, seed + restarts))
+    model.save(spark, model_dir, model.assign(vectors))
+    return read_assignments(spark, model_dir)
+
+
+def run_refresh(spark: SparkSession, data_dir: str, model_dir: str, iterations: int = REFRESH_ITERATIONS) -> DataFrame:
+    """Move the centres of the latest model in ``model_dir`` to the stored releases, and save them as its next version.
+
+    Vocabulary, year bounds and cluster numbers stay as they are, so old and new assignments can
+    be compared. Returns the new assignments.
+    """
+    earlier = ClusterModel.load(spark, model_dir)
+    space = earlier.space
+    vectors = scratch.materialize(space.vectors(releases_with_terms(spark, data_dir, space.choice)), "vectors")
+    model = ClusterModel(space, points_of(space, vectors).iterate(earlier.fit.centres, iterations))
     model.save(spark, model_dir, model.assign(vectors))
     return read_assignments(spark, model_dir)
 
@@ -101,8 +124,8 @@ def cluster_harvested_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the saved eight-cluster model: every coordinate of every centre by name, with cluster size and cost."""
     model_dir = scratch.new_folder(spark, "model")
-    space, vectors = learn_vectors(spark, data_dir, FeatureChoice.of())
-    ClusterModel(space, points_of(space, vectors).fit(DEFAULT_K)).save(spark, model_dir)
+    model, _ = fit_model(spark, data_dir, FeatureChoice.of())
+    model.save(spark, model_dir)
     saved = ClusterModel.load(spark, model_dir)
     coordinates = centre_table(spark, saved.fit).select("*", F.posexplode("centre").alias("feature_index", "value"))
     named = coordinates.join(saved.space.feature_names(), "feature_index")

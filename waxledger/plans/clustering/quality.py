@@ -1,4 +1,4 @@
-"""Choose a clustering and judge it: how many clusters, which start, how well apart, and what they stand for."""
+"""Choose a clustering and judge it: how many clusters, which start, how well apart and how stable."""
 
 from __future__ import annotations
 
@@ -7,17 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxledger.functions.numbers import exact_mean
 from waxledger.functions.vector_math import MILLIONTHS
 from waxledger.operators import kmeans
 from waxledger.operators.combine import union_all
-from waxledger.plans.clustering.fitting import DEFAULT_K
+from waxledger.plans.clustering.fitting import DEFAULT_K, fit_model
 from waxledger.plans.clustering.model import ClusterModel, centre_table, points_of
-from waxledger.plans.features.choice import NUMBERS, FeatureChoice
+from waxledger.plans.features.choice import FeatureChoice
 from waxledger.plans.features.vectors import learn_vectors
 from waxledger.sources import scratch
-from waxledger.sources.schemas import RELEASE_GENRES
-from waxledger.sources.tables import read_table
 
 SWEPT_COUNTS = (1, 2, 4, 8, 16)
 RESTART_SEEDS = (0, 1, 2, 3, 4)
@@ -26,8 +23,11 @@ SHOWN_COLUMNS = ("cluster", "centre", "n_releases", "cost")
 
 def sweep_counts(spark: SparkSession, data_dir: str, counts: Sequence[int], choice: FeatureChoice) -> DataFrame:
     """The clusters of one fit for each ``k`` in ``counts``."""
+    counts = sorted(set(counts))
     fits = points_of(*learn_vectors(spark, data_dir, choice)).fit_many([(k, 0) for k in counts])
-    return union_all(centre_table(spark, fit).select(F.lit(k).alias("k"), *SHOWN_COLUMNS) for k, fit in zip(counts, fits))
+    return union_all(
+        centre_table(spark, fit).select(F.lit(k).alias("k"), *SHOWN_COLUMNS) for k, fit in zip(counts, fits)
+    )
 
 
 def run_restarts(
@@ -45,6 +45,25 @@ def run_restarts(
     )
 
 
+def adjusted_rand_index(rows: DataFrame, by: str, first: str, second: str) -> DataFrame:
+    """For each value of ``by``: ``n_releases`` and the ``agreement`` of two cluster columns (Hubert and Arabie, 1985).
+
+    It is 1 if both part the rows alike, whatever their numbering, and about 0 if they are unrelated.
+    The pairs of rows that share a cluster are counted from the cluster sizes and never formed.
+    """
+    groupings = [[by, first, second], [by, first], [by, second], [by]]
+    sizes = rows.groupingSets(groupings, by, first, second).agg(F.count("*").alias("n"), F.grouping_id().alias("level"))
+    pairs = [
+        F.expr(f"double(sum(cast(n AS decimal(18)) * (n - 1)) FILTER (WHERE level = {level}))").alias(name)
+        for level, name in enumerate(["in_both", "in_first", "in_second", "in_all"])
+    ]
+    counts = sizes.groupBy(by).agg(F.max("n").alias("n_releases"), *pairs)
+    by_chance = F.expr("in_first * try_divide(in_second, in_all)")
+    index = F.try_divide(F.col("in_both") - by_chance, F.expr("(in_first + in_second) / 2") - by_chance)
+    # Nothing is left to chance if both put all rows together, or all apart.
+    return counts.select(by, "n_releases", F.coalesce(index, F.lit(1.0)).alias("agreement"))
+
+
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit 1, 2, 4, 8 and 16 clusters; k is well chosen where the cost stops falling steeply."""
     return sweep_counts(spark, data_dir, SWEPT_COUNTS, FeatureChoice.of())
@@ -58,9 +77,21 @@ def cluster_best_of_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each release from -1 to 1 by how much nearer it is to its own cluster than to the next one."""
+    model, vectors = fit_model(spark, data_dir, FeatureChoice.of())
+    return kmeans.silhouettes(vectors.select("id_release", "indices", "numbers"), model.fit)
+
+
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the eight clusters from four other seeds agree with those from seed 0.
+
+    An agreement near 1 means that the clusters lie in the data; near 0, that the start made them.
+    """
     space, vectors = learn_vectors(spark, data_dir, FeatureChoice.of())
-    fit = points_of(space, vectors).fit(DEFAULT_K)
-    return kmeans.silhouettes(vectors.select("id_release", "indices", "numbers"), fit)
+    fits = points_of(space, vectors).fit_many([(DEFAULT_K, seed) for seed in RESTART_SEEDS])
+    placed = kmeans.clusters_under_each(vectors.select("indices", "numbers"), fits)
+    by_seed = F.map_from_arrays(F.lit(list(RESTART_SEEDS)), "clusters")
+    compared = placed.select(F.col("clusters")[0].alias("first"), F.explode(by_seed).alias("seed", "second"))
+    return adjusted_rand_index(compared.where(F.col("seed") != RESTART_SEEDS[0]), "seed", "first", "second")
 
 
 def single_cluster_centre(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,26 +113,3 @@ def single_cluster_centre(spark: SparkSession, data_dir: str) -> DataFrame:
         (total.cast("double") / n / MILLIONTHS).alias("centre"),
         ((n * F.col("squares") - total * total).cast("double") / n / MILLIONTHS**2).alias("cost"),
     )
-
-
-def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe eight year and rating clusters in plain terms: size, span of years, mean rating, leading genre."""
-    space, vectors = learn_vectors(spark, data_dir, FeatureChoice.of(NUMBERS))
-    fit = points_of(space, vectors).fit(DEFAULT_K)
-    members = kmeans.assign(vectors, fit)
-    spans = members.groupBy("cluster").agg(
-        F.min("year").alias("first_year"), F.max("year").alias("last_year"), exact_mean("rating").alias("mean_rating")
-    )
-    top_genres = (
-        read_table(spark, data_dir, RELEASE_GENRES)
-        .distinct()
-        .join(members, "id_release")
-        .groupBy("cluster", "genre_name")
-        .agg(F.count("*").alias("n_members"))
-        .groupBy("cluster")
-        .agg(F.expr("min_by(genre_name, (-n_members, genre_name)) AS top_genre"))
-    )
-    centres = centre_table(spark, fit).selectExpr(
-        "cluster", "centre[0] AS centre_year", "centre[1] AS centre_rating", "n_releases"
-    )
-    return centres.join(spans, "cluster").join(top_genres, "cluster", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from waxledger.operators.combine import union_all
 from waxledger.operators.skew import salted_join
 from waxledger.plans.crawl.fetches import with_outcome
-from waxledger.plans.crawl.links import card_links, work_items
+from waxledger.plans.crawl.links import card_links, search_of, work_items
 from waxledger.plans.pages import site
 from waxledger.plans.pages.parsing import is_intact_record, of_action, parse_listings, parse_pages
 from waxledger.sources import scratch, versions
@@ -43,10 +43,9 @@ def publish_resume_queue(spark: SparkSession, data_dir: str, queue_dir: str) ->
 
 def coverage_by_search(pages: DataFrame) -> DataFrame:
     """Per search: its listings, the record urls on them, and how many of those were fetched and intact."""
-    parsed = parse_pages(pages, ["card_hrefs"]).select("url", "action", "card_hrefs", is_intact_record().alias("intact"))
-    parsed = scratch.materialize(parsed, "page-links")
-    search = F.regexp_replace("url", site.PAGE_ENDING_PATTERN, "")
-    listings = of_action(parsed, site.LISTING).withColumn("search", search)
+    parsed = parse_pages(pages, ["card_hrefs"]).withColumn("intact", is_intact_record())
+    parsed = scratch.materialize(parsed.select("url", "action", "card_hrefs", "intact"), "page-links")
+    listings = of_action(parsed, site.LISTING).withColumn("search", search_of("url"))
     links = card_links(listings, "search").select("search", F.col("link_url").alias("url"))
     fetched = parsed.groupBy("url").agg(F.bool_or("intact").alias("intact"))
     urls = union_all(

@@ -16,6 +16,11 @@ def absolute_url(href: Column | str, base_url: str = site.BASE_URL) -> Column:
     return F.concat(F.lit(base_url), href)
 
 
+def search_of(url: str) -> Column:
+    """The search that a listing belongs to: its url without the page number."""
+    return F.regexp_replace(url, site.PAGE_ENDING_PATTERN, "")
+
+
 def record_action(url: str) -> Column:
     """The action for a link to a master or a release; null for links to labels, artists and the like."""
     return F.coalesce(*[F.when(F.col(url).contains(mark), action) for action, mark in site.RECORD_URL_MARKS.items()])
@@ -39,7 +44,8 @@ def card_links(listings: DataFrame, *keep: str) -> DataFrame:
 def work_items(listings: DataFrame, *keep: str) -> DataFrame:
     """``url`` and ``action`` of everything that parsed listings ask the crawler to fetch, repeats included."""
     hrefs = F.array_prepend("card_hrefs", F.col("next_href"))
-    links = listings.select(*keep, F.posexplode(hrefs).alias("position", "href")).withColumn("url", absolute_url("href"))
+    links = listings.select(*keep, F.posexplode(hrefs).alias("position", "href"))
+    links = links.withColumn("url", absolute_url("href"))
     action = F.when(F.col("position") == 0, site.LISTING).otherwise(record_action("url"))
     return links.select(*keep, "url", action.alias("action")).dropna(subset=["url", "action"])
 

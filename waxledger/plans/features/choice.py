@@ -25,6 +25,7 @@ class FeatureChoice:
 
     @classmethod
     def of(cls, features: Iterable[str] = FEATURES, whole_labels: bool = False) -> FeatureChoice:
+        """The choice of the named features. An empty choice or an unknown name is refused."""
         chosen = set(features)
         if not chosen or not chosen <= set(FEATURES):
             raise ValueError(f"choose at least one feature of {', '.join(FEATURES)}; got {sorted(chosen)}")
@@ -33,6 +34,7 @@ class FeatureChoice:
 
     @property
     def features(self) -> tuple[str, ...]:
+        """The names of all chosen features."""
         return (*self.numbers, *self.label_types)
 
 

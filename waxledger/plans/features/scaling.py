@@ -27,6 +27,7 @@ class YearBounds(NamedTuple):
 
     @classmethod
     def of(cls, releases: DataFrame) -> YearBounds:
+        """The lowest and highest year of the releases, however implausible."""
         return cls(*releases.agg(F.min("year"), F.max("year")).first())
 
 

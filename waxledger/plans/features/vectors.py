@@ -32,6 +32,7 @@ class FeatureSpace:
 
     @property
     def width(self) -> int:
+        """The number of dimensions."""
         return self.vocabulary.size + len(self.choice.numbers)
 
     def _with_numbers(self, releases: DataFrame) -> DataFrame:
@@ -52,14 +53,16 @@ class FeatureSpace:
     def entries(self, vectors: DataFrame) -> DataFrame:
         """``id_release``, ``feature_index`` and ``value`` of the ones and the numbers of each vector."""
         ones = "transform(indices, index -> (index AS feature_index, 1D AS value))"
-        numbers = f"transform(numbers, (number, place) -> ({self.vocabulary.size} + place AS feature_index, number AS value))"
+        index = f"{self.vocabulary.size} + place"
+        numbers = f"transform(numbers, (number, place) -> ({index} AS feature_index, number AS value))"
         return vectors.selectExpr("id_release", f"inline(concat({ones}, {numbers}))")
 
 
 def releases_with_terms(spark: SparkSession, data_dir: str, choice: FeatureChoice) -> DataFrame:
     """``id_release``, ``year``, ``rating`` and ``terms`` of the stored releases that take part under a choice."""
     releases = read_table(spark, data_dir, RELEASES).select("id_release", "year", "rating")
-    return with_terms(releases, read_labels(spark, data_dir, choice.label_types) if choice.label_types else None, choice)
+    labels = read_labels(spark, data_dir, choice.label_types) if choice.label_types else None
+    return with_terms(releases, labels, choice)
 
 
 def learn_vectors(spark: SparkSession, data_dir: str, choice: FeatureChoice) -> tuple[FeatureSpace, DataFrame]:

@@ -1,8 +1,9 @@
 """The catalogue rows that parsed pages offer.
 
-Each function takes intact, parsed master and release pages and returns rows that are unique by
-key. Where fetches disagree about a row, the lowest ``page_id`` wins and then the earliest place
-on that page, so the result does not depend on row order. Links are gathered from all fetches.
+Each function takes intact, parsed master and release pages. Those named ``..._offers`` return a
+row for every mention; all others return rows that are unique by key. Where fetches disagree about
+a row, the lowest ``page_id`` wins and then the earliest place on that page, so the result does not
+depend on row order. Links are gathered from all fetches.
 """
 
 from __future__ import annotations
@@ -20,66 +21,80 @@ from waxledger.plans.pages.site import MASTER, RELEASE
 from waxledger.sources import schemas
 from waxledger.sources.schemas import Table
 
+TRACK_LISTS = ("track_hrefs", "track_titles", "track_durations")
+
 
 def _main_artist_id() -> Column:
     return fields.artist_id("main_artist.href").alias("id_artist")
 
 
-def master_fields() -> list[Column]:
-    """The master that one page describes."""
-    return [
+def master_offers(records: DataFrame) -> DataFrame:
+    """The master that each master page describes, with its ``page_id``."""
+    return of_action(records, MASTER).select(
         F.col("id_record").alias("id_master"),
         _main_artist_id(),
         fields.master_name("title").alias("name"),
         fields.plain_year("master_year").alias("year"),
         fields.rating("rating_text").alias("rating"),
-    ]
+        "page_id",
+    )
 
 
-def release_fields() -> list[Column]:
-    """The release that one page describes."""
-    return [
+def release_offers(records: DataFrame, *keep: str) -> DataFrame:
+    """The release that each release page describes, with its ``page_id`` and the kept columns."""
+    return of_action(records, RELEASE).select(
         F.col("id_record").alias("id_release"),
         _main_artist_id(),
         fields.release_name("title").alias("name"),
         fields.last_year("release_year").alias("year"),
         fields.rating("rating_text").alias("rating"),
-    ]
-
-
-def masters(records: DataFrame) -> DataFrame:
-    return first_per_key(of_action(records, MASTER).select(*master_fields(), "page_id"), ["id_master"], ["page_id"])
-
-
-def releases(records: DataFrame) -> DataFrame:
-    return first_per_key(of_action(records, RELEASE).select(*release_fields(), "page_id"), ["id_release"], ["page_id"])
+        "page_id",
+        *keep,
+    )
 
 
-def artists(records: DataFrame) -> DataFrame:
+def artist_offers(records: DataFrame) -> DataFrame:
     """Main artists, without quotes in their names, and the credited artists of releases, with them."""
     main = F.array(F.struct("main_artist.href", fields.without_quotes("main_artist.text").alias("text")))
     links = F.when(F.col("action") == RELEASE, F.concat(main, F.flatten("credit_entries.artists"))).otherwise(main)
-    mentions = records.select("page_id", F.posexplode(links).alias("position", "link")).select(
+    return records.select("page_id", F.posexplode(links).alias("position", "link")).select(
         fields.artist_id("link.href").alias("id_artist"), F.col("link.text").alias("name"), "page_id", "position"
     )
-    return first_per_key(mentions, ["id_artist"], ["page_id", "position"])
 
 
-def compositions(records: DataFrame) -> DataFrame:
+def composition_offers(records: DataFrame) -> DataFrame:
     """Tracks, made by pairing links, titles and durations by position as far as all three go."""
-    lists = ("track_hrefs", "track_titles", "track_durations")
-    paired = F.slice(F.arrays_zip(*lists), 1, F.least(*map(F.size, lists)))
+    paired = F.slice(F.arrays_zip(*TRACK_LISTS), 1, F.least(*map(F.size, TRACK_LISTS)))
     pages = records.select("page_id", _main_artist_id(), paired.alias("tracks"))
     tracks = pages.select("page_id", "id_artist", F.posexplode("tracks").alias("position", "track")).select(
         fields.track_id("track.track_hrefs").alias("id_composition"),
         "id_artist",
         fields.without_quotes("track.track_titles").alias("name"),
-        F.col("track.track_durations").alias("duration"),
+        fields.duration_seconds("track.track_durations").alias("length"),
         "page_id",
         "position",
     )
-    chosen = first_per_key(tracks, ["id_composition"], ["page_id", "position"])
-    return chosen.where(F.isnotnull("id_composition")).withColumn("length", fields.duration_seconds("duration"))
+    return tracks.where(F.isnotnull("id_composition"))
+
+
+def masters(records: DataFrame) -> DataFrame:
+    """Each master as its first page describes it."""
+    return first_per_key(master_offers(records), ["id_master"], ["page_id"])
+
+
+def releases(records: DataFrame) -> DataFrame:
+    """Each release as its first page describes it."""
+    return first_per_key(release_offers(records), ["id_release"], ["page_id"])
+
+
+def artists(records: DataFrame) -> DataFrame:
+    """Each artist under the name of their first mention."""
+    return first_per_key(artist_offers(records), ["id_artist"], ["page_id", "position"])
+
+
+def compositions(records: DataFrame) -> DataFrame:
+    """Each track as it is first listed."""
+    return first_per_key(composition_offers(records), ["id_composition"], ["page_id", "position"])
 
 
 def track_links(records: DataFrame) -> DataFrame:
@@ -103,7 +118,8 @@ def label_links(records: DataFrame, label_types: Iterable[str] = ("genre", "styl
 
 def dimension_names(records: DataFrame, dimensions: Iterable[str] = ("genre", "style", "role")) -> DataFrame:
     """``dimension`` and ``name`` of every genre, style and role. Roles count on release pages only."""
-    lists = {"genre": F.col("genres"), "style": F.col("styles"), "role": F.when(F.col("action") == RELEASE, F.col("roles"))}
+    roles = F.when(F.col("action") == RELEASE, F.col("roles"))
+    lists = {"genre": F.col("genres"), "style": F.col("styles"), "role": roles}
     texts = _named_texts(records, "dimension", {dimension: lists[dimension] for dimension in dimensions})
     name = F.when(F.col("dimension") == "role", fields.role_name("text")).otherwise(fields.without_quotes("text"))
     return texts.select("dimension", name.alias("name")).distinct()
@@ -119,7 +135,7 @@ def credits(records: DataFrame) -> DataFrame:
 
 def master_releases(records: DataFrame) -> DataFrame:
     """The editions that master pages list, whether or not their own pages were fetched."""
-    hrefs = of_action(records, MASTER).select(F.col("id_record").alias("id_master"), F.explode("version_hrefs").alias("href"))
+    hrefs = of_action(records, MASTER).selectExpr("id_record AS id_master", "explode(version_hrefs) AS href")
     return hrefs.select("id_master", fields.trailing_id("href").alias("id_release")).dropna().distinct()
 
 
@@ -156,7 +172,7 @@ EXTRACTORS = {
     schemas.ARTISTS: Extractor((MASTER, RELEASE), ("credit_entries",), artists),
     schemas.MASTERS: Extractor((MASTER,), ("master_year", "rating_text"), masters),
     schemas.RELEASES: Extractor((RELEASE,), ("release_year", "rating_text"), releases),
-    schemas.COMPOSITIONS: Extractor((MASTER, RELEASE), ("track_hrefs", "track_titles", "track_durations"), compositions),
+    schemas.COMPOSITIONS: Extractor((MASTER, RELEASE), TRACK_LISTS, compositions),
     schemas.GENRES: _dimension("genre"),
     schemas.STYLES: _dimension("style"),
     schemas.ROLES: _dimension("role"),

@@ -1,8 +1,3 @@
-WITH mentions AS (
-    SELECT id_artist, artist_name AS name, page_id, 0 AS entry_number, 0 AS link_number FROM ${parsed_pages} WHERE intact
-    UNION ALL
-    SELECT id_artist, name, page_id, entry_number, link_number FROM ${credit_links}
-)
 SELECT id_artist, name
-FROM mentions
+FROM ${artist_mentions}
 QUALIFY row_number() OVER (PARTITION BY id_artist ORDER BY page_id, entry_number, link_number) = 1

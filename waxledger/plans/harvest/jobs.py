@@ -56,6 +56,20 @@ def run_merge(spark: SparkSession, pages_path: str, data_dir: str, store_dir: st
     return local_table(spark, gains, MERGE_SUMMARY)
 
 
+def run_compaction(spark: SparkSession, store_dir: str, target_dir: str) -> DataFrame:
+    """Copy a store into ``target_dir`` as few files sorted by key, and return the size of each table there.
+
+    Every batch of a stream adds files to every table, which slows all scans in time. The old store
+    is left as it is; remove it once its readers and its writer have moved over.
+    """
+    source, target = Store(spark, store_dir), Store(spark, target_dir, in_key_order=True)
+    tables = [table for table in HARVESTED_TABLES if source.has(table)]
+    if not tables:
+        raise FileNotFoundError(f"there is no store in {store_dir}")
+    target.insert_into_each(tables, lambda table: read_table(spark, store_dir, table))
+    return target.row_counts(tables)
+
+
 def refresh_charts(pages: DataFrame, catalog: Mapping[Table, DataFrame], store: Store, charts_dir: str) -> DataFrame:
     """Merge a crawl into the tables behind the reports, publish the new series and compare them with the old."""
     tables = charts.tables_needed()

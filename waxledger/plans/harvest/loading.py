@@ -46,7 +46,7 @@ def harvest_pages(pages: DataFrame, store: Store, tables: Sequence[Table] = CATA
 
 def without_repeats(rows: DataFrame, table: Table) -> DataFrame:
     """Collapse the repeated rows that a link table from elsewhere may hold. Own ids are unique already."""
-    return rows.distinct() if len(table.key) == len(table.columns) else rows
+    return rows if table.value_columns else rows.distinct()
 
 
 def copy_catalog(catalog: Mapping[Table, DataFrame], store: Store) -> None:

@@ -1,4 +1,4 @@
-"""Set a new crawl against single stored tables: what it adds, what it would change and what it still lacks."""
+"""Set a new crawl against single stored tables: what it adds, and what both still lack."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from waxledger.functions import fields
 from waxledger.operators.combine import union_all
-from waxledger.operators.dedupe import last_per_key
-from waxledger.plans.harvest import entities
 from waxledger.plans.harvest.extraction import extract_table
 from waxledger.plans.harvest.loading import without_repeats
 from waxledger.plans.pages import site
@@ -38,24 +36,10 @@ class MergeTarget:
         self._store.insert_absent(self._flagged, rows.withColumn("inserted", F.lit(True)))
 
     def read(self) -> DataFrame:
+        """The whole table as it is now."""
         return self._store.read(self._flagged)
 
 
-def stale_values(pages: DataFrame, releases: DataFrame) -> DataFrame:
-    """One row per stored release and field that its newest intact page gives differently."""
-    records = parse_records(pages, entities.elements_needed([RELEASES]), [site.RELEASE])
-    fetches = records.select(*entities.release_fields(), "fetched_at", "page_id")
-    newest = last_per_key(fetches, ["id_release"], ["fetched_at", "page_id"])
-    compared = [column for column in RELEASES.columns if column not in RELEASES.key]
-    pairs = ", ".join(f"'{column}', string(stored.{column}), string(page.{column})" for column in compared)
-    return (
-        releases.alias("stored")
-        .join(newest.alias("page"), "id_release")
-        .selectExpr("id_release", f"stack({len(compared)}, {pairs}) AS (field, stored_value, page_value)", "page_id")
-        .where("stored_value IS DISTINCT FROM page_value")
-    )
-
-
 def unheld_editions(pages: DataFrame, master_releases: DataFrame, releases: DataFrame) -> DataFrame:
     """The releases that some master names and that neither the store nor an intact page holds.
 
@@ -94,11 +78,6 @@ def merge_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merge_into_copy(spark, data_dir, CREDITS)
 
 
-def stale_release_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stored release values that the site has since changed, which a merge never updates."""
-    return stale_values(*read_tables(spark, data_dir, CRAWL_PAGES, RELEASES))
-
-
 def missing_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the editions known only by a master's mention, as targets for the next crawl."""
     return unheld_editions(*read_tables(spark, data_dir, CRAWL_PAGES, MASTER_RELEASES, RELEASES))

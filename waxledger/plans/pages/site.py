@@ -16,7 +16,7 @@ RECORD_URL_MARKS = {MASTER: "/master/", RELEASE: "/release/"}
 
 # A search is a chain of listings that differ in this ending.
 FIRST_PAGE_ENDING = "&page=1"
-PAGE_ENDING_PATTERN = r"&page=[0-9]+\z"
+PAGE_ENDING_PATTERN = r"&page=([0-9]+)\z"
 
 # Where each item stands on a page. The site really does use a "spanitemprop" tag on releases.
 LISTING_ELEMENTS = {

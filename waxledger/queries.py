@@ -10,10 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.plans.audits import integrity, spelling
-from waxledger.plans.clustering import fitting, quality
-from waxledger.plans.crawl import backlog, fetches, frontier, links
+from waxledger.plans.clustering import fitting, profiles, quality
+from waxledger.plans.crawl import backlog, detours, fetches, frontier, links
 from waxledger.plans.features import labels, scaling, vectors
-from waxledger.plans.harvest import extraction, jobs, merges
+from waxledger.plans.harvest import drift, extraction, jobs, merges
 from waxledger.plans.insights import artists, editions, genres
 from waxledger.plans.pages import inspection, routing
 from waxledger.plans.reports import charts, standard
@@ -37,8 +37,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         extraction.extract_from_broken_markup,
         merges.merge_releases,
         merges.merge_credits,
-        merges.stale_release_values,
         merges.missing_releases,
+        drift.stale_release_values,
+        drift.stale_release_labels,
+        drift.harvest_conflicts,
         routing.route_pages,
         routing.page_quarantine,
         inspection.select_elements,
@@ -52,6 +54,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         fetches.approx_crawl_progress,
         backlog.crawl_resume_queue,
         backlog.search_coverage,
+        detours.record_redirects,
+        detours.listing_chain_breaks,
         standard.masters_per_decade,
         standard.top_master_genres,
         standard.composition_length_classes,
@@ -97,7 +101,10 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         quality.cluster_best_of_restarts,
         quality.cluster_silhouettes,
         quality.single_cluster_centre,
-        quality.cluster_profiles,
+        quality.cluster_stability,
+        profiles.cluster_profiles,
+        profiles.cluster_keywords,
+        profiles.cluster_exemplars,
         pages.harvest_stream,
         pages.stream_merge_compositions,
         pages.stream_route_quarantine,

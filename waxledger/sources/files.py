@@ -12,6 +12,7 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
@@ -41,6 +42,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:

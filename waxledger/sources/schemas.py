@@ -32,9 +32,16 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The names of all columns, in order."""
         return self.schema.fieldNames()
 
+    @property
+    def value_columns(self) -> list[str]:
+        """The columns outside the key. Link and name tables have none."""
+        return [column for column in self.columns if column not in self.key]
+
     def path(self, folder: str) -> str:
+        """Where the table lies in a data folder."""
         return f"{str(folder).rstrip('/')}/{self.name}.parquet"
 
     def with_columns(self, **columns: T.DataType) -> Table:
@@ -47,10 +54,12 @@ def _struct(columns: dict[str, T.DataType]) -> T.StructType:
 
 
 def keyed_by_first_column(table_name: str, entity: str, /, **columns: T.DataType) -> Table:
+    """A table with an id of its own."""
     return Table(table_name, entity, _struct(columns), key=tuple(columns)[:1])
 
 
 def keyed_by_all_columns(table_name: str, entity: str, /, **columns: T.DataType) -> Table:
+    """A table of links or names, in which a row is its own key."""
     return Table(table_name, entity, _struct(columns), key=tuple(columns))
 
 

@@ -32,11 +32,12 @@ class TableWriteError(RuntimeError):
 
 
 class Store:
-    """The tables under one folder."""
+    """The tables under one folder. With ``in_key_order``, each write is sorted, at the cost of a shuffle."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, *, in_key_order: bool = False):
         self.spark = spark
         self.folder = folder
+        self._in_key_order = in_key_order
 
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to the table."""
@@ -70,6 +71,8 @@ class Store:
         Hadoop commits all task output that it finds under the job's attempt number, which Spark
         leaves at 0. A number of its own keeps this write from committing what a killed one left behind.
         """
+        if self._in_key_order:
+            rows = rows.orderBy(*table.partition_by, *table.key)
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*table.partition_by).mode("append").parquet(table.path(self.folder))
 

@@ -50,7 +50,7 @@ def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def start(writer: DataStreamWriter, progress_dir: str, *, follow: bool = False) -> StreamingQuery:
-    """Start a job where ``progress_dir`` says it stopped. Unless it is to ``follow`` its input, it ends once caught up."""
+    """Start a job where ``progress_dir`` says it stopped. Without ``follow``, it ends once it has caught up."""
     writer = writer.option("checkpointLocation", progress_dir)
     return (writer if follow else writer.trigger(availableNow=True)).start()
 

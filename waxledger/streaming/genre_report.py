@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from waxledger.functions.classes import genre_count_class
+from waxledger.functions.classes import GENRE_COUNT_CLASSES, genre_count_class
 from waxledger.functions.numbers import percent
+from waxledger.operators.counting import count_classes
 from waxledger.sources import scratch, versions
 from waxledger.sources.schemas import ID, MASTER_GENRES, MASTERS, TEXT, keyed_by_all_columns
 from waxledger.sources.store import Store
@@ -29,7 +30,8 @@ NOT_STORED = "not_stored"
 def class_changes(links: DataFrame, masters: DataFrame, batch_id: int) -> DataFrame:
     """The net number of masters that a batch moved into each class, from all links of the masters it touched."""
     counts = links.groupBy("id_master").agg(
-        F.count_if(F.col("batch_id") < batch_id).alias("before"), F.count_if(F.col("batch_id") <= batch_id).alias("after")
+        F.count_if(F.col("batch_id") < batch_id).alias("before"),
+        F.count_if(F.col("batch_id") <= batch_id).alias("after"),
     )
     known = counts.join(masters.selectExpr("id_master", "true AS stored"), "id_master", "left")
     moves = known.selectExpr("stored", "stack(2, before, -1, after, 1) AS (n_genres, change)").where("n_genres > 0")
@@ -53,10 +55,8 @@ def book_links(links: DataFrame, batch_id: int, masters: DataFrame, store: Store
 
 def current_report(store: Store) -> DataFrame:
     """``kind``, ``n_masters`` and ``pct`` after all batches so far."""
-    sums = store.read(BOOKINGS).groupBy("kind").agg(F.sum("change").alias("n_masters"))
-    classes = sums.agg(F.collect_list(F.struct("kind", "n_masters")).alias("classes"), F.sum("n_masters").alias("total"))
-    rows = classes.select(F.inline("classes"), "total").where((F.col("kind") != NOT_STORED) & (F.col("n_masters") > 0))
-    return rows.select("kind", "n_masters", percent("n_masters", "total").alias("pct"))
+    counts = count_classes(store.read(BOOKINGS), "kind", list(GENRE_COUNT_CLASSES), "n_masters", weight="change")
+    return counts.select("kind", "n_masters", percent("n_masters", "total").alias("pct"))
 
 
 def report_writer(links: DataFrame, masters: DataFrame, store_dir: str, report_dir: str) -> DataStreamWriter:

@@ -69,6 +69,13 @@ def routing_writer(pages: DataFrame, store_dir: str) -> DataStreamWriter:
     return pages.writeStream.foreachBatch(route)
 
 
+def delivery_counts(store: Store) -> DataFrame:
+    """``n_pages`` that routing has delivered for each ``kind`` and ``verdict``, which is ``ok`` or the damage."""
+    delivered = union_all([store.read(ROUTED_PAGES), store.read(QUARANTINED_PAGES)])
+    verdict = F.coalesce("reason", F.lit("ok")).alias("verdict")
+    return delivered.groupBy("kind", verdict).agg(F.count("*").alias("n_pages"))
+
+
 def unseen_pages(pages: DataFrame) -> DataFrame:
     """The first page for each url, so that a page fetched again is not parsed again."""
     return first_seen(pages, ["url"])
@@ -102,9 +109,7 @@ def stream_route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch.new_folder(spark, "routed"))
     pages = feeds.replay_table(spark, data_dir, CRAWL_PAGES)
     feeds.catch_up(routing_writer(pages, store.folder), f"{store.folder}/progress")
-    delivered = union_all([store.read(ROUTED_PAGES), store.read(QUARANTINED_PAGES)])
-    verdict = F.coalesce("reason", F.lit("ok")).alias("verdict")
-    return delivered.groupBy("kind", verdict).agg(F.count("*").alias("n_pages"))
+    return delivery_counts(store)
 
 
 def stream_page_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ OUTCOME_HISTORY = keyed_by_all_columns(
 
 def hourly_outcomes(requests: DataFrame) -> DataFrame:
     """Requests per outcome and seconds waited, by UTC hour and worker. A request counts once, however late."""
-    once = first_seen(with_outcome(requests).select("fetch_id", "fetched_at", "worker_id", "outcome", "wait_s"), ["fetch_id"])
+    judged = with_outcome(requests).select("fetch_id", "fetched_at", "worker_id", "outcome", "wait_s")
+    once = first_seen(judged, ["fetch_id"])
     counts = [F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}") for outcome in OUTCOMES]
     hours = once.groupBy(utc_hour_start("fetched_at").alias("hour_start"), "worker_id")
     return hours.agg(*counts, F.sum("wait_s").alias("wait_s"))
