@@ -164,5 +164,6 @@ def odd_tables() -> dict[str, list[tuple]]:
             ),
             (2, "u", '<div class="ad"></div><div class="ad"></div><article><h1> Head </h1></article><h1>Other</h1>'),
             (3, "u", None),
+            (4, "u", "<title>Cut &amp</title>"),
         ],
     }

@@ -1,4 +1,5 @@
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -77,6 +78,17 @@ def test_arriving_releases_are_placed_as_the_saved_fit_placed_them(spark, run, t
     assert rows_of(spark.read.parquet(str(table))) == rows_of(read_assignments(spark, str(model)))
 
 
+def test_a_report_can_take_spellings_of_a_genre_as_one(run, tmp_path, odd_dir):
+    line = f"report top_master_genres --data {odd_dir} --output {tmp_path}"
+    assert run(line).lower().count("|pulse|") == 2
+    assert run(f"{line} --fold-case").lower().count("|pulse|") == 1
+
+
+def test_any_selector_can_be_tried_on_raw_pages(run, tmp_path, odd_dir):
+    printed = run(f"select --pages {CRAWL_PAGES.path(odd_dir)} --output {tmp_path} li>.role li>.role")
+    assert "|11|li>.role|0|NULL|No|" in printed
+
+
 def test_a_sweep_shows_the_cost_of_each_count(run, odd_dir):
     assert "|5|0.0|1|" in run(f"sweep --data {odd_dir} -k 1 5 --features year")
 
@@ -91,6 +103,11 @@ def test_every_query_is_listed_with_its_purpose(run):
     assert [line.split(":")[0] for line in run("list").splitlines() if line.endswith(".")] == list(QUERIES)
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(QUERIES)
+
+
 @pytest.mark.parametrize(
     "line",
     [

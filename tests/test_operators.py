@@ -129,6 +129,11 @@ def test_only_a_small_input_is_shuffled_to_reach_all_cores(spark):
     assert "Exchange" not in plan_of(sizing.spread_small_input(spark.range(10**12).where("id < 10")))
 
 
+def test_shuffle_partitions_follow_the_input_between_the_cores_and_a_ceiling(spark):
+    counts = [sizing.partitions_for(spark, size) for size in (0, 1024 * sizing.GIGABYTE, 10**15)]
+    assert counts == [spark.sparkContext.defaultParallelism, 16_384, sizing.MOST_PARTITIONS]
+
+
 def test_unlisted_classes_count_towards_the_total_only(spark):
     rows = local_table(spark, [(1, "a"), (1, "a"), (1, None), (1, "other"), (2, "b")], "group int, class string")
     counts = count_classes(rows, "class", ["a", "b", None], "n", by=["group"])

@@ -1,8 +1,10 @@
 """Every query that plain SQL can state must agree with DuckDB, row for row and type for type."""
 
+import re
+
 import pytest
 
-from tests.support.compare import assert_same, sql_result
+from tests.support.compare import assert_same, plan_of, sql_result
 from waxledger.plain_sql import plain_sql
 from waxledger.queries import QUERIES
 
@@ -18,7 +20,9 @@ def test_on_sample_tables(spark, sample_dir, name):
 def test_on_odd_rows_with_the_plans_for_large_input(spark, odd_dir, as_if_large, name):
     expected = sql_result(odd_dir, name)
     assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, odd_dir), expected)
+    result = QUERIES[name](spark, odd_dir)
+    assert_same(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 def test_on_empty_tables(spark, empty_dir, name):

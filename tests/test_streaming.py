@@ -32,7 +32,8 @@ class Inbox:
         write_rows(self.folder / f"{len(list(self.folder.glob('*')))}.parquet", self.table, rows)
 
     def run(self, writer_of):
-        feeds.catch_up(writer_of(feeds.arriving_files(self.spark, str(self.folder), self.table, 1)), str(self.progress))
+        stream = feeds.arriving_files(self.spark, str(self.folder), self.table, 1)
+        feeds.catch_up(self.spark, writer_of(stream), str(self.progress))
 
     def lose_last_commit(self):
         """As if the job had died between writing a batch and recording that it did."""
@@ -118,6 +119,15 @@ def test_seen_urls_are_remembered_across_a_restart(spark, tmp_path):
     assert rows_of(spark.read.parquet(inbox.store.folder).select("page_id")) == [(2,), (5,)]
 
 
+def test_on_a_cluster_seen_urls_are_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(feeds, "is_local", lambda _: False)
+    inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
+    passed = inbox.append_with_mishaps(pages.unseen_pages)
+    assert rows_of(passed.select("url")) == sorted({(url,) for _, _, url, *_ in odd_tables()["crawl_pages"]})
+    assert list((inbox.progress / "state").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in feeds.STATE_ON_DISK)
+
+
 def test_link_discovery(spark, tmp_path, odd_dir):
     queue = Inbox(spark, tmp_path, CRAWL_PAGES).append_with_mishaps(pages.discovered_work)
     assert_same(queue, sql_result(odd_dir, "stream_link_discovery"))
@@ -152,9 +162,10 @@ def test_a_replay_brings_every_row_once_in_three_batches(spark, tmp_path, n_file
     for number in range(n_files):
         write_rows(tmp_path / "artists.parquet" / f"{number}.parquet", schemas.ARTISTS, rows[number::n_files])
     batches = []
-    stream = feeds.replay_table(spark, str(tmp_path), schemas.ARTISTS)
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
-    feeds.catch_up(writer, str(tmp_path / "progress"))
+    with feeds.replayed_table(spark, str(tmp_path), schemas.ARTISTS) as stream:
+        writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+        feeds.catch_up(spark, writer, str(tmp_path / "progress"))
+    assert len(list((tmp_path / "artists.parquet").iterdir())) == n_files
     assert len(batches) == 3
     assert sorted(row for batch in batches for row in batch) == rows
 

@@ -10,8 +10,11 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from waxledger.cli import jobs, streams
+from waxledger.cli.arguments import INPUT_LOCATIONS, Arguments
+from waxledger.operators.sizing import partitions_for
 from waxledger.queries import QUERIES
-from waxledger.session import build_session
+from waxledger.session import build_session, unless_set
+from waxledger.sources import files
 from waxledger.sources.store import TableWriteError
 
 # Failures that bad input or arguments cause. They are reported without a traceback.
@@ -30,6 +33,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _run(args: Arguments) -> None:
+    """Run a command with shuffles sized to its input, unless the session has a size of its own."""
+    spark = build_session()
+    input_bytes = sum(files.size_of(spark, path) for name, path in vars(args).items() if name in INPUT_LOCATIONS)
+    with unless_set(spark, {"spark.sql.shuffle.partitions": str(partitions_for(spark, input_bytes))}):
+        args.run(spark, args).show(args.show, truncate=100)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and print the start of its result. Returns the exit status."""
     args = build_parser().parse_args(argv)
@@ -39,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        args.run(build_session(), args).show(args.show, truncate=100)
+        _run(args)
     except EXPECTED_ERRORS as error:
         print(f"waxledger: {error}", file=sys.stderr)
         return 1

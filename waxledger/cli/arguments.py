@@ -21,6 +21,7 @@ LOCATIONS = {
     "output": "folder in which the result is published as a new version",
     "table": "folder of the Parquet table that the stream appends to",
 }
+INPUT_LOCATIONS = ("pages", "input", "data")
 
 
 def positive(text: str) -> int:

@@ -16,12 +16,14 @@ from waxledger.plans.crawl.frontier import run_crawl_harvest
 from waxledger.plans.features.choice import FEATURES, FeatureChoice
 from waxledger.plans.harvest.jobs import run_compaction, run_harvest, run_merge
 from waxledger.plans.harvest.loading import copy_catalog
+from waxledger.plans.pages.inspection import matching_elements
 from waxledger.plans.reports.charts import ALL_REPORTS, DEFAULT_REPORT, run_reports
 from waxledger.queries import QUERIES
 from waxledger.sources import versions
 from waxledger.sources.jdbc import read_database_table
-from waxledger.sources.schemas import CATALOG_TABLES
+from waxledger.sources.schemas import CATALOG_TABLES, WEB_PAGES
 from waxledger.sources.store import Store
+from waxledger.sources.tables import read_path
 
 
 def _harvest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -120,8 +122,13 @@ def add_clustering_commands(commands) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a standard report, or all of them, as chart series."""
-    series = run_reports(spark, args.data, args.output, ALL_REPORTS if args.name == "all" else [args.name])
-    return series.orderBy("report", "position")
+    names = ALL_REPORTS if args.name == "all" else [args.name]
+    return run_reports(spark, args.data, args.output, names, fold_case=args.fold_case).orderBy("report", "position")
+
+
+def _select(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the elements that CSS selectors match, as when trying out selectors for changed markup."""
+    return versions.publish(matching_elements(read_path(spark, args.pages, WEB_PAGES), args.selectors), args.output)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -131,9 +138,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def add_report_commands(commands) -> None:
-    """Add the commands that answer questions about a data folder."""
+    """Add the commands that answer questions about tables and pages."""
     report = add_command(commands, "report", _report, "data", "output")
     report.add_argument("name", nargs="?", default=DEFAULT_REPORT, choices=[*ALL_REPORTS, "all"])
+    report.add_argument("--fold-case", action="store_true", help="ignore case and trailing spaces in genre names")
+
+    select = add_command(commands, "select", _select, "pages", "output")
+    select.add_argument("selectors", nargs="+", metavar="selector")
 
     query = add_command(commands, "query", _query, "data")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that the list command shows")

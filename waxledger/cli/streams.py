@@ -23,7 +23,7 @@ def _arriving(spark: SparkSession, args: Arguments, table: schemas.Table) -> Dat
 
 
 def _run(writer: DataStreamWriter, args: Arguments) -> None:
-    feeds.start(writer, args.progress, follow=args.follow).awaitTermination()
+    feeds.start(spark, writer, args.progress, follow=args.follow).awaitTermination()
 
 
 def _append(rows: DataFrame, args: Arguments) -> DataFrame:

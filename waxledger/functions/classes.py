@@ -58,6 +58,11 @@ def script_kind(name: str, pattern: str = CYRILLIC_TEST) -> Column:
     return F.when(text.rlike(pattern), CYRILLIC_KIND).when(text.isNotNull(), LATIN_KIND)
 
 
+def folded(name: str) -> Column:
+    """A name as a case-blind database compares it: in lower case and without trailing spaces."""
+    return F.lower(F.rtrim(name))
+
+
 def alphabets_used(name: str) -> Column:
     """The alphabets that occur in a name, separated by spaces; empty if none does, and null for null."""
     text = F.col(name)

@@ -25,7 +25,8 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def _captured(text: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    """What the group of an anchored pattern captures, or null. With ``nullif``, Spark would match twice."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def trimmed(text: Column | str) -> Column:

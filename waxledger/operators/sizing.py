@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from waxledger.session import is_local
+
 MEGABYTE = 1 << 20
 GIGABYTE = 1 << 30
 
@@ -13,6 +15,12 @@ GIGABYTE = 1 << 30
 TINY_BYTES_PER_CORE = 2 * MEGABYTE
 SPREAD_BYTES_PER_CORE = 32 * MEGABYTE
 
+# This much Parquet makes a few hundred megabytes of shuffled rows. A cluster may have few cores
+# when a job starts and get more later, so it is given more partitions than it has cores.
+INPUT_BYTES_PER_PARTITION = 64 * MEGABYTE
+FEWEST_CLUSTER_PARTITIONS = 200
+MOST_PARTITIONS = 200_000
+
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of the files that a plan reads. A source of unknown size counts as huge."""
@@ -28,7 +36,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which a shuffle divides its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """The number of shuffle partitions that suits an input. Adaptive execution merges those that come out small."""
+    fewest = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else FEWEST_CLUSTER_PARTITIONS)
+    return max(fewest, min(input_bytes // INPUT_BYTES_PER_PARTITION, MOST_PARTITIONS))
 
 
 def spread_small_input(rows: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Vocabulary:
     def of_counts(cls, counts: DataFrame) -> Vocabulary:
         """Number a table of distinct ``term`` and ``n_rows``, such as a saved vocabulary."""
         counts = counts.select("term", "n_rows")
-        first = counts.orderBy("term").take(MOST_BROADCAST_TERMS + 1)
+        first = sorted(counts.take(MOST_BROADCAST_TERMS + 1))
         if len(first) <= MOST_BROADCAST_TERMS:
             numbered = [(term, index, n_rows) for index, (term, n_rows) in enumerate(first)]
             table = local_table(counts.sparkSession, numbered, VOCABULARY_SCHEMA)

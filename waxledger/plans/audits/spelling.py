@@ -25,7 +25,7 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     Each merged label has its commonest spelling, the number of spellings and its distinct releases.
     """
     labels, label = read_labels(spark, data_dir), ["label_type", "folded"]
-    folded = F.lower(F.rtrim("name"))
+    folded = classes.folded("name")
     spellings = (
         labels.groupBy("label_type", "name")
         .agg(F.count_distinct("id_release").alias("uses"))

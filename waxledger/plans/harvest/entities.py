@@ -65,8 +65,8 @@ def artist_offers(records: DataFrame) -> DataFrame:
 def composition_offers(records: DataFrame) -> DataFrame:
     """Tracks, made by pairing links, titles and durations by position as far as all three go."""
     paired = F.slice(F.arrays_zip(*TRACK_LISTS), 1, F.least(*map(F.size, TRACK_LISTS)))
-    pages = records.select("page_id", _main_artist_id(), paired.alias("tracks"))
-    tracks = pages.select("page_id", "id_artist", F.posexplode("tracks").alias("position", "track")).select(
+    pages = records.withColumn("id_artist", _main_artist_id())
+    tracks = pages.select("page_id", "id_artist", F.posexplode(paired).alias("position", "track")).select(
         fields.track_id("track.track_hrefs").alias("id_composition"),
         "id_artist",
         fields.without_quotes("track.track_titles").alias("name"),

@@ -9,7 +9,8 @@ WITH offers AS (
         MAP {'id_artist': id_artist::VARCHAR, 'name': name, 'year': year::VARCHAR, 'rating': rating::VARCHAR}
     FROM ${release_fetches}
     UNION ALL
-    SELECT 'compositions', id_composition, MAP {'id_artist': id_artist::VARCHAR, 'name': name, 'length': length::VARCHAR}
+    SELECT 'compositions', id_composition,
+        MAP {'id_artist': id_artist::VARCHAR, 'name': name, 'length': length::VARCHAR}
     FROM ${offered_tracks}
 ),
 compared AS (

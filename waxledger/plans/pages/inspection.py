@@ -35,9 +35,10 @@ def matching_elements(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
 
     Nothing is assumed about these pages, so an element left open simply ends with its parent.
     """
+    selectors = list(dict.fromkeys(selectors))
     picks = {f"matches_{index}": every(selector, LINK) for index, selector in enumerate(selectors)}
     found = pick_elements(pages.select("page_id", "html"), picks, implied_ends=False)
-    by_selector = F.map_from_arrays(F.lit(list(selectors)), F.array(*picks))
+    by_selector = F.map_from_arrays(F.lit(selectors), F.array(*picks))
     return (
         found.select("page_id", F.explode(by_selector).alias("selector", "matches"))
         .select("page_id", "selector", F.posexplode("matches").alias("position", "element"))

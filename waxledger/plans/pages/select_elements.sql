@@ -12,7 +12,10 @@ parts AS (
     SELECT
         page_id, selector, position,
         [
-            part.replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&#x27;', '''').replace('&amp;', '&')
+            -- HTML lets these entities go without their semicolon, as they do in a title that was cut short.
+            part.regexp_replace('&(lt|gt|quot|#x27|amp);?', '&\1;', 'g')
+                .replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"').replace('&#x27;', '''')
+                .replace('&amp;', '&')
             FOR part IN [regexp_extract_all(element, '^<a href="([^"]*)"', 1)[1], regexp_extract(element, '[^>]*$')]
         ] AS href_and_text
     FROM matches

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waxledger.functions import classes
 from waxledger.operators.combine import union_all
 from waxledger.plans.reports import standard
 from waxledger.sources import scratch, versions
@@ -84,12 +85,19 @@ def chart_series(points: DataFrame) -> DataFrame:
     return points.select("report", position.alias("position"), "label", "value", value_text)
 
 
-def run_reports(spark: SparkSession, data_dir: str, output_dir: str, names: Sequence[str] = ALL_REPORTS) -> DataFrame:
-    """Run reports by name, publish their series under ``output_dir``, a folder each, and return them."""
+def run_reports(
+    spark: SparkSession, data_dir: str, output_dir: str, names: Sequence[str] = ALL_REPORTS, *, fold_case: bool = False
+) -> DataFrame:
+    """Run reports by name, publish their series under ``output_dir``, a folder each, and return them.
+
+    With ``fold_case``, genres that differ only in case or trailing spaces count as one.
+    """
     unknown = [name for name in names if name not in REPORTS]
     if unknown or not names:
         raise ValueError(f"unknown reports {unknown}; choose from {', '.join(REPORTS)}")
     catalog = read_catalog(spark, data_dir, tables_needed(names))
+    if fold_case and MASTER_GENRES in catalog:
+        catalog[MASTER_GENRES] = catalog[MASTER_GENRES].withColumn("genre_name", classes.folded("genre_name"))
     series = chart_series(report_points(catalog, names))
     return versions.publish(series, output_dir, partition_by=["report"])
 

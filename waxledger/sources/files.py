@@ -23,6 +23,12 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return file_system.getFileStatus(location).getModificationTime() if file_system.exists(location) else None
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or in all files under a folder; 0 if there is none."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = locate(spark, folder)

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waxledger.session import is_local
 from waxledger.sources import files
 
 
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="waxledger-"))
     return context.getCheckpointDir()
@@ -58,11 +59,11 @@ class Workspace:
     """A folder that takes any number of working tables."""
 
     def __init__(self, folder: str):
-        self._folder = folder
+        self.folder = folder
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and keep them as long as the workspace."""
-        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+        return _write_and_read(rows, f"{self.folder}/{uuid.uuid4().hex}")
 
 
 @contextmanager

@@ -7,17 +7,29 @@ folder and sets it going, either for good or until it has caught up with the fil
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from waxledger.session import is_local, unless_set
 from waxledger.sources import scratch
 from waxledger.sources.schemas import Table
+from waxledger.sources.store import Store
 from waxledger.sources.tables import read_table
 
 REPLAY_BATCHES = 3
 
+# Seen keys are never forgotten, so they outgrow the heap, where Spark keeps state by default.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def arriving_files(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, read with the declared schema of ``table``.
@@ -30,18 +42,22 @@ def arriving_files(spark: SparkSession, folder: str, table: Table, files_per_bat
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: Table, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+@contextmanager
+def replayed_table(
+    spark: SparkSession, data_dir: str, table: Table, n_batches: int = REPLAY_BATCHES
+) -> Iterator[DataFrame]:
     """All rows of a stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One of too few files is first cut into pieces.
+    A table of many files is streamed where it lies. One of too few files is first cut into
+    pieces, which last until the block is left.
     """
     rows, folder = read_table(spark, data_dir, table), table.path(data_dir)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        folder = f"{scratch.new_temporary_folder(spark, 'replay')}/pieces"
-        rows.withColumn("piece", F.monotonically_increasing_id() % n_batches).write.partitionBy("piece").parquet(folder)
-        n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return arriving_files(spark, folder, table, math.ceil(n_files / n_batches))
+    with scratch.workspace(spark, "replay") as workspace:
+        if len(rows.inputFiles()) < n_batches:
+            folder, piece = workspace.folder, F.monotonically_increasing_id() % n_batches
+            rows.withColumn("piece", piece).write.partitionBy("piece").parquet(folder)
+            rows = spark.read.schema(table.schema).parquet(folder)
+        yield arriving_files(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
 def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
@@ -49,19 +65,36 @@ def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", folder)
 
 
-def start(writer: DataStreamWriter, progress_dir: str, *, follow: bool = False) -> StreamingQuery:
-    """Start a job where ``progress_dir`` says it stopped. Without ``follow``, it ends once it has caught up."""
+def start(spark: SparkSession, writer: DataStreamWriter, progress_dir: str, *, follow: bool = False) -> StreamingQuery:
+    """Start a job where ``progress_dir`` says it stopped. Without ``follow``, it ends once it has caught up.
+
+    A job that follows its input or runs on a cluster keeps its state in RocksDB, unless the session
+    names another state store. A restarted job stays with the store that it began with.
+    """
     writer = writer.option("checkpointLocation", progress_dir)
-    return (writer if follow else writer.trigger(availableNow=True)).start()
+    with unless_set(spark, STATE_ON_DISK if follow or not is_local(spark) else {}):
+        return (writer if follow else writer.trigger(availableNow=True)).start()
 
 
-def catch_up(writer: DataStreamWriter, progress_dir: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, progress_dir: str) -> None:
     """Process all input that has arrived and wait for the end; a failed batch raises."""
-    start(writer, progress_dir).awaitTermination()
-
-
-def catch_up_to_table(rows: DataFrame, label: str) -> DataFrame:
-    """Run a stream into a new table in the shared folder and return that table."""
-    folder = scratch.new_folder(rows.sparkSession, label)
-    catch_up(append_to_table(rows, f"{folder}/rows"), f"{folder}/progress")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    start(spark, writer, progress_dir).awaitTermination()
+
+
+def backfill_store(
+    store: Store, data_dir: str, table: Table, writer_for: Callable[[DataFrame, str], DataStreamWriter]
+) -> None:
+    """Replay a stored table through a job that fills a store. ``writer_for`` takes the stream and the folder."""
+    with replayed_table(store.spark, data_dir, table) as rows:
+        catch_up(store.spark, writer_for(rows, store.folder), f"{store.folder}/progress")
+
+
+def backfill_table(
+    spark: SparkSession, data_dir: str, table: Table, transform: Callable[[DataFrame], DataFrame], label: str
+) -> DataFrame:
+    """Replay a stored table through ``transform`` into a new table in the shared folder, and return that table."""
+    folder = scratch.new_folder(spark, label)
+    with replayed_table(spark, data_dir, table) as rows:
+        result = transform(rows)
+        catch_up(spark, append_to_table(result, f"{folder}/rows"), f"{folder}/progress")
+    return spark.read.schema(result.schema).parquet(f"{folder}/rows")

@@ -13,7 +13,7 @@ def first_seen(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key, from the first batch that holds it.
 
     Seen keys live in the state store and survive a restart. There is no watermark, because a
-    repeat may come at any later time; give large streams the RocksDB state store.
+    repeat may come at any later time and no row may be dropped for being late.
 
     Spark's streaming deduplication shuffles every row, which would send all rows of a hot key
     to one task. So each task first drops the repeats within each block of rows that it reads.

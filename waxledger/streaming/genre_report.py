@@ -73,7 +73,8 @@ def report_writer(links: DataFrame, masters: DataFrame, store_dir: str, report_d
 def stream_genre_count_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the masters per genre-count class, and their shares, up to date from a stream of genre links."""
     store = Store(spark, scratch.new_folder(spark, "genre-report"))
-    links = feeds.replay_table(spark, data_dir, MASTER_GENRES)
-    writer = report_writer(links, read_table(spark, data_dir, MASTERS), store.folder, f"{store.folder}/report")
-    feeds.catch_up(writer, f"{store.folder}/progress")
+    masters, report_dir = read_table(spark, data_dir, MASTERS), f"{store.folder}/report"
+    feeds.backfill_store(
+        store, data_dir, MASTER_GENRES, lambda links, store_dir: report_writer(links, masters, store_dir, report_dir)
+    )
     return current_report(store)

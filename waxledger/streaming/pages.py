@@ -7,6 +7,7 @@ table cannot be written, the batch fails after the other tables are done and is
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def start_harvest(
 ) -> StreamingQuery:
     """Harvest the page files that arrive in ``pages_dir``, going on from where ``progress_dir`` says it stopped."""
     pages = feeds.arriving_files(spark, pages_dir, CRAWL_PAGES, files_per_batch)
-    return feeds.start(harvest_writer(pages, store_dir), progress_dir, follow=follow)
+    return feeds.start(spark, harvest_writer(pages, store_dir), progress_dir, follow=follow)
 
 
 def merge_writer(pages: DataFrame, store_dir: str, table: Table) -> DataStreamWriter:
@@ -89,8 +90,7 @@ def discovered_work(pages: DataFrame) -> DataFrame:
 def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest the raw pages batch by batch into a new store, and count the rows of its tables."""
     store = Store(spark, scratch.new_folder(spark, "store"))
-    pages = feeds.replay_table(spark, data_dir, CRAWL_PAGES)
-    feeds.catch_up(harvest_writer(pages, store.folder), f"{store.folder}/progress")
+    feeds.backfill_store(store, data_dir, CRAWL_PAGES, harvest_writer)
     return store.row_counts(HARVESTED_TABLES)
 
 
@@ -99,25 +99,23 @@ def stream_merge_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, scratch.new_folder(spark, "merge"))
     target = MergeTarget(store, COMPOSITIONS)
     target.start_from(read_table(spark, data_dir, COMPOSITIONS))
-    pages = feeds.replay_table(spark, data_dir, CRAWL_PAGES)
-    feeds.catch_up(merge_writer(pages, store.folder, COMPOSITIONS), f"{store.folder}/progress")
+    feeds.backfill_store(store, data_dir, CRAWL_PAGES, partial(merge_writer, table=COMPOSITIONS))
     return target.read()
 
 
 def stream_route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route a page stream by kind while diverting damaged pages, and count the pages of each kind and verdict."""
     store = Store(spark, scratch.new_folder(spark, "routed"))
-    pages = feeds.replay_table(spark, data_dir, CRAWL_PAGES)
-    feeds.catch_up(routing_writer(pages, store.folder), f"{store.folder}/progress")
+    feeds.backfill_store(store, data_dir, CRAWL_PAGES, routing_writer)
     return delivery_counts(store)
 
 
 def stream_page_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first page of each url from a page stream, however late a repeat comes."""
-    passed = feeds.catch_up_to_table(unseen_pages(feeds.replay_table(spark, data_dir, CRAWL_PAGES)), "unseen-pages")
+    passed = feeds.backfill_table(spark, data_dir, CRAWL_PAGES, unseen_pages, "unseen-pages")
     return passed.select("url", "page_id", "action", "fetched_at")
 
 
 def stream_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to a work queue each url that arriving listings link to, once."""
-    return feeds.catch_up_to_table(discovered_work(feeds.replay_table(spark, data_dir, CRAWL_PAGES)), "work-queue")
+    return feeds.backfill_table(spark, data_dir, CRAWL_PAGES, discovered_work, "work-queue")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.plans.clustering.model import STANDING_BOUNDS, STANDING_CENTRES, ClusterModel
@@ -20,5 +22,4 @@ def assigned_releases(releases: DataFrame, model: ClusterModel) -> DataFrame:
 def stream_assign_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the nearest standing year and rating cluster for each release of a stream."""
     model = ClusterModel.of_year_and_rating(spark, STANDING_CENTRES, STANDING_BOUNDS)
-    releases = feeds.replay_table(spark, data_dir, RELEASES)
-    return feeds.catch_up_to_table(assigned_releases(releases, model), "assignments")
+    return feeds.backfill_table(spark, data_dir, RELEASES, partial(assigned_releases, model=model), "assignments")

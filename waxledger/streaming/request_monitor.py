@@ -49,6 +49,5 @@ def current_outcomes(store: Store) -> DataFrame:
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep hourly request outcomes and waiting time per worker up to date from a stream of the fetch log."""
     store = Store(spark, scratch.new_folder(spark, "outcomes"))
-    requests = feeds.replay_table(spark, data_dir, FETCH_LOG)
-    feeds.catch_up(outcomes_writer(requests, store.folder), f"{store.folder}/progress")
+    feeds.backfill_store(store, data_dir, FETCH_LOG, outcomes_writer)
     return current_outcomes(store)
