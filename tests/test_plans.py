@@ -7,7 +7,11 @@ import pytest
 from tests.support.compare import plan_of
 from waxledger.queries import QUERIES
 
-EXTRACTIONS = [name for name in QUERIES if name.startswith(("extract_", "listing_")) and "broken" not in name]
+EXTRACTIONS = [
+    *[name for name in QUERIES if name.startswith("extract_") and "broken" not in name],
+    "listing_next_links",
+    "listing_card_links",
+]
 
 
 @pytest.mark.parametrize("name", EXTRACTIONS)

@@ -22,24 +22,25 @@ def _arriving(spark: SparkSession, args: Arguments, table: schemas.Table) -> Dat
     return feeds.arriving_files(spark, folder, table, args.files_per_batch)
 
 
-def _run(writer: DataStreamWriter, args: Arguments) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, args: Arguments) -> None:
     feeds.start(spark, writer, args.progress, follow=args.follow).awaitTermination()
 
 
 def _append(rows: DataFrame, args: Arguments) -> DataFrame:
-    _run(feeds.append_to_table(rows, args.table), args)
-    return rows.sparkSession.read.schema(rows.schema).parquet(args.table)
+    spark = rows.sparkSession
+    _run(spark, feeds.append_to_table(rows, args.table), args)
+    return spark.read.schema(rows.schema).parquet(args.table)
 
 
 def _harvest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Harvest arriving pages into a store."""
-    _run(pages.harvest_writer(_arriving(spark, args, schemas.CRAWL_PAGES), args.store), args)
+    _run(spark, pages.harvest_writer(_arriving(spark, args, schemas.CRAWL_PAGES), args.store), args)
     return Store(spark, args.store).row_counts(HARVESTED_TABLES).orderBy("table_name")
 
 
 def _route(spark: SparkSession, args: Arguments) -> DataFrame:
     """Sort arriving pages by kind and set damaged ones aside."""
-    _run(pages.routing_writer(_arriving(spark, args, schemas.CRAWL_PAGES), args.store), args)
+    _run(spark, pages.routing_writer(_arriving(spark, args, schemas.CRAWL_PAGES), args.store), args)
     return pages.delivery_counts(Store(spark, args.store))
 
 
@@ -55,14 +56,14 @@ def _links(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep hourly outcomes per worker from arriving rows of the fetch log."""
-    _run(request_monitor.outcomes_writer(_arriving(spark, args, schemas.FETCH_LOG), args.store), args)
+    _run(spark, request_monitor.outcomes_writer(_arriving(spark, args, schemas.FETCH_LOG), args.store), args)
     return request_monitor.current_outcomes(Store(spark, args.store))
 
 
 def _genres(spark: SparkSession, args: Arguments) -> DataFrame:
     """Keep the genre-count report current from arriving genre links of masters."""
     links, masters = _arriving(spark, args, schemas.MASTER_GENRES), read_table(spark, args.data, schemas.MASTERS)
-    _run(genre_report.report_writer(links, masters, args.store, args.output), args)
+    _run(spark, genre_report.report_writer(links, masters, args.store, args.output), args)
     return genre_report.current_report(Store(spark, args.store))
 
 
