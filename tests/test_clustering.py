@@ -24,6 +24,7 @@ from tests.support.clusters import (
 from tests.support.compare import rows_of, sql_result
 from tests.support.datasets import write_tables
 from waxledger.operators import kmeans
+from waxledger.operators.kmeans import seeding
 from waxledger.plans.clustering import fitting, profiles, quality
 from waxledger.plans.clustering.model import STANDING_CENTRES, ClusterModel
 from waxledger.plans.features.vectors import releases_with_terms
@@ -79,12 +80,12 @@ def test_releases_are_clustered_straight_from_their_pages(spark, tiny_dir, tmp_p
 
 
 def test_the_passes_over_the_data_mend_a_start_from_very_few_candidates(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_CANDIDATES", 40)
+    monkeypatch.setattr(seeding, "SEED_CANDIDATES", 40)
     check_assignments(fitting.cluster_releases(spark, sample_dir), DenseCatalog(sample_dir))
 
 
 def test_the_result_does_not_depend_on_row_order_or_plan(spark, sample_dir, tmp_path, monkeypatch, request):
-    monkeypatch.setattr(kmeans, "SEED_CANDIDATES", 300)
+    monkeypatch.setattr(seeding, "SEED_CANDIDATES", 300)
     expected = rows_of(fitting.cluster_releases(spark, sample_dir))
     for name in ("releases", "release_genres", "release_styles"):
         backwards = pq.read_table(f"{sample_dir}/{name}.parquet")[::-1]
@@ -113,7 +114,7 @@ def test_years_without_a_span_count_as_missing(spark, tmp_path, years):
 
 
 def test_a_cluster_that_falls_empty_is_restarted(spark, monkeypatch):
-    monkeypatch.setattr(kmeans.Points, "_seed", lambda *_: np.array([[0.0], [50.0], [60.0]]))
+    monkeypatch.setattr(seeding, "starting_centres", lambda *_: np.array([[0.0], [50.0], [60.0]]))
     rows = [([], [value]) for value in (0.0, 0.1, 1.0, 2.0)]
     vectors = local_table(spark, rows, "indices array<int>, numbers array<double>")
     fit = kmeans.Points(vectors, 0, 1).fit(3)
@@ -149,7 +150,7 @@ def test_each_swept_count_is_a_good_fit(spark, data_dir):
 
 
 def test_the_centre_for_k_of_one_is_the_exact_mean(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_CANDIDATES", 1200)
+    monkeypatch.setattr(seeding, "SEED_CANDIDATES", 1200)
     centre = rows_of(quality.cluster_count_sweep(spark, sample_dir))[0][2]
     np.testing.assert_allclose(centre, DenseCatalog(sample_dir).matrix.mean(axis=0), atol=1e-12)
 

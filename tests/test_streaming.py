@@ -16,7 +16,7 @@ from waxledger.plans.pages.routing import ROUTED_PAGES
 from waxledger.sources import schemas, versions
 from waxledger.sources.schemas import CRAWL_PAGES
 from waxledger.sources.store import Store
-from waxledger.sources.tables import read_table
+from waxledger.sources.tables import SchemaError, read_table
 from waxledger.streaming import feeds, genre_report, pages, releases, request_monitor
 
 
@@ -76,6 +76,14 @@ def test_a_batch_whose_table_failed_is_completed_on_restart(spark, tmp_path):
     assert rows_of(inbox.store.read(schemas.RELEASE_GENRES)) == [(10, "Pulse")]
 
 
+def test_a_folder_of_another_table_is_refused_before_any_file_counts_as_done(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, schemas.FETCH_LOG)
+    inbox.deliver(odd_tables()["fetch_log"])
+    with pytest.raises(SchemaError, match="column html is missing"):
+        pages.start_harvest(spark, str(inbox.folder), inbox.store.folder, str(inbox.progress))
+    assert not inbox.progress.exists()
+
+
 def test_a_following_harvest_takes_files_that_arrive_later(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
     inbox.folder.mkdir()

@@ -48,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__.splitlines()[0]}")
         return 0
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("waxledger").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         _run(args)
     except EXPECTED_ERRORS as error:

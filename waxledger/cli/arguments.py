@@ -38,4 +38,5 @@ def add_command(commands, name: str, run: Command, *locations: str) -> argparse.
     for location in locations:
         parser.add_argument(f"--{location}", required=True, help=LOCATIONS[location])
     parser.add_argument("--show", type=positive, default=20, metavar="ROWS", help="rows of the result to print")
+    parser.add_argument("--verbose", action="store_true", help="log each table written and each iteration")
     return parser

@@ -36,10 +36,9 @@ def decade(year: str, width: int = 10) -> Column:
 
 def class_by_bound(value: str, upper_bounds: Mapping[str, int | None]) -> Column:
     """The first class whose upper bound the value does not exceed, and null for null."""
-    number, chosen = F.col(value), F
-    for name, bound in upper_bounds.items():
-        chosen = chosen.when(number.isNotNull() if bound is None else number <= bound, name)
-    return chosen
+    number = F.col(value)
+    fits = {name: number.isNotNull() if bound is None else number <= bound for name, bound in upper_bounds.items()}
+    return F.coalesce(*[F.when(condition, name) for name, condition in fits.items()])
 
 
 def length_class(seconds: str) -> Column:

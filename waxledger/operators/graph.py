@@ -6,6 +6,7 @@ is a table in the shared folder, so plans stay short and a lost executor repeats
 
 from __future__ import annotations
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from waxledger.operators.sizing import fits_broadcast
 from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
 
+log = logging.getLogger(__name__)
+
 # A table of jumps is squared only while the result has at most this many rows per row of its own.
 JUMP_GROWTH_LIMIT = 1.25
 
@@ -54,6 +57,7 @@ def shortest_steps(starts: DataFrame, edges: DataFrame) -> DataFrame:
             if not found_more:
                 return reached.read()
             levels_known += stride
+            log.info("searched to depth %d", levels_known - 1)
             doubling = doubled is not None
             if doubling:
                 jumps, stride = doubled, 2 * stride
@@ -87,6 +91,7 @@ def steps_through_groups(memberships: DataFrame, starts: DataFrame) -> DataFrame
         for distance in count(1):
             if reached.last_part.isEmpty():
                 return reached.read()
+            log.info("searching at distance %d", distance)
             if distance == next_pruning:
                 lowest_waiting, next_pruning = distance - 1, 2 * distance
                 behind = reached.read().where(F.col("distance") < lowest_waiting).select("member")
@@ -112,6 +117,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with scratch.workspace(edges.sparkSession, "edges") as workspace:
         links = workspace.materialize(edges.toDF("node", "other").where("node != other").distinct())
         while not merges or not links.isEmpty():
+            log.info("contracting the graph, iteration %d", len(merges) + 1)
             sides = links.selectExpr("stack(4, node, node, node, other, other, node, other, other) AS (node, near)")
             leader = F.min_by("near", F.xxhash64("near", F.lit(len(merges)))).alias("component")
             merges.append(scratch.materialize(sides.groupBy("node").agg(leader), "merges"))

@@ -15,6 +15,9 @@ GIGABYTE = 1 << 30
 TINY_BYTES_PER_CORE = 2 * MEGABYTE
 SPREAD_BYTES_PER_CORE = 32 * MEGABYTE
 
+# A task is not worth starting for less input than this, however many cores are idle.
+SPREAD_BYTES_PER_TASK = MEGABYTE // 4
+
 # This much Parquet makes a few hundred megabytes of shuffled rows. A cluster may have few cores
 # when a job starts and get more later, so it is given more partitions than it has cores.
 INPUT_BYTES_PER_PARTITION = 64 * MEGABYTE
@@ -47,16 +50,17 @@ def partitions_for(spark: SparkSession, input_bytes: int) -> int:
 
 
 def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Deal an input out to all cores ahead of costly per-row work, if its scan would leave most of them idle.
+    """Deal an input out to the cores ahead of costly per-row work, if its scan would leave most of them idle.
 
     A large input has enough splits of its own and is never shuffled for this.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or (size := scanned_bytes(rows)) > cores * SPREAD_BYTES_PER_CORE:
         return rows
-    if size > cores * TINY_BYTES_PER_CORE and _filled_partitions(rows) > cores / 2:
+    n_tasks = min(cores, max(2, size // SPREAD_BYTES_PER_TASK))
+    if size > cores * TINY_BYTES_PER_CORE and _filled_partitions(rows) > n_tasks / 2:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(n_tasks)
 
 
 def _filled_partitions(rows: DataFrame) -> int:

@@ -7,10 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Fixed when a session starts. Recording the call site of every column costs milliseconds each.
+# Fixed when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the call site of every column costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A harvest compiles more classes than the default of 100, and a stream needs them again in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Applied unless the cluster or the caller has chosen otherwise.
@@ -18,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # This is also the smallest split, and a link table packs half a million rows into a megabyte.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task holds this many rows at once, and a row can be a page of several hundred kilobytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
 }

@@ -87,6 +87,7 @@ class Store:
         def insert(table: Table) -> None:
             try:
                 self.insert_absent(table, rows_for(table))
+                log.info("wrote table %s in %s", table.name, self.folder)
             except Exception as error:
                 log.error("could not write table %s: %s", table.name, error)
                 failures[table.name] = error

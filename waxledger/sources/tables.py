@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -45,6 +46,17 @@ def _check_files(spark: SparkSession, path: str, modified_at: int | None, table:
     check_schema(spark.read.parquet(path).schema, table)
 
 
+def check_files_if_any(spark: SparkSession, folder: str, table: Table) -> None:
+    """Raise ``SchemaError`` if the Parquet files under a folder do not fit ``table``. An empty folder passes."""
+    try:
+        found = spark.read.parquet(folder, recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return
+        raise
+    check_schema(found, table)
+
+
 def read_path(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read the Parquet file or folder at ``path`` as ``table``.
 

@@ -18,7 +18,7 @@ from waxledger.session import is_local, unless_set
 from waxledger.sources import scratch
 from waxledger.sources.schemas import Table
 from waxledger.sources.store import Store
-from waxledger.sources.tables import read_table
+from waxledger.sources.tables import check_files_if_any, read_table
 
 REPLAY_BATCHES = 3
 
@@ -34,8 +34,14 @@ STATE_ON_DISK = {
 def arriving_files(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, read with the declared schema of ``table``.
 
+    A folder that already holds files of another table is refused, since its rows would be read as nulls.
     Spark would skip a file that is a week older than the newest one; here no file is too late.
     """
+    check_files_if_any(spark, folder, table)
+    return _file_stream(spark, folder, table, files_per_batch)
+
+
+def _file_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -57,7 +63,7 @@ def replayed_table(
             folder, piece = workspace.folder, F.monotonically_increasing_id() % n_batches
             rows.withColumn("piece", piece).write.partitionBy("piece").parquet(folder)
             rows = spark.read.schema(table.schema).parquet(folder)
-        yield arriving_files(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
+        yield _file_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
 
 
 def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
