@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameReader
 from tests.support.compare import rows_of
 from tests.support.datasets import write_rows, write_tables
 from waxledger.plans.audits.integrity import catalog_load_profile
-from waxledger.sources import scratch, versions
+from waxledger.sources import files, scratch, versions
 from waxledger.sources.jdbc import read_database_table
 from waxledger.sources.schemas import ARTISTS, GENRES, RELEASES
 from waxledger.sources.store import Store
@@ -90,6 +90,12 @@ def test_working_tables_lie_in_the_shared_folder_and_a_workspace_removes_only_it
     assert kept.count() == 3
 
 
+def test_the_size_of_a_file_a_folder_a_pattern_and_nothing(spark, tmp_path):
+    for name, size in {"day-1": 3, "day-2": 4, "other": 10}.items():
+        (tmp_path / name).write_bytes(bytes(size))
+    assert [files.size_of(spark, f"{tmp_path}/{name}") for name in ("other", "", "day-*", "none")] == [10, 17, 7, 0]
+
+
 def session_without_shared_folder(master):
     session = Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

@@ -67,10 +67,18 @@ def coverage_by_search(pages: DataFrame) -> DataFrame:
 
 
 def crawl_resume_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the queue to restart a stopped crawl from: urls never tried or still waiting for a retry."""
+    """Write the queue to restart a stopped crawl from: urls never tried or still waiting for a retry.
+
+    A request that failed without an answer, or was answered with "not found", is given up and not
+    queued.
+    """
     return publish_resume_queue(spark, data_dir, scratch.new_folder(spark, "queue"))
 
 
 def search_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many of the records that each search lists were fetched, and how many could be harvested."""
+    """Show how many of the records that each search lists were fetched, and how many could be harvested.
+
+    A search is all listings whose urls differ only in the page number. A record counts in each search
+    that lists it.
+    """
     return coverage_by_search(read_table(spark, data_dir, CRAWL_PAGES))

@@ -43,6 +43,27 @@ def url_outcomes(requests: DataFrame) -> DataFrame:
     )
 
 
+def recovery_by_status(requests: DataFrame) -> DataFrame:
+    """For each status that is retried: its requests, their urls, and the urls that were fetched after meeting it."""
+    judged = with_outcome(requests)
+    refusals = (
+        judged.where("will_retry")
+        .groupBy("status", "url")
+        .agg(F.count_distinct("fetch_id").alias("n_refused"), F.min("fetched_at").alias("first_at"))
+    )
+    successes = judged.where(F.col("outcome") == "parse").groupBy("url").agg(F.max("fetched_at").alias("last_at"))
+    return (
+        refusals.join(successes, "url", "left")
+        .groupBy("status")
+        .agg(
+            F.sum("n_refused").alias("n_requests"),
+            F.count("*").alias("n_urls"),
+            F.count_if(F.col("last_at") >= F.col("first_at")).alias("n_recovered"),
+            F.max("n_refused").alias("most_for_one_url"),
+        )
+    )
+
+
 def daily_progress(requests: DataFrame) -> DataFrame:
     """Estimated distinct urls fetched per UTC day and action, that day and up to that day.
 
@@ -70,6 +91,17 @@ def fetch_url_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_outcomes(read_table(spark, data_dir, FETCH_LOG))
 
 
+def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each retried HTTP status how often asking again paid off, and the most requests it cost one url.
+
+    The crawler retries without limit. A status that seldom recovers is one to give up on sooner.
+    """
+    return recovery_by_status(read_table(spark, data_dir, FETCH_LOG))
+
+
 def approx_crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different urls were fetched each day and up to each day."""
+    """Estimate how many different urls were fetched each day and up to each day.
+
+    A daily figure far above the growth of the running one means that the crawl is repeating itself.
+    """
     return daily_progress(read_table(spark, data_dir, FETCH_LOG))

@@ -64,7 +64,11 @@ def run_crawl_harvest(
 
 
 def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every url reachable from the first page of a search, with its depth and whether it was fetched."""
+    """List every url reachable from the first page of a search, with its depth and whether it was fetched.
+
+    Listings lead to their next page and to the masters and releases on their cards; nothing else leads
+    on. The depth is the fewest links from any first page.
+    """
     pages = read_table(spark, data_dir, CRAWL_PAGES)
     fetched = pages.select("url", F.lit(True).alias("seen")).distinct()
     frontier = expand_frontier(pages).join(fetched, "url", "left")
@@ -72,5 +76,9 @@ def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crawl_and_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow every search from its first page and harvest the record pages reached into a new store."""
+    """Follow every search from its first page and harvest the record pages reached into a new store.
+
+    This gives the catalogue that those searches define, without pages that were fetched for other
+    reasons.
+    """
     return run_crawl_harvest(spark, CRAWL_PAGES.path(data_dir), scratch.new_folder(spark, "store"))

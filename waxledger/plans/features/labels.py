@@ -72,7 +72,10 @@ def label_texts(labels: DataFrame) -> DataFrame:
 
 
 def release_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each release that has a genre and a style its scaled year, scaled rating and labels as one text."""
+    """Give each release that has a genre and a style its scaled year, scaled rating and labels as one text.
+
+    The text is the genres, a space and the styles, each list in order and joined by commas.
+    """
     releases = read_table(spark, data_dir, RELEASES)
     texts = label_texts(read_labels(spark, data_dir)).selectExpr("id_release", "genre_style AS label_text").dropna()
     rows = scaled_numbers(releases, YearBounds.of(releases)).join(texts, "id_release")

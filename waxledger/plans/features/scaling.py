@@ -50,7 +50,11 @@ def scaled_columns() -> list:
 
 
 def release_numeric_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the year and rating of every release, and show the year bounds that were used."""
+    """Scale the year and rating of every release, and show the year bounds that were used.
+
+    The earliest year becomes 0 and the latest 1, so a single mistyped year squeezes all others
+    together. The bounds are shown to make that visible.
+    """
     releases = read_table(spark, data_dir, RELEASES)
     bounds = YearBounds.of(releases)
     shown = [F.lit(year).cast("int").alias(name) for name, year in zip(("min_year", "max_year"), bounds)]

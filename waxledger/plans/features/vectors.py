@@ -93,7 +93,10 @@ def _label_indices(spark: SparkSession, data_dir: str, column: str, whole_labels
 
 
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the label words of the releases with a genre and a style, each with its index and its releases."""
+    """List the label words of the releases with a genre and a style, each with its index and its releases.
+
+    A word from a genre and the same word from a style are one.
+    """
     vocabulary = Vocabulary.learn(releases_with_terms(spark, data_dir, FeatureChoice.of(LABEL_TYPES)))
     return vocabulary.table.toDF("word", "word_index", "n_releases")
 

@@ -34,27 +34,44 @@ def recovered_rows(pages: DataFrame) -> DataFrame:
 
 
 def extract_masters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each master with its main artist, name, year and rating."""
+    """Extract each master with its main artist, name, year and rating.
+
+    A master that was fetched several times is taken whole from its page with the lowest ``page_id``. A
+    year or rating that cannot be read is null.
+    """
     return extract_table(read_table(spark, data_dir, CRAWL_PAGES), schemas.MASTERS)
 
 
 def extract_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each release with its main artist, name, year and rating."""
+    """Extract each release with its main artist, name, year and rating.
+
+    Unlike that of a master, the name loses its quotes, and the year is the last one in a date text.
+    """
     return extract_table(read_table(spark, data_dir, CRAWL_PAGES), schemas.RELEASES)
 
 
 def extract_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract main and credited artists, each named as at their first mention."""
+    """Extract main and credited artists, each named as at their first mention.
+
+    All artists whose link has no numeric id share id 0. Guests named under a track do not count.
+    """
     return extract_table(read_table(spark, data_dir, CRAWL_PAGES), schemas.ARTISTS)
 
 
 def extract_compositions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each track with the main artist of its page, its title and its length in seconds."""
+    """Extract each track with the main artist of its page, its title and its length in seconds.
+
+    The site lists links, titles and durations side by side, and they are paired by position. A heading
+    has a title but no link, and so shifts the titles after it.
+    """
     return extract_table(read_table(spark, data_dir, CRAWL_PAGES), schemas.COMPOSITIONS)
 
 
 def extract_credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract which artist has which role on which release."""
+    """Extract which artist has which role on which release.
+
+    A role loses its bracketed note but is not split at commas. Names without a link give no credit.
+    """
     return extract_table(read_table(spark, data_dir, CRAWL_PAGES), schemas.CREDITS)
 
 
@@ -74,7 +91,10 @@ def extract_label_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract every distinct genre, style and role name."""
+    """Extract every distinct genre, style and role name.
+
+    Names keep their case and spaces, so that they match the link tables exactly.
+    """
     pages = read_table(spark, data_dir, CRAWL_PAGES)
     return entities.dimension_names(parse_records(pages, ["genres", "styles", "roles"]))
 

@@ -94,17 +94,27 @@ def refresh_charts(pages: DataFrame, catalog: Mapping[Table, DataFrame], store:
 
 
 def harvest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harvest all raw pages into the fifteen tables and the quarantine of a new store, and count their rows."""
+    """Harvest all raw pages into the fifteen tables and the quarantine of a new store, and count their rows.
+
+    This is the first load of a catalogue. Listing pages and damaged pages add no catalogue row.
+    """
     return run_harvest(spark, CRAWL_PAGES.path(data_dir), scratch.new_folder(spark, "store"))
 
 
 def harvest_into_stored_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a new crawl into a copy of the stored catalogue and count what each table gained."""
+    """Merge a new crawl into a copy of the stored catalogue and count what each table gained.
+
+    This is the routine update. Repeated stored links are collapsed on the way in, and the name and link
+    tables that the catalogue lacks are created from the pages.
+    """
     return run_merge(spark, CRAWL_PAGES.path(data_dir), data_dir, scratch.new_folder(spark, "store"))
 
 
 def harvest_to_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every chart value before and after a new crawl is merged into a copy of the catalogue."""
+    """Show every chart value before and after a new crawl is merged into a copy of the catalogue.
+
+    A value is null in the run that lacks its label. Only the tables behind the reports are merged.
+    """
     store = Store(spark, scratch.new_folder(spark, "store"))
     catalog = read_catalog(spark, data_dir, charts.tables_needed())
     return refresh_charts(read_table(spark, data_dir, CRAWL_PAGES), catalog, store, f"{store.folder}/charts")

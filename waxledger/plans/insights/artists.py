@@ -65,7 +65,10 @@ def top_artists_per_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every two artists credited together on at least two releases, and count those releases."""
+    """Find every two artists credited together on at least two releases, and count those releases.
+
+    Roles do not matter. Artist 0 is left out, because it stands for many.
+    """
     return repeated_pairs(_appearances(spark, data_dir)).toDF("artist_a", "artist_b", "n_shared")
 
 

@@ -31,12 +31,19 @@ def quarantine_damaged(pages: DataFrame, store: Store) -> DataFrame:
 
 
 def route_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort raw pages into listings, masters, releases and unknown ones, and give records their id."""
+    """Sort raw pages into listings, masters, releases and unknown ones, and give records their id.
+
+    The kind follows the action that the page was requested under, never its url or content.
+    """
     store = Store(spark, scratch.new_folder(spark, "routed"))
     return deliver_by_kind(read_table(spark, data_dir, CRAWL_PAGES), store).select("page_id", "kind", "id_record")
 
 
 def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the pages that cannot be harvested, each with the first reason that applies."""
+    """List the pages that cannot be harvested, each with the first reason that applies.
+
+    The reasons are ``unknown_kind``, ``empty_page`` and, for masters and releases, ``no_id``,
+    ``bad_title`` and ``no_artist``. Such pages are worth fetching again.
+    """
     store = Store(spark, scratch.new_folder(spark, "quarantine"))
     return quarantine_damaged(read_table(spark, data_dir, CRAWL_PAGES), store)

@@ -77,7 +77,11 @@ def composition_length_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def composition_script_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count Cyrillic and Latin composition names; missing names form a null kind."""
+    """Count Cyrillic and Latin composition names; missing names form a null kind.
+
+    One basic Cyrillic or Greek letter makes a name Cyrillic, and every other name is Latin.
+    ``composition_script_audit`` shows how often that is wrong.
+    """
     return script_summary(read_table(spark, data_dir, COMPOSITIONS)).select("kind", "n_compositions")
 
 

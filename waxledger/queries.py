@@ -51,6 +51,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         frontier.crawl_and_harvest,
         fetches.fetch_triage,
         fetches.fetch_url_outcomes,
+        fetches.retry_recovery,
         fetches.approx_crawl_progress,
         backlog.crawl_resume_queue,
         backlog.search_coverage,

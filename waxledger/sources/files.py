@@ -24,9 +24,10 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
 
 
 def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file or in all files under a folder; 0 if there is none."""
+    """The bytes in the files and folders that a path or glob pattern names; 0 if there are none."""
     file_system, location = locate(spark, path)
-    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

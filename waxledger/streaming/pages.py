@@ -88,7 +88,11 @@ def discovered_work(pages: DataFrame) -> DataFrame:
 
 
 def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Harvest the raw pages batch by batch into a new store, and count the rows of its tables."""
+    """Harvest the raw pages batch by batch into a new store, and count the rows of its tables.
+
+    The tables end up with the same keys as after ``harvest_catalog``. Where pages disagree, the earlier
+    batch wins.
+    """
     store = Store(spark, scratch.new_folder(spark, "store"))
     feeds.backfill_store(store, data_dir, CRAWL_PAGES, harvest_writer)
     return store.row_counts(HARVESTED_TABLES)
@@ -117,5 +121,9 @@ def stream_page_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to a work queue each url that arriving listings link to, once."""
+    """Append to a work queue each url that arriving listings link to, once.
+
+    A url is announced whether or not it was fetched already; ``crawl_resume_queue`` tells what is still
+    open.
+    """
     return feeds.backfill_table(spark, data_dir, CRAWL_PAGES, discovered_work, "work-queue")

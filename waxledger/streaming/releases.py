@@ -20,6 +20,9 @@ def assigned_releases(releases: DataFrame, model: ClusterModel) -> DataFrame:
 
 
 def stream_assign_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the nearest standing year and rating cluster for each release of a stream."""
+    """Write the nearest standing year and rating cluster for each release of a stream.
+
+    The centres never move, so the result does not depend on how the releases are batched.
+    """
     model = ClusterModel.of_year_and_rating(spark, STANDING_CENTRES, STANDING_BOUNDS)
     return feeds.backfill_table(spark, data_dir, RELEASES, partial(assigned_releases, model=model), "assignments")

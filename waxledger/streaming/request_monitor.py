@@ -47,7 +47,11 @@ def current_outcomes(store: Store) -> DataFrame:
 
 
 def stream_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly request outcomes and waiting time per worker up to date from a stream of the fetch log."""
+    """Keep hourly request outcomes and waiting time per worker up to date from a stream of the fetch log.
+
+    A rise in throttled requests shows that a worker should slow down. A late request still counts in
+    its own hour.
+    """
     store = Store(spark, scratch.new_folder(spark, "outcomes"))
     feeds.backfill_store(store, data_dir, FETCH_LOG, outcomes_writer)
     return current_outcomes(store)
