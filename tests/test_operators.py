@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import plan_of, rows_of
 from waxledger.operators import dedupe, key_filter, sizing
 from waxledger.operators.combine import map_concurrently
-from waxledger.operators.counting import count_classes, count_tables, number_rows, top_per_group
+from waxledger.operators.counting import count_classes, count_tables, near_the_top, number_rows, top_per_group
 from waxledger.operators.name_sets import WORD, NameSets, united
 from waxledger.operators.skew import salted_join, salts_of_hot_keys
 from waxledger.operators.vocabulary import Vocabulary
@@ -146,6 +146,12 @@ def test_a_ranking_is_cut_before_the_shuffle(spark):
     assert rows_of(top) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
 
 
+@pytest.mark.parametrize(("n", "n_kept"), [(1, 1), (10, 15), (15, 15), (16, 31), (5000, 1000)])
+def test_the_rows_near_the_top_hold_the_best_and_few_more(spark, n, n_kept):
+    rows = spark.range(1, 1001).selectExpr("id", "1000 / id AS score")
+    assert rows_of(near_the_top(rows, "score", n).select("id")) == [(number,) for number in range(1, n_kept + 1)]
+
+
 def test_rows_are_numbered_across_partitions_without_gaps(spark, uncoalesced):
     numbered = number_rows(spark.range(1000).selectExpr("string(id) AS word"), "word", "number")
     assert "SinglePartition" not in plan_of(numbered)

@@ -55,6 +55,21 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= n)
 
 
+def near_the_top(rows: DataFrame, score: str, n: int) -> DataFrame:
+    """The ``n`` rows with the highest positive ``score``, and others that come within a factor of two of them.
+
+    A sort with a limit sends ``n`` rows from every partition to one task. Counting the scores by
+    their power of two first shows how few of those rows have a chance.
+    """
+    magnitude = F.floor(F.log2(score))
+    n_above = 0
+    for lowest, count in sorted(rows.groupBy(magnitude).count().collect(), reverse=True):
+        n_above += count
+        if n_above >= n:
+            return rows.where(magnitude >= lowest)
+    return rows
+
+
 def number_rows(rows: DataFrame, order: str, index_name: str) -> DataFrame:
     """Number rows 0, 1, 2 ... by the unique column ``order``.
 

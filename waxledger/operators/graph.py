@@ -97,10 +97,10 @@ def steps_through_groups(memberships: DataFrame, starts: DataFrame) -> DataFrame
                 behind = reached.read().where(F.col("distance") < lowest_waiting).select("member")
                 waiting = workspace.materialize(salted_join(waiting, behind, "member", "left_anti"))
             recent = reached.read(first_part=lowest_waiting).select("member")
-            entered = salted_join(waiting, recent, "member", "left_semi").select("group")
+            entered = salted_join(waiting, recent, "member", "left_semi").select("group").distinct()
             if not fits_broadcast(entered):
                 # Written down, the groups have a true size, and if they are few the table is not shuffled.
-                entered = workspace.materialize(entered.distinct())
+                entered = workspace.materialize(entered)
             met = salted_join(waiting, entered, "group", "left_semi").select("member").distinct()
             reached.add(met.join(recent, "member", "left_anti").withColumn("distance", F.lit(distance)))
 

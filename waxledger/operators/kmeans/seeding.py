@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.functions.vector_math import Block
+from waxledger.operators.counting import near_the_top
 from waxledger.operators.kmeans.fit import Fit
 
 # The number of candidates, of starts tried among them, and of iterations that each start gets on them.
@@ -25,8 +26,10 @@ def draw_candidates(points: DataFrame, k: int) -> Block | None:
     """
     size = max(SEED_CANDIDATES, 4 * k)
     priority = F.expr("weight / (shiftrightunsigned(xxhash64(indices, numbers), 11) + 1) * pow(2, 53)")
-    ranked = points.withColumn("priority", priority).orderBy(F.desc("priority"), "indices", "numbers")
-    top = ranked.limit(size + 1).toArrow().combine_chunks()
+    contenders = points.withColumn("priority", priority)
+    if len(points.inputFiles()) > 1:
+        contenders = near_the_top(contenders, "priority", size + 1)
+    top = contenders.orderBy(F.desc("priority"), "indices", "numbers").limit(size + 1).toArrow().combine_chunks()
     if not top.num_rows:
         return None
     block = Block.of(top.slice(0, size).to_batches()[0])

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from waxledger.operators.sizing import MEGABYTE, fits_broadcast, scanned_bytes, shuffle_partitions
 from waxledger.sources.tables import local_table
 
-# One task can take all of an input this small, so it is not searched for hot keys.
-ONE_TASK_BYTES = 2 * MEGABYTE
+# One task can take all of an input this small, so it is not searched for hot keys. The limit is
+# low because a hot key compresses well: few bytes can be many rows.
+ONE_TASK_BYTES = MEGABYTE // 8
 
 # The commonest keys that are considered for splitting. Any other key has under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
