@@ -4,7 +4,14 @@ from pyspark.sql import functions as F
 from tests.support.compare import plan_of, rows_of
 from waxledger.operators import dedupe, key_filter, sizing
 from waxledger.operators.combine import map_concurrently
-from waxledger.operators.counting import count_classes, count_tables, near_the_top, number_rows, top_per_group
+from waxledger.operators.counting import (
+    count_classes,
+    count_tables,
+    near_the_top,
+    number_rows,
+    running_totals,
+    top_per_group,
+)
 from waxledger.operators.name_sets import WORD, NameSets, united
 from waxledger.operators.skew import salted_join, salts_of_hot_keys
 from waxledger.operators.vocabulary import Vocabulary
@@ -152,6 +159,14 @@ def test_the_rows_near_the_top_hold_the_best_and_few_more(spark, n, n_kept):
     assert rows_of(near_the_top(rows, "score", n).select("id")) == [(number,) for number in range(1, n_kept + 1)]
 
 
+def test_running_totals_go_on_across_blocks_of_values(spark):
+    values = [-(2**31), -65_537, -1, 0, 7, 65_535, 65_536, 65_537, 2**31 - 1]
+    rows = [*[("a", value, count) for count, value in enumerate(values, 1)], ("b", 7, 100)]
+    histogram = local_table(spark, rows[::-1], "name string, value int, n bigint")
+    expected = [(*row, row[2] * (row[2] + 1) // 2, 45) for row in rows[:-1]] + [("b", 7, 100, 100, 100)]
+    assert rows_of(running_totals(histogram, "name", "value", "n")) == expected
+
+
 def test_rows_are_numbered_across_partitions_without_gaps(spark, uncoalesced):
     numbered = number_rows(spark.range(1000).selectExpr("string(id) AS word"), "word", "number")
     assert "SinglePartition" not in plan_of(numbered)

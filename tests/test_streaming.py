@@ -136,6 +136,15 @@ def test_on_a_cluster_seen_urls_are_kept_on_disk_and_the_session_is_left_as_it_w
     assert not any(spark.conf.get(name, None) for name in feeds.STATE_ON_DISK)
 
 
+def test_a_harvest_can_feed_on_the_pages_that_deduplication_passes_on(spark, tmp_path):
+    inbox, catalog = Inbox(spark, tmp_path, CRAWL_PAGES), Store(spark, str(tmp_path / "catalog"))
+    for batch in ([(1, 10, "First")], [(2, 10, "Fetched again"), (3, 11, "Other")]):
+        inbox.deliver([release_page(page_id, release, genres=[genre]) for page_id, release, genre in batch])
+        inbox.run(lambda stream: feeds.append_to_table(pages.unseen_pages(stream), inbox.store.folder))
+        pages.start_harvest(spark, inbox.store.folder, catalog.folder, str(tmp_path / "harvested")).awaitTermination()
+    assert rows_of(catalog.read(schemas.RELEASE_GENRES)) == [(10, "First"), (11, "Other")]
+
+
 def test_link_discovery(spark, tmp_path, odd_dir):
     queue = Inbox(spark, tmp_path, CRAWL_PAGES).append_with_mishaps(pages.discovered_work)
     assert_same(queue, sql_result(odd_dir, "stream_link_discovery"))

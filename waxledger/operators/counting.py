@@ -70,6 +70,25 @@ def near_the_top(rows: DataFrame, score: str, n: int) -> DataFrame:
     return rows
 
 
+def running_totals(histogram: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Add ``up_to``, the summed ``count`` of a group up to each ``value``, and the group's ``total``.
+
+    ``value`` is an int that occurs once per group. Its high and its low 16 bits are summed over in
+    separate windows, so that no window sees more than 65,536 rows however large a group is.
+    """
+    rows = histogram.withColumn("block", F.shiftright(value, 16))
+    blocks = rows.groupBy(group, "block").agg(F.sum(count).alias("in_block"))
+    of_group = Window.partitionBy(group)
+    starts = blocks.select(
+        group,
+        "block",
+        (F.sum("in_block").over(of_group.orderBy("block")) - F.col("in_block")).alias("before"),
+        F.sum("in_block").over(of_group).alias("total"),
+    )
+    up_to = F.col("before") + F.sum(count).over(Window.partitionBy(group, "block").orderBy(value))
+    return rows.join(starts, [group, "block"]).select(*histogram.columns, up_to.alias("up_to"), "total")
+
+
 def number_rows(rows: DataFrame, order: str, index_name: str) -> DataFrame:
     """Number rows 0, 1, 2 ... by the unique column ``order``.
 

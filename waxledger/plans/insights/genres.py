@@ -6,17 +6,17 @@ distinct ids, and says what it does about missing records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waxledger.functions import classes
 from waxledger.functions.numbers import exact_mean, percent
 from waxledger.functions.sketches import distinct_sketch
-from waxledger.operators.counting import count_classes, top_per_group
+from waxledger.operators.counting import count_classes, running_totals, top_per_group
 from waxledger.operators.name_sets import BITS, WORD, NameSets, united
 from waxledger.operators.skew import salted_join
 from waxledger.plans.insights.artists import of_known_artists
-from waxledger.sources import schemas
+from waxledger.sources import schemas, scratch
 from waxledger.sources.tables import read_tables
 
 PLACES = 6
@@ -87,20 +87,15 @@ def length_classes_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give quantiles of track length per genre, to see whether the fixed length classes fit the catalogue.
 
-    Lengths are whole seconds, so their histogram is as small as a quantile sketch would be and has
-    no error. The running total goes over the distinct lengths of a genre, never over its tracks.
+    Lengths are whole seconds, so their histogram is usually as small as a quantile sketch would be,
+    and it has no error.
     """
-    genre = Window.partitionBy("genre")
-    ranked = _stored_length_histograms(spark, data_dir).select(
-        "genre",
-        "length",
-        F.sum("n_compositions").over(genre.orderBy("length")).alias("n_up_to"),
-        F.sum("n_compositions").over(genre).alias("n_compositions"),
-    )
+    histograms = scratch.materialize(_stored_length_histograms(spark, data_dir), "length-histograms")
     return (
-        ranked.withColumn("percent", F.explode(F.lit(list(PERCENTS))))
-        .where("100 * n_up_to >= percent * n_compositions")
-        .groupBy("genre", "percent", "n_compositions")
+        running_totals(histograms, "genre", "length", "n_compositions")
+        .withColumn("percent", F.explode(F.lit(list(PERCENTS))))
+        .where("100 * up_to >= percent * total")
+        .groupBy("genre", "percent", F.col("total").alias("n_compositions"))
         .agg(F.min("length").alias("approx_length"))
     )
 
