@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.operators.sizing import MEGABYTE, fits_broadcast, scanned_bytes, shuffle_partitions
-from waxledger.sources.tables import local_table
 
 # One task can take all of an input this small, so it is not searched for hot keys. The limit is
 # low because a hot key compresses well: few bytes can be many rows.
@@ -50,8 +50,23 @@ def salts_of_hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     return {value: math.ceil(fill / PIECE_FILL) for value, fill in fills.items() if fill > HOT_FILL}
 
 
+def _key_columns(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def salts_by_key_hash(rows: DataFrame, key: str | Sequence[str]) -> dict[int, int]:
+    """The salts for a join of ``rows``. Keys go by their hashes, so they may have any type and several columns."""
+    return salts_of_hot_keys(rows.select(F.xxhash64(*_key_columns(key)).alias("key_hash")), "key_hash")
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, keys_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    *,
+    keys_from: DataFrame | None = None,
+    find_salts: Callable[[DataFrame, str | Sequence[str]], dict[int, int]] = salts_by_key_hash,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, where ``key`` can be hot in ``rows`` but not in ``lookup``.
 
@@ -59,24 +74,26 @@ def salted_join(
     salt. Without a hot key, or with a lookup that Spark broadcasts, this is the plain join.
 
     Where ``rows`` are costly to compute, ``keys_from`` names the plain table they derive from, to
-    be searched for hot keys in their place.
+    be searched for hot keys in their place. A loop that joins the same rows again and again passes
+    a cached ``find_salts``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched lookup rows")
+    columns = _key_columns(key)
     is_harmless = scanned_bytes(rows) <= ONE_TASK_BYTES or fits_broadcast(lookup)
-    salts = {} if is_harmless else salts_of_hot_keys(rows if keys_from is None else keys_from, key)
+    salts = {} if is_harmless else find_salts(rows if keys_from is None else keys_from, key)
     if not salts:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, columns, how)
 
-    key_type = rows.schema[key].dataType.simpleString()
-    hot = F.broadcast(local_table(rows.sparkSession, salts.items(), f"hot_key {key_type}, n_salts int"))
+    values = ", ".join(f"({key_hash}L, {n_salts})" for key_hash, n_salts in salts.items())
+    hot = F.broadcast(rows.sparkSession.sql(f"SELECT * FROM VALUES {values} AS hot(hot_hash, n_salts)"))
 
     def with_n_salts(side: DataFrame) -> DataFrame:
-        return side.join(hot, F.col(key).eqNullSafe(F.col("hot_key")), "left").fillna({"n_salts": 1})
+        return side.join(hot, F.xxhash64(*columns) == F.col("hot_hash"), "left").fillna({"n_salts": 1})
 
     # The partition parts exact copies. Nothing depends on row order, so a repeated task salts its rows alike.
     salt = F.when(F.col("n_salts") > 1, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), "n_salts")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1))
     salted = with_n_salts(rows).select(*rows.columns, salt.alias("salt"))
     repeated = with_n_salts(lookup).select(*lookup.columns, every_salt.alias("salt"))
-    return salted.join(repeated, [key, "salt"], how).drop("salt")
+    return salted.join(repeated, [*columns, "salt"], how).drop("salt")

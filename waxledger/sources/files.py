@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
+def path_of_uri(uri: str) -> str:
+    """Turn a file name as Spark reports it, which is percent-encoded, into a pattern that matches just that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def locate(spark: SparkSession, path: str):
     """Return the Hadoop file system that holds ``path``, and the path as it knows it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -17,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When a file or folder last changed, in epoch milliseconds; None if there is none."""
     file_system, location = locate(spark, path)

@@ -6,56 +6,75 @@ folder and sets it going, either for good or until it has caught up with the fil
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from waxledger.operators.sizing import MEGABYTE, scanned_bytes
 from waxledger.session import is_local, unless_set
-from waxledger.sources import scratch
+from waxledger.sources import files, scratch
 from waxledger.sources.schemas import Table
 from waxledger.sources.store import Store
 from waxledger.sources.tables import check_files_if_any, read_table
 
 REPLAY_BATCHES = 3
 
+# A batch gives each core a few splits. A cluster may have few cores when a job starts and get more later.
+BATCH_BYTES_PER_CORE = 256 * MEGABYTE
+FEWEST_CLUSTER_CORES = 200
+
 # Seen keys are never forgotten, so they outgrow the heap, where Spark keeps state by default.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor holds one database per partition. They share one memory budget and reserve no disk in advance.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
-def arriving_files(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, read with the declared schema of ``table``.
+def batch_bytes(spark: SparkSession) -> int:
+    """The default size of a batch. It follows the cluster and not the backlog, so a failure repeats little work."""
+    return BATCH_BYTES_PER_CORE * max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else FEWEST_CLUSTER_CORES)
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: T.StructType | str, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of a Parquet file, or of those that appear under a folder, in batches of whole files.
 
-    A folder that already holds files of another table is refused, since its rows would be read as nulls.
     Spark would skip a file that is a week older than the newest one; here no file is too late.
     """
-    check_files_if_any(spark, folder, table)
-    return _file_stream(spark, folder, table, files_per_batch)
+    if files.is_file(spark, path):
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"  # A stream takes folders and patterns, but no plain file.
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": bytes_per_batch or batch_bytes(spark)}
+    return spark.readStream.schema(schema).options(**options).parquet(path, recursiveFileLookup=True)
+
 
+def arriving_files(spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, read with the declared schema of ``table``.
 
-def _file_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    A folder that already holds files of another table is refused, since its rows would be read as nulls.
+    """
+    check_files_if_any(spark, folder, table)
+    return file_stream(spark, folder, table.schema, bytes_per_batch)
 
 
 @contextmanager
 def replayed_table(
     spark: SparkSession, data_dir: str, table: Table, n_batches: int = REPLAY_BATCHES
 ) -> Iterator[DataFrame]:
-    """All rows of a stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
+    """All rows of a stored table as a stream of at least about ``n_batches`` batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies. One of too few files is first cut into
-    pieces, which last until the block is left.
+    A table of many files is streamed where it lies, in batches of no more than the default size.
+    One of too few files is first cut into pieces, which last until the block is left.
     """
     rows, folder = read_table(spark, data_dir, table), table.path(data_dir)
     with scratch.workspace(spark, "replay") as workspace:
@@ -63,7 +82,7 @@ def replayed_table(
             folder, piece = workspace.folder, F.monotonically_increasing_id() % n_batches
             rows.withColumn("piece", piece).write.partitionBy("piece").parquet(folder)
             rows = spark.read.schema(table.schema).parquet(folder)
-        yield _file_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / n_batches))
+        yield file_stream(spark, folder, table.schema, min(scanned_bytes(rows) // n_batches + 1, batch_bytes(spark)))
 
 
 def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:
