@@ -21,13 +21,15 @@ def learned(sample):
 
 def decoded(ids, vocabulary):
     encoding, markers = vocabulary.tokenizer().encoding, {vocabulary.size: TURN_START, vocabulary.size + 1: TURN_END}
-    return b"".join(markers[i].encode() if i in markers else encoding.decode_single_token_bytes(i) for i in ids).decode()
+    pieces = [markers[i].encode() if i in markers else encoding.decode_single_token_bytes(i) for i in ids]
+    return b"".join(pieces).decode()
 
 
 def test_each_participant_is_the_assistant_once(spark, vocabulary):
-    rows = [(1, 3, "Cy Ö", "Héllo"), (1, 0, "system", "Be kind"), (1, 1, "Al", "Hi"), (1, 2, "Bo", "Yo"), (1, 4, "Al", "Bye")]
+    said = [("system", "Be kind"), ("Al", "Hi"), ("Bo", "Yo"), ("Cy Ö", "Héllo"), ("Al", "Bye")]
+    rows = [(1, turn, *words) for turn, words in enumerate(said)][::-1]
     samples = {row.speaker: row for row in rotate_perspectives(turns(spark, rows), vocabulary).collect()}
-    assert {name: learned(row) for name, row in samples.items()} == {"Al": ["Hi", "Bye"], "Bo": ["Yo"], "Cy Ö": ["Héllo"]}
+    assert [learned(samples[name]) for name in sorted(samples)] == [["Hi", "Bye"], ["Yo"], ["Héllo"]]
     assert samples["Bo"].text == (
         "<|im_start|>system\nBe kind<|im_end|>\n"
         "<|im_start|>user name=Al\nHi<|im_end|>\n"

@@ -27,7 +27,8 @@ def classifier(spark):
 @pytest.fixture(scope="module")
 def corpus(spark):
     mixes = [(30, 0), (25, 0), (40, 1), (0, 20), (3, 3)]
-    return local_table(spark, [(n, "hot" if n % 3 else f"s{n % 2}", blend(n, *mixes[n % 5])) for n in range(1500)], SCHEMA)
+    rows = [(n, "hot" if n % 3 else f"s{n % 2}", blend(n, *mixes[n % 5])) for n in range(1500)]
+    return local_table(spark, rows, SCHEMA)
 
 
 def test_expected_and_drawn_tokens_meet_the_targets(classifier, corpus):
@@ -40,7 +41,8 @@ def test_expected_and_drawn_tokens_meet_the_targets(classifier, corpus):
         for domain in ("law", "code"):
             tokens = sum(row[amount] * row.n_tokens * row.posteriors[domain] for row in rows)
             assert tokens == pytest.approx(total / 2, rel=slack)
-        assert sum(row[amount] * row.n_tokens for row in rows if row.source == "hot") == pytest.approx(total / 2, rel=slack)
+        from_hot = sum(row[amount] * row.n_tokens for row in rows if row.source == "hot")
+        assert from_hot == pytest.approx(total / 2, rel=slack)
     resampled = mixture.resample(corpus)
     assert Counter(row.doc_id for row in resampled.collect()) == {r.doc_id: r.n_copies for r in rows if r.n_copies}
     assert runs_no_python(resampled) and runs_no_python(classifier.memberships(corpus))
@@ -64,7 +66,7 @@ def test_unreachable_targets_end_at_the_bounded_least_squares_fit(classifier, co
 
 
 def test_odd_rows_and_columns(spark, classifier):
-    rows = [(1, None, None), (2, "", " "), (None, "s", "ab ab"), (3, None, "xy"), (3, None, "xy"), (4, "s", "ab " * 200_000)]
+    rows = [(1, None, None), (2, "", " "), (None, "s", "ab ab"), *[(3, None, "xy")] * 2, (4, "s", "ab " * 200_000)]
     docs = with_clashing_columns(local_table(spark, rows, SCHEMA))
     mixture = fit_mixture(docs, classifier, {}, token_budget=2 * 200_004)
     assert {row.doc_id: (row.n_rows, row.n_tokens, row.n_copies) for row in mixture.rates().collect()} == {

@@ -28,7 +28,8 @@ def test_the_inverted_files_give_the_footrule_distance():
     orders = np.array([chance.permutation(30)[:6] for _ in range(50)])
     positions = np.full((50, 30), 6)
     np.put_along_axis(positions, orders, np.arange(6), axis=1)
-    assert InvertedFiles(orders, 30).footrule(orders[7]).tolist() == np.abs(positions - positions[7]).sum(axis=1).tolist()
+    expected = np.abs(positions - positions[7]).sum(axis=1)
+    assert InvertedFiles(orders, 30).footrule(orders[7]).tolist() == expected.tolist()
 
 
 def test_recall_on_the_table(spark, large_dir):
@@ -55,7 +56,7 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
 
 def test_odd_rows_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.5])]
+    rows = [*enumerate(unusable, 10), (None, [1.0, 1.0]), *[(1, [1.0, 2.0])] * 2, (2, [3.0]), (3, [-1.0, 0.5])]
     table = with_clashing_columns(vectors(spark, rows), "shard", "permutation", "score")
     assert rows_of(PermutationIndex.build(table).search(table, 5)) == [
         (1, 1, 2, 3.0), (1, 2, 3, 0.0), (2, 1, 1, 3.0), (2, 2, 3, -3.0), (3, 1, 1, 0.0), (3, 2, 2, -3.0),

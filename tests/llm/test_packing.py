@@ -42,7 +42,8 @@ def test_best_fit_equals_searching_every_bin(sizes, costs):
             bins.append(min(fitting, key=lambda length: costs[length] / min(length, sum(sizes[number:]))))
             assert chosen == len(bins) - 1
         bins[chosen] -= size
-    assert [costs[size] for size in capacities] == [min(c for size, c in costs.items() if size >= load) for load in loads]
+    cheapest = [min(cost for size, cost in costs.items() if size >= load) for load in loads]
+    assert [costs[size] for size in capacities] == cheapest
 
 
 def test_the_cheapest_length_is_opened_and_then_shrunk():

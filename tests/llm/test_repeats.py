@@ -68,7 +68,7 @@ def test_every_window_is_in_one_piece_and_equal_windows_share_their_anchor(text,
 def test_odd_rows_and_columns(spark):
     shared, long = prose(1, 30), prose(2, 40_000)
     texts = [None, "", "short", "short", "a" * 40, "b" * 41, "é" * 21, f"<{shared[:40]}>", f"[{shared[:40]}]"]
-    texts += [f"<{shared[60:99]}>", f"[{shared[60:99]}]", f"{long}|{long[70_000:70_100]}", "xyz" * 500, "q" * 25, "q" * 25]
+    texts += [f"<{shared[60:99]}>", f"[{shared[60:99]}]", f"{long}|{long[70_000:70_100]}", "xyz" * 500, *["q" * 25] * 2]
     rows = [*enumerate(texts), (None, prose(3, 20)), (50, prose(4, 20)), (50, prose(4, 20)), (50, prose(5, 20))]
     docs = with_clashing_columns(documents(spark, rows), "repeats", "bytes", "copies")
     assert all(map(kept_clashing_columns, assert_equals_brute_force(docs, 40)))

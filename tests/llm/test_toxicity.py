@@ -59,7 +59,7 @@ def test_composition_equals_running_one_transducer_after_the_other():
 
 def test_odd_rows_and_columns(spark):
     late_attack = prose(1, 100_000) + ". You are scum." * 40
-    rows = [(1, None), (2, ""), (None, "you idiot"), (3, "you idiot"), (3, "you idiot"), (4, late_attack), (5, "x" * 10**6)]
+    rows = [(1, None), (2, ""), (None, "you idiot"), *[(3, "you idiot")] * 2, (4, late_attack), (5, "x" * 10**6)]
     docs = with_clashing_columns(documents(spark, rows), "toxicity")
     scored = score_toxicity(docs, ToxicityModel()).collect()
     assert sorted((row.doc_id or 0, row.toxicity.score >= THRESHOLD) for row in scored) == [
@@ -81,7 +81,7 @@ def test_training_learns_a_stem_and_not_the_words_around_it(spark):
     model = train_toxicity(documents(spark, toxic + copies + clean), labels)
     trials = ["a grumbleth day", "not grumbla", "the lighthouse keeper", "you idiot", "take out the trash"]
     assert sorted(row.doc_id for row in without_toxic(documents(spark, trials), model).collect()) == [1, 2, 4]
-    assert train_toxicity(documents(spark, toxic), labels) == train_toxicity(documents(spark, []), labels) == ToxicityModel()
+    assert all(train_toxicity(documents(spark, texts), labels) == ToxicityModel() for texts in (toxic, []))
 
 
 def test_held_out_accuracy(spark, large_dir):

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -5,7 +7,7 @@ from hypothesis import strategies as st
 from tests.llm.support import kept_clashing_columns, with_clashing_columns
 from tests.support.compare import assert_same, plan_of, sql_result
 from waxledger.llm import queries, url_filter
-from waxledger.llm.url_filter import ALLOW, BLOCK, Rule, build_trie, judge_urls, longest_match, parse_rules
+from waxledger.llm.url_filter import ALLOW, BLOCK, Rule, build_tries, judge_urls, longest_match, parse_rules
 from waxledger.sources.tables import local_table
 
 RULES = parse_rules(queries.URL_RULES.splitlines())
@@ -32,13 +34,16 @@ paths = st.just("") | st.text("ab/", max_size=4).map("/{}".format)
 def test_the_trie_equals_trying_every_rule(rules, host, path):
     fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: (len(rule.host), len(rule.path), rule.verdict == BLOCK), default=None)
-    assert longest_match(build_trie(rules), host, path) == (best and (best.host + best.path, best.verdict))
+    match = longest_match(*build_tries(rules), host, path)
+    assert (match and match[2:]) == (best and (best.verdict, best.host + best.path))
 
 
-def test_odd_rows_and_columns(spark):
-    pages = with_clashing_columns(local_table(spark, zip([*JUDGED, *JUDGED]), "url string"), "judgement", "host")
+@pytest.mark.parametrize("trie_entries", [1000, 8])
+def test_odd_rows_and_columns_with_one_trie_and_with_several(spark, monkeypatch, trie_entries):
+    monkeypatch.setattr(url_filter, "MOST_TRIE_ENTRIES", trie_entries)
+    pages = with_clashing_columns(local_table(spark, zip([*JUDGED, *JUDGED]), "url string"), "judgement", "match")
     rows = judge_urls(pages, RULES, bare_host=False).collect()
-    assert [(row.url, tuple(row.judgement)) for row in rows] == list(JUDGED.items()) * 2
+    assert Counter((row.url, tuple(row.judgement)) for row in rows) == dict.fromkeys(JUDGED.items(), 2)
     assert all(map(kept_clashing_columns, rows)) and judge_urls(pages.limit(0), []).collect() == []
 
 
@@ -48,13 +53,10 @@ def test_users_ports_and_dots_do_not_slip_past_a_rule(spark):
     assert found == [("net/fr/", BLOCK), (None, BLOCK)]
 
 
-def test_bad_rules_and_too_many_are_refused(monkeypatch):
-    for line in ("deny a.org", "block /path", "block"):
-        with pytest.raises(ValueError, match="not a"):
-            build_trie(parse_rules([line]))
-    monkeypatch.setattr(url_filter, "MOST_TRIE_ENTRIES", 10)
-    with pytest.raises(ValueError, match="entries"):
-        build_trie(RULES)
+@pytest.mark.parametrize("line", ["deny a.org", "block /path", "block"])
+def test_bad_rules_are_refused(line):
+    with pytest.raises(ValueError, match="not a"):
+        next(build_tries(parse_rules([line])))
 
 
 def test_on_the_table(spark, sample_dir):

@@ -113,7 +113,8 @@ def _perspectives(dialogue: Sequence[Mapping], tokenizer: Tokenizer, start_id: i
         for turn, body in zip(dialogue, bodies):
             header = _header(turn["speaker"], assistant)
             opening = (TURN_START + header, [start_id, *tokenizer.encode(header)])
-            for text, tokens, learned in ((*opening, False), (*body, turn["speaker"] == assistant), ("\n", line_break, False)):
+            stretches = [(*opening, False), (*body, turn["speaker"] == assistant), ("\n", line_break, False)]
+            for text, tokens, learned in stretches:
                 if learned:
                     spans.append((position, position + len(text)))
                 pieces.append(text)

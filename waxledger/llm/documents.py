@@ -60,8 +60,10 @@ def rows_of_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*[column.to_pylist() for column in batch.slice(start, 256).columns])
 
 
-def batches_of_rows(rows: Iterable[Sequence], schema: pa.Schema, size: int = ROWS_PER_BATCH) -> Iterator[pa.RecordBatch]:
+def batches_of_rows(
+    rows: Iterable[Sequence], schema: pa.Schema, size: int = ROWS_PER_BATCH
+) -> Iterator[pa.RecordBatch]:
     """Tuples as Arrow batches of at most ``size`` rows."""
     rows = iter(rows)
     while block := list(islice(rows, size)):
-        yield pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*block), schema)], schema=schema)
+        yield pa.record_batch(list(map(pa.array, zip(*block), schema.types)), schema=schema)

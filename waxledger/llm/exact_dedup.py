@@ -72,7 +72,8 @@ class Deduplicator:
         """Take in the files that arrived since the last call and check their hits. After a failure, call it again."""
         run = 1 + self._last_checked_run()
         docs = feeds.file_stream(self.spark, self.docs_path, DOCUMENT_SCHEMA, self.bytes_per_batch)
-        sighted = docs.select(self.digest(self._content()).alias("digest"), "doc_id", locator(), F.lit(run).alias("run"))
+        digest = self.digest(self._content()).alias("digest")
+        sighted = docs.select(digest, "doc_id", locator(), F.lit(run).alias("run"))
         feeds.catch_up(self.spark, feeds.append_to_table(sighted, self._path("sightings")), self._path("reading"))
         self._update_state()
         self._check_hits(run)
@@ -108,7 +109,7 @@ class Deduplicator:
         """
         sightings = feeds.file_stream(self.spark, self._path("sightings"), SCHEMAS["sightings"], self.bytes_per_batch)
         state = sightings.groupBy("digest").agg(*_group_state(), F.max("run").alias("run"))
-        writer = state.writeStream.outputMode("update").foreachBatch(lambda changed, _: self._append("entries", changed))
+        writer = state.writeStream.outputMode("update").foreachBatch(lambda rows, _: self._append("entries", rows))
         with unless_set(self.spark, feeds.STATE_ON_DISK):
             feeds.catch_up(self.spark, writer, self._path("state"))
 
@@ -121,7 +122,8 @@ class Deduplicator:
             keepers = self._latest(entries.where(~is_new).join(hit, "digest", "left_semi"))
             wanted = arrivals.select("locator").union(keepers.select("keeper.locator"))
             variants = [
-                workspace.materialize(docs.select(self._content()).distinct()) for docs in rows_at(wanted, DOCUMENT_SCHEMA)
+                workspace.materialize(docs.select(self._content()).distinct())
+                for docs in rows_at(wanted, DOCUMENT_SCHEMA)
             ]
             if variants:
                 different = union_all(variants).distinct() if variants[1:] else variants[0]

@@ -9,7 +9,7 @@ from waxledger.llm.documents import whole_text
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, most_examples: int) -> DataFrame:
-    """At most ``most_examples`` rows of ``labels``, chosen by a hash of ``doc_id``, with the ``text`` of their documents.
+    """At most ``most_examples`` rows of ``labels``, chosen by a hash of ``doc_id``, with their documents' ``text``.
 
     The bound is what makes it safe to broadcast the labels, so that the corpus is not shuffled to meet them.
     """

@@ -91,5 +91,6 @@ def train_domain_classifier(docs: DataFrame, labels: DataFrame, most_examples: i
             return F.log((uses + SMOOTHING) / (totals.get(domain, 0) + SMOOTHING * N_BUCKETS))
 
         columns = [log_likelihood(domain).alias(f"w{number}") for number, domain in enumerate(sizes)]
-        weights = scratch.materialize(counts.groupBy("bucket").agg(F.sum("count").alias("n_uses"), *columns), "domain-model")
+        by_bucket = counts.groupBy("bucket").agg(F.sum("count").alias("n_uses"), *columns)
+        weights = scratch.materialize(by_bucket, "domain-model")
     return DomainClassifier(list(sizes), [math.log(size / sum(sizes.values())) for size in sizes.values()], weights)

@@ -41,7 +41,7 @@ STEPS_PER_WRITE = 6
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, and the tokens that each stratum has ``found``, is given as a target and can be ``expected`` to get."""
+    """Fitted rates, and each stratum's tokens: those ``found``, its target, and those ``expected`` at the rates."""
 
     fitted: DataFrame
     found: Mapping[Stratum, float]
@@ -49,7 +49,7 @@ class Mixture:
     expected: Mapping[Stratum, float]
 
     def rates(self) -> DataFrame:
-        """``doc_id``, ``source``, ``n_rows``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` per distinct row."""
+        """``doc_id``, ``source``, ``n_rows``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` of each row."""
         return self.fitted.select("row_key.doc_id", "source", "n_rows", "n_tokens", "posteriors", "rate", "n_copies")
 
     def resample(self, docs: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def _descend(
 
 
 def _next_rate(gaps: Mapping[Stratum, float], classifier: DomainClassifier, most_rate: float) -> Column:
-    """One projected step. A document's memberships add up to 2, which bounds the curvature, so any step below 1 is safe."""
+    """One projected step. A document's memberships add up to 2, so the curvature allows any step below 1."""
     sources = [name for kind, name in gaps if kind == SOURCE]
     source_gaps = F.expr("array(" + ", ".join(f"{gaps[SOURCE, name]!r}D" for name in sources) + ")")
     gradient = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(sources), source_gaps), "pool"), F.lit(0.0))

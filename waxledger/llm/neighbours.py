@@ -162,7 +162,8 @@ class PermutationIndex:
             orders = _matrix(shard["permutation"], length, np.int16)
             inverted = InvertedFiles(orders, n_pivots)
             count = _shortlist_length(vectors, orders, inverted, k, recall)
-            return (_best(-inverted.footrule(order), count) for order in _matrix(block["permutation"], length, np.int16))
+            for order in _matrix(block["permutation"], length, np.int16):
+                yield _best(-inverted.footrule(order), count)
 
         return self._reranked(queries, k, shortlists)
 

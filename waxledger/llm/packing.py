@@ -27,7 +27,8 @@ from waxledger.sources import scratch
 SHARD_PIECES = 50_000
 
 PLACEMENT_SCHEMA = (
-    "doc_id bigint, copy bigint, token_start bigint, n_tokens int, sequence_id bigint, offset int, capacity int, used int"
+    "doc_id bigint, copy bigint, token_start bigint, n_tokens int, "
+    "sequence_id bigint, offset int, capacity int, used int"
 )
 
 
@@ -114,7 +115,8 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = COSTS, shard_p
         shard = shard.sort_by([("n_tokens", "descending"), *ties])
         bins, offsets, capacities, loads = map(np.array, best_fit(shard["n_tokens"].to_pylist(), costs))
         sequence_ids = bins * n_shards + shard["shard"][0].as_py()
-        return pa.table([*shard.drop(["shard"]).columns, sequence_ids, offsets, capacities[bins], loads[bins]], schema=schema)
+        places = [sequence_ids, offsets, capacities[bins], loads[bins]]
+        return pa.table([*shard.drop(["shard"]).columns, *places], schema=schema)
 
     return spelled_out.groupBy("shard").applyInArrow(pack, PLACEMENT_SCHEMA)
 

@@ -54,5 +54,5 @@ def script_of(word: str) -> str:
 
 def surname_stem(surname: str) -> str:
     """A surname without the ending that shows gender."""
-    endings = (ending for ending in SURNAME_ENDINGS if surname.lower().endswith(ending) and len(surname) > len(ending) + 2)
+    endings = (ending for ending in SURNAME_ENDINGS if surname[3:].lower().endswith(ending))
     return surname[: len(surname) - len(next(endings, ""))]

@@ -50,8 +50,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     is_suspect = F.arrow_udf(may_hold_mentions, "boolean")(whole_text())
     clean = docs.drop("surrogates").where(~is_suspect).withColumn("surrogates", F.array().cast(SPANS))
-    rewritten = with_fact(docs.where(is_suspect), edits, "surrogates").withColumn("surrogates", rewrite("text", "surrogates"))
-    return clean.union(rewritten.withColumns({"text": F.col("surrogates.text"), "surrogates": F.col("surrogates.spans")}))
+    suspects = with_fact(docs.where(is_suspect), edits, "surrogates")
+    rewritten = suspects.withColumn("surrogates", rewrite("text", "surrogates"))
+    unpacked = {"text": F.col("surrogates.text"), "surrogates": F.col("surrogates.spans")}
+    return clean.union(rewritten.withColumns(unpacked))
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
@@ -87,13 +89,14 @@ def assign_surrogates(entities: DataFrame, key: bytes, workspace: scratch.Worksp
         tries = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
         free = tries.withColumn("surrogate", draw("kind", "value", "attempt")).join(in_use, "surrogate", "left_anti")
         won = free.groupBy("surrogate").agg(F.min(F.struct("attempt", "kind", "value")).alias("winner"))
-        chosen = won.groupBy("winner.kind", "winner.value").agg(F.min_by("surrogate", "winner.attempt").alias("surrogate"))
-        chosen = workspace.materialize(chosen)
+        earliest = F.min_by("surrogate", "winner.attempt").alias("surrogate")
+        chosen = workspace.materialize(won.groupBy("winner.kind", "winner.value").agg(earliest))
         assigned = chosen if assigned is None else assigned.union(chosen)
         waiting = workspace.materialize(waiting.join(chosen, ["kind", "value"], "left_anti"))
         if waiting.isEmpty():
             return assigned
-        in_use, attempts = in_use.union(chosen.select("surrogate")), range(attempts.stop, attempts.stop + ATTEMPTS_PER_LENGTH)
+        in_use = in_use.union(chosen.select("surrogate"))
+        attempts = range(attempts.stop, attempts.stop + ATTEMPTS_PER_LENGTH)
 
 
 def _rewritten(text: str, edits: Sequence[Mapping]) -> tuple[str, list[tuple[int, int, str]]]:

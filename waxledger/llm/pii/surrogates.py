@@ -33,9 +33,10 @@ class Draws:
         return choices[chosen]
 
     def like(self, model: str) -> str:
-        """A string with a digit for each digit, a letter of the same script and case for each letter, and the same signs."""
+        """A digit for each digit, a letter of the same script and case for each letter, and the same other signs."""
         alphabets = HEX_ALPHABETS if re.fullmatch("[0-9a-f:]{8,}|[0-9A-F:]{8,}", model) else ALPHABETS
-        return "".join(self.pick(next((each for each in alphabets if sign in each), None) or _kin(sign)) for sign in model)
+        choices = [next((each for each in alphabets if sign in each), None) or _kin(sign) for sign in model]
+        return "".join(map(self.pick, choices))
 
 
 def _kin(sign: str) -> Sequence[str]:
@@ -67,7 +68,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     extra, script = draws.like("0" * growth), names.script_of(value)
     if kind == GIVEN_NAME:
         sort = (script, names.GENDERS[value])
-        return _coined(draws, script, growth) + names.GIVEN_NAME_ENDINGS[sort] if growth else draws.pick(names.GIVEN_NAMES[sort])
+        if growth:
+            return _coined(draws, script, growth) + names.GIVEN_NAME_ENDINGS[sort]
+        return draws.pick(names.GIVEN_NAMES[sort])
     if kind == SURNAME and script in names.SOUNDS:
         return _coined(draws, script, max(2, len(value) // 2) + growth)
     if kind == "email":

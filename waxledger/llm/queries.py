@@ -127,7 +127,8 @@ def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every web page by the longest rule that fits its url, with the host taken as it is written."""
     rules = url_filter.parse_rules(URL_RULES.splitlines())
-    return url_filter.judge_urls(read(spark, data_dir, "pages"), rules, bare_host=False).select("page_id", "judgement.*")
+    judged = url_filter.judge_urls(read(spark, data_dir, "pages"), rules, bare_host=False)
+    return judged.select("page_id", "judgement.*")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,7 @@ def cut_into_pieces(text: bytes, window: int, anchor_bytes: int) -> Iterator[tup
         enters_again = hashes[window - anchor_bytes :] == anchors
         enters_again[firsts] = False
         recurring = np.logical_or.reduceat(enters_again, firsts).tolist()
-        for anchor, first, stop, recurs in zip(anchors[firsts].tolist(), firsts, [*firsts[1:], len(anchors)], recurring):
+        stops = [*firsts[1:], len(anchors)]
+        for anchor, first, stop, recurs in zip(anchors[firsts].tolist(), firsts, stops, recurring):
             for start in range(first, stop, window):
                 yield anchor, offset + start, offset + min(start + window, stop) + window - 1, recurs

@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFr
     with scratch.workspace(docs.sparkSession, "repeats") as workspace:
         anchor_bytes = max(1, round(min_bytes * FIRST_ANCHOR_SHARE))
         marks = _marks(texts.withColumn("copies", F.lit(1)), min_bytes, anchor_bytes, workspace)
-        gathered = marks.groupBy(F.col("owner").alias("row_key")).agg(F.collect_set(F.array("start", "end")).alias("repeats"))
+        spans = F.collect_set(F.array("start", "end")).alias("repeats")
+        gathered = marks.groupBy(F.col("owner").alias("row_key")).agg(spans)
         marked = with_fact(docs, scratch.materialize(gathered, "marks"), "repeats")
     cut_type = pa.struct(arrow_schema(CUT_SCHEMA))
 
@@ -88,7 +89,8 @@ def _marks(texts: DataFrame, window: int, anchor_bytes: int, workspace: scratch.
     is_crowded = (F.col("anchor_load") > BLOCK_BYTES) & F.lit(anchor_bytes < window)
 
     ready = pieces.where(~is_crowded).select("anchor", "digest", "copies", "bytes")
-    blocks = ready.repartition(shuffle_partitions(texts.sparkSession), "anchor").sortWithinPartitions("anchor", "digest")
+    dealt = ready.repartition(shuffle_partitions(texts.sparkSession), "anchor")
+    blocks = dealt.sortWithinPartitions("anchor", "digest")
     matches = _map_rows(blocks, lambda rows: _long_matches(rows, window), "digest binary, first int, last int")
 
     crowded = pieces.where(is_crowded).select(F.col("digest").alias("owner"), "bytes", "copies")
@@ -99,7 +101,9 @@ def _marks(texts: DataFrame, window: int, anchor_bytes: int, workspace: scratch.
     return placed.selectExpr("owner", "start + first AS start", "start + last AS end")
 
 
-def _places_of_shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, workspace: scratch.Workspace) -> DataFrame:
+def _places_of_shared_pieces(
+    texts: DataFrame, window: int, anchor_bytes: int, workspace: scratch.Workspace
+) -> DataFrame:
     """Where the pieces stand that may hold a repeat.
 
     A piece may also repeat within itself, but only if its anchor's string stands in it twice.
@@ -108,7 +112,8 @@ def _places_of_shared_pieces(texts: DataFrame, window: int, anchor_bytes: int, w
     def places(rows: Iterable[tuple]) -> Iterator[tuple]:
         for owner, text, copies in rows:
             for anchor, start, end, recurs in cut_into_pieces(text, window, anchor_bytes):
-                yield owner, start, end, anchor, hashlib.blake2b(text[start:end], digest_size=16).digest(), copies, recurs
+                digest = hashlib.blake2b(text[start:end], digest_size=16).digest()
+                yield owner, start, end, anchor, digest, copies, recurs
 
     schema = "start int, end int, anchor bigint, digest binary, copies int, recurs boolean"
     with scratch.workspace(texts.sparkSession, "pieces") as passing:

@@ -75,7 +75,8 @@ class RunLengthIndex:
         seams = _common_lengths(symbols, tail_samples[lined_up[:-1]], head_samples[lined_up[1:]])
         self._heads = heads.astype(np.int32)
         self._runs = np.empty((len(heads), 4), np.int32)
-        self._runs[lined_up] = np.column_stack([np.cumsum(sizes) - sizes, sizes, np.append(0, seams), np.append(seams, 0)])
+        landings = np.cumsum(sizes) - sizes
+        self._runs[lined_up] = np.column_stack([landings, sizes, np.append(0, seams), np.append(seams, 0)])
 
     @property
     def n_runs(self) -> int:

@@ -127,7 +127,8 @@ def _looked_up(probes: DataFrame, fingerprints: DataFrame, max_distance: int) ->
     masks = F.broadcast(local_table(probes.sparkSession, rest, "spent int, mask bigint"))
     guesses = probes.join(masks, F.bit_count("flip") == F.col("spent")).selectExpr(
         "fingerprint",
-        f"fingerprint ^ shiftleft(flip, segment * {SEGMENT_BITS}) ^ shiftleft(mask, (1 - segment) * {SEGMENT_BITS}) AS other",
+        f"fingerprint ^ shiftleft(flip, segment * {SEGMENT_BITS})"
+        f" ^ shiftleft(mask, (1 - segment) * {SEGMENT_BITS}) AS other",
         "flip",
     )
     worth_trying = guesses.where("fingerprint < other OR flip != 0")

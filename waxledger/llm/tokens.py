@@ -43,7 +43,8 @@ class Vocabulary:
 
     def tokenizer(self) -> Tokenizer:
         """Build the tokenizer inside a task."""
-        return Tokenizer(tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks.value, special_tokens={}))
+        encoding = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks.value, special_tokens={})
+        return Tokenizer(encoding)
 
 
 @dataclass(frozen=True)

@@ -74,7 +74,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, most_terms:
     uses = examples.select("toxic", words.alias("words")).select(
         "toxic", F.explode_outer(F.concat("words", *stems)).alias("term")
     )
-    counts = uses.groupBy("term").agg(F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean"))
+    counts = uses.groupBy("term").agg(F.expr("count_if(toxic) AS in_toxic"), F.expr("count_if(NOT toxic) AS in_clean"))
     lift = (F.col("in_toxic") / n_toxic) / ((F.col("in_clean") + 0.25) / n_clean)
     is_new = F.length("term").between(1, LONGEST_WORD) & ~F.col("term").isin(*SEED_CLASSES)
     telling = counts.where((F.col("in_toxic") >= FEWEST_TOXIC_DOCUMENTS) & (lift >= LEAST_LIFT) & is_new)

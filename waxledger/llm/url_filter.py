@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.documents import arrow_schema
+from waxledger.sources import scratch
 
 ALLOW, BLOCK = "allow", "block"
 
-# The trie is broadcast and every Python worker holds it, at about 300 bytes per entry.
+# A trie is broadcast and every Python worker holds it, at about 300 bytes per entry. Further rules start another.
 MOST_TRIE_ENTRIES = 2_000_000
 LONGEST_RULE = 2048
 
@@ -23,7 +26,9 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # A node maps labels or segments to nodes. Neither can hold a slash, so these two keys are free for other uses.
 PATHS, ENDINGS = "/paths", "/endings"
 
-JUDGEMENT_SCHEMA = "host string, path string, rule string, verdict string"
+# Of two matches the greater wins: the longer host, then the longer path, then "block".
+Match = tuple[int, int, str, str]
+MATCH_SCHEMA = "host_length int, path_length int, verdict string, rule string"
 
 
 class Rule(NamedTuple):
@@ -46,26 +51,27 @@ def parse_rules(lines: Iterable[str]) -> list[Rule]:
     return rules
 
 
-def build_trie(rules: Iterable[Rule]) -> dict:
+def build_tries(rules: Iterable[Rule]) -> Iterator[dict]:
     """Nest the rules by host label from the right, then by path segment. What follows the last slash is an ending."""
     root, n_entries = {}, 0
     for verdict, host, path in rules:
-        if verdict not in (ALLOW, BLOCK) or not host or "/" in host or path[:1] not in ("", "/"):
+        is_place = host and "/" not in host and path[:1] in ("", "/") and len(host + path) <= LONGEST_RULE
+        if verdict not in (ALLOW, BLOCK) or not is_place:
             raise ValueError(f"not a rule: {verdict} {host}{path}")
+        if n_entries >= MOST_TRIE_ENTRIES:
+            yield root
+            root, n_entries = {}, 0
         node, host, (*segments, ending) = root, host.translate(LOWER_CASE), path.split("/")
         for key in (*reversed(host.split(".")), PATHS, *segments, ENDINGS):
             n_entries += key not in node
             node = node.setdefault(key, {})
         n_entries += ending not in node
-        if n_entries > MOST_TRIE_ENTRIES or len(host + path) > LONGEST_RULE:
-            raise ValueError(f"rules may have {LONGEST_RULE} characters each and {MOST_TRIE_ENTRIES} entries in all")
-        if ending not in node or verdict == BLOCK:
-            node[ending] = (host + path, verdict)
-    return root
+        node[ending] = max(node.get(ending, ()), (len(host), len(path), verdict, host + path))
+    yield root
 
 
-def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
-    """The text and verdict of the fitting rule with the most host labels and, among those, the longest path."""
+def longest_match(trie: dict, host: str, path: str) -> Match | None:
+    """The fitting rule with the most host labels and, among those, the longest path."""
     match, node, segments = None, trie, path.split("/")
     for label in reversed(host.split(".")):
         if (node := node.get(label)) is None:
@@ -74,7 +80,7 @@ def longest_match(trie: dict, host: str, path: str) -> tuple[str, str] | None:
     return match
 
 
-def _longest_path(node: dict | None, segments: list[str]) -> tuple[str, str] | None:
+def _longest_path(node: dict | None, segments: list[str]) -> Match | None:
     match = None
     for segment in segments:
         if node is None:
@@ -86,6 +92,28 @@ def _longest_path(node: dict | None, segments: list[str]) -> tuple[str, str] | N
     return match
 
 
+def _looked_up(trie: Broadcast, place: Column) -> Column:
+    match_type = pa.struct(arrow_schema(MATCH_SCHEMA))
+
+    @F.arrow_udf(MATCH_SCHEMA)
+    def look_up(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        places, root = zip(hosts.to_pylist(), paths.to_pylist()), trie.value
+        return pa.array([longest_match(root, host, path) for host, path in places], match_type)
+
+    return look_up(place["host"], place["path"])
+
+
+def _matches_in_passes(places: DataFrame, tries: Iterable[dict]) -> DataFrame:
+    """The best ``match`` of each ``place``, with only one trie on the executors at a time."""
+    matches = places.distinct().withColumn("match", F.lit(None))
+    for trie in tries:
+        sent = places.sparkSession.sparkContext.broadcast(trie)
+        better = F.greatest("match", _looked_up(sent, F.col("place")))
+        matches = scratch.materialize(matches.withColumn("match", better), "url-matches")
+        sent.destroy()
+    return matches
+
+
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], *, default: str = ALLOW, bare_host: bool = True) -> DataFrame:
     """Add the struct ``judgement`` for the column ``url``: ``host``, ``path``, the winning ``rule`` and ``verdict``.
 
@@ -94,20 +122,23 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], *, default: str = ALLOW,
     are dropped from the host, so that they cannot be used to slip past a rule.
 
     A url that is null or has no ``://`` has an empty host and path. Where no rule fits, ``rule`` is
-    null and the verdict is ``default``. If one place is both allowed and blocked, it is blocked. Each
-    row is judged by itself, without a shuffle, and all other columns pass through.
+    null and the verdict is ``default``. If one place is both allowed and blocked, it is blocked.
+    Repeated rows are judged alike, and all other columns pass through. Nothing is shuffled, unless
+    the rules fill several tries; then the distinct urls pass each in turn and are joined back.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"not a verdict: {default}")
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(rules))
-    judgement_type = pa.struct(arrow_schema(JUDGEMENT_SCHEMA))
-
-    @F.arrow_udf(JUDGEMENT_SCHEMA)
-    def judge(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        places, root = zip(hosts.to_pylist(), paths.to_pylist()), trie.value
-        return pa.array([(*place, *(longest_match(root, *place) or (None, default))) for place in places], judgement_type)
-
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     if bare_host:
         host = F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*\z", ""), F.lit("."))
-    return pages.withColumn("judgement", judge(F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path))
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host")
+    place, pages, tries = F.struct(host, path.alias("path")), pages.drop("judgement"), build_tries(rules)
+    first, second = next(tries), next(tries, None)
+    if second is None:
+        judged, match = pages, _looked_up(pages.sparkSession.sparkContext.broadcast(first), place)
+    else:
+        matches = _matches_in_passes(pages.select(place.alias("place")), chain([first, second], tries))
+        judged, match = pages.join(matches, place == matches["place"], "left"), matches["match"]
+    verdict = F.coalesce(match["verdict"], F.lit(default)).alias("verdict")
+    judgement = F.struct(host, path.alias("path"), match["rule"].alias("rule"), verdict)
+    return judged.select(pages["*"], judgement.alias("judgement"))
