@@ -55,23 +55,24 @@ def means_of(matrix: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     return np.array([matrix[clusters == cluster].mean(axis=0) for cluster in range(clusters.max() + 1)])
 
 
-def lloyd(matrix: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+def lloyd(matrix: np.ndarray, centres: np.ndarray, iterations: int, weights: np.ndarray | int = 1) -> np.ndarray:
     for _ in range(iterations):
         nearest, before = sq_distances(matrix, centres).argmin(axis=1), centres
-        centres = np.array([matrix[nearest == i].mean(axis=0) if i in nearest else c for i, c in enumerate(centres)])
+        members = [(nearest == cluster) * weights for cluster in range(len(centres))]
+        centres = np.array([own @ matrix / own.sum() if own.any() else old for own, old in zip(members, before)])
         if np.array_equal(centres, before):
             break
     return centres
 
 
-def best_cost_of_ten(matrix: np.ndarray, k: int) -> float:
+def best_cost_of_ten(matrix: np.ndarray, k: int, weights: np.ndarray | int = 1) -> float:
     random, costs = np.random.default_rng(99), []
     for _ in range(10):
         centres = matrix[[random.integers(len(matrix))]]
         while len(centres) < k:
-            odds = sq_distances(matrix, centres).min(axis=1)
+            odds = sq_distances(matrix, centres).min(axis=1) * weights
             centres = np.vstack([centres, random.choice(matrix, p=odds / odds.sum())])
-        costs.append(sq_distances(matrix, lloyd(matrix, centres, 100)).min(axis=1).sum())
+        costs.append((sq_distances(matrix, lloyd(matrix, centres, 100, weights)).min(axis=1) * weights).sum())
     return min(costs)
 
 

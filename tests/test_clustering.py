@@ -24,7 +24,7 @@ from tests.support.clusters import (
 from tests.support.compare import rows_of, sql_result
 from tests.support.datasets import write_tables
 from waxledger.operators import kmeans
-from waxledger.operators.kmeans import seeding
+from waxledger.operators.kmeans import points, seeding
 from waxledger.plans.clustering import fitting, profiles, quality
 from waxledger.plans.clustering.model import STANDING_CENTRES, ClusterModel
 from waxledger.plans.features.vectors import releases_with_terms
@@ -79,13 +79,50 @@ def test_releases_are_clustered_straight_from_their_pages(spark, tiny_dir, tmp_p
     check_assignments(fitting.cluster_harvested_releases(spark, tiny_dir), DenseCatalog(harvested))
 
 
-def test_the_passes_over_the_data_mend_a_start_from_very_few_candidates(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(seeding, "SEED_CANDIDATES", 40)
-    check_assignments(fitting.cluster_releases(spark, sample_dir), DenseCatalog(sample_dir))
+@pytest.fixture(scope="module")
+def rare_groups(tmp_path_factory):
+    """A data folder with a dense mass of releases and a few far from it, their vectors, and the best costs by k."""
+    values = [(1900 + number % 109, Decimal(400 + number % 41) / 100) for number in range(200_000)]
+    values += [(0, Decimal(4)), (2991, Decimal(4))]
+    values += [(None, Decimal(400 + number) / 100) for number in range(20)]
+    values += [(1950 + number, None) for number in range(20)]
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("rare"),
+        releases=[(release, 1, None, *own) for release, own in enumerate(values)],
+        release_genres=[(release, "Pulse") for release in range(len(values))],
+        release_styles=[(release, "Deep") for release in range(len(values))],
+    )
+    matrix = DenseCatalog(data_dir, NUMBERS).matrix
+    distinct, weights = np.unique(matrix, axis=0, return_counts=True)
+    return data_dir, matrix, {k: best_cost_of_ten(distinct, k, weights) for k in quality.SWEPT_COUNTS}
+
+
+@pytest.mark.parametrize(
+    "name", ["cluster_releases", "cluster_releases_numeric", "cluster_silhouettes", "assign_harvested_releases"]
+)
+def test_rare_distant_groups_get_clusters_of_their_own(spark, rare_groups, name):
+    data_dir, matrix, best = rare_groups
+    clusters = QUERIES[name](spark, data_dir).toArrow().sort_by("id_release")["cluster"].to_numpy()
+    assert np.square(matrix - means_of(matrix, clusters)[clusters]).sum() <= 1.1 * best[8]
+
+
+def test_rare_distant_groups_get_centres_for_every_k(spark, rare_groups):
+    data_dir, _, best = rare_groups
+    costs = quality.cluster_count_sweep(spark, data_dir).groupBy("k").sum("cost").collect()
+    assert all(cost <= 1.1 * best[k] for k, cost in costs)
+    saved = dict(fitting.cluster_centres(spark, data_dir).select("cluster", "cost").collect())
+    assert sum(saved.values()) <= 1.1 * best[8]
+
+
+def test_fits_that_are_too_large_for_one_pass_take_turns(spark, monkeypatch):
+    vectors = local_table(spark, [([], [float(n * n)]) for n in range(9)], "indices array<int>, numbers array<double>")
+    fitted = kmeans.Points(vectors, 0, 1)
+    expected = [fit.centres.tolist() for fit in fitted.fit_many([(2, 0), (3, 1)], tries=1)]
+    monkeypatch.setattr(points, "COORDINATES_PER_PASS", 1)
+    assert [fit.centres.tolist() for fit in fitted.fit_many([(2, 0), (3, 1)], tries=1)] == expected
 
 
-def test_the_result_does_not_depend_on_row_order_or_plan(spark, sample_dir, tmp_path, monkeypatch, request):
-    monkeypatch.setattr(seeding, "SEED_CANDIDATES", 300)
+def test_the_result_does_not_depend_on_row_order_or_plan(spark, sample_dir, tmp_path, request):
     expected = rows_of(fitting.cluster_releases(spark, sample_dir))
     for name in ("releases", "release_genres", "release_styles"):
         backwards = pq.read_table(f"{sample_dir}/{name}.parquet")[::-1]
@@ -114,7 +151,7 @@ def test_years_without_a_span_count_as_missing(spark, tmp_path, years):
 
 
 def test_a_cluster_that_falls_empty_is_restarted(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "starting_centres", lambda *_: np.array([[0.0], [50.0], [60.0]]))
+    monkeypatch.setattr(seeding, "starting_centres", lambda *_: [np.array([[0.0], [50.0], [60.0]])])
     rows = [([], [value]) for value in (0.0, 0.1, 1.0, 2.0)]
     vectors = local_table(spark, rows, "indices array<int>, numbers array<double>")
     fit = kmeans.Points(vectors, 0, 1).fit(3)
@@ -149,8 +186,7 @@ def test_each_swept_count_is_a_good_fit(spark, data_dir):
         assert sum(costs) <= 1.1 * best_cost_of_ten(matrix, len(centres)) + 1e-12
 
 
-def test_the_centre_for_k_of_one_is_the_exact_mean(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(seeding, "SEED_CANDIDATES", 1200)
+def test_the_centre_for_k_of_one_is_the_exact_mean(spark, sample_dir):
     centre = rows_of(quality.cluster_count_sweep(spark, sample_dir))[0][2]
     np.testing.assert_allclose(centre, DenseCatalog(sample_dir).matrix.mean(axis=0), atol=1e-12)
 

@@ -55,6 +55,20 @@ class Block(NamedTuple):
         """The nearest centre of each vector; a tie goes to the lower one."""
         return self.sq_distances(centres).argmin(axis=0)
 
+    def priorities(self, centres: np.ndarray, hashes: np.ndarray, seed: tuple[int, ...] | None) -> np.ndarray:
+        """Numbers whose largest mark a draw by weight times squared distance; without a seed, the farthest vectors.
+
+        This is an exponential race (Efraimidis and Spirakis, 2006). Its chance comes from the seed
+        and the vectors' hashes, so the draw is the same however the data is partitioned.
+        """
+        distances = self.sq_distances(centres).min(axis=0) if len(centres) else 1.0
+        if seed is None:
+            return distances
+        mixed = hashes.view(np.uint64)
+        for multiplier in np.random.SeedSequence(seed).generate_state(3, np.uint64) | np.uint64(1):
+            mixed = (mixed ^ (mixed >> np.uint64(32))) * multiplier
+        return self.weights * distances / -np.log(((mixed >> np.uint64(12)) + 0.5) / 2**52)
+
     def tally(self, centres: np.ndarray, earlier: np.ndarray | None = None) -> np.ndarray:
         """Per centre: the weight nearest to it, its cost, the part that ``earlier`` centres put elsewhere, its sums.
 

@@ -1,7 +1,7 @@
 """K-means over a DataFrame of vectors: ``indices``, where a vector has its ones, and ``numbers``.
 
-Each iteration is one Spark job: tasks tally their vectors against the centres, a shuffle adds
-the tallies up, and only those sums come back. MLlib's KMeans is not used because it refuses
+Seeding and every iteration are passes over all vectors: tasks tally their vectors against the
+centres, and only the sums come back. MLlib's KMeans is not used because it refuses
 k = 1, cannot start from given centres, ignores weights when it seeds, gives another result
 under another partitioning, and reads the data anew for every k and seed.
 """

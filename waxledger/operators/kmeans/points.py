@@ -1,26 +1,36 @@
-"""Lloyd's algorithm as passes over all vectors."""
+"""Seeding and Lloyd's algorithm as passes over all vectors."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.functions.vector_math import MOVED, SUMS, Block
+from waxledger.functions.vector_math import MOVED, SIZE, SUMS, Block
+from waxledger.operators.counting import top_per_group
 from waxledger.operators.kmeans import seeding
 from waxledger.operators.kmeans.fit import Fit
 from waxledger.sources import scratch
 
 log = logging.getLogger(__name__)
 
-MOST_ITERATIONS = 300
+# The centres of a pass are broadcast with its tasks. Fits beyond this many coordinates wait for the next pass.
+COORDINATES_PER_PASS = 1 << 23
 
-# Centres are sent to every task; all fits of a pass together may have this many coordinates.
-MOST_COORDINATES = 1 << 24
+# If all tasks together can return no more values than this, a shuffle to merge them is not worth its job.
+FEW_PARTIAL_VALUES = 1 << 18
+
+# A start is given up if it would not overtake the cheapest one in this many iterations at its present pace.
+CATCH_UP_ITERATIONS = 10
+
+# A start goes by the number of its fit and its own number.
+Start = tuple[int, int]
 
 
 class Points:
@@ -32,7 +42,8 @@ class Points:
 
     def __init__(self, vectors: DataFrame, n_sparse: int, n_numbers: int):
         counted = vectors.groupBy("indices", "numbers").agg(F.count("*").alias("weight"))
-        self._points = scratch.materialize(counted, "points")
+        self._points = scratch.materialize(counted.withColumn("hash", F.xxhash64("indices", "numbers")), "points")
+        self._n_tasks = self._points.rdd.getNumPartitions()
         self._n_numbers = n_numbers
         self._width = n_sparse + n_numbers
 
@@ -41,31 +52,17 @@ class Points:
         return self.fit_many([(k, seed)])[0]
 
     def fit_many(self, runs: Sequence[tuple[int, int]], tries: int = seeding.SEED_TRIES) -> list[Fit]:
-        """Fit once for each (k, seed). All fits advance in the same passes over the data."""
+        """For each (k, seed), the cheapest settled fit from ``tries`` starts. All advance in the same passes."""
         if any(k < 1 for k, _ in runs):
             raise ValueError("k must be at least 1")
-        candidates = seeding.draw_candidates(self._points, max(k for k, _ in runs))
-        if candidates is None:
+        if not (candidates := self._candidates(runs)):
             return [Fit.of_centres(np.empty((0, self._width))) for _ in runs]
-        starts = [seeding.starting_centres(candidates, k, self._width, seed, tries) for k, seed in runs]
-        tallies = self._tally([(start, None) for start in starts])
-        fits = [Fit.of_tally(start, tally, self._n_numbers) for start, tally in zip(starts, tallies)]
-        settled = set()
-        for iteration in range(MOST_ITERATIONS):
-            log.info("k-means costs after %d iterations: %s", iteration, [fit.cost for fit in fits])
-            moving = [run for run, fit in enumerate(fits) if run not in settled and not fit.is_fixed_point]
-            if not moving:
-                break
-            moves = [(seeding.next_centres(fits[run], candidates), fits[run].centres) for run in moving]
-            for run, (centres, _), tally in zip(moving, moves, self._tally(moves)):
-                # Starts come from the candidates alone. No fit ends on them: all data moves them at least once.
-                if iteration > 0 and fits[run].has_settled(tally[:, MOVED].sum()):
-                    settled.add(run)
-                else:
-                    fits[run] = Fit.of_tally(centres, tally, self._n_numbers)
-        else:
-            log.warning("k-means was stopped after %d iterations", MOST_ITERATIONS)
-        return fits
+        starts = {
+            (run, number): centres
+            for run, (k, seed) in enumerate(runs)
+            for number, centres in enumerate(seeding.starting_centres(candidates[run], k, self._width, seed, tries))
+        }
+        return _cheapest(self._settled(starts))
 
     def iterate(self, centres: Sequence[Sequence[float]] | np.ndarray, iterations: int) -> Fit:
         """Run Lloyd's algorithm from given centres. They keep their numbers, and one without vectors stays put."""
@@ -78,12 +75,76 @@ class Points:
                 break
         return fit
 
+    def _candidates(self, runs: Sequence[tuple[int, int]]) -> list[Block]:
+        """Each run's candidates, weighted by all the vectors nearest to them. Nothing if there are no vectors."""
+        drawn = self._draw([(np.empty((0, self._width)), 1, (seed, 0)) for _, seed in runs])
+        if not any(drawn):
+            return []
+        for step in range(1, seeding.DRAWING_PASSES + 1):
+            draws = [(self._dense(own), seeding.OVERSAMPLING * k, (seed, step)) for own, (k, seed) in zip(drawn, runs)]
+            drawn = [pa.concat_tables(both) for both in zip(drawn, _in_passes(self._draw, draws))]
+        tallies = _in_passes(self._tally, [(self._dense(own), None) for own in drawn])
+        return [_block(own)._replace(weights=tally[:, SIZE]) for own, tally in zip(drawn, tallies)]
+
+    def _settled(self, starts: dict[Start, np.ndarray]) -> dict[Start, Fit]:
+        """Iterate until every start has settled or is given up. Each iteration lowers the cost, so this ends."""
+        fits, moves = {}, {start: (centres, None) for start, centres in starts.items()}
+        for iteration in count():
+            moving = []
+            for (start, (centres, _)), tally in zip(moves.items(), _in_passes(self._tally, list(moves.values()))):
+                if iteration < 2 or not fits[start].has_settled(tally[:, MOVED].sum()):
+                    fits[start] = Fit.of_tally(centres, tally, self._n_numbers)
+                    moving.append(start)
+            leaders = _cheapest(fits)
+            log.info("k-means costs after %d iterations: %s", iteration, [fit.cost for fit in leaders])
+            fits = {
+                start: fit
+                for start, fit in fits.items()
+                if fit.cost - CATCH_UP_ITERATIONS * fit.savings.sum() <= leaders[start[0]].cost
+            }
+            moving = [start for start in moving if start in fits and not fits[start].is_fixed_point]
+            if not moving:
+                return fits
+            moves = {start: (self._next_centres(fits[start]), fits[start].centres) for start in moving}
+
+    def _next_centres(self, fit: Fit) -> np.ndarray:
+        """The means, with empty clusters restarted at those of all vectors that lie farthest from any mean."""
+        centres, is_empty = fit.means.copy(), fit.sizes == 0
+        if is_empty.any():
+            centres[is_empty] = self._dense(self._draw([(centres[~is_empty], int(is_empty.sum()), None)])[0])
+        return centres
+
+    def _dense(self, vectors: pa.Table) -> np.ndarray:
+        block = _block(vectors)
+        return np.array([block.dense(row, self._width) for row in range(len(vectors))])
+
+    def _draw(self, draws: Sequence[tuple[np.ndarray, int, tuple[int, int] | None]]) -> list[pa.Table]:
+        """One pass over all points: for each (centres, n, seed), the n with the highest ``Block.priorities``."""
+
+        def draw_from_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (batch for batch in batches if batch.num_rows):
+                block, hashes = Block.of(batch), batch["hash"].to_numpy()
+                for number, (centres, n, seed) in enumerate(draws):
+                    priorities = block.priorities(centres, hashes, seed)
+                    top = np.lexsort((hashes, -priorities))[: min(n, np.count_nonzero(priorities))]
+                    added = [pa.array(np.full(len(top), number)), pa.array(priorities[top])]
+                    yield pa.record_batch([*batch.take(top).columns, *added], [*batch.column_names, "draw", "priority"])
+
+        most = max(n for _, n, _ in draws)
+        schema = f"{self._points.schema.toDDL()}, draw bigint, priority double"
+        best = self._points.mapInArrow(draw_from_partition, schema)
+        if self._n_tasks * len(draws) * most > FEW_PARTIAL_VALUES:
+            best = top_per_group(best, ["draw"], [F.desc("priority"), "hash"], most)
+        ranked = best.toArrow().sort_by([("priority", "descending"), ("hash", "ascending")])
+        return [
+            ranked.filter(pc.field("draw") == number).select(["indices", "numbers"])[:n]
+            for number, (_, n, _) in enumerate(draws)
+        ]
+
     def _tally(self, questions: Sequence[tuple[np.ndarray, np.ndarray | None]]) -> list[np.ndarray]:
         """One pass over all points: ``Block.tally`` for each (centres, earlier centres)."""
         ends = np.cumsum([len(centres) for centres, _ in questions])
         n_cells = int(ends[-1]) * (SUMS + self._width)
-        if n_cells > MOST_COORDINATES:
-            raise ValueError(f"{ends[-1]} centres of {self._width} coordinates are too large to send to every task")
 
         def tally_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             amounts = np.zeros(n_cells)
@@ -93,7 +154,31 @@ class Points:
             yield pa.record_batch({"cell": cells, "amount": amounts[cells]})
 
         partial = self._points.mapInArrow(tally_partition, "cell bigint, amount double")
-        cells, amounts = partial.groupBy("cell").sum("amount").toArrow().columns
-        total = np.zeros(n_cells)
-        total[cells.to_numpy()] = amounts.to_numpy()
+        if self._n_tasks * n_cells > FEW_PARTIAL_VALUES:
+            partial = partial.groupBy("cell").sum("amount")
+        cells, amounts = partial.toArrow().columns
+        total = np.bincount(cells.to_numpy(), amounts.to_numpy(), n_cells).astype(float)
         return np.split(total.reshape(ends[-1], -1), ends[:-1])
+
+
+def _block(vectors: pa.Table) -> Block:
+    return Block.of(vectors.combine_chunks().to_batches()[0])
+
+
+def _cheapest(fits: dict[Start, Fit]) -> list[Fit]:
+    """The cheapest start of each fit. Costs are compared in single precision, so the order of sums cannot decide."""
+    runs = sorted({run for run, _ in fits})
+    by_run = [[fit for start, fit in fits.items() if start[0] == run] for run in runs]
+    return [min(own, key=lambda fit: np.float32(fit.cost)) for own in by_run]
+
+
+def _in_passes(ask: Callable[[list], list], questions: Sequence[tuple]) -> list:
+    """Answer questions, each of which begins with its centres, in as few passes as their sizes allow."""
+    passes, size = [[]], 0
+    for question in questions:
+        if passes[-1] and size + question[0].size > COORDINATES_PER_PASS:
+            passes.append([])
+            size = 0
+        passes[-1].append(question)
+        size += question[0].size
+    return [answer for together in passes for answer in ask(together)]

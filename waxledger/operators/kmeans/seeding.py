@@ -1,56 +1,28 @@
-"""Choose starting centres among a bounded number of candidate vectors, as k-means|| does."""
+"""Starting centres by k-means|| (Bahmani and others, VLDB 2012).
+
+In a few passes, candidates are drawn from all vectors, each with a chance in proportion to its weight
+times its squared distance to the candidates so far. A small, distant group is therefore found at
+once. Every vector then lends its weight to its nearest candidate, and starts are picked among those.
+"""
 
 from __future__ import annotations
 
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from waxledger.functions.vector_math import Block
-from waxledger.operators.counting import near_the_top
-from waxledger.operators.kmeans.fit import Fit
-
-# The number of candidates, of starts tried among them, and of iterations that each start gets on them.
-SEED_CANDIDATES = 2048
-SEED_TRIES = 5
-SEED_ITERATIONS = 15
-
-
-def draw_candidates(points: DataFrame, k: int) -> Block | None:
-    """A bounded number of the weighted points, reweighted to stand for all; None if there are no points.
 
-    This is priority sampling (Duffield, Lund and Thorup, JACM 2007). Its random numbers are
-    hashes of the vectors, so the choice is the same however the data is partitioned.
-    """
-    size = max(SEED_CANDIDATES, 4 * k)
-    priority = F.expr("weight / (shiftrightunsigned(xxhash64(indices, numbers), 11) + 1) * pow(2, 53)")
-    contenders = points.withColumn("priority", priority)
-    if len(points.inputFiles()) > 1:
-        contenders = near_the_top(contenders, "priority", size + 1)
-    top = contenders.orderBy(F.desc("priority"), "indices", "numbers").limit(size + 1).toArrow().combine_chunks()
-    if not top.num_rows:
-        return None
-    block = Block.of(top.slice(0, size).to_batches()[0])
-    threshold = top["priority"][size].as_py() if top.num_rows > size else 0
-    return block._replace(weights=np.maximum(block.weights, threshold))
+# The passes that draw by distance, the candidates that each draws per cluster, and the starts that a fit tries.
+DRAWING_PASSES = 3
+OVERSAMPLING = 4
+SEED_TRIES = 8
 
 
-def starting_centres(candidates: Block, k: int, width: int, seed: int, tries: int) -> np.ndarray:
-    """The cheapest of several k-means++ starts, each first settled on the candidates to save passes."""
-    random = np.random.default_rng(seed)
-    n_centres = min(k, len(candidates.weights))
-    fits = [_settled_on(candidates, _spread_out(candidates, n_centres, width, random)) for _ in range(tries)]
-    return next_centres(min(fits, key=lambda fit: fit.cost), candidates)
-
-
-def next_centres(fit: Fit, candidates: Block) -> np.ndarray:
-    """The means, with each empty cluster restarted at the candidate farthest from all centres."""
-    centres = fit.means.copy()
-    for cluster in np.flatnonzero(fit.sizes == 0):
-        centres[cluster] = candidates.dense(candidates.sq_distances(centres).min(axis=0).argmax(), centres.shape[1])
-    return centres
+def starting_centres(candidates: Block, k: int, width: int, seed: int, tries: int) -> list[np.ndarray]:
+    """Several starts of ``k`` different candidates, or of all if there are fewer."""
+    random, n_centres = np.random.default_rng(seed), min(k, len(candidates.weights))
+    return [_spread_out(candidates, n_centres, width, random) for _ in range(tries if n_centres > 1 else 1)]
 
 
 def _spread_out(candidates: Block, k: int, width: int, random: np.random.Generator) -> np.ndarray:
@@ -65,12 +37,3 @@ def _spread_out(candidates: Block, k: int, width: int, random: np.random.Generat
         centres.append(drawn[best])
         nearest = distances[best]
     return np.array(centres)
-
-
-def _settled_on(candidates: Block, centres: np.ndarray) -> Fit:
-    for _ in range(SEED_ITERATIONS):
-        fit = Fit.of_tally(centres, candidates.tally(centres), candidates.numbers.shape[1])
-        if fit.is_fixed_point:
-            break
-        centres = next_centres(fit, candidates)
-    return fit
