@@ -11,13 +11,13 @@ from waxledger.operators.elements import pick_elements
 from waxledger.sources.tables import local_table
 
 
-def picked(spark, htmls, picks, **options):
+def picked(spark, htmls, picks):
     pages = local_table(spark, enumerate(htmls), "number int, html string")
-    return pick_elements(pages, picks, **options).toArrow().sort_by("number").to_pylist()
+    return pick_elements(pages, picks).toArrow().sort_by("number").to_pylist()
 
 
-def assert_texts(spark, selector, expected, **options):
-    found = picked(spark, expected, {"texts": every(selector)}, **options)
+def assert_texts(spark, selector, expected):
+    found = picked(spark, expected, {"texts": every(selector)})
     assert dict(zip(expected, [row["texts"] for row in found])) == expected
 
 
@@ -88,8 +88,13 @@ def test_broken_markup_is_forgiven_and_named(spark):
     assert [(row["items"], row["markup_faults"]) for row in found] == list(cases.values())
 
 
-def test_without_implied_ends_an_open_element_lasts_as_long_as_its_parent(spark):
-    assert_texts(spark, "li", {"<ul><li>a<li>b</ul>c": ["ab", "b"]}, implied_ends=False)
+def test_an_open_element_lasts_as_long_as_its_parent(spark):
+    assert_texts(spark, "p", {"<div><p>a<p>b</div>c": ["ab", "b"]})
+
+
+def test_whole_and_cut_pages_nest_alike(spark):
+    whole = '<html><p class="profile"><div><a href="/genre/x">X</a></div></p></html>'
+    assert_texts(spark, '.profile a[href^="/genre/"]', {whole: ["X"], whole.removesuffix("</html>"): ["X"]})
 
 
 def test_nested_picks_look_only_inside_their_element(spark):

@@ -6,12 +6,14 @@ The pages are made up for the test: random runs of tags, most of them misnested
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from waxledger.functions.markup import Markup
 from waxledger.functions.picks import LINK, every, take
+from waxledger.functions.tags import OPENS
 
 PIECES = [
     *["<div>", '<div class="x">', "<DIV id=k CLASS='y x'>", "</div>", "</Div >"],
@@ -47,6 +49,8 @@ class Tree(HTMLParser):
             self.open.append(self.elements[-1])
 
     def handle_startendtag(self, tag, attrs):
+        if tag == self.open[-1].tag == "a":
+            self.open.pop()
         self.elements.append(Element(tag, dict(attrs), list(self.open)))
 
     def handle_endtag(self, tag):
@@ -74,10 +78,29 @@ soups = st.lists(st.sampled_from(PIECES), max_size=25).map("".join)
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.lists(soups, min_size=1, max_size=8))
 def test_each_page_of_a_block_is_read_as_if_it_stood_alone(pages):
-    markup = Markup(pa.array(pages), implied_ends=False)
+    markup = Markup(pa.array(pages))
     for selector, holds in SELECTORS.items():
         expected = [
             [{"href": found.attributes.get("href"), "text": found.text} for found in filter(holds, Tree(page).elements)]
             for page in pages
         ]
         assert take(every(selector, LINK), markup, markup.roots).to_pylist() == expected
+
+
+names = st.sampled_from(["p", "div", "ul", "li", "tr", "td", "a", "span"])
+balanced = st.recursive(
+    st.just(["text"]),
+    lambda inner: st.builds(lambda name, parts: [f"<{name}>", *sum(parts, []), f"</{name}>"], names, st.lists(inner)),
+    max_leaves=8,
+)
+careless = st.lists(names.map("<{}>x".format) | names.map("</{}>y".format), max_size=20)
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(balanced | careless)
+def test_cutting_a_page_changes_no_parent_and_no_element_that_closed_before_the_cut(pieces):
+    markup = Markup(pa.array(["".join(pieces[:length]) for length in range(len(pieces), -1, -1)]))
+    for root, end in zip(markup.roots, markup.tags.page_bounds[1:]):
+        elements = np.flatnonzero(markup.tags.effects[root:end] == OPENS)
+        assert (markup.parents[root + elements] - root).tolist() == markup.parents[elements].tolist()
+        assert (markup.ends[root + elements] - root).tolist() == np.minimum(markup.ends[elements], end - root).tolist()

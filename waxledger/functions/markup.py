@@ -2,28 +2,29 @@
 
 Nesting is beyond regular expressions and so beyond Spark's own functions, which is why this one
 step runs on Arrow batches. It only locates elements; what they mean is decided in Spark. Python
-walks tag by tag only through the few pages whose tags do not balance.
+walks tag by tag only through the pages whose tags do not balance.
+
+One rule holds for all pages, and it never looks ahead, so cutting a page changes nothing before the
+cut. An end tag closes the latest open element of its name with all that is open inside it, and is
+ignored if there is none. A start tag ends the elements that it cannot stand directly in.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from waxledger.functions.tags import CLOSES, OPENS, Tags
-
-# End tags that a start tag implies: start tag -> (elements it ends, elements that shield them).
-IMPLIED_ENDS = {
-    "a": (("a",), ("table",)),
-    "li": (("li",), ("ul", "ol")),
-    "td": (("td", "th"), ("table",)),
-    "th": (("td", "th"), ("table",)),
-    "tr": (("tr",), ("table",)),
-    "body": (("head",), ()),
-    **dict.fromkeys("p div ul ol table h1 h2 h3 h4 h5 h6".split(), (("p",), ("table",))),
+from waxledger.functions.tags import CLOSES, OPENS, TAG, Tags
+
+# Start tag -> the elements that it cannot stand directly in, so their end tags must have been left out.
+ENDED_BY = {
+    "a": ("a",),
+    "li": ("li", "a", "span"),
+    "td": ("td", "a", "span"),
+    "tr": ("tr", "td", "a", "span"),
 }
 
 # The kinds of broken markup: a tag without its ">", an element without its end tag, and the reverse.
@@ -37,21 +38,21 @@ class Markup:
     an element around each page, and ``faults`` the kinds of broken markup met on it.
     """
 
-    def __init__(self, pages: pa.Array, implied_ends: bool):
+    def __init__(self, pages: pa.Array):
         self.tags = Tags(pages)
         self.roots = self.tags.page_bounds[:-1]
         self.faults = [set() for _ in range(len(pages))]
         for page in self.tags.page_of(self.tags.half_written):
             self.faults[page].add(HALF_WRITTEN)
         for page in self._nest_balanced_pages():
-            self._nest_broken_page(page, IMPLIED_ENDS if implied_ends else {})
+            self._nest_broken_page(page)
 
     def text(self, elements: np.ndarray) -> pa.Array:
         """All text inside each element, entities decoded."""
         return self.tags.text_between(elements, self.ends[elements])
 
     def _nest_balanced_pages(self) -> np.ndarray:
-        """Find parents and ends as if all tags balanced, and return the pages on which they do not."""
+        """Find parents and ends as if all tags balanced and were in place, and return the other pages."""
         effects, names, page_bounds = self.tags.effects, self.tags.name_codes, self.tags.page_bounds
         n_open = np.cumsum(effects, dtype=np.int32)
         depths = n_open - (effects == OPENS)
@@ -74,31 +75,38 @@ class Markup:
 
         before, after = n_open[self.roots], n_open[page_bounds[1:]]
         is_unbalanced = (after != before) | (np.minimum.reduceat(n_open, self.roots) < before)
-        return np.union1d(np.flatnonzero(is_unbalanced), self.tags.page_of(end_tags[~is_pair]))
+        out_of_place = [end_tags[~is_pair]]
+        for name, ended in ENDED_BY.items():
+            elements = self.tags.meeting(((TAG, f"^{name}$"),))
+            out_of_place.append(elements[np.isin(self.tags.names, ended)[names[self.parents[elements]]]])
+        return np.union1d(np.flatnonzero(is_unbalanced), self.tags.page_of(np.concatenate(out_of_place)))
 
-    def _nest_broken_page(self, page: int, implied_ends: dict) -> None:
-        """An end tag closes all that is open inside its element, and one without an element is ignored."""
+    def _nest_broken_page(self, page: int) -> None:
         root, page_end = self.tags.page_bounds[page : page + 2]
         effects = self.tags.effects[root + 1 : page_end].tolist()
         names = self.tags.names[self.tags.name_codes[root + 1 : page_end]]
-        # The open elements with their names, and for each name the depths at which it is open.
-        stack, depths_of = [], defaultdict(lambda: [-1])
+        stack, n_open = [], Counter()
+
+        def end_innermost(tag: int) -> str:
+            element, ended = stack.pop()
+            self.ends[element] = tag
+            n_open[ended] -= 1
+            return ended
+
         for tag, (effect, name) in enumerate(zip(effects, names), root + 1):
-            ended, shields = ((name,), ()) if effect == CLOSES else implied_ends.get(name, ((), ()))
-            depth = max((depths_of[other][-1] for other in ended + shields), default=-1)
-            if depth >= 0 and stack[depth][1] in ended:
-                if effect != CLOSES or depth < len(stack) - 1:
+            if effect != CLOSES:
+                while stack and stack[-1][1] in ENDED_BY.get(name, ()):
+                    end_innermost(tag)
+                    self.faults[page].add(UNCLOSED)
+            elif n_open[name]:
+                while end_innermost(tag) != name:
                     self.faults[page].add(UNCLOSED)
-                while len(stack) > depth:
-                    element, closed = stack.pop()
-                    self.ends[element] = tag
-                    depths_of[closed].pop()
-            elif effect == CLOSES:
+            else:
                 self.faults[page].add(MISNESTED)
             self.parents[tag] = stack[-1][0] if stack else root
             if effect == OPENS:
                 self.ends[tag] = page_end
-                depths_of[name].append(len(stack))
+                n_open[name] += 1
                 stack.append((tag, name))
         if stack:
             self.faults[page].add(UNCLOSED)

@@ -31,17 +31,14 @@ def _data_type(wanted: Pick | Mapping | str) -> T.DataType:
     return T.StringType()
 
 
-def pick_elements(
-    pages: DataFrame, wanted: Mapping[str, Pick], *, keep_html: bool = False, implied_ends: bool = True
-) -> DataFrame:
+def pick_elements(pages: DataFrame, wanted: Mapping[str, Pick], *, keep_html: bool = False) -> DataFrame:
     """Replace the ``html`` column by one column per pick, reading each page once and to its end.
 
     A text is all text inside the element, untrimmed; entities are decoded in texts and links.
     Comments, scripts and styles hold neither elements nor text. Null html matches nothing.
 
     Broken markup is forgiven, and its kinds are listed in the added column ``markup_faults``. An
-    element left open ends with its parent; with ``implied_ends``, also where the next cell, row,
-    list item, link or paragraph begins.
+    element left open ends with its parent, or where the next cell, row, list item or link begins.
     """
     kept = [column for column in pages.schema if keep_html or column.name != "html"]
     schema = T.StructType([*kept, *_data_type(wanted)]).add("markup_faults", T.ArrayType(T.StringType()))
@@ -52,7 +49,7 @@ def pick_elements(
             n_rows = math.ceil((batch.num_rows + 1) / (batch.nbytes // BLOCK_BYTES + 1))
             for start in range(0, batch.num_rows, n_rows):
                 block = batch.slice(start, n_rows)
-                elements = Markup(block["html"], implied_ends)
+                elements = Markup(block["html"])
                 found = take(wanted, elements, elements.roots).flatten()
                 faults = pa.array(map(sorted, elements.faults), pa.list_(pa.string()))
                 yield pa.record_batch([*block.select(names[:n_kept]).columns, *found, faults], names)

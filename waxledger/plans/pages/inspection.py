@@ -37,7 +37,7 @@ def matching_elements(pages: DataFrame, selectors: Sequence[str]) -> DataFrame:
     """
     selectors = list(dict.fromkeys(selectors))
     picks = {f"matches_{index}": every(selector, LINK) for index, selector in enumerate(selectors)}
-    found = pick_elements(pages.select("page_id", "html"), picks, implied_ends=False)
+    found = pick_elements(pages.select("page_id", "html"), picks)
     by_selector = F.map_from_arrays(F.lit(selectors), F.array(*picks))
     return (
         found.select("page_id", F.explode(by_selector).alias("selector", "matches"))
