@@ -7,6 +7,7 @@ is a table in the shared folder, so plans stay short and a lost executor repeats
 from __future__ import annotations
 
 import logging
+from functools import cache
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from waxledger.operators.combine import run_concurrently
 from waxledger.operators.sizing import fits_broadcast
-from waxledger.operators.skew import salted_join
+from waxledger.operators.skew import salted_join, salts_by_key_hash
 from waxledger.sources import scratch
 
 log = logging.getLogger(__name__)
@@ -42,10 +43,12 @@ def shortest_steps(starts: DataFrame, edges: DataFrame) -> DataFrame:
             lambda: workspace.materialize(edges.toDF("node", "target").where("node != target").distinct()),
         )
         stride, levels_known, doubling = 1, 1, True
+        find_salts = cache(salts_by_key_hash)
 
         def reach_further() -> bool:
             known = reached.read()
-            landings = salted_join(jumps, known.where(F.col("depth") >= levels_known - stride), "node")
+            deepest = known.where(F.col("depth") >= levels_known - stride)
+            landings = salted_join(jumps, deepest, "node", find_salts=find_salts)
             nearest = landings.groupBy(F.col("target").alias("node")).agg((F.min("depth") + stride).alias("depth"))
             return not reached.add(nearest.join(known, "node", "left_anti")).isEmpty()
 
@@ -97,7 +100,8 @@ def steps_through_groups(memberships: DataFrame, starts: DataFrame) -> DataFrame
                 behind = reached.read().where(F.col("distance") < lowest_waiting).select("member")
                 waiting = workspace.materialize(salted_join(waiting, behind, "member", "left_anti"))
             recent = reached.read(first_part=lowest_waiting).select("member")
-            entered = salted_join(waiting, recent, "member", "left_semi").select("group").distinct()
+            newest = reached.last_part.select("member")
+            entered = salted_join(waiting, newest, "member", "left_semi").select("group").distinct()
             if not fits_broadcast(entered):
                 # Written down, the groups have a true size, and if they are few the table is not shuffled.
                 entered = workspace.materialize(entered)

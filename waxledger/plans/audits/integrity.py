@@ -47,17 +47,36 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
     return profile.select("table_name", "column_name", "n_rows", "n_repeated", "n_null", "n_distinct")
 
 
-def dangling_ids(catalog: Mapping[Table, DataFrame], table: Table, column: str) -> DataFrame:
-    """How often an id column points to nothing. Rows are counted per id first, so a hot id joins as one row."""
-    stored = catalog[OWNER_OF_ID[column]].selectExpr(column, "true AS stored")
-    ids = catalog[table].groupBy(column).agg(F.count("*").alias("uses")).join(stored, column, "left")
-    return ids.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"'{column}' AS column_name",
-        "coalesce(sum(uses), 0) AS n_rows",
-        "coalesce(sum(uses) FILTER (WHERE stored IS NULL), 0) AS n_orphan_rows",
-        "count_if(stored IS NULL) AS n_missing_ids",
-    )
+def references_of(table: Table) -> list[str]:
+    """The id columns of a table that point to another table."""
+    return [column for column in table.columns if OWNER_OF_ID.get(column, table) != table]
+
+
+def dangling_ids(catalog: Mapping[Table, DataFrame]) -> DataFrame:
+    """How often each id column points to nothing, from one scan per table and without a join.
+
+    Every mention of an id is a row, also that in its own table. One aggregate counts an id's mentions
+    by table, which shrinks a hot id before the shuffle, and the id is missing if its own table has none.
+    """
+
+    def mentions(table: Table) -> DataFrame:
+        ids = [f"'{name}', {name}, {OWNER_OF_ID[name] == table}" for name in table.columns if name in OWNER_OF_ID]
+        stacked = f"stack({len(ids)}, {', '.join(ids)}) AS (column_name, id, is_own)"
+        return catalog[table].selectExpr(f"'{table.name}' AS table_name", stacked)
+
+    def figures(table: str, column: str) -> str:
+        uses = f"if(column_name = '{column}', {table}, 0)"
+        return (
+            f"('{table}' AS table_name, '{column}' AS column_name, coalesce(sum({uses}), 0) AS n_rows,"
+            f" coalesce(sum(if(stored, 0, {uses})), 0) AS n_orphan_rows,"
+            f" count_if({uses} > 0 AND NOT stored) AS n_missing_ids)"
+        )
+
+    by_table = [F.count_if(F.col("table_name") == table.name).alias(table.name) for table in catalog]
+    ids = union_all(map(mentions, catalog)).groupBy("column_name", "id")
+    rows = ", ".join(figures(table.name, column) for table in catalog for column in references_of(table))
+    totals = ids.agg(F.bool_or("is_own").alias("stored"), *by_table).selectExpr(f"array({rows}) AS audit")
+    return totals.select(F.inline("audit"))
 
 
 def catalog_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +86,4 @@ def catalog_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that point to an artist, master, release or composition that a failed write lost."""
-    catalog = read_catalog(spark, data_dir)
-    return union_all(
-        dangling_ids(catalog, table, column)
-        for table in catalog
-        for column in table.columns
-        if OWNER_OF_ID.get(column, table) != table
-    )
+    return dangling_ids(read_catalog(spark, data_dir))

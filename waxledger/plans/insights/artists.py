@@ -60,8 +60,11 @@ def top_artists_per_role(spark: SparkSession, data_dir: str) -> DataFrame:
     credits, artists = read_tables(spark, data_dir, schemas.CREDITS, schemas.ARTISTS)
     by_role = of_known_artists(credits).groupBy("role_name", "id_artist")
     counts = by_role.agg(F.count_distinct("id_release").alias("n_releases"))
-    leaders = top_per_group(counts, ["role_name"], [F.desc("n_releases"), "id_artist"], PLACES)
-    return leaders.join(artists, "id_artist", "left").select("role_name", "place", "id_artist", "name", "n_releases")
+    ranked = top_per_group(counts, ["role_name"], [F.desc("n_releases"), "id_artist"], PLACES)
+    # Written down, the leaders have a true size. If they are few, their names are picked out during the scan.
+    leaders = scratch.materialize(ranked, "leaders")
+    names = artists.join(leaders.select("id_artist"), "id_artist", "left_semi")
+    return leaders.join(names, "id_artist", "left").select("role_name", "place", "id_artist", "name", "n_releases")
 
 
 def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
