@@ -7,8 +7,10 @@ import pytest
 
 from tests.support.datasets import odd_tables, write_tables
 from waxledger.operators import dedupe, sizing, skew, vocabulary
+from waxledger.operators.kmeans import points
 from waxledger.plans.crawl import frontier
 from waxledger.session import build_session
+from waxledger.sources import store
 
 
 @pytest.fixture(scope="session")
@@ -58,7 +60,8 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "ONE_TASK_BYTES", -1)
     monkeypatch.setattr(sizing, "SPREAD_BYTES_PER_CORE", -1)
     monkeypatch.setattr(dedupe, "SMALL_OFFER_BYTES", -1)
-    monkeypatch.setattr(dedupe, "FEW_WIDE_BYTES", -1)
+    monkeypatch.setattr(store, "FEW_FILES_BYTES", -1)
+    monkeypatch.setattr(points, "FEW_PARTIAL_VALUES", -1)
     monkeypatch.setattr(frontier, "SMALL_FRONTIER_BYTES", -1)
     monkeypatch.setattr(vocabulary, "MOST_BROADCAST_TERMS", 2)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

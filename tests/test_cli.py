@@ -58,7 +58,9 @@ def test_the_other_ways_into_a_store(run, tmp_path, odd_dir):
     ("table", "line", "printed"),
     [
         (CRAWL_PAGES, "route --pages {inbox} --store {out}", "|unknown|unknown_kind|2|"),
-        (CRAWL_PAGES, "dedupe --pages {inbox} --table {out}", "/x/release/48|0|"),
+        (CRAWL_PAGES, "dedupe --pages {inbox} --store {out}", "/x/release/48|0|"),
+        (CRAWL_PAGES, "crawl --pages {inbox} --store {out} --queue {out}/queue", "|3|waiting|1|"),
+        (CRAWL_PAGES, "links --pages {inbox} --table {out} --base-url http://b.test", "|http://b.test/x/master/1|"),
         (CRAWL_PAGES, "links --pages {inbox} --table {out}", "/x/release/404|3|"),
         (FETCH_LOG, "requests --input {inbox} --store {out}", "|2|0|1|0|0|0|8|"),
         (MASTER_GENRES, "genres --input {inbox} --data {data} --store {out} --output {out}/report", "|two_genres|1|"),

@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from waxledger.operators.counting import (
 from waxledger.operators.name_sets import WORD, NameSets, united
 from waxledger.operators.skew import salted_join, salts_of_hot_keys
 from waxledger.operators.vocabulary import Vocabulary
-from waxledger.sources import scratch
+from waxledger.sources import locators, scratch
+from waxledger.sources.schemas import WEB_PAGES
+from waxledger.sources.store import Store
 from waxledger.sources.tables import local_table
 
 
@@ -93,20 +97,18 @@ def test_a_key_filter_never_loses_a_match_however_full_it_is(spark, monkeypatch,
     monkeypatch.setattr(key_filter, "WORD_BITS", word_bits)
     rows = spark.range(20_000).selectExpr("id", "string(id % 7) AS role")
     sides = rows, rows.where("id % 10 = 0"), ["id", "role"]
-    passed, missed = rows_of(key_filter.possible_matches(*sides)), rows_of(key_filter.certain_misses(*sides))
-    assert sorted(passed + missed) == rows_of(rows)
-    assert all(number % 10 for number, _ in missed)
+    passed = rows_of(key_filter.possible_matches(*sides))
+    assert set(rows_of(sides[1])) <= set(passed) <= set(rows_of(rows))
     assert len(passed) - 2_000 <= most_false_matches
 
 
-def test_wide_rows_come_once_and_only_the_contested_ones_are_shuffled(spark, as_if_large):
-    pages = spark.range(0, 5_000, numPartitions=4).selectExpr("id", "repeat(string(id), 20) AS html")
-    offered = scratch.materialize(pages.union(pages.where("id % 100 = 0")), "offered")
-    absent = dedupe.absent_wide_rows(offered, spark.range(-50, 150), ["id"])
-    assert rows_of(absent) == rows_of(pages.where("id >= 150"))
-    uncontested = plan_of(dedupe.absent_wide_rows(offered, spark.range(-50, 150), ["id"])).split("FileScan")[0]
-    assert "LeftAnti, BuildRight" in uncontested
-    assert "Exchange" not in uncontested
+def test_wide_rows_come_once_also_from_many_groups_of_files(spark, as_if_large, tmp_path, monkeypatch):
+    monkeypatch.setattr(locators, "MOST_MASKS", 45)
+    store, table = Store(spark, str(tmp_path)), replace(WEB_PAGES, is_wide=True)
+    pages = spark.range(0, 5_000, numPartitions=4).selectExpr("id AS page_id", "'' AS url", "repeat(id, 20) AS html")
+    store.append(table, pages.where("page_id < 150"))
+    store.insert_absent(table, scratch.materialize(pages.union(pages.where("page_id % 100 = 0")), "offered"))
+    assert rows_of(store.read(table)) == rows_of(pages)
 
 
 @pytest.mark.parametrize("is_large", [False, True])

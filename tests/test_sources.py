@@ -33,6 +33,17 @@ def test_a_table_that_does_not_fit_is_refused_even_if_it_once_did(spark, tmp_pat
         catalog_load_profile(spark, data_dir)
 
 
+@pytest.mark.parametrize("odd_file", range(3))
+@pytest.mark.parametrize(("name", "complaint"), [({}, "name is missing"), ({"name": [1]}, "name is bigint")])
+def test_one_unfit_file_among_several_is_enough_to_refuse_a_table(spark, tmp_path, odd_file, name, complaint):
+    paths = [Path(ARTISTS.path(tmp_path), f"part {number}.parquet") for number in range(3)]
+    for path in paths:
+        write_rows(path, ARTISTS, [(1, None)])
+    pq.write_table(pa.table({"id_artist": [1], **name}), paths[odd_file])
+    with pytest.raises(SchemaError, match=complaint):
+        read_table(spark, str(tmp_path), ARTISTS)
+
+
 def test_further_columns_and_another_order_are_accepted(spark, tmp_path):
     pq.write_table(pa.table({"note": [0], "name": ["A"], "id_artist": [1]}), ARTISTS.path(tmp_path))
     assert rows_of(read_table(spark, str(tmp_path), ARTISTS)) == [(1, "A")]

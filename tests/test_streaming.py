@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.compare import assert_same, rows_of, sql_result
+from tests.support.compare import assert_same, in_order, rows_of, sql_result
 from tests.support.datasets import odd_tables, write_rows
-from tests.support.markup import release_page
+from tests.support.markup import SITE, listing_page, listing_path, master_page, release_page
 from waxledger.plans.clustering.model import STANDING_BOUNDS, STANDING_CENTRES, ClusterModel
+from waxledger.plans.crawl.frontier import run_crawl_harvest
 from waxledger.plans.harvest.jobs import HARVESTED_TABLES
 from waxledger.plans.harvest.merges import MergeTarget
 from waxledger.plans.pages.routing import ROUTED_PAGES
@@ -17,7 +18,7 @@ from waxledger.sources import schemas, versions
 from waxledger.sources.schemas import CRAWL_PAGES
 from waxledger.sources.store import Store
 from waxledger.sources.tables import SchemaError, read_table
-from waxledger.streaming import feeds, genre_report, pages, releases, request_monitor
+from waxledger.streaming import crawler, feeds, genre_report, pages, releases, request_monitor
 
 
 class Inbox:
@@ -84,6 +85,62 @@ def test_a_folder_of_another_table_is_refused_before_any_file_counts_as_done(spa
     assert not inbox.progress.exists()
 
 
+@pytest.mark.parametrize("writer", [pages.harvest_writer, pages.dedupe_writer])
+def test_a_later_file_that_lacks_a_column_fails_its_batch_uncommitted(spark, tmp_path, writer):
+    inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
+    inbox.deliver([release_page(1, 10)])
+    stream = feeds.arriving_files(spark, str(inbox.folder), CRAWL_PAGES)
+    later = write_rows(inbox.folder / "later.parquet", CRAWL_PAGES, [release_page(2, 11)])
+    pq.write_table(pq.read_table(later).drop(["html"]), later)
+    with pytest.raises(StreamingQueryException, match="column html is missing"):
+        feeds.catch_up(spark, writer(stream, inbox.store.folder), str(inbox.progress))
+    assert not list(inbox.progress.glob("commits/[0-9]*")) and not inbox.store.has(schemas.QUARANTINE)
+
+
+def pages_of_host(host):
+    rows = [
+        release_page(7, 10, genres=["Pulse"], tracks=[(1, "One", "1:00")]),
+        release_page(5, 10, artist=None),
+        release_page(6, 11, artist=None),
+        listing_page(1, "a", 1, ["/x/release/10", "/x/release/11", "/x/release/12", "/x/master/10", "/label/1"], to=2),
+        release_page(8, 10, genres=["Pulse", "Later"], credits=[("Voice", [(2, "B")])]),
+        master_page(9, 10),
+    ]
+    return [tuple(value.replace(SITE, host) if isinstance(value, str) else value for value in row) for row in rows]
+
+
+def queue_of_host(host):
+    items = [
+        (listing_path("a", 1), 1, "done", None, None),
+        (listing_path("a", 2), 1, "waiting", None, None),
+        ("/x/master/10", 2, "done", 10, 0),
+        ("/x/release/10", 3, "done", 10, 4),
+        ("/x/release/11", 3, "damaged", None, None),
+        ("/x/release/12", 3, "waiting", None, None),
+    ]
+    return in_order((host + path, *rest) for path, *rest in items)
+
+
+def test_one_stream_fills_store_and_queue_from_another_host_across_a_restart(spark, tmp_path):
+    inbox, queue, host = Inbox(spark, tmp_path, CRAWL_PAGES), Store(spark, f"{tmp_path}/queue"), "http://other.example"
+    for batch in (pages_of_host(host)[:3], pages_of_host(host)[2:]):
+        inbox.deliver(batch)
+        locations = str(inbox.folder), inbox.store.folder, queue.folder, str(inbox.progress)
+        crawler.start_crawler(spark, host, *locations).awaitTermination()
+        inbox.lose_last_commit()
+    assert rows_of(crawler.queue_status(inbox.store, queue)) == queue_of_host(host)
+    assert rows_of(inbox.store.read(schemas.RELEASE_GENRES)) == [(10, "Later"), (10, "Pulse")]
+    assert rows_of(inbox.store.read(schemas.QUARANTINE).select("page_id")) == [(5,), (6,)]
+
+
+def test_the_mirror_is_crawled_as_a_stream_and_as_a_batch(spark, tmp_path):
+    host = "https://mirror.example"
+    path = write_rows(tmp_path / "mirror_pages.parquet", CRAWL_PAGES, pages_of_host(host) * 2)
+    assert rows_of(crawler.stream_harvest_and_queue(spark, str(tmp_path))) == queue_of_host(host)
+    records = run_crawl_harvest(spark, path, f"{tmp_path}/store", base_url=host)
+    assert rows_of(records) == [("master", 10, 9, 1), ("release", 10, 7, 1)]
+
+
 def test_a_following_harvest_takes_files_that_arrive_later(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
     inbox.folder.mkdir()
@@ -122,15 +179,16 @@ def test_seen_urls_are_remembered_across_a_restart(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
     for batch in ([release_page(5, 10)] * 3, [release_page(1, 10), release_page(2, 11, hours=-9000)]):
         inbox.deliver(batch)
-        inbox.run(lambda stream: feeds.append_to_table(pages.unseen_pages(stream), inbox.store.folder))
+        inbox.run(lambda stream: pages.dedupe_writer(stream, inbox.store.folder))
         inbox.lose_last_commit()
-    assert rows_of(spark.read.parquet(inbox.store.folder).select("page_id")) == [(2,), (5,)]
+    assert rows_of(inbox.store.read(pages.UNSEEN_PAGES).select("page_id")) == [(2,), (5,)]
 
 
 def test_on_a_cluster_seen_urls_are_kept_on_disk_and_the_session_is_left_as_it_was(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feeds, "is_local", lambda _: False)
     inbox = Inbox(spark, tmp_path, CRAWL_PAGES)
-    passed = inbox.append_with_mishaps(pages.unseen_pages)
+    inbox.run_with_mishaps(lambda stream: pages.dedupe_writer(stream, inbox.store.folder))
+    passed = inbox.store.read(pages.UNSEEN_PAGES)
     assert rows_of(passed.select("url")) == sorted({(url,) for _, _, url, *_ in odd_tables()["crawl_pages"]})
     assert list((inbox.progress / "state").rglob("*.changelog"))
     assert not any(spark.conf.get(name, None) for name in feeds.STATE_ON_DISK)
@@ -140,8 +198,9 @@ def test_a_harvest_can_feed_on_the_pages_that_deduplication_passes_on(spark, tmp
     inbox, catalog = Inbox(spark, tmp_path, CRAWL_PAGES), Store(spark, str(tmp_path / "catalog"))
     for batch in ([(1, 10, "First")], [(2, 10, "Fetched again"), (3, 11, "Other")]):
         inbox.deliver([release_page(page_id, release, genres=[genre]) for page_id, release, genre in batch])
-        inbox.run(lambda stream: feeds.append_to_table(pages.unseen_pages(stream), inbox.store.folder))
-        pages.start_harvest(spark, inbox.store.folder, catalog.folder, str(tmp_path / "harvested")).awaitTermination()
+        inbox.run(lambda stream: pages.dedupe_writer(stream, inbox.store.folder))
+        passed_on = pages.UNSEEN_PAGES.path(inbox.store.folder)
+        pages.start_harvest(spark, passed_on, catalog.folder, str(tmp_path / "harvested")).awaitTermination()
     assert rows_of(catalog.read(schemas.RELEASE_GENRES)) == [(10, "First"), (11, "Other")]
 
 

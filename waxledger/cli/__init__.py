@@ -15,10 +15,18 @@ from waxledger.operators.sizing import partitions_for
 from waxledger.queries import QUERIES
 from waxledger.session import build_session, unless_set
 from waxledger.sources import files
+from waxledger.sources.lease import FolderBusyError
 from waxledger.sources.store import TableWriteError
 
 # Failures that bad input or arguments cause. They are reported without a traceback.
-EXPECTED_ERRORS = (ValueError, FileNotFoundError, TableWriteError, AnalysisException, StreamingQueryException)
+EXPECTED_ERRORS = (
+    ValueError,
+    FileNotFoundError,
+    FolderBusyError,
+    TableWriteError,
+    AnalysisException,
+    StreamingQueryException,
+)
 
 
 def build_parser() -> argparse.ArgumentParser:

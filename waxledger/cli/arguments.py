@@ -7,6 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from waxledger.plans.pages import site
+
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
@@ -17,6 +19,7 @@ LOCATIONS = {
     "data": "folder of tables, such as a store",
     "store": "folder of the store to write to; created if missing",
     "progress": "folder in which the stream records how far it got",
+    "queue": "folder of the work queue; created if missing",
     "model": "folder of saved clustering models",
     "output": "folder in which the result is published as a new version",
     "table": "folder of the Parquet table that the stream appends to",
@@ -31,6 +34,12 @@ def positive(text: str) -> int:
     return int(text)
 
 
+def add_base_url(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    """Let a command that follows links be told their host."""
+    parser.add_argument("--base-url", default=site.BASE_URL, help="what links are relative to; default: %(default)s")
+    return parser
+
+
 def add_command(commands, name: str, run: Command, *locations: str) -> argparse.ArgumentParser:
     """Add a subcommand that takes the given locations and is described by the docstring of ``run``."""
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -9,10 +9,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waxledger.cli.arguments import LOCATIONS, Arguments, add_command, positive
+from waxledger.cli.arguments import LOCATIONS, Arguments, add_base_url, add_command, positive
 from waxledger.plans.clustering import fitting, quality
 from waxledger.plans.crawl.backlog import publish_resume_queue
 from waxledger.plans.crawl.frontier import run_crawl_harvest
+from waxledger.plans.exports.consistent import run_publication
+from waxledger.plans.exports.release_documents import run_export
 from waxledger.plans.features.choice import FEATURES, FeatureChoice
 from waxledger.plans.harvest.jobs import run_compaction, run_harvest, run_merge
 from waxledger.plans.harvest.loading import copy_catalog
@@ -38,7 +40,7 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
     """Harvest only the pages that the start listings lead to."""
-    return run_crawl_harvest(spark, args.pages, args.store, args.start_url)
+    return run_crawl_harvest(spark, args.pages, args.store, args.start_url, args.base_url)
 
 
 def _import(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -56,15 +58,25 @@ def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _queue(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the urls that a stopped crawl still has to fetch."""
-    return publish_resume_queue(spark, args.data, args.output)
+    return publish_resume_queue(spark, args.data, args.output, args.base_url)
+
+
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish a copy of the catalogue without repeats and dangling references."""
+    return run_publication(spark, args.data, args.output)
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write one nested document per release."""
+    return run_export(spark, args.data, args.output)
 
 
 def add_store_commands(commands) -> None:
-    """Add the commands that fill a store or steer the crawl."""
+    """Add the commands that fill a store, hand it on or steer the crawl."""
     add_command(commands, "harvest", _harvest, "pages", "store")
     add_command(commands, "merge", _merge, "pages", "data", "store")
 
-    crawl = add_command(commands, "crawl", _crawl, "pages", "store")
+    crawl = add_base_url(add_command(commands, "crawl", _crawl, "pages", "store"))
     crawl.add_argument("--start-url", action="append", help="may be repeated; default: page 1 of every search")
 
     database = add_command(commands, "import", _import, "store")
@@ -72,7 +84,9 @@ def add_store_commands(commands) -> None:
     database.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the login")
 
     add_command(commands, "compact", _compact, "data", "store")
-    add_command(commands, "queue", _queue, "data", "output")
+    add_base_url(add_command(commands, "queue", _queue, "data", "output"))
+    add_command(commands, "publish", _publish, "data", "output")
+    add_command(commands, "export", _export, "data", "output")
 
 
 def _cluster(spark: SparkSession, args: Arguments) -> DataFrame:

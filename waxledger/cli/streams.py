@@ -8,18 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from waxledger.cli.arguments import Arguments, add_command, positive
+from waxledger.cli.arguments import Arguments, add_base_url, add_command, positive
+from waxledger.operators.sizing import MEGABYTE
 from waxledger.plans.clustering.model import ClusterModel
 from waxledger.plans.harvest.jobs import HARVESTED_TABLES
 from waxledger.sources import schemas
 from waxledger.sources.store import Store
 from waxledger.sources.tables import read_table
-from waxledger.streaming import feeds, genre_report, pages, releases, request_monitor
+from waxledger.streaming import crawler, feeds, genre_report, pages, releases, request_monitor
 
 
 def _arriving(spark: SparkSession, args: Arguments, table: schemas.Table) -> DataFrame:
     folder = args.pages if table == schemas.CRAWL_PAGES else args.input
-    return feeds.arriving_files(spark, folder, table, args.files_per_batch)
+    return feeds.arriving_files(spark, folder, table, args.batch_mb and args.batch_mb * MEGABYTE)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, args: Arguments) -> None:
@@ -38,6 +39,13 @@ def _harvest(spark: SparkSession, args: Arguments) -> DataFrame:
     return Store(spark, args.store).row_counts(HARVESTED_TABLES).orderBy("table_name")
 
 
+def _crawl(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Harvest arriving pages into a store, and add the urls that they lead to to a work queue."""
+    arriving = _arriving(spark, args, schemas.CRAWL_PAGES)
+    _run(spark, crawler.crawler_writer(arriving, args.store, args.queue, args.base_url), args)
+    return crawler.queue_status(Store(spark, args.store), Store(spark, args.queue)).groupBy("action", "state").count()
+
+
 def _route(spark: SparkSession, args: Arguments) -> DataFrame:
     """Sort arriving pages by kind and set damaged ones aside."""
     _run(spark, pages.routing_writer(_arriving(spark, args, schemas.CRAWL_PAGES), args.store), args)
@@ -46,12 +54,13 @@ def _route(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _dedupe(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pass on the first page of each url."""
-    return _append(pages.unseen_pages(_arriving(spark, args, schemas.CRAWL_PAGES)), args).drop("html")
+    _run(spark, pages.dedupe_writer(_arriving(spark, args, schemas.CRAWL_PAGES), args.store), args)
+    return Store(spark, args.store).read(pages.UNSEEN_PAGES).drop("html")
 
 
 def _links(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append each url that arriving listings link to, once, to a work queue."""
-    return _append(pages.discovered_work(_arriving(spark, args, schemas.CRAWL_PAGES)), args)
+    return _append(pages.discovered_work(_arriving(spark, args, schemas.CRAWL_PAGES), args.base_url), args)
 
 
 def _requests(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -79,12 +88,13 @@ def add_stream_commands(commands) -> None:
     jobs = stream.add_subparsers(dest="job", required=True, metavar="job")
     for job in (
         add_command(jobs, "harvest", _harvest, "pages", "store", "progress"),
+        add_base_url(add_command(jobs, "crawl", _crawl, "pages", "store", "queue", "progress")),
         add_command(jobs, "route", _route, "pages", "store", "progress"),
-        add_command(jobs, "dedupe", _dedupe, "pages", "table", "progress"),
-        add_command(jobs, "links", _links, "pages", "table", "progress"),
+        add_command(jobs, "dedupe", _dedupe, "pages", "store", "progress"),
+        add_base_url(add_command(jobs, "links", _links, "pages", "table", "progress")),
         add_command(jobs, "requests", _requests, "input", "store", "progress"),
         add_command(jobs, "genres", _genres, "input", "data", "store", "output", "progress"),
         add_command(jobs, "assign", _assign, "input", "model", "table", "progress"),
     ):
-        job.add_argument("--files-per-batch", type=positive, help="default: all files that have arrived")
+        job.add_argument("--batch-mb", type=positive, help="megabytes of input per batch; default: 256 per core")
         job.add_argument("--follow", action="store_true", help="keep waiting for files once caught up")

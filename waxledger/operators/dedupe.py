@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from waxledger.operators.key_filter import certain_misses, possible_matches
-from waxledger.operators.sizing import GIGABYTE, MEGABYTE, fits_broadcast, scanned_bytes
+from waxledger.operators.key_filter import possible_matches
+from waxledger.operators.sizing import GIGABYTE, fits_broadcast, scanned_bytes
 
 # An offer that comes from more input than this has too many keys for a key filter to be of use.
 SMALL_OFFER_BYTES = 2 * GIGABYTE
 
-# Wide rows are scanned twice instead of shuffled if their input lies between these sizes. Below,
-# the shuffle is cheaper than the extra steps; above, the repeated keys would fill the key filter.
-FEW_WIDE_BYTES = 32 * MEGABYTE
-MOST_WIDE_BYTES = 2048 * GIGABYTE
+# The ids of a batch are pushed into a scan as at most this many ranges. They are found on a
+# logarithmic grid with this many cells per doubling, which bounds the cells however far ids spread.
+MOST_KEY_RANGES = 256
+CELLS_PER_DOUBLING = 4096
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable) -> DataFrame:
@@ -38,6 +40,25 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def within_key_ranges(stored: DataFrame, offered: DataFrame, column: str) -> DataFrame:
+    """All stored rows whose id in ``column`` is on offer, and others that lie near them.
+
+    The offered ids are covered by ranges that leave out their widest gaps. Spark pushes those into
+    the scan, which in a table sorted by that id skips all other row groups and pages. A table that is
+    small or not keyed by a number is left as it is.
+    """
+    if not isinstance(stored.schema[column].dataType, T.IntegralType) or fits_broadcast(stored.select(column)):
+        return stored
+    cell = F.expr(f"floor(sign({column}) * log2(abs(double({column})) + 1) * {CELLS_PER_DOUBLING})")
+    cells = offered.groupBy(cell).agg(F.min(column).alias("low"), F.max(column).alias("high")).toArrow().sort_by("low")
+    if not len(cells):
+        return stored.limit(0)
+    lows, highs = cells["low"].to_numpy(), cells["high"].to_numpy()
+    cuts = np.sort(np.argsort(highs[:-1].astype(float) - lows[1:])[: MOST_KEY_RANGES - 1])
+    ranges = zip(lows[np.append(0, cuts + 1)], highs[np.append(cuts, -1)])
+    return stored.where(" OR ".join(f"{column} BETWEEN {low}L AND {high}L" for low, high in ranges))
+
+
 def _stored_keys_to_compare(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored keys, less most of those that a much smaller offer does not hold."""
     stored_keys, offer_bytes = stored.select(*key), scanned_bytes(offered)
@@ -54,18 +75,3 @@ def absent_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     scan, to the keys that may be on offer. Otherwise both sides are shuffled by key.
     """
     return offered.join(_stored_keys_to_compare(offered, stored, key), list(key), "left_anti")
-
-
-def absent_wide_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One copy of each offered row whose key is not stored. Offered rows with equal keys must be copies.
-
-    This is for rows, such as whole pages, that cost far more to shuffle than their keys. The keys
-    alone show which few rows are repeated or stored. Only those are shuffled and compared; all
-    others go straight from the scan to the result.
-    """
-    if not FEW_WIDE_BYTES < scanned_bytes(offered) <= MOST_WIDE_BYTES:
-        return absent_rows(offered.distinct(), stored, key)
-    stored_keys = _stored_keys_to_compare(offered, stored, key)
-    contested = offered.select(*key).union(stored_keys).groupBy(*key).count().where("count > 1")
-    settled = possible_matches(offered, contested, key).distinct().join(stored_keys, list(key), "left_anti")
-    return certain_misses(offered, contested, key).unionByName(settled)

@@ -23,18 +23,9 @@ def _place(key: Sequence[str]) -> tuple[Column, Column]:
     return F.expr(f"shiftrightunsigned({hashed}, {64 - WORD_BITS})"), F.expr(bits)
 
 
-def _filtered(rows: DataFrame, keys: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+def possible_matches(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose ``key`` occurs in ``keys``, and a few whose key does not."""
     word, bits = _place(key)
     words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     has_all_bits = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
-    return rows.join(F.broadcast(words), has_all_bits, how)
-
-
-def possible_matches(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose ``key`` occurs in ``keys``, and a few whose key does not."""
-    return _filtered(rows, keys, key, "left_semi")
-
-
-def certain_misses(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Exactly the rows that ``possible_matches`` leaves out."""
-    return _filtered(rows, keys, key, "left_anti")
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")

@@ -16,13 +16,14 @@ from waxledger.sources.schemas import CRAWL_PAGES, FETCH_LOG
 from waxledger.sources.tables import read_table, read_tables
 
 
-def open_work(pages: DataFrame, requests: DataFrame) -> DataFrame:
+def open_work(pages: DataFrame, requests: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
     """``url``, ``action`` and ``n_attempts`` of the known work items that are not settled.
 
     Items are known from listings and from earlier requests. A url is settled, under any action,
     once a page came for it or a request ended in a way that the crawler does not retry.
     """
-    items = union_all([requests.select("url", "action"), work_items(parse_listings(pages))]).distinct()
+    linked = work_items(parse_listings(pages), base_url=base_url)
+    items = union_all([requests.select("url", "action"), linked]).distinct()
     events = union_all(
         [
             with_outcome(requests).select("url", "fetch_id", "will_retry"),
@@ -36,9 +37,11 @@ def open_work(pages: DataFrame, requests: DataFrame) -> DataFrame:
     return known.where("is_open").drop("is_open")
 
 
-def publish_resume_queue(spark: SparkSession, data_dir: str, queue_dir: str) -> DataFrame:
+def publish_resume_queue(
+    spark: SparkSession, data_dir: str, queue_dir: str, base_url: str = site.BASE_URL
+) -> DataFrame:
     """Publish the open work of the crawl in ``data_dir`` under ``queue_dir`` and return it."""
-    return versions.publish(open_work(*read_tables(spark, data_dir, CRAWL_PAGES, FETCH_LOG)), queue_dir)
+    return versions.publish(open_work(*read_tables(spark, data_dir, CRAWL_PAGES, FETCH_LOG), base_url), queue_dir)
 
 
 def coverage_by_search(pages: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ from waxledger.sources.tables import local_table, read_path, read_table
 SMALL_FRONTIER_BYTES = 2 * GIGABYTE
 
 
-def expand_frontier(pages: DataFrame, start_urls: Sequence[str] | None = None) -> DataFrame:
+def expand_frontier(
+    pages: DataFrame, start_urls: Sequence[str] | None = None, base_url: str = site.BASE_URL
+) -> DataFrame:
     """``url``, ``action`` and ``depth`` of everything reached from the start listings.
 
     Without ``start_urls``, the first page of every search is a start. Only listings lead on, so
@@ -36,14 +38,19 @@ def expand_frontier(pages: DataFrame, start_urls: Sequence[str] | None = None) -
         starts = listings.where(F.col("url").endswith(site.FIRST_PAGE_ENDING)).select("url")
     else:
         starts = local_table(pages.sparkSession, [(url,) for url in start_urls], "url string")
-    reached = shortest_steps(starts, next_links(listings).select("url", "next_url")).toDF("url", "depth")
-    linked = work_items(salted_join(listings, reached.withColumn("depth", F.col("depth") + 1), "url"), "depth")
+    reached = shortest_steps(starts, next_links(listings, base_url).select("url", "next_url")).toDF("url", "depth")
+    visited = salted_join(listings, reached.withColumn("depth", F.col("depth") + 1), "url")
+    linked = work_items(visited, "depth", base_url=base_url)
     items = union_all([starts.withColumns({"action": F.lit(site.LISTING), "depth": F.lit(0)}), linked])
     return items.groupBy("url", "action").agg(F.min("depth").alias("depth"))
 
 
 def run_crawl_harvest(
-    spark: SparkSession, pages_path: str, store_dir: str, start_urls: Sequence[str] | None = None
+    spark: SparkSession,
+    pages_path: str,
+    store_dir: str,
+    start_urls: Sequence[str] | None = None,
+    base_url: str = site.BASE_URL,
 ) -> DataFrame:
     """Harvest into ``store_dir`` only the pages that the start listings lead to.
 
@@ -52,7 +59,8 @@ def run_crawl_harvest(
     """
     pages = read_path(spark, pages_path, CRAWL_PAGES)
     record_depth = F.min(F.when(F.col("action") != site.LISTING, F.col("depth"))).alias("depth")
-    reached = scratch.materialize(expand_frontier(pages, start_urls).groupBy("url").agg(record_depth), "frontier")
+    frontier = expand_frontier(pages, start_urls, base_url)
+    reached = scratch.materialize(frontier.groupBy("url").agg(record_depth), "frontier")
     if scanned_bytes(reached) <= SMALL_FRONTIER_BYTES:
         pages = possible_matches(pages, reached, ["url"])
     parsed = salted_join(loading.parse_for(pages), reached, "url", keys_from=pages)

@@ -13,7 +13,7 @@ from waxledger.sources.tables import read_table
 
 def absolute_url(href: Column | str, base_url: str = site.BASE_URL) -> Column:
     """The url of a link, with its query and fragment."""
-    return F.concat(F.lit(base_url), href)
+    return F.concat(F.lit(base_url.rstrip("/")), href)
 
 
 def search_of(url: str) -> Column:
@@ -26,9 +26,9 @@ def record_action(url: str) -> Column:
     return F.coalesce(*[F.when(F.col(url).contains(mark), action) for action, mark in site.RECORD_URL_MARKS.items()])
 
 
-def next_links(listings: DataFrame) -> DataFrame:
+def next_links(listings: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
     """The parsed listings that have a next page, with its ``next_url``."""
-    return listings.where(F.isnotnull("next_href")).withColumn("next_url", absolute_url("next_href"))
+    return listings.where(F.isnotnull("next_href")).withColumn("next_url", absolute_url("next_href", base_url))
 
 
 def card_links(listings: DataFrame, *keep: str) -> DataFrame:
@@ -41,11 +41,11 @@ def card_links(listings: DataFrame, *keep: str) -> DataFrame:
     return links.withColumn("action", record_action("link_url")).where(F.isnotnull("action"))
 
 
-def work_items(listings: DataFrame, *keep: str) -> DataFrame:
+def work_items(listings: DataFrame, *keep: str, base_url: str = site.BASE_URL) -> DataFrame:
     """``url`` and ``action`` of everything that parsed listings ask the crawler to fetch, repeats included."""
     hrefs = F.array_prepend("card_hrefs", F.col("next_href"))
     links = listings.select(*keep, F.posexplode(hrefs).alias("position", "href"))
-    links = links.withColumn("url", absolute_url("href"))
+    links = links.withColumn("url", absolute_url("href", base_url))
     action = F.when(F.col("position") == 0, site.LISTING).otherwise(record_action("url"))
     return links.select(*keep, "url", action.alias("action")).dropna(subset=["url", "action"])
 

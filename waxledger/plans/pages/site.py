@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from waxledger.functions.picks import HREF, LINK, every, first
 
+# What links are relative to, on the site and on its mirror. Jobs take any other host as ``base_url``.
 BASE_URL = "https://catalog.example"
+MIRROR_URL = "https://mirror.example"
 
 # The action under which the crawler requests each kind of page.
 LISTING, MASTER, RELEASE = 1, 2, 3

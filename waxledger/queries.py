@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from waxledger.plans.audits import integrity, spelling
 from waxledger.plans.clustering import fitting, profiles, quality
 from waxledger.plans.crawl import backlog, detours, fetches, frontier, links
+from waxledger.plans.exports import consistent, release_documents
 from waxledger.plans.features import labels, scaling, vectors
 from waxledger.plans.harvest import drift, extraction, jobs, merges
 from waxledger.plans.insights import artists, editions, genres
 from waxledger.plans.pages import inspection, routing
 from waxledger.plans.reports import charts, standard
-from waxledger.streaming import genre_report, pages, releases, request_monitor
+from waxledger.streaming import crawler, genre_report, pages, releases, request_monitor
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     query.__name__: query
@@ -114,5 +115,8 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         request_monitor.stream_fetch_outcomes,
         genre_report.stream_genre_count_share,
         releases.stream_assign_releases,
+        crawler.stream_harvest_and_queue,
+        consistent.publish_consistent_catalog,
+        release_documents.export_release_documents,
     )
 }

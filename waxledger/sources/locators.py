@@ -6,7 +6,7 @@ and texts go straight from their scan to their use.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ MOST_MASKS = 1 << 21
 
 def locator() -> Column:
     """The column ``locator`` for rows that come straight from a scan or a stream of Parquet files."""
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("locator")
+    return F.expr("named_struct('file', _metadata.file_path, 'row', _metadata.row_index)").alias("locator")
 
 
 def rows_at(locators: DataFrame, schema: T.StructType) -> Iterator[DataFrame]:
@@ -29,6 +29,16 @@ def rows_at(locators: DataFrame, schema: T.StructType) -> Iterator[DataFrame]:
     Files without a wanted row are not opened. Each group broadcasts the masks of its own files, so
     use up one group before asking for the next.
     """
+    reader = locators.sparkSession.read.schema(schema)
+    return _masked(locators, lambda group: reader.parquet(*map(files.path_of_uri, group)).select("*", locator()))
+
+
+def rows_among(rows: DataFrame, locators: DataFrame) -> Iterator[DataFrame]:
+    """As ``rows_at``, but taken from ``rows``: a projection or filter of a scan that carries its ``locator``."""
+    return _masked(locators, lambda group: rows.where(F.col("locator.file").between(group[0], group[-1])))
+
+
+def _masked(locators: DataFrame, rows_of: Callable[[list[str]], DataFrame]) -> Iterator[DataFrame]:
     spark = locators.sparkSession
     place = F.struct(F.xxhash64("locator.file").alias("file"), F.shiftright("locator.row", 6).alias("word"))
     bit = F.expr("shiftleft(1L, int(locator.row & 63))")
@@ -37,8 +47,8 @@ def rows_at(locators: DataFrame, schema: T.StructType) -> Iterator[DataFrame]:
         masks = workspace.materialize(words.agg(F.bit_or(bit).alias("bits")))
         for group in _groups_of_files(masks):
             wanted = F.broadcast(masks.where(F.col("file").between(group[0], group[-1])).select("place", "bits"))
-            rows = spark.read.schema(schema).parquet(*map(files.path_of_uri, group)).select("*", locator())
-            yield rows.join(wanted, (place == wanted["place"]) & (bit.bitwiseAND(wanted["bits"]) != 0), "left_semi")
+            is_wanted = (place == wanted["place"]) & (bit.bitwiseAND(wanted["bits"]) != 0)
+            yield rows_of(group).join(wanted, is_wanted, "left_semi")
 
 
 def _groups_of_files(masks: DataFrame) -> Iterator[list[str]]:

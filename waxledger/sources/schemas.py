@@ -67,6 +67,7 @@ def keyed_by_all_columns(table_name: str, entity: str, /, **columns: T.DataType)
 CRAWL_PAGES = keyed_by_first_column(
     "crawl_pages", "crawl_page", page_id=ID, fetched_at=TIME, url=TEXT, action=INT, final_url=TEXT, html=TEXT
 )
+MIRROR_PAGES = replace(CRAWL_PAGES, name="mirror_pages")
 FETCH_LOG = keyed_by_first_column(
     "fetch_log", "fetch", fetch_id=ID, fetched_at=TIME, worker_id=ID, url=TEXT, action=INT, status=INT, error=TEXT
 )

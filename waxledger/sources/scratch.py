@@ -8,6 +8,8 @@ Every path here ends in a fresh random name. Only those are ever removed.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,14 +22,16 @@ from waxledger.sources import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for working data. Only a local session may do without the setting."""
+    """The folder for working data. A local session without the setting gets one that lasts until the program ends."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="waxledger-"))
+    own_folder = tempfile.mkdtemp(prefix="waxledger-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -2,7 +2,9 @@
 
 Stored rows are never changed or removed, so any write can be repeated: after a crash, a lost
 executor or a replayed batch, running it again adds exactly what is still missing. A store has
-the layout of a data folder, so every report runs on it directly. It takes one writer at a time.
+the layout of a data folder, so every report runs on it directly. A lease keeps a second writer out.
+
+Rows are written in key order, so that an insert reads only the stretches of a table in which its keys could be.
 """
 
 from __future__ import annotations
@@ -12,16 +14,23 @@ import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waxledger.operators.combine import map_concurrently
 from waxledger.operators.counting import count_tables
-from waxledger.operators.dedupe import absent_rows, absent_wide_rows
-from waxledger.sources import files
+from waxledger.operators.dedupe import absent_rows, within_key_ranges
+from waxledger.operators.sizing import MEGABYTE, fits_broadcast, scanned_bytes
+from waxledger.sources import files, scratch
+from waxledger.sources.lease import sole_writer
+from waxledger.sources.locators import locator, rows_among
 from waxledger.sources.schemas import Table
 from waxledger.sources.tables import check_schema, local_table
 
 log = logging.getLogger(__name__)
 
+# A write from less input than this makes so few files that sorting each by itself will do.
+FEW_FILES_BYTES = 256 * MEGABYTE
+
 
 class TableWriteError(RuntimeError):
     """Some tables could not be written. All others were; ``failures`` maps table name to cause."""
@@ -32,7 +41,7 @@ class TableWriteError(RuntimeError):
 
 
 class Store:
-    """The tables under one folder. With ``in_key_order``, each write is sorted, at the cost of a shuffle."""
+    """The tables under one folder. With ``in_key_order``, even the files of a small write hold separate key ranges."""
 
     def __init__(self, spark: SparkSession, folder: str, *, in_key_order: bool = False):
         self.spark = spark
@@ -55,15 +64,36 @@ class Store:
     def insert_absent(self, table: Table, rows: DataFrame) -> None:
         """Append the rows whose key is not stored yet.
 
-        ``rows`` must hold each key once, except that those for a wide table may come in several copies.
+        ``rows`` must hold each key once. Those for a wide table may come in several copies, and must
+        be a projection or filter of a Parquet scan.
         """
+        with sole_writer(self.spark, self.folder):
+            self._insert(table, rows)
+
+    def _insert(self, table: Table, rows: DataFrame) -> None:
         check_schema(rows.schema, table)
-        rows = rows.select(table.columns)
-        if table.is_wide:
-            rows = absent_wide_rows(rows, self.read(table), table.key)
-        elif self.has(table):
-            rows = absent_rows(rows, self.read(table), table.key)
-        self.append(table, rows)
+        with scratch.workspace(self.spark, "offer") as workspace:
+            if table.is_wide:
+                # Only keys and locators are shuffled and compared. The chosen rows go from their scan to their file.
+                rows = rows.select(*table.columns, locator())
+                firsts = rows.groupBy(*table.key).agg(F.min("locator").alias("locator"))
+                for chosen in rows_among(rows, self._absent(table, firsts, workspace)):
+                    self.append(table, chosen.drop("locator"))
+            else:
+                new = self._absent(table, rows.select(table.columns), workspace)
+                across_files = self._in_key_order or scanned_bytes(rows) > FEW_FILES_BYTES
+                sort = new.orderBy if across_files else new.sortWithinPartitions
+                self.append(table, sort(*table.partition_by, *table.key))
+
+    def _absent(self, table: Table, offered: DataFrame, workspace: scratch.Workspace) -> DataFrame:
+        if not self.has(table):
+            return offered
+        stored = self.read(table).select(*table.key)
+        if not fits_broadcast(stored):
+            # Narrowing a large table takes several looks at the offer, which must not be computed for each.
+            offered = workspace.materialize(offered)
+            stored = within_key_ranges(stored, offered, table.key[0])
+        return absent_rows(offered, stored, table.key)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Append rows without looking at those stored.
@@ -71,8 +101,6 @@ class Store:
         Hadoop commits all task output that it finds under the job's attempt number, which Spark
         leaves at 0. A number of its own keeps this write from committing what a killed one left behind.
         """
-        if self._in_key_order:
-            rows = rows.orderBy(*table.partition_by, *table.key)
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*table.partition_by).mode("append").parquet(table.path(self.folder))
 
@@ -86,13 +114,14 @@ class Store:
 
         def insert(table: Table) -> None:
             try:
-                self.insert_absent(table, rows_for(table))
+                self._insert(table, rows_for(table))
                 log.info("wrote table %s in %s", table.name, self.folder)
             except Exception as error:
                 log.error("could not write table %s: %s", table.name, error)
                 failures[table.name] = error
 
-        map_concurrently(self.spark, insert, tables)
+        with sole_writer(self.spark, self.folder):
+            map_concurrently(self.spark, insert, tables)
         if failures:
             raise TableWriteError(failures) from next(iter(failures.values()))
 

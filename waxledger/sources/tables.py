@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from waxledger.sources import files
-from waxledger.sources.schemas import CORE_TABLES, Table
+from waxledger.sources.schemas import CORE_TABLES, ID, INT, RATING, TEXT, TIME, Table
+
+# Senseless values, as SQL, that a guarded read puts into a column that a file lacks.
+GAP_MARKS = {
+    ID: "-9123456789012345678L",
+    INT: "-2109876543",
+    RATING: "-98.76",
+    TEXT: "'<this file lacks the column>'",
+    TIME: "TIMESTAMP '1600-02-29 01:02:03Z'",
+}
 
 
 class SchemaError(ValueError):
@@ -43,7 +55,56 @@ def check_schema(found: T.StructType, table: Table) -> None:
 @lru_cache(maxsize=256)
 def _check_files(spark: SparkSession, path: str, modified_at: int | None, table: Table) -> None:
     """Reading a footer takes a Spark job, so a path that passed is only checked again once it changes."""
-    check_schema(spark.read.parquet(path).schema, table)
+    rows = spark.read.parquet(path)
+    check_schema(rows.schema, table)
+    if len(uris := rows.inputFiles()) > 1 and len(examples := _one_file_per_layout(spark, uris)) > 1:
+        for uri in examples:
+            found = spark.read.parquet(files.path_of_uri(uri)).schema
+            in_folder_names = [column for column in rows.schema if f"/{column.name}=" in uri]
+            try:
+                check_schema(T.StructType([*found, *in_folder_names]), table)
+            except SchemaError as error:
+                raise SchemaError(f"{error}, in {uri}") from None
+
+
+def _one_file_per_layout(spark: SparkSession, uris: Sequence[str]) -> list[str]:
+    """Read all footers in tasks. A file that Arrow cannot open counts as a layout of its own, for Spark to read."""
+
+    def layout(uri: str) -> str:
+        try:
+            file_system, path = FileSystem.from_uri(uri)
+            return str([(column.name, column.type) for column in pq.read_schema(path, filesystem=file_system)])
+        except (OSError, pa.ArrowException):
+            return uri
+
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout, batch["uri"].to_pylist()), pa.string()))
+
+    found = local_table(spark, zip(uris), "uri string").mapInArrow(layouts, "uri string, layout string")
+    return [uri for _, uri in found.groupBy("layout").agg(F.min("uri")).collect()]
+
+
+def guarded_schema(table: Table) -> T.StructType:
+    """The schema under which a column that a file lacks is read as a gap mark instead of as nulls."""
+    marked = T.StructType()
+    for column in table.schema:
+        marked.add(column.name, column.dataType, metadata={"EXISTS_DEFAULT": GAP_MARKS.get(column.dataType, "NULL")})
+    return marked
+
+
+def guarded_columns(table: Table) -> list[Column]:
+    """The columns of rows read with ``guarded_schema``. Using one that its file lacks fails the job.
+
+    This is the check for files that only appear while a stream runs.
+    """
+
+    def guarded(column: T.StructField) -> Column:
+        complaint = F.raise_error(f"table {table.name}: column {column.name} is missing from a file")
+        is_gap = F.col(column.name) == F.expr(GAP_MARKS.get(column.dataType, "NULL"))
+        return F.when(is_gap, complaint).otherwise(F.col(column.name)).alias(column.name)
+
+    return [guarded(column) for column in table.schema]
 
 
 def check_files_if_any(spark: SparkSession, folder: str, table: Table) -> None:

@@ -6,6 +6,7 @@ folder and sets it going, either for good or until it has caught up with the fil
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -19,7 +20,7 @@ from waxledger.session import is_local, unless_set
 from waxledger.sources import files, scratch
 from waxledger.sources.schemas import Table
 from waxledger.sources.store import Store
-from waxledger.sources.tables import check_files_if_any, read_table
+from waxledger.sources.tables import check_files_if_any, guarded_columns, guarded_schema, read_table
 
 REPLAY_BATCHES = 3
 
@@ -41,7 +42,8 @@ STATE_ON_DISK = {
 
 def batch_bytes(spark: SparkSession) -> int:
     """The default size of a batch. It follows the cluster and not the backlog, so a failure repeats little work."""
-    return BATCH_BYTES_PER_CORE * max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else FEWEST_CLUSTER_CORES)
+    cores = max(spark.sparkContext.defaultParallelism, 1 if is_local(spark) else FEWEST_CLUSTER_CORES)
+    return BATCH_BYTES_PER_CORE * cores
 
 
 def file_stream(
@@ -62,18 +64,23 @@ def arriving_files(spark: SparkSession, folder: str, table: Table, bytes_per_bat
     """The rows of the Parquet files that appear in a folder, read with the declared schema of ``table``.
 
     A folder that already holds files of another table is refused, since its rows would be read as nulls.
+    A later file that lacks a column which the job uses fails its batch, before that is committed.
     """
     check_files_if_any(spark, folder, table)
-    return file_stream(spark, folder, table.schema, bytes_per_batch)
+    return _guarded_stream(spark, folder, table, bytes_per_batch)
+
+
+def _guarded_stream(spark: SparkSession, folder: str, table: Table, bytes_per_batch: int | None) -> DataFrame:
+    return file_stream(spark, folder, guarded_schema(table), bytes_per_batch).select(guarded_columns(table))
 
 
 @contextmanager
 def replayed_table(
     spark: SparkSession, data_dir: str, table: Table, n_batches: int = REPLAY_BATCHES
 ) -> Iterator[DataFrame]:
-    """All rows of a stored table as a stream of at least about ``n_batches`` batches, to backfill a streaming job.
+    """All rows of a stored table as a stream of about ``n_batches`` batches, to backfill a streaming job.
 
-    A table of many files is streamed where it lies, in batches of no more than the default size.
+    A table of many files is streamed where it lies, in more batches if they would exceed the default size.
     One of too few files is first cut into pieces, which last until the block is left.
     """
     rows, folder = read_table(spark, data_dir, table), table.path(data_dir)
@@ -82,7 +89,10 @@ def replayed_table(
             folder, piece = workspace.folder, F.monotonically_increasing_id() % n_batches
             rows.withColumn("piece", piece).write.partitionBy("piece").parquet(folder)
             rows = spark.read.schema(table.schema).parquet(folder)
-        yield file_stream(spark, folder, table.schema, min(scanned_bytes(rows) // n_batches + 1, batch_bytes(spark)))
+        n_files = max(len(rows.inputFiles()), 1)
+        # A batch takes whole files, so it is given half an average file to spare.
+        share = scanned_bytes(rows) / n_files * (math.ceil(n_files / n_batches) + 0.5)
+        yield _guarded_stream(spark, folder, table, min(math.ceil(share), batch_bytes(spark)))
 
 
 def append_to_table(rows: DataFrame, folder: str) -> DataStreamWriter:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from waxledger.functions.classes import GENRE_COUNT_CLASSES, genre_count_class
 from waxledger.functions.numbers import percent
 from waxledger.operators.counting import count_classes
+from waxledger.operators.dedupe import within_key_ranges
 from waxledger.sources import scratch, versions
 from waxledger.sources.schemas import ID, MASTER_GENRES, MASTERS, TEXT, keyed_by_all_columns
 from waxledger.sources.store import Store
@@ -47,7 +48,8 @@ def book_links(links: DataFrame, batch_id: int, masters: DataFrame, store: Store
         arrived = workspace.materialize(links.distinct().withColumn("batch_id", this_batch))
         store.insert_absent(SEEN_LINKS, arrived)
         touched_links, touched_masters = (
-            rows.join(arrived, "id_master", "left_semi") for rows in (store.read(SEEN_LINKS), masters)
+            within_key_ranges(rows, arrived, "id_master").join(arrived, "id_master", "left_semi")
+            for rows in (store.read(SEEN_LINKS), masters)
         )
         changes = class_changes(touched_links, touched_masters, batch_id)
         store.insert_absent(BOOKINGS, changes.withColumn("batch_id", this_batch))

@@ -18,18 +18,22 @@ from waxledger.plans.crawl.links import work_items
 from waxledger.plans.harvest.jobs import HARVESTED_TABLES
 from waxledger.plans.harvest.loading import harvest_pages
 from waxledger.plans.harvest.merges import MergeTarget
+from waxledger.plans.pages import site
 from waxledger.plans.pages.parsing import parse_listings, parse_pages
 from waxledger.plans.pages.routing import ROUTED_PAGES
 from waxledger.sources import scratch
-from waxledger.sources.schemas import COMPOSITIONS, CRAWL_PAGES, TEXT, Table
+from waxledger.sources.locators import locator, rows_at
+from waxledger.sources.schemas import COMPOSITIONS, CRAWL_PAGES, ID, TEXT, Table
 from waxledger.sources.store import Store
-from waxledger.sources.tables import read_table
+from waxledger.sources.tables import guarded_columns, guarded_schema, read_table
 from waxledger.streaming import feeds
 from waxledger.streaming.first_seen import first_seen
 
 # Damaged pages are kept whole, so that they can be routed again once the cause is mended.
 QUARANTINED_PAGES = replace(ROUTED_PAGES, name="quarantined_pages", partition_by=()).with_columns(reason=TEXT)
 
+UNSEEN_PAGES = replace(CRAWL_PAGES, name="unseen_pages", partition_by=("batch_id",)).with_columns(batch_id=ID)
+
 
 def harvest_writer(pages: DataFrame, store_dir: str) -> DataStreamWriter:
     """Harvest each batch of pages into the catalogue tables and the quarantine of a store."""
@@ -42,11 +46,11 @@ def start_harvest(
     store_dir: str,
     progress_dir: str,
     *,
-    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
     follow: bool = False,
 ) -> StreamingQuery:
     """Harvest the page files that arrive in ``pages_dir``, going on from where ``progress_dir`` says it stopped."""
-    pages = feeds.arriving_files(spark, pages_dir, CRAWL_PAGES, files_per_batch)
+    pages = feeds.arriving_files(spark, pages_dir, CRAWL_PAGES, bytes_per_batch)
     return feeds.start(spark, harvest_writer(pages, store_dir), progress_dir, follow=follow)
 
 
@@ -77,14 +81,27 @@ def delivery_counts(store: Store) -> DataFrame:
     return delivered.groupBy("kind", verdict).agg(F.count("*").alias("n_pages"))
 
 
-def unseen_pages(pages: DataFrame) -> DataFrame:
-    """The first page for each url, so that a page fetched again is not parsed again."""
-    return first_seen(pages, ["url"])
+def first_pages(pages: DataFrame) -> DataFrame:
+    """``url`` and ``locator`` of the first page for each url in a stream of files. No html is read for this."""
+    return first_seen(pages.select("url", locator()), ["url"])
+
+
+def dedupe_writer(pages: DataFrame, store_dir: str) -> DataStreamWriter:
+    """Append the first page of each url to ``unseen_pages`` in a store, so that a refetch is not parsed again."""
+
+    def pass_on(firsts: DataFrame, batch_id: int) -> None:
+        store = Store(firsts.sparkSession, store_dir)
+        # Only a repeated batch finds any of these.
+        written = store.read(UNSEEN_PAGES).where(F.col("batch_id") == batch_id)
+        for chosen in rows_at(firsts.join(written, "url", "left_anti"), guarded_schema(CRAWL_PAGES)):
+            store.append(UNSEEN_PAGES, chosen.select(*guarded_columns(CRAWL_PAGES), F.lit(batch_id).alias("batch_id")))
+
+    return first_pages(pages).writeStream.foreachBatch(pass_on)
 
 
-def discovered_work(pages: DataFrame) -> DataFrame:
+def discovered_work(pages: DataFrame, base_url: str = site.BASE_URL) -> DataFrame:
     """Each ``url`` and ``action`` that listings link to, announced when it is first seen."""
-    return first_seen(work_items(parse_listings(pages)), ["url", "action"])
+    return first_seen(work_items(parse_listings(pages), base_url=base_url), ["url", "action"])
 
 
 def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +133,9 @@ def stream_route_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_page_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the first page of each url from a page stream, however late a repeat comes."""
-    passed = feeds.backfill_table(spark, data_dir, CRAWL_PAGES, unseen_pages, "unseen-pages")
-    return passed.select("url", "page_id", "action", "fetched_at")
+    store = Store(spark, scratch.new_folder(spark, "unseen-pages"))
+    feeds.backfill_store(store, data_dir, CRAWL_PAGES, dedupe_writer)
+    return store.read(UNSEEN_PAGES).select("url", "page_id", "action", "fetched_at")
 
 
 def stream_link_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
