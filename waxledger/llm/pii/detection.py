@@ -1,7 +1,7 @@
 """Find the mentions of personal data in a text.
 
 The patterns are written so that both Python and RE2 read them. RE2 screens whole batches of texts
-in linear time, and Python only locates the kinds that a text is known to hold.
+in linear time, and Python only looks for the kinds that a text may hold.
 """
 
 from __future__ import annotations
@@ -45,6 +45,9 @@ PATTERNS = {
     ),
 }
 
+# Many Unicode classes in one pattern slow RE2 down a hundredfold, so it screens for just a part of these two.
+_SCREENS = PATTERNS | {"email": r"\S@\S", PERSON: rf"(?:{'|'.join(TITLES)})\.? [^a-z]|{_GIVEN}(?:[^a-z]|$)"}
+
 # Python is told where a match cannot begin or end. That also keeps it linear on very long words.
 _FRAMES = {"email": r"(?<![\p{{L}}0-9._%+-])[._%+-]*+{}", PERSON: r"(?<!\p{{L}})(?:{})(?!\p{{L}})"}
 
@@ -60,14 +63,14 @@ class Mention(NamedTuple):
 
 def may_hold_mentions(texts: pa.Array) -> pa.Array:
     """False only for texts without any mention."""
-    return pc.match_substring_regex(texts, "|".join(PATTERNS.values()))
+    return pc.match_substring_regex(texts, "|".join(_SCREENS.values()))
 
 
 def mentions_in(texts: pa.Array) -> Iterator[tuple[int, list[Mention]]]:
     """The number of each text that has mentions, and those mentions in order. They do not overlap."""
     numbers = pc.indices_nonzero(may_hold_mentions(texts))
     suspects = texts.take(numbers)
-    signs = zip(*[pc.match_substring_regex(suspects, pattern).to_pylist() for pattern in PATTERNS.values()])
+    signs = zip(*[pc.match_substring_regex(suspects, pattern).to_pylist() for pattern in _SCREENS.values()])
     for number, text, holds in zip(numbers.to_pylist(), suspects, signs):
         if found := _mentions(text.as_py(), [kind for kind, held in zip(PATTERNS, holds) if held]):
             yield number, found
