@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from tests.support.datasets import odd_tables, write_tables
+from tests.support.mishaps import lose_executor_data
 from waxledger.operators import dedupe, sizing, skew, vocabulary
 from waxledger.operators.kmeans import points
 from waxledger.plans.crawl import frontier
 from waxledger.session import build_session
-from waxledger.sources import store
+from waxledger.sources import scratch, store
 
 
 @pytest.fixture(scope="session")
@@ -67,3 +68,15 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def loss_after_every_step(spark, monkeypatch):
+    write = scratch._write_and_read
+
+    def write_then_lose(rows, path):
+        written = write(rows, path)
+        lose_executor_data(spark)
+        return written
+
+    monkeypatch.setattr(scratch, "_write_and_read", write_then_lose)

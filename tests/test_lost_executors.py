@@ -3,30 +3,9 @@
 import pytest
 
 from tests.support.compare import assert_same, rows_of, sql_result
+from tests.support.mishaps import lose_executor_data
 from waxledger.plans.clustering.quality import cluster_silhouettes
 from waxledger.queries import QUERIES
-from waxledger.sources import scratch
-
-
-def lose_executor_data(spark):
-    """Make Spark forget every shuffle output and cached block, as it does when their executor dies."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in context.getPersistentRDDs().values():
-        rdd.unpersist(True)
-
-
-@pytest.fixture
-def loss_after_every_step(spark, monkeypatch):
-    write = scratch._write_and_read
-
-    def write_then_lose(rows, path):
-        written = write(rows, path)
-        lose_executor_data(spark)
-        return written
-
-    monkeypatch.setattr(scratch, "_write_and_read", write_then_lose)
 
 
 @pytest.mark.parametrize(
