@@ -6,11 +6,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, with_clashing_columns
+from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support.compare import rows_of
 from waxledger.llm import queries, tokens
 from waxledger.llm.documents import read
-from waxledger.llm.packing import COSTS, best_fit, pack_documents, pack_lengths
+from waxledger.llm.packing import COSTS, best_fit, pack_documents, pack_lengths, token_sequences
 from waxledger.sources.tables import local_table
 
 
@@ -69,6 +69,18 @@ def test_odd_rows_and_columns(spark, vocabulary):
     assert pack_documents(docs.limit(0), vocabulary).collect() == []
 
 
+def test_the_built_sequences_hold_every_token_of_every_row(spark, vocabulary):
+    rows = [(1, None), (None, "one two"), (3, "one"), (3, "one"), (3, "two"), (4, prose(1, 40)), (5, prose(2, 3))]
+    expected, found = Counter(), Counter()
+    for doc_id, text in rows:
+        ids = (*vocabulary.tokenizer().encode(text or ""), vocabulary.size)
+        expected.update((doc_id, ids[start : start + 32]) for start in range(0, len(ids), 32))
+    for _, ids, segments in token_sequences(documents(spark, rows), vocabulary, {8: 10, 32: 34}).collect():
+        assert len(ids) in (8, 32) and set(ids[sum(size for *_, size in segments) :]) <= {vocabulary.size}
+        found.update((doc_id, tuple(ids[offset : offset + size])) for doc_id, offset, size in segments)
+    assert found == expected
+
+
 def test_slicing_a_text_changes_no_token_and_survives_huge_runs(vocabulary):
     tokenizer, text = vocabulary.tokenizer(), "It's  a test,\n\n of 12 naïve\tslices <|endoftext|> !\n" * 40
     with pytest.MonkeyPatch.context() as patch:

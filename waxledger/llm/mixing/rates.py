@@ -3,7 +3,7 @@
 With rate r, a document of t tokens is expected to give r * t * p tokens to a domain in which it has
 posterior p, and r * t tokens to its source. The fit minimises the squared gaps between those totals
 and their targets, each divided by the size of its domain or source. A step is one aggregate over a
-narrow table: only the gaps come to the driver, and each document then moves its own rate.
+narrow table: only the gaps are fetched, and each document then moves its own rate.
 """
 
 from __future__ import annotations

@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.documents import arrow_schema, whole_text
+from waxledger.llm.documents import arrow_schema, batches_of_rows, rows_of_batches, whole_text
 from waxledger.llm.tokens import Vocabulary
 from waxledger.operators.sizing import shuffle_partitions, spread_small_input
+from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
 
 SHARD_PIECES = 50_000
@@ -124,3 +125,36 @@ def pack_lengths(lengths: DataFrame, costs: Mapping[int, float] = COSTS, shard_p
 def pack_documents(docs: DataFrame, vocabulary: Vocabulary, costs: Mapping[int, float] = COSTS) -> DataFrame:
     """``pack_lengths`` for whole texts. Null and empty texts take their one end token; other columns are ignored."""
     return pack_lengths(token_counts(docs, vocabulary), costs)
+
+
+def token_sequences(docs: DataFrame, vocabulary: Vocabulary, costs: Mapping[int, float] = COSTS) -> DataFrame:
+    """Pack documents and build the sequences themselves: ``sequence_id``, ``input_ids`` and ``segments``.
+
+    The first id after the vocabulary ends each text and pads each sequence to its length. A segment
+    has the ``doc_id``, ``offset`` and ``n_tokens`` of one piece, from which attention masks follow.
+    """
+    keyed = docs.select(F.xxhash64("doc_id", whole_text()).alias("key"), F.col("doc_id").cast("bigint"), whole_text())
+    placed = pack_documents(keyed.selectExpr("key AS doc_id", "text"), vocabulary, costs)
+    placed = scratch.materialize(placed.withColumnRenamed("doc_id", "key"), "placements")
+    schema = "key bigint, doc_id bigint, token_start bigint, n_tokens int, ids array<int>"
+    longest, batch_schema = max(costs), arrow_schema(schema)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        tokenizer = vocabulary.tokenizer()
+        for key, doc_id, text in rows_of_batches(batches):
+            ids = [*tokenizer.encode(text), vocabulary.size]
+            for start in range(0, len(ids), longest):
+                yield key, doc_id, start, min(longest, len(ids) - start), ids[start : start + longest]
+
+    encoded = keyed.distinct().mapInArrow(lambda batches: batches_of_rows(pieces(batches), batch_schema, 256), schema)
+    filled = salted_join(placed, encoded.hint("merge"), ["key", "token_start", "n_tokens"])
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "n_tokens", "ids"))).alias("pieces")
+    return (
+        filled.groupBy("sequence_id", "capacity", "used")
+        .agg(in_order)
+        .selectExpr(
+            "sequence_id",
+            f"concat(flatten(pieces.ids), array_repeat({vocabulary.size}, capacity - used)) AS input_ids",
+            "transform(pieces, piece -> struct(piece.doc_id, piece.offset, piece.n_tokens)) AS segments",
+        )
+    )
