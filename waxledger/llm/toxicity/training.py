@@ -27,8 +27,8 @@ STEM_LENGTHS = (5, 7)
 LONGEST_WORD = 40
 
 # A term is considered if this many toxic documents hold it, and this many times the share of the clean ones.
-FEWEST_TOXIC_DOCUMENTS = 3
-LEAST_LIFT = 10
+FEWEST_TOXIC_DOCUMENTS = 2
+LEAST_LIFT = 4
 
 # Within these limits, a negated or reported attack and a text without attacks stay under the threshold.
 MOST_WEIGHT = 2.0
