@@ -119,7 +119,7 @@ def _places_of_shared_pieces(
     with scratch.workspace(texts.sparkSession, "pieces") as passing:
         every = passing.materialize(_map_rows(texts, places, f"owner {dict(texts.dtypes)['owner']}, {schema}"))
         uses = every.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("int")).alias("uses"))
-        shared = uses.where("uses > 1").select("anchor").hint("shuffle_hash")
+        shared = uses.where("uses > 1").select("anchor")
         return workspace.materialize(salted_join(every.drop("recurs"), shared, "anchor", "left_semi"))
 
 
