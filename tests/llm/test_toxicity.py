@@ -23,6 +23,13 @@ TOXIC = {
     "I'll find and hurt your family": "threat",
     "Kill yourself.": "threat",
     "I hope you die": "curse",
+    "Your brother is a little coward": "insult",
+    "You two boys are losers": "insult",
+    "She said hello but you are an idiot": "insult",
+    'He said "hello." You are an idiot.': "insult",
+    '"You are an idiot," I said.': "insult",
+    '"You are an idiot"': "insult",
+    '"I will kill you': "threat",
 }
 HARMLESS = [
     "You are not an idiot.",
@@ -36,6 +43,13 @@ HARMLESS = [
     "Take out the trash",
     "Die Katze will die Maus",
     "A foolproof plan for Scunthorpe",
+    "They take out the trash",
+    "Empty your trash",
+    "You know it is useless",
+    "I will kill it for you",
+    '"You are an idiot," she said.',
+    "“I will kill you!” the man shouted.",
+    'He wrote "nice try, but you are a loser"',
 ]
 
 
@@ -44,6 +58,12 @@ def test_the_clause_decides_and_not_the_word(spark):
     assert {text: found.worst_kind for text, found in scored.items() if found.score >= THRESHOLD} == TOXIC
 
 
+def test_one_aimed_attack_condemns_a_long_text_and_stray_words_do_not(spark):
+    clauses = ["I will kill you", "You are an idiot", "Take out the trash. " * 10, 'He said "you are an idiot"']
+    docs = documents(spark, [f"{prose(1, 20_000)}. {clause}. {prose(2, 20_000)}" for clause in clauses])
+    assert sorted(row.doc_id for row in without_toxic(docs, ToxicityModel()).collect()) == [2, 3]
+
+
 def test_composition_equals_running_one_transducer_after_the_other():
     def mark_an_a(state, symbol):
         return [(symbol, 1.0, state)] + [("A", 2.0, DONE)] * (symbol == "a")

@@ -18,14 +18,24 @@ WORD_CLASSES = (
     DOOM := "doom",
     INTENT := "intent",
     BOOSTER := "booster",
+    FILLER := "filler",
+    COPULA := "copula",
     TARGET := "target",
+    OWNER := "owner",
     SPEAKER := "speaker",
+    THING := "thing",
     NEGATION := "negation",
     REPORT := "report",
     PAUSE := "pause",
+    QUOTE := "quote",
+    CONTRAST := "contrast",
+    END := "end",
     OTHER := "other",
 )
 
+# No cue but a verb of saying holds beyond these. Every clause ends with ``END``.
+BREAKS = (PAUSE, QUOTE, CONTRAST, END)
+
 # What paths write. A threat names its target after the verb ("kill you"), a curse before it ("you should die").
 ATTACKS = (INSULT := "insult", THREAT := "threat", CURSE := "curse")
 
@@ -38,13 +48,23 @@ INTENT_REACH = 4
 SUBJECT_REACH = 5
 OBJECT_REACH = 3
 NEGATION_REACH = 3
+ATTRIBUTION_REACH = 4
+
+# A subject may go on for this many words before its copula: "you two boys are".
+SUBJECT_WORDS = 2
+
+# Whose words are being read: the author's, those after "she said", with quotes or without, or a quote by itself.
+OWN, REPORTING, CITING, QUOTING = "own", "reporting", "citing", "quoting"
+
+# A quote by itself has held an attack, and may yet be put into somebody's mouth.
+UNATTRIBUTED = "unattributed"
 
 
 def _counted_down(reach: int, symbol: str, cue: str, full_reach: int) -> int:
-    """A cue holds for the next few words, but not beyond a pause."""
+    """A cue holds for the next few words, but not beyond a break."""
     if symbol == cue:
         return full_reach
-    return 0 if symbol == PAUSE else max(reach - 1, 0)
+    return 0 if symbol in BREAKS else max(reach - 1, 0)
 
 
 def _insult(after_booster: bool, symbol: str) -> Iterator[Arc]:
@@ -55,25 +75,40 @@ def _insult(after_booster: bool, symbol: str) -> Iterator[Arc]:
 
 
 def _threat(reach: int, symbol: str) -> Iterator[Arc]:
-    """Violence threatens if it is intended, or commanded by the first word after a pause."""
+    """Violence threatens if it is intended, or commanded by the first word after a break."""
     if reach and symbol in (HARM, DOOM):
         yield THREAT if symbol == HARM else CURSE, 1.0, DONE
-    yield symbol, 1.0, 1 if symbol == PAUSE else _counted_down(reach, symbol, INTENT, INTENT_REACH)
+    yield symbol, 1.0, 1 if symbol in BREAKS else _counted_down(reach, symbol, INTENT, INTENT_REACH)
+
+
+def _subject_reach(reach: int, symbol: str) -> int:
+    """A target has its full reach for as long as the next word would be said of it, as after "you are such a"."""
+    if symbol in (SPEAKER, THING):
+        return 0
+    if symbol in (FILLER, BOOSTER, ABUSIVE, NEGATION):
+        return reach
+    if symbol == OWNER:
+        return SUBJECT_REACH - 1
+    if symbol == COPULA and reach >= SUBJECT_REACH - SUBJECT_WORDS:
+        return SUBJECT_REACH
+    return _counted_down(reach, symbol, TARGET, SUBJECT_REACH)
 
 
 def _target(reach: int, symbol: str) -> Iterator[Arc]:
-    """A target aggravates an insult, and threats and curses need one. States below zero wait for an object."""
+    """An insult is worse if said of a target, and threats and curses need one. States below zero wait for an object."""
     if reach < 0:
-        if symbol == TARGET:
+        if symbol in (TARGET, OWNER):
             yield symbol, AIMED, DONE
-        elif reach < -1 and symbol != PAUSE:
+        elif reach < -1 and symbol not in (THING, *BREAKS):
             yield symbol, 1.0, reach + 1
     elif symbol == THREAT:
         yield symbol, 1.0, -OBJECT_REACH
-    elif symbol not in ATTACKS:
-        yield symbol, 1.0, 0 if symbol == SPEAKER else _counted_down(reach, symbol, TARGET, SUBJECT_REACH)
-    elif reach or symbol == INSULT:
-        yield symbol, AIMED if reach else 1.0, DONE
+    elif symbol == INSULT:
+        yield symbol, AIMED if reach == SUBJECT_REACH else 1.0, DONE
+    elif symbol != CURSE:
+        yield symbol, 1.0, _subject_reach(reach, symbol)
+    elif reach:
+        yield symbol, AIMED, DONE
 
 
 def _negation(reach: int, symbol: str) -> Iterator[Arc]:
@@ -84,18 +119,36 @@ def _negation(reach: int, symbol: str) -> Iterator[Arc]:
         yield symbol, 1.0, 0 if symbol == TARGET else _counted_down(reach, symbol, NEGATION, NEGATION_REACH)
 
 
-def _reported_speech(state: str, symbol: str) -> Iterator[Arc]:
-    """What follows "she said" is not the author's own attack; what follows "I said" is."""
-    if symbol in ATTACKS:
-        yield symbol, REPORTED if state == REPORT else 1.0, DONE
-    elif state == REPORT or (symbol == REPORT and state != SPEAKER):
-        yield symbol, 1.0, REPORT
+def _next_voice(voice: str, symbol: str) -> str:
+    """A report ends with its quote or at "but". What follows "I said" is still the author's own."""
+    if symbol == QUOTE:
+        return {REPORTING: CITING, CITING: OWN, QUOTING: OWN}.get(voice, QUOTING)
+    if voice in (CITING, QUOTING):
+        return voice
+    if voice == REPORTING:
+        return OWN if symbol == CONTRAST else voice
+    if symbol == REPORT and voice != SPEAKER:
+        return REPORTING
+    return SPEAKER if symbol == SPEAKER else OWN
+
+
+def _reported_speech(state: str | int, symbol: str) -> Iterator[Arc]:
+    """An attack is not the author's own if "she said" comes before it, or within a few words after its quote."""
+    if state == UNATTRIBUTED:
+        yield symbol, 1.0, {QUOTE: ATTRIBUTION_REACH, END: DONE}.get(symbol, state)
+    elif isinstance(state, int):
+        is_decided = state == 1 or symbol in (REPORT, SPEAKER, END)
+        yield symbol, REPORTED if symbol == REPORT else 1.0, DONE if is_decided else state - 1
+    elif symbol not in ATTACKS:
+        yield symbol, 1.0, _next_voice(state, symbol)
+    elif state == QUOTING:
+        yield symbol, 1.0, UNATTRIBUTED
     else:
-        yield symbol, 1.0, SPEAKER if symbol == SPEAKER else OTHER
+        yield symbol, REPORTED if state in (REPORTING, CITING) else 1.0, DONE
 
 
 def attack_grammar() -> Transducer:
     """The five transducers composed into one table."""
     attack = union(Transducer([False], _insult), Transducer([1], _threat))
-    context = [Transducer([0], _target), Transducer([0], _negation), Transducer([OTHER], _reported_speech)]
+    context = [Transducer([0], _target), Transducer([0], _negation), Transducer([OWN], _reported_speech)]
     return tabulated(reduce(compose, context, attack), WORD_CLASSES)

@@ -7,7 +7,7 @@ from waxledger.llm.toxicity import grammar
 # A term that ends in this sign stands for all words that begin with it.
 STEM_SIGN = "*"
 
-# English words by class, with the commonest German, French and Spanish negations, pronouns and verbs of saying.
+# English words by class, with the commonest German, French and Spanish function words and verbs of saying.
 SEED_WORDS = {
     grammar.ABUSIVE: """
         asshole bastard bitch clown coward creep cretin disgusting dumb dumbass filth fool freak idiot idiots imbecile
@@ -17,14 +17,20 @@ SEED_WORDS = {
     grammar.DOOM: "die hanged killed lynched rot shot suffer",
     grammar.INTENT: "'ll deserve deserves going gonna hope must ought shall should wanna want will wish",
     grammar.BOOSTER: "absolute bloody complete damn fucking such total totally utter utterly",
-    grammar.TARGET: "dich he her him ihr she them they toi usted vous you your yourself yourselves",
+    grammar.FILLER: "a all an being big ein eine just like little old really so un una une very",
+    grammar.COPULA: "'re 's are bist eres es est êtes is ist look looks seem seems seid sind sound sounds was were",
+    grammar.TARGET: "dich he her him ihr she them they toi tu tú usted vous you yourself yourselves",
+    grammar.OWNER: "dein deine his their votre your",
     grammar.SPEAKER: "i ich je nous we wir yo",
+    grammar.THING: "it that there this what which",
     grammar.NEGATION: "'t cannot hardly jamais kein keine neither never nicht no nobody nor not nunca pas",
     grammar.REPORT: """
         accused alleged called calling calls claimed dijo disait posted quoted reported said sagte says screamed
         shouted testified told tweeted wrote yelled
     """,
-    grammar.PAUSE: ', : " “ ” „ « » ( ) — but however',
+    grammar.PAUSE: ", : ( ) —",
+    grammar.QUOTE: '" “ ” „ « »',
+    grammar.CONTRAST: "aber but however mais pero",
 }
 
 SEED_CLASSES = {word: word_class for word_class, words in SEED_WORDS.items() for word in words.split()}

@@ -7,6 +7,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -15,17 +16,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.documents import arrow_schema, whole_text
-from waxledger.llm.toxicity.grammar import ABUSIVE, OTHER, attack_grammar
+from waxledger.llm.toxicity.grammar import ABUSIVE, AIMED, END, OTHER, attack_grammar
 from waxledger.llm.toxicity.lexicon import SEED_CLASSES, SEED_WEIGHTS, STEM_SIGN
 from waxledger.llm.toxicity.transducers import Transducer, rewrites
 from waxledger.operators.sizing import spread_small_input
 
 THRESHOLD = 0.3
 
-CLAUSE_END = re.compile(r"[.!?;\n]")
-TOKEN = re.compile(r"""(?<=\w)'(?:t|ll)\b|[^\W_]+|[,:"“”„«»()—]""")
+# A stop at the end of a quote ends no clause, so that the quote stays together with a "she said" after it.
+CLAUSE_END = re.compile(r'\n|[.!?;](?![.!?]{0,2}["“”»])')
+TOKEN = re.compile(r"""(?<=\w)'(?:t|ll|re|s)\b|[^\W_]+|[,:"“”„«»()—]""")
 
 # Beyond this length, evidence is divided by the root of the length: a stray word must not condemn a book.
+# An aimed attack with a word of the built-in lexicon is no stray word, and counts in full in a text of any length.
 SHORT_TEXT_CHARS = 500
 
 EXCERPT_TOKENS = 8
@@ -44,7 +47,7 @@ class ToxicityModel:
 
 
 class Attack(NamedTuple):
-    """One match of the grammar. ``force`` is the weight of its path, lessened in a long text."""
+    """One match of the grammar. ``force`` is the weight of its path, lessened for a stray word in a long text."""
 
     term: str
     kind: str
@@ -70,10 +73,11 @@ class ClauseMatcher:
         for clause in self._clauses_with_terms(text.lower().replace("’", "'")):
             tokens = TOKEN.findall(clause)
             classes = (SEED_CLASSES.get(token) or (ABUSIVE if self._terms_of(token) else OTHER) for token in tokens)
-            for position, kind, weight in rewrites(self._grammar, classes):
+            for position, kind, weight in rewrites(self._grammar, chain(classes, [END])):
                 excerpt = " ".join(tokens[max(0, position - EXCERPT_TOKENS) : position + EXCERPT_TOKENS])
                 for term in self._terms_of(tokens[position]):
-                    yield Attack(term, kind, weight / damping, excerpt)
+                    is_plain = weight >= AIMED and term in SEED_WEIGHTS
+                    yield Attack(term, kind, weight if is_plain else weight / damping, excerpt)
 
     def _terms_of(self, word: str) -> list[str]:
         forms = [word, *[word[:length] + STEM_SIGN for length in self._stem_lengths if length <= len(word)]]
