@@ -13,14 +13,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from waxledger.llm.pii.names import GENDERS, GREETINGS, TITLES, surname_stem
+from waxledger.llm.pii import names
+from waxledger.llm.pii.names import GENDERS, GREETINGS, INTRODUCTIONS, TITLES, surname_stem
+
+GIVEN_NAME, SURNAME, PERSON, ADDRESS = "given_name", "surname", "person", "address"
+
+
+def _any_of(words: Iterable[str]) -> str:
+    return "(?:" + "|".join(word.replace(".", r"\.") for word in words) + ")"
 
-GIVEN_NAME, SURNAME, PERSON = "given_name", "surname", "person"
 
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _HEX = "[0-9A-Fa-f]{1,4}"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?\p{Ll}+(?:-?\p{Lu}\p{Ll}+)?"
-_GIVEN = "(?:" + "|".join(name.capitalize() for name in sorted(GENDERS, reverse=True)) + ")"
+_GIVEN = _any_of(name.capitalize() for name in sorted(GENDERS, reverse=True))
+_PARTICLES = rf"(?:{_any_of(names.PARTICLES)} ){{0,2}}"
+_REST_OF_NAME = rf"(?: {_GIVEN})?(?: \p{{Lu}}\.)? {_PARTICLES}{_NAME}"
+_NAME_CUE = rf"(?:{_any_of(TITLES)}\.?|{_any_of(INTRODUCTIONS)}) "
+_STREET = rf"{_NAME}(?: {_NAME})?"
+_HOUSE = "[0-9]{1,5}"
 
 # The last group that takes part in a match is the mention. Where mentions overlap, the kind listed first wins.
 PATTERNS = {
@@ -38,27 +49,45 @@ PATTERNS = {
         r"((?:\([0-9]{3}\) ?|\b[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4})\b"
         r"|\+(?:[17][ -]?|[2-689][0-9][0-9]?[ -]|[2-689][0-9])([0-9](?:[ -]?[0-9]){6,11})\b"
     ),
+    ADDRESS: (
+        rf"({_HOUSE} {_STREET} {_any_of(names.STREETS_AFTER_NAME)}"
+        rf"|{_HOUSE},? {_any_of(names.STREETS_AFTER_NUMBER)} {_PARTICLES}{_STREET}"
+        rf"|{_any_of(names.STREETS_BEFORE_NAME)} {_PARTICLES}{_STREET},? {_HOUSE}"
+        rf"|\p{{Lu}}\p{{Ll}}+{_any_of(names.STREETS_JOINED_TO_NAME)} {_HOUSE})"
+    ),
     PERSON: (
-        rf"(?:{'|'.join(TITLES)})\.? (?:Dr\.? )?({_GIVEN} {_NAME}|{_NAME})"
-        rf"|({_GIVEN}(?: {_GIVEN})?(?: \p{{Lu}}\.)? {_NAME})"
-        rf"|(?:{'|'.join(GREETINGS)}),? ({_GIVEN}(?: {_NAME})?)"
+        rf"(?:{_NAME_CUE}){{1,4}}({_NAME}(?:{_REST_OF_NAME})?)"
+        rf"|({_GIVEN}{_REST_OF_NAME})"
+        rf"|{_any_of(GREETINGS)},? ({_GIVEN}(?:{_REST_OF_NAME})?)"
     ),
 }
 
-# Many Unicode classes in one pattern slow RE2 down a hundredfold, so it screens for just a part of these two.
-_SCREENS = PATTERNS | {"email": r"\S@\S", PERSON: rf"(?:{'|'.join(TITLES)})\.? [^a-z]|{_GIVEN}(?:[^a-z]|$)"}
+# Many Unicode classes in one pattern slow RE2 down a hundredfold, so it screens for just a part of these three.
+_SCREENS = PATTERNS | {
+    "email": r"\S@\S",
+    ADDRESS: (
+        rf"[0-9] (?:[^ ]+ ){{1,2}}{_any_of(names.STREETS_AFTER_NAME)}|{_any_of(names.STREETS_BEFORE_NAME)} "
+        rf"|[0-9],? {_any_of(names.STREETS_AFTER_NUMBER)}|{_any_of(names.STREETS_JOINED_TO_NAME)} [0-9]"
+    ),
+    PERSON: rf"{_NAME_CUE}[^a-z]|{_GIVEN}(?:[^a-z]|$)",
+}
 
 # Python is told where a match cannot begin or end. That also keeps it linear on very long words.
-_FRAMES = {"email": r"(?<![\p{{L}}0-9._%+-])[._%+-]*+{}", PERSON: r"(?<!\p{{L}})(?:{})(?!\p{{L}})"}
+_FRAMES = {
+    "email": r"(?<![\p{{L}}0-9._%+-])[._%+-]*+{}",
+    ADDRESS: r"(?<![\p{{L}}0-9]){}(?![\p{{L}}0-9])",
+    PERSON: r"(?<!\p{{L}})(?:{})(?!\p{{L}})",
+}
 
 
 class Mention(NamedTuple):
-    """``value`` is the same for all ways of writing one entity."""
+    """``value`` is the same for all ways of writing one entity. ``gender`` is what a title in the text shows."""
 
     start: int
     end: int
     kind: str
     value: str
+    gender: str | None
 
 
 def may_hold_mentions(texts: pa.Array) -> pa.Array:
@@ -87,21 +116,29 @@ def _mentions(text: str, kinds: Iterable[str]) -> list[Mention]:
     found, taken = [], bytearray(len(text))
     for kind in kinds:
         matches = regex.finditer(_FRAMES.get(kind, "{}").format(PATTERNS[kind]), text)
-        spans = [match.span(match.lastindex) for match in matches]
-        for start, end, exact_kind in _name_parts(text, spans) if kind == PERSON else [(*span, kind) for span in spans]:
+        wholes = ((*match.span(match.lastindex), kind, None) for match in matches)
+        for start, end, exact_kind, gender in _name_parts(text, matches) if kind == PERSON else wholes:
             if not any(taken[start:end]):
                 taken[start:end] = b"\1" * (end - start)
-                found.append(Mention(start, end, exact_kind, canonical(exact_kind, text[start:end])))
+                found.append(Mention(start, end, exact_kind, canonical(exact_kind, text[start:end]), gender))
     return sorted(found)
 
 
-def _name_parts(text: str, people: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, str]]:
-    """Every place where a part of one of these names stands, also by itself: "Maria Lang ... Lang ... Maria"."""
-    kinds = {}
-    for start, end in people:
-        parts = regex.findall(_NAME, text[start:end])
-        kinds |= {part: GIVEN_NAME if part.lower() in GENDERS else SURNAME for part in parts if part not in TITLES}
-    kinds |= {part.upper(): kind for part, kind in kinds.items()}
+def _name_parts(text: str, people: Iterable[regex.Match]) -> Iterator[tuple[int, int, str, str | None]]:
+    """Every place where a part of one of these names stands, also by itself: "Maria Lang ... Lang ... Maria".
+
+    The last part is the surname, unless it is a listed given name or all that an introduction gives.
+    """
+    kinds, genders = {}, {}
+    for person in people:
+        cue = text[person.start() : person.start(person.lastindex)]
+        titles = [word for word in regex.findall(_NAME, cue) if word in TITLES]
+        parts = [part for part in regex.findall(_NAME, person[person.lastindex]) if part not in TITLES]
+        for part in parts:
+            is_surname = part == parts[-1] and part.lower() not in GENDERS and (titles or parts[1:])
+            kinds[part] = kinds[part.upper()] = SURNAME if is_surname else GIVEN_NAME
+            genders |= {part: TITLES[title] for title in titles if TITLES[title]}
     for match in regex.finditer(rf"(?<!\p{{L}})(?:{_NAME}|\p{{Lu}}+)(?!\p{{L}})", text) if kinds else ():
         if kind := kinds.get(match[0]):
-            yield match.start(), match.start() + len(surname_stem(match[0]) if kind == SURNAME else match[0]), kind
+            length = len(surname_stem(match[0]) if kind == SURNAME else match[0])
+            yield match.start(), match.start() + length, kind, genders.get(match[0])

@@ -1,4 +1,4 @@
-"""What is known about personal names, in lower case."""
+"""What is known about the names of people and streets."""
 
 from __future__ import annotations
 
@@ -26,15 +26,35 @@ GIVEN_NAMES = {
 }
 GENDERS = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
 
-# Forms of address, after which a capitalised word is a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Господин Госпожа Κύριος Κυρία".split()
+# Forms of address, after which capitalised words are a name, by the gender that they show.
+TITLES_BY_GENDER = {
+    FEMALE: "Mrs Ms Miss Frau Madame Mme Señora Госпожа Κυρία".split(),
+    MALE: "Mr Herr Herrn Monsieur Señor Господин Κύριος".split(),
+    None: "Dr Prof".split(),
+}
+TITLES = {title: gender for gender, titles in TITLES_BY_GENDER.items() for title in titles}
+
+# Words with which people give their names, the given name first.
+INTRODUCTIONS = ["name is", "Name ist", "m'appelle", "llamo", "зовут"]
 
 # Words after which a given name needs no surname to be taken for a name.
-GREETINGS = ["Dear", "Hello", "Hi", "Thanks", "name is"]
+GREETINGS = ["Dear", "Hello", "Hi", "Thanks"]
+
+# Given names that are not listed and come without a title count as female if they end like this.
+FEMALE_ENDINGS = tuple("a ie ine ette elle а я α ά η ή".split())
 
 # Surname endings that show gender. They stay, so that a family's male and female forms still belong together.
 SURNAME_ENDINGS = "ская ский ова ева ина ов ев ин ић ου ος ης η ska ski ová".split()
 
+# Words for kinds of street, by where they stand: "12 Baker Street", "Bergweg 12", "12 rue Gambetta", "Calle Mayor 12".
+STREETS_AFTER_NAME = "Street St. Avenue Ave. Road Rd. Lane Boulevard Blvd.".split()
+STREETS_JOINED_TO_NAME = "straße strasse weg gasse allee platz".split()
+STREETS_AFTER_NUMBER = "rue avenue boulevard impasse".split()
+STREETS_BEFORE_NAME = "Calle Avenida Plaza Paseo".split()
+
+# Small words inside the names of people and streets. They stay.
+PARTICLES = "de del der des du la las los van von".split()
+
 # The consonants and vowels from which names are coined.
 SOUNDS = {LATIN: ("bdfghklmnprstvz", "aeiou"), CYRILLIC: ("бвгдзклмнпрст", "аеиоу"), GREEK: ("βγδζκλμνπρτ", "αειο")}
 GIVEN_NAME_ENDINGS = {
@@ -52,6 +72,11 @@ def script_of(word: str) -> str:
     return unicodedata.name(word[0], "UNKNOWN").split()[0]
 
 
+def gender_of(given_name: str, shown: str | None = None) -> str:
+    """The gender that the list gives a name, or else the one ``shown`` by its titles, or else that of its ending."""
+    return GENDERS.get(given_name) or shown or (FEMALE if given_name.endswith(FEMALE_ENDINGS) else MALE)
+
+
 def surname_stem(surname: str) -> str:
     """A surname without the ending that shows gender."""
     endings = (ending for ending in SURNAME_ENDINGS if surname[3:].lower().endswith(ending))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from waxledger.llm.documents import arrow_schema, batches_of_rows, row_key, whole_text, with_fact
 from waxledger.llm.pii.detection import may_hold_mentions, mentions_in
+from waxledger.llm.pii.names import FEMALE, MALE
 from waxledger.llm.pii.surrogates import ATTEMPTS_PER_LENGTH, surrogate, written_like
 from waxledger.operators.sizing import spread_small_input
 from waxledger.operators.skew import salted_join
@@ -23,8 +24,8 @@ SPANS = "array<struct<start: int, end: int, kind: string>>"
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: the ``start``, ``end`` and ``kind`` of each surrogate in the new text.
 
-    Replaced are names, e-mail and IP addresses, phone, card, account and social security numbers, and
-    credentials. Throughout the corpus, all mentions of an entity get one surrogate, each in the
+    Replaced are names, street, e-mail and IP addresses, phone, card, account and social security numbers,
+    and credentials. Throughout the corpus, all mentions of an entity get one surrogate, each in the
     mention's own format. Different entities get different ones, and no surrogate equals any entity
     that the corpus really holds. The same ``key`` and corpus give the same result; keep the key secret.
 
@@ -36,7 +37,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     # The tables that hold original values last only as long as this block.
     with scratch.workspace(docs.sparkSession, "personal-data") as workspace:
         mentions = workspace.materialize(_mentions(docs))
-        assigned = assign_surrogates(mentions.select("kind", "value").distinct(), key, workspace)
+        assigned = assign_surrogates(_entities(mentions), key, workspace)
         edits = salted_join(mentions, assigned, ["kind", "value"]).groupBy("row_key")
         edit = F.struct("start", "end", "kind", "surrogate")
         edits = scratch.materialize(edits.agg(F.array_sort(F.collect_set(edit)).alias("surrogates")), "edits")
@@ -57,7 +58,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    schema = "row_key struct<doc_id: bigint, hash: bigint>, start int, end int, kind string, value string"
+    schema = "row_key struct<doc_id: bigint, hash: bigint>, start int, end int, kind string, value string, gender string"
     batch_schema = arrow_schema(schema)
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -70,8 +71,14 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(lambda batches: batches_of_rows(mentions(batches), batch_schema), schema)
 
 
+def _entities(mentions: DataFrame) -> DataFrame:
+    """Each ``kind`` and ``value`` once, with the ``gender`` that most of its titles in the whole corpus show."""
+    lead = F.count_if(F.col("gender") == FEMALE) - F.count_if(F.col("gender") == MALE)
+    return mentions.groupBy("kind", "value").agg(F.when(lead > 0, FEMALE).when(lead < 0, MALE).alias("gender"))
+
+
 def assign_surrogates(entities: DataFrame, key: bytes, workspace: scratch.Workspace) -> DataFrame:
-    """Add a ``surrogate`` to distinct ``entities`` (``kind``, ``value``).
+    """``kind``, ``value`` and ``surrogate`` of distinct ``entities`` (``kind``, ``value``, ``gender``).
 
     Each entity proposes one. A proposal fails if it is a real value or already given away, and of
     entities with the same proposal only the smallest gets it. Those left over propose several more,
@@ -79,15 +86,16 @@ def assign_surrogates(entities: DataFrame, key: bytes, workspace: scratch.Worksp
     """
 
     @F.arrow_udf("string")
-    def draw(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        asked = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist())
+    def draw(kinds: pa.Array, values: pa.Array, attempts: pa.Array, genders: pa.Array) -> pa.Array:
+        asked = zip(kinds.to_pylist(), values.to_pylist(), attempts.to_pylist(), genders.to_pylist())
         return pa.array([surrogate(key, *entity) for entity in asked], pa.string())
 
     waiting = workspace.materialize(entities)
     in_use, assigned, attempts = waiting.select(F.col("value").alias("surrogate")), None, range(1)
     while True:
         tries = waiting.withColumn("attempt", F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1]))))
-        free = tries.withColumn("surrogate", draw("kind", "value", "attempt")).join(in_use, "surrogate", "left_anti")
+        proposed = tries.withColumn("surrogate", draw("kind", "value", "attempt", "gender"))
+        free = proposed.join(in_use, "surrogate", "left_anti")
         won = free.groupBy("surrogate").agg(F.min(F.struct("attempt", "kind", "value")).alias("winner"))
         earliest = F.min_by("surrogate", "winner.attempt").alias("surrogate")
         chosen = workspace.materialize(won.groupBy("winner.kind", "winner.value").agg(earliest))

@@ -9,7 +9,7 @@ import unicodedata
 from collections.abc import Sequence
 
 from waxledger.llm.pii import names
-from waxledger.llm.pii.detection import GIVEN_NAME, SURNAME
+from waxledger.llm.pii.detection import ADDRESS, GIVEN_NAME, SURNAME
 
 # After this many collisions in a row, a format is taken to be used up, and the surrogate grows by one place.
 ATTEMPTS_PER_LENGTH = 16
@@ -17,6 +17,9 @@ ATTEMPTS_PER_LENGTH = 16
 ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 HEX_ALPHABETS = (string.digits, "abcdef", "ABCDEF")
 
+_STREET_WORDS = names.STREETS_AFTER_NAME + names.STREETS_AFTER_NUMBER + names.STREETS_BEFORE_NAME
+_KEPT_IN_ADDRESS = {word.lower() for word in _STREET_WORDS + names.PARTICLES}
+
 
 class Draws:
     """Choices that nobody can foresee without the key: HMAC-SHA-256 in counter mode."""
@@ -57,22 +60,35 @@ def _coined(draws: Draws, script: str, n_syllables: int) -> str:
     return "".join(draws.pick(consonants) + draws.pick(vowels) for _ in range(n_syllables)) + draws.pick(consonants)
 
 
+def _address_word(draws: Draws, word: str, growth: int) -> str:
+    """Another house number or street name. The word for the kind of street stays."""
+    if word in _KEPT_IN_ADDRESS:
+        return word
+    if word[0].isdigit():
+        return draws.pick("123456789") + draws.like("0" * growth + word[1:])
+    ending = next((ending for ending in [*names.STREETS_JOINED_TO_NAME, ","] if word.endswith(ending)), "")
+    script = names.script_of(word)
+    return _coined(draws, script, 2) + ending if script in names.SOUNDS else draws.like(word)
+
+
 def _luhn_digit(digits: str) -> str:
     doubled = [sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(reversed(digits))]
     return str(-sum(doubled) % 10)
 
 
-def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
+def surrogate(key: bytes, kind: str, value: str, attempt: int, shown_gender: str | None = None) -> str:
     """A value of the same kind, script, gender and format, in canonical form."""
     draws, growth = Draws(key, kind, value, attempt), attempt // ATTEMPTS_PER_LENGTH
     extra, script = draws.like("0" * growth), names.script_of(value)
-    if kind == GIVEN_NAME:
-        sort = (script, names.GENDERS[value])
+    if kind == GIVEN_NAME and script in names.SOUNDS:
+        sort = (script, names.gender_of(value, shown_gender))
         if growth:
             return _coined(draws, script, growth) + names.GIVEN_NAME_ENDINGS[sort]
         return draws.pick(names.GIVEN_NAMES[sort])
     if kind == SURNAME and script in names.SOUNDS:
         return _coined(draws, script, max(2, len(value) // 2) + growth)
+    if kind == ADDRESS:
+        return " ".join(_address_word(draws, word, growth) for word in value.split())
     if kind == "email":
         mailbox, _, domain = value.rpartition("@")
         owner, _, top_level = domain.rpartition(".")
@@ -98,6 +114,10 @@ def written_like(kind: str, written: str, value: str) -> str:
         return "".join(next(signs) if sign.isalnum() else sign for sign in written) + "".join(signs)
     if kind == "secret":
         return value
+    return " ".join(map(_in_case_of, written.split(), value.split()))
+
+
+def _in_case_of(written: str, value: str) -> str:
     if written.isupper():
         return value.upper()
     return value.capitalize() if written[0].isupper() else value
