@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -48,6 +49,15 @@ def test_expected_and_drawn_tokens_meet_the_targets(classifier, corpus):
     assert runs_no_python(resampled) and runs_no_python(classifier.memberships(corpus))
 
 
+def test_targets_are_met_even_if_posteriors_hardly_differ(classifier, corpus):
+    faint = {name: F.col(name) / 500 for name in ("w0", "w1")}
+    unsure = replace(classifier, weights=classifier.weights.withColumns(faint))
+    mixture = fit_mixture(corpus, unsure, {"law": 0.497, "code": 0.503})
+    assert all(0.47 < row.posteriors["law"] < 0.53 for row in mixture.rates().collect())
+    assert mixture.found != pytest.approx(mixture.targets, rel=0.01)
+    assert mixture.expected == pytest.approx(mixture.targets, rel=0.006)
+
+
 def test_unreachable_targets_end_at_the_bounded_least_squares_fit(classifier, corpus):
     mixture = fit_mixture(corpus, classifier, {"law": 0, "code": 1}, most_rate=2)
     rows = mixture.rates().collect()

@@ -48,6 +48,25 @@ def test_recall_over_several_shards_with_unequal_norms(spark, monkeypatch):
     assert index.n_shards == 3 and recall >= 0.9 and index.measure_recall(asked, 10) == pytest.approx(recall)
 
 
+def test_clustered_queries_visit_few_shards_and_a_hot_cell_fills_many(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    chance = np.random.default_rng(2)
+    matrix = chance.normal(size=(30, 16))[chance.integers(30, size=9000)] + chance.normal(0, 0.2, size=(9000, 16))
+    matrix[::3] = matrix[0]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = vectors(spark, enumerate(matrix.tolist()))
+    index, asked = PermutationIndex.build(table, most_pivots=512), table.where("vec_id % 20 = 0")
+    assert index.n_shards == 90 and max(size for _, size in index.entries.groupBy("shard").count().collect()) < 150
+    assert max(len(row.shards) for row in index.route(asked, 5).where("vec_id % 3 = 0").collect()) >= 30
+    assert np.median([len(row.shards) for row in index.route(asked, 5).collect()]) < index.n_shards / 3
+    found = rows_of(index.search(asked, 5))
+    scores = matrix[::20] @ matrix.T
+    scores[np.arange(450), np.arange(0, 9000, 20)] = -np.inf
+    fifth_best = np.sort(scores, axis=1)[:, -5]
+    assert len(found) == 450 * 5 and np.mean([row[3] >= fifth_best[row[0] // 20] - 1e-12 for row in found]) >= 0.9
+    assert [row[2] for row in found[:5]] == [3, 6, 9, 12, 15]
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     table = vectors(spark, [(n, [1.0, 2.0] if n % 3 == 0 else [-1.0, 1 / (n + 1)]) for n in range(900)])
     found = PermutationIndex.build(table).search(table.where("vec_id = 3"), 3)

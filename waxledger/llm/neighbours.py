@@ -5,8 +5,9 @@ its nearest pivots, nearest first, and posted in the inverted file of each with
 A query reads only the files of its own nearest pivots, ranks the vectors by Spearman's footrule
 between the two orders, and scores the best of them exactly (Amato and Savino, InfoScale 2008).
 
-The index is cut into shards by a hash of the id, so a pivot that is near a third of all vectors
-burdens no task. Each block of queries visits every shard.
+The vectors with the same nearest pivot make a *cell*. Cells are laid end to end and cut into shards of
+equal size, so one with a third of all vectors fills many shards and burdens no task. A query visits only
+the shards that hold the cells of its nearest pivots, and a shard takes its visitors in blocks.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from waxledger.llm.documents import arrow_schema
+from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
+from waxledger.sources.tables import local_table
 
 # The pivots are a sample of at most this many vectors, with at most this many components in all.
 MOST_PIVOTS = 4096
@@ -36,6 +39,14 @@ BLOCK_ROWS = 1 << 15
 TRIAL_QUERIES = 64
 TARGET_RECALL = 0.97
 
+# This many queries are first answered by brute force, to learn how many cells a query must visit.
+# The cells left out may lose this share of what the shortlists may lose.
+ROUTING_TRIALS = 128
+ROUTING_LOSS = 1 / 3
+
+# Vectors are compared with all pivots this many at a time.
+SLICE_ROWS = 512
+
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 # Takes the vectors of a shard, its rows and the rows of a block of queries. Gives each query's candidates.
@@ -63,18 +74,20 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.maximum(np.linalg.norm(scaled, axis=1, keepdims=True), 1)).astype(np.float32)
 
 
-def _permutation(pivots: Broadcast, length: int) -> Column:
-    """The numbers of the ``length`` pivots that are nearest to the column ``embedding``, nearest first."""
+def _nearest_pivots(vectors: pa.Array | pa.ChunkedArray, pivots: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """For each vector, the numbers of the ``count`` pivots that are nearest to it, nearest first."""
+    for start in range(0, len(vectors), SLICE_ROWS):
+        distances = -_directions(_matrix(vectors[start : start + SLICE_ROWS], pivots.shape[1])) @ pivots.T
+        nearest = np.argpartition(distances, count - 1, axis=1)[:, :count].astype(np.int16)
+        yield from np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
 
-    def nearest_pivots(vectors: pa.Array) -> np.ndarray:
-        distances = -_directions(_matrix(vectors, pivots.value.shape[1])) @ pivots.value.T
-        nearest = np.argpartition(distances, length - 1, axis=1)[:, :length]
-        return np.take_along_axis(nearest, np.take_along_axis(distances, nearest, 1).argsort(axis=1), 1)
+
+def _permutation(pivots: Broadcast, length: int) -> Column:
+    """The ``length`` nearest pivots of the column ``embedding``."""
 
     @F.arrow_udf("array<smallint>")
     def permutations(vectors: pa.Array) -> pa.Array:
-        orders = np.concatenate([nearest_pivots(vectors[start : start + 512]) for start in range(0, len(vectors), 512)])
-        return pa.FixedSizeListArray.from_arrays(orders.astype(np.int16).ravel(), length).cast(pa.list_(pa.int16()))
+        return pa.array(list(_nearest_pivots(vectors, pivots.value, length)), pa.list_(pa.int16()))
 
     return permutations("embedding").alias("permutation")
 
@@ -119,14 +132,28 @@ def _shortlist_length(vectors: np.ndarray, orders: np.ndarray, inverted: Inverte
     return max(k + 1, int(np.quantile(depths, recall, method="higher")))
 
 
-@dataclass(frozen=True)
+def _everything(vectors: np.ndarray, _: pa.Table, block: pa.Table) -> list[np.ndarray]:
+    """The shortlists of a search by brute force."""
+    return [np.arange(len(vectors))] * len(block)
+
+
+@dataclass(frozen=True, eq=False)
 class PermutationIndex:
-    """``entries`` holds ``shard``, ``vec_id``, ``embedding`` and ``permutation`` of every usable vector."""
+    """``entries`` holds ``shard``, ``vec_id``, ``embedding`` and ``permutation`` of every usable vector.
+
+    Cell ``c`` takes the places from ``bounds[c]`` up to ``bounds[c + 1]``, and a shard ``shard_rows`` places.
+    """
 
     entries: DataFrame
     pivots: Broadcast
     length: int
-    n_shards: int
+    bounds: np.ndarray
+    shard_rows: int
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards; an empty index has one."""
+        return max(1, math.ceil(self.bounds[-1] / self.shard_rows))
 
     @classmethod
     def build(cls, rows: DataFrame, most_pivots: int = MOST_PIVOTS) -> PermutationIndex:
@@ -143,10 +170,17 @@ class PermutationIndex:
         drawn = _matrix(sample.toArrow()["embedding"], width) if n_vectors else np.ones((1, 1))
         pivots = rows.sparkSession.sparkContext.broadcast(np.unique(_directions(drawn), axis=0))
         length = min(len(pivots.value), 2 * math.isqrt(len(pivots.value)))
-        n_shards = _n_blocks(n_vectors, width)
-        shard = F.pmod(F.hash("vec_id"), n_shards).alias("shard")
-        entries = vectors.distinct().select(shard, "*", _permutation(pivots, length))
-        return cls(scratch.materialize(entries, "permutation-index"), pivots, length, n_shards)
+        posted = scratch.materialize(vectors.distinct().select("*", _permutation(pivots, length)), "permutation-index")
+
+        sizes = dict(posted.groupBy(_cell()).count().collect())
+        bounds = np.cumsum([0, *[sizes.get(cell, 0) for cell in range(len(pivots.value))]])
+        n_places = max(1, int(bounds[-1]))
+        shard_rows = math.ceil(n_places / math.ceil(n_places / _block_rows(width)))
+        layout = [(cell, int(bounds[cell]), size) for cell, size in sizes.items()]
+        cells = F.broadcast(local_table(rows.sparkSession, layout, "cell smallint, start bigint, size bigint"))
+        shard = f"(start + pmod(xxhash64(vec_id), size)) div {shard_rows} AS shard"
+        entries = posted.join(cells, _cell() == cells["cell"]).selectExpr(shard, *posted.columns)
+        return cls(entries, pivots, length, bounds, shard_rows)
 
     def search(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
         """The ``k`` best vectors found for each usable query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -165,23 +199,51 @@ class PermutationIndex:
             for order in _matrix(block["permutation"], length, np.int16):
                 yield _best(-inverted.footrule(order), count)
 
-        return self._reranked(queries, k, shortlists)
+        return self._reranked(self.route(queries, k, recall), k, shortlists)
 
     def measure_recall(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> float | None:
         """The share of the true ``k`` nearest that ``search`` finds. This scores every vector for every query."""
-        truth = self._reranked(queries, k, lambda vectors, _, block: [np.arange(len(vectors))] * len(block))
         found = self.search(queries, k, recall).select("query_id", "vec_id", F.lit(1).alias("found"))
+        truth = self._brute_force(usable_vectors(queries).dropna().distinct(), k)
         return truth.join(found, ["query_id", "vec_id"], "left").agg(F.avg(F.coalesce("found", F.lit(0)))).first()[0]
 
-    def _reranked(self, queries: DataFrame, k: int, shortlists: Shortlister) -> DataFrame:
-        """Bring each block of queries to each shard, score the shortlists exactly and merge the shards' best."""
+    def route(self, queries: DataFrame, k: int, recall: float = TARGET_RECALL) -> DataFrame:
+        """The distinct usable queries with their ``permutation`` and the ``shards`` that they must visit."""
         if k < 1:
             raise ValueError("k must be at least 1")
+        asked, pivots, n_shards = usable_vectors(queries).dropna().distinct(), self.pivots, self.n_shards
+        n_cells = self._cells_to_visit(asked, k, 1 - ROUTING_LOSS * (1 - recall)) if n_shards > 1 else self.length
+        firsts, stops = self.bounds[:-1] // self.shard_rows, (self.bounds[1:] - 1) // self.shard_rows + 1
+
+        def shards_of(cells: np.ndarray) -> np.ndarray:
+            opened, closed = (np.bincount(edges[cells], minlength=n_shards + 1) for edges in (firsts, stops))
+            return np.flatnonzero(np.cumsum(opened - closed))
+
+        @F.arrow_udf("array<bigint>")
+        def shards(vectors: pa.Array) -> pa.Array:
+            return pa.array(list(map(shards_of, _nearest_pivots(vectors, pivots.value, n_cells))), pa.list_(pa.int64()))
+
+        routed = asked.select("*", _permutation(pivots, self.length), shards("embedding").alias("shards"))
+        return scratch.materialize(routed, "queries")
+
+    def _cells_to_visit(self, asked: DataFrame, k: int, recall: float) -> int:
+        """In the cells of how many nearest pivots a share ``recall`` of the true neighbours of some queries lie."""
+        drawn = asked.orderBy(F.xxhash64("vec_id", F.lit("trial"))).limit(ROUTING_TRIALS)
+        trials = scratch.materialize(drawn, "trial-queries")
+        truth = F.broadcast(self._brute_force(trials, k))
+        homes = dict(self.entries.join(truth, "vec_id").groupBy("query_id").agg(F.collect_list(_cell())).collect())
+        tried, n_pivots, depths = trials.toArrow(), len(self.pivots.value), [0]
+        orders = _nearest_pivots(tried["embedding"], self.pivots.value, n_pivots)
+        for query_id, order in zip(tried["vec_id"].to_pylist(), orders):
+            depths.extend(np.argsort(order)[homes.get(query_id, [])])
+        return min(n_pivots, 1 + max(k, int(np.quantile(depths, recall, method="higher"))))
+
+    def _brute_force(self, asked: DataFrame, k: int) -> DataFrame:
+        return self._reranked(asked.withColumn("shards", F.expr(f"sequence(0L, {self.n_shards - 1})")), k, _everything)
+
+    def _reranked(self, routed: DataFrame, k: int, shortlists: Shortlister) -> DataFrame:
+        """Bring the queries to their shards in blocks, score the shortlists exactly and merge the shards' best."""
         width, schema = self.pivots.value.shape[1], arrow_schema(FOUND_SCHEMA)
-        asked = usable_vectors(queries).where(F.col("vec_id").isNotNull()).distinct()
-        asked = scratch.materialize(asked.select("*", _permutation(self.pivots, self.length)), "queries")
-        idle_cores = queries.sparkSession.sparkContext.defaultParallelism // self.n_shards
-        n_blocks = max(_n_blocks(asked.count(), width), idle_cores)
 
         def rerank(shard: pa.Table, block: pa.Table) -> pa.Table:
             if not len(shard) or not len(block):
@@ -197,15 +259,27 @@ class PermutationIndex:
                 found.append((np.full(len(top), query_id), ids[others[top]], scores[top]))
             return pa.table([np.concatenate(column) for column in zip(*found)], schema=schema)
 
-        def each(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        shards = self.entries.withColumn("block", each(n_blocks)).groupBy("shard", "block")
-        blocks = asked.withColumn("block", F.pmod(F.hash("vec_id"), n_blocks)).withColumn("shard", each(self.n_shards))
-        found = shards.cogroup(blocks.groupBy("shard", "block")).applyInArrow(rerank, FOUND_SCHEMA)
+        visits = routed.withColumn("shard", F.explode("shards")).drop("shards")
+        idle_cores = routed.sparkSession.sparkContext.defaultParallelism // self.n_shards
+        needed, worthwhile = (F.ceil(F.count("*") / size) for size in (_block_rows(width), ROUTING_TRIALS))
+        n_blocks = F.greatest(needed, F.least(worthwhile, F.lit(idle_cores))).alias("n_blocks")
+        loads = scratch.materialize(visits.groupBy("shard").agg(n_blocks), "shard-loads")
+        shards = _by_block(self.entries.join(loads, "shard"), "explode(sequence(0L, n_blocks - 1))")
+        meetings = shards.cogroup(_by_block(salted_join(visits, loads, "shard"), "pmod(hash(vec_id), n_blocks)"))
+        found = meetings.applyInArrow(rerank, FOUND_SCHEMA)
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _n_blocks(n_vectors: int, width: int) -> int:
-    return max(1, math.ceil(n_vectors / BLOCK_ROWS), math.ceil(n_vectors * width / BLOCK_VALUES))
+def _by_block(rows: DataFrame, block: str) -> GroupedData:
+    """One side of a cogroup. Its columns are named anew, because both sides stem from the same table of loads."""
+    placed = rows.withColumn("block", F.expr(block)).drop("n_blocks")
+    return placed.toDF(*placed.columns).groupBy("shard", "block")
+
+
+def _cell() -> Column:
+    return F.col("permutation")[0]
+
+
+def _block_rows(width: int) -> int:
+    return min(BLOCK_ROWS, math.ceil(BLOCK_VALUES / width))
