@@ -58,6 +58,15 @@ def test_targets_are_met_even_if_posteriors_hardly_differ(classifier, corpus):
     assert mixture.expected == pytest.approx(mixture.targets, rel=0.006)
 
 
+def test_the_fit_ends_if_posteriors_hardly_differ_and_targets_are_out_of_reach(classifier, corpus):
+    faint = {name: F.col(name) / 500 for name in ("w0", "w1")}
+    unsure = replace(classifier, weights=classifier.weights.withColumns(faint))
+    mixture, law = fit_mixture(corpus, unsure, {"law": 0.48, "code": 0.52}), ("domain", "law")
+    assert mixture.targets[law] < mixture.expected[law] < 0.99 * mixture.found[law]
+    assert mixture.expected["source", "hot"] == pytest.approx(mixture.targets["source", "hot"], rel=0.01)
+    assert all(0 <= row.rate <= 4 for row in mixture.rates().collect())
+
+
 def test_unreachable_targets_end_at_the_bounded_least_squares_fit(classifier, corpus):
     mixture = fit_mixture(corpus, classifier, {"law": 0, "code": 1}, most_rate=2)
     rows = mixture.rates().collect()

@@ -1,53 +1,28 @@
-"""Fit a sampling rate to every document by projected gradient descent.
+"""Fit a sampling rate to every document, and resample the corpus by those rates.
 
 With rate r, a document of t tokens is expected to give r * t * p tokens to a domain in which it has
-posterior p, and r * t tokens to its source. The fit minimises the squared gaps between those totals
-and their targets, each divided by the size of its domain or source. A step is one aggregate over a
-narrow table: only the gaps are fetched, and each document then moves its own rate. A step's size
-follows from the curvature that the last one met (Birgin, Martínez and Raydan, 2000), because steps of
-a fixed size crawl where posteriors differ little.
+posterior p, and r * t tokens to its source. The fit brings those totals to their targets.
 """
 
 from __future__ import annotations
 
-import logging
-from collections import deque
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.documents import row_key
 from waxledger.llm.mixing.classifier import DomainClassifier
+from waxledger.llm.mixing.descent import DOMAIN, SOURCE, RateProblem, Stratum, tokens_at
 from waxledger.sources import scratch
 
-log = logging.getLogger(__name__)
-
-# A domain or a source: its kind and its name.
-Stratum = tuple[str, str]
-DOMAIN, SOURCE = "domain", "source"
-
 # Without weights of their own, the sources beyond this many of the largest share one target, as do null sources.
 MOST_SOURCES = 64
 OTHER_SOURCES = ""
 
 MOST_RATE = 4.0
 
-# The fit ends once every gap is below this share of its stratum, or no rates could remove this share of the loss.
-TOLERANCE = 0.005
-LEAST_GAIN = 0.02
-
-# A document's memberships add up to 2, so the curvature allows any step below 1.
-FIRST_STEP, LONGEST_STEP = 0.8, 1e6
-
-# A whole step is taken if it ends below the highest of the latest losses, by this share of what its slope promises.
-LOSSES_REMEMBERED = 8
-LEAST_DESCENT = 1e-4
-
-STEPS_PER_WRITE = 6
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -98,9 +73,9 @@ def fit_mixture(
     largest = members.groupBy("source").agg(F.sum(_tokens()).alias("size")).dropna().orderBy(F.desc("size"), "source")
     named = {row.source for row in largest.take(MOST_SOURCES)} | set(source_weights or ())
     pool = F.when(F.col("source").isin(sorted(named)), F.col("source")).otherwise(OTHER_SOURCES)
-    state = members.withColumns({"pool": pool, "rate": F.lit(1.0)})
+    state = members.withColumn("pool", pool)
 
-    found = {key: size for key, size in _tokens_at(state, "rate", classifier)[0].items() if size > 0}
+    found = {key: size for key, size in tokens_at(state, "1D", classifier.domains)[0].items() if size > 0}
     domains, sources = ({key: size for key, size in found.items() if key[0] == kind} for kind in (DOMAIN, SOURCE))
     total = sum(sources.values())
     budget = total if token_budget is None else token_budget
@@ -113,8 +88,9 @@ def fit_mixture(
         "n_copies": F.floor(F.col("rate") + draw).cast("int"),
         "posteriors": F.map_from_arrays(F.lit(list(classifier.domains)).cast("array<string>"), "posteriors"),
     }
+    problem = RateProblem(classifier.domains, found, targets, float(most_rate))
     with scratch.workspace(docs.sparkSession, "rates") as workspace:
-        state, expected = _descend(state, classifier, found, targets, first_rate, most_rate, workspace)
+        state, expected = problem.solve(state, first_rate, workspace)
         return Mixture(scratch.materialize(state.withColumns(outcome), "mixture"), found, targets, expected)
 
 
@@ -129,63 +105,3 @@ def _targets(sizes: Mapping[Stratum, float], weights: Mapping[str, float], budge
     weighted = {key: weights[key[1]] for key in sizes if key[1] in weights}
     scale = sum(shares[key] for key in weighted) / (sum(weighted.values()) or 1)
     return {key: budget * (weighted[key] * scale if key in weighted else share) for key, share in shares.items()}
-
-
-def _tokens_at(
-    state: DataFrame, rate: str, classifier: DomainClassifier, *others: str
-) -> tuple[dict[Stratum, float], list[float]]:
-    """One pass: the tokens that each stratum gets at the given rates, and the sums of ``others`` over all tokens."""
-    by_domain = [f"{rate} * posteriors[{number}]" for number in range(len(classifier.domains))]
-    sums = [F.expr(f"sum(n_tokens * n_rows * ({each}))") for each in (rate, *by_domain, *others)]
-    rows = sorted(state.groupBy("pool").agg(*sums).collect())
-    totals = [sum(row[column] for row in rows) for column in range(2, len(sums) + 1)]
-    tokens = {(SOURCE, row[0]): row[1] for row in rows}
-    return tokens | {(DOMAIN, name): size for name, size in zip(classifier.domains, totals)}, totals[len(by_domain) :]
-
-
-def _descend(
-    state: DataFrame,
-    classifier: DomainClassifier,
-    found: Mapping[Stratum, float],
-    targets: Mapping[Stratum, float],
-    first_rate: float,
-    most_rate: float,
-    workspace: scratch.Workspace,
-) -> tuple[DataFrame, dict[Stratum, float]]:
-    """Step against the gradient and clip, until the targets are met or proved to be out of reach."""
-    state, expected = state.withColumn("rate", F.lit(first_rate)), {key: first_rate * found[key] for key in found}
-    losses, step_size = deque(maxlen=LOSSES_REMEMBERED), FIRST_STEP
-    # The loss is convex, so no rates can gain more than its tangent plane does in the best corner of their range.
-    tangent_gain = f"2 * gradient * (rate - if(gradient < 0, {float(most_rate)!r}D, 0D))"
-    for step in count(1):
-        gaps = {key: (expected[key] - targets[key]) / found[key] for key in found}
-        losses.append(sum(gap**2 * found[key] for key, gap in gaps.items()))
-        log.info("mixing step %d: loss %.6g", step, losses[-1])
-        if all(abs(gap) <= TOLERANCE for gap in gaps.values()):
-            return state, expected
-        move = f"least(greatest(rate - {step_size!r}D * gradient, 0D), {float(most_rate)!r}D) - rate AS move"
-        trial = state.withColumn("gradient", _gradient(gaps, classifier)).selectExpr("*", move)
-        shifts, (sq_length, most_gain) = _tokens_at(trial, "move", classifier, "move * move", tangent_gain)
-        slope = sum(gap * shifts[key] for key, gap in gaps.items())
-        curvature = sum(shifts[key] ** 2 / found[key] for key in found)
-        if most_gain < LEAST_GAIN * losses[-1] or not curvature:
-            log.warning("the targets cannot all be met with rates up to %g", most_rate)
-            return state, expected
-
-        is_descent = losses[-1] + 2 * slope + curvature <= max(losses) + LEAST_DESCENT * slope
-        share = 1.0 if is_descent else -slope / curvature
-        state = trial.withColumn("rate", F.expr(f"rate + {share!r}D * move")).drop("gradient", "move")
-        expected = {key: expected[key] + share * shifts[key] for key in found}
-        step_size = min(sq_length / curvature, LONGEST_STEP)
-        if step % STEPS_PER_WRITE == 0:
-            state = workspace.materialize(state)
-
-
-def _gradient(gaps: Mapping[Stratum, float], classifier: DomainClassifier) -> Column:
-    """Half the slope of the loss in a document's rate, per token of the document."""
-    sources = [name for kind, name in gaps if kind == SOURCE]
-    source_gaps = F.expr("array(" + ", ".join(f"{gaps[SOURCE, name]!r}D" for name in sources) + ")")
-    gradient = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(sources), source_gaps), "pool"), F.lit(0.0))
-    for number, name in enumerate(classifier.domains):
-        gradient += F.col("posteriors")[number] * gaps.get((DOMAIN, name), 0.0)
-    return gradient
