@@ -39,19 +39,33 @@ def rows_among(rows: DataFrame, locators: DataFrame) -> Iterator[DataFrame]:
 
 
 def _masked(locators: DataFrame, rows_of: Callable[[list[str]], DataFrame]) -> Iterator[DataFrame]:
-    spark = locators.sparkSession
-    place = F.struct(F.xxhash64("locator.file").alias("file"), F.shiftright("locator.row", 6).alias("word"))
-    bit = F.expr("shiftleft(1L, int(locator.row & 63))")
-    with scratch.workspace(spark, "row-masks") as workspace:
-        words = locators.groupBy(F.col("locator.file").alias("file"), place.alias("place"))
-        masks = workspace.materialize(words.agg(F.bit_or(bit).alias("bits")))
-        for group in _groups_of_files(masks):
-            wanted = F.broadcast(masks.where(F.col("file").between(group[0], group[-1])).select("place", "bits"))
-            is_wanted = (place == wanted["place"]) & (bit.bitwiseAND(wanted["bits"]) != 0)
-            yield rows_of(group).join(wanted, is_wanted, "left_semi")
-
-
-def _groups_of_files(masks: DataFrame) -> Iterator[list[str]]:
+    with scratch.workspace(locators.sparkSession, "row-masks") as workspace:
+        masks = workspace.materialize(masks_of(locators))
+        for group in groups_of_files(masks):
+            yield join_masks(rows_of(group), masks, group, "left_semi")
+
+
+def _place() -> Column:
+    return F.struct(F.xxhash64("locator.file").alias("file"), F.shiftright("locator.row", 6).alias("word"))
+
+
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(locator.row & 63))")
+
+
+def masks_of(locators: DataFrame, *by: str) -> DataFrame:
+    """``file``, ``place`` and ``bits`` of the masks that mark the locators, apart for all values of ``by``."""
+    words = locators.groupBy(F.col("locator.file").alias("file"), _place().alias("place"), *by)
+    return words.agg(F.bit_or(_bit()).alias("bits"))
+
+
+def join_masks(rows: DataFrame, masks: DataFrame, group: list[str], how: str) -> DataFrame:
+    """Join rows with those masks of one group of files that mark their ``locator``."""
+    wanted = F.broadcast(masks.where(F.col("file").between(group[0], group[-1])).drop("file"))
+    return rows.join(wanted, (_place() == wanted["place"]) & (_bit().bitwiseAND(wanted["bits"]) != 0), how)
+
+
+def groups_of_files(masks: DataFrame) -> Iterator[list[str]]:
     """Runs of file names in order. One row per file is fetched, which is what listing the files takes too."""
     group, n_masks = [], 0
     for file, n_more in sorted(masks.groupBy("file").count().collect()):
