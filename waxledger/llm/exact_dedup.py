@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from waxledger.llm.documents import whole_text
+from waxledger.llm.selection import chosen
 from waxledger.operators.combine import union_all
 from waxledger.operators.skew import salted_join
 from waxledger.session import unless_set
@@ -173,7 +174,7 @@ def without_exact_copies(docs: DataFrame, normalise: Callable[[Column], Column]
     rest = F.struct(*[docs[f"`{name}`"] for name in others]).alias("rest")
     packed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", rest)
     packed.write.parquet(f"{folder}/docs")
-    dropped = Deduplicator(spark, f"{folder}/docs", folder, normalise).catch_up().verdicts().where(~F.col("kept"))
+    verdicts = Deduplicator(spark, f"{folder}/docs", folder, normalise).catch_up().verdicts()
     stored = spark.read.schema(packed.schema).parquet(f"{folder}/docs").select("text", "rest", locator())
-    kept = stored.join(dropped.select("locator").hint("shuffle_hash"), "locator", "left_anti")
+    kept = chosen(stored, verdicts.where("kept"))
     return kept.select(*[F.col("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns])

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from waxledger.llm.documents import row_key
 from waxledger.llm.mixing.classifier import DomainClassifier
 from waxledger.llm.mixing.descent import DOMAIN, SOURCE, RateProblem, Stratum, tokens_at
+from waxledger.llm.selection import located, repeated
+from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
 
 # Without weights of their own, the sources beyond this many of the largest share one target, as do null sources.
@@ -39,10 +41,11 @@ class Mixture:
 
     def resample(self, docs: DataFrame) -> DataFrame:
         """Each row of the fitted documents ``n_copies`` times, which can be never, with all its columns."""
+        rows, key = located(docs), F.struct(row_key(), "source").alias("key")
+        places = rows.select("doc.doc_id", "doc.text", "doc.source", "locator").select(key, "locator")
         drawn = self.fitted.where("n_copies > 0").selectExpr("struct(row_key, source) AS key", "n_copies")
-        joined = docs.join(drawn.hint("shuffle_hash"), F.struct(row_key(), "source") == drawn["key"])
-        repeated = joined.select(docs["*"], F.explode(F.sequence(F.lit(1), drawn["n_copies"])))
-        return repeated.select(docs["*"])
+        wanted = salted_join(scratch.materialize(places, "places"), drawn.hint("shuffle_hash"), "key")
+        return repeated(rows, wanted).select("doc.*")
 
 
 def fit_mixture(

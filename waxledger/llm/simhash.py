@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from waxledger.llm.documents import join_facts, row_key, whole_text
+from waxledger.llm.documents import row_key, whole_text
+from waxledger.llm.selection import chosen, located
 from waxledger.operators.graph import connected_components
 from waxledger.operators.sizing import spread_small_input
 from waxledger.operators.skew import salted_join
@@ -147,40 +148,41 @@ def near_duplicate_groups(
 
     Equal fingerprints are merged before the search, so a group of copies costs as much as one document.
     """
-    return _groups(docs, shingle_words, max_distance).select("row_key.doc_id", "*").drop("row_key")
+    members = scratch.materialize(_fingerprinted(docs.select(row_key(), "text"), shingle_words), "fingerprints")
+    placed = scratch.materialize(_components(members, max_distance), "components")
+    totals = placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("component_size"))
+    named = salted_join(placed.select("fingerprint", "component"), totals, "component")
+    return salted_join(members, named, "fingerprint").select(
+        "row_key.doc_id",
+        "fingerprint",
+        F.col("first.row_key.doc_id").alias("component_id"),
+        "component_size",
+        (F.col("row_key") == F.col("first.row_key")).alias("is_first"),
+    )
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    texts = spread_small_input(docs.select("doc_id", "text"))
-    members = scratch.materialize(texts.select(row_key(), fingerprint(shingle_words)), "fingerprints")
+    return spread_small_input(texts).select("row_key", fingerprint(shingle_words))
+
+
+def _components(members: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component``, and the ``first`` and the ``size`` of its own documents."""
     seniority = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
     merged = members.groupBy("fingerprint").agg(F.min(seniority).alias("first"), F.count("*").alias("size"))
     nodes = scratch.materialize(merged, "distinct-fingerprints")
-
     linked = connected_components(hamming_links(nodes.select("fingerprint"), max_distance))
     placed = nodes.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
-    placed = scratch.materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")), "components")
-    totals = placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("size").alias("component_size"))
-    named = salted_join(placed.select("fingerprint", "component"), totals, "component")
-    return salted_join(members, named, "fingerprint").select(
-        "row_key",
-        "fingerprint",
-        F.col("first.row_key.doc_id").alias("component_id"),
-        "component_size",
-        (F.col("row_key") == F.col("first.row_key")).alias("is_first"),
-    )
+    return placed.withColumn("component", F.coalesce("component", "fingerprint"))
 
 
 def without_near_copies(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """The first row of each group of ``near_duplicate_groups``, with all its columns. A repeated row stays once."""
-    firsts = _groups(docs, shingle_words, max_distance).where("is_first").groupBy("row_key").count()
-    firsts = scratch.materialize(firsts, "first-documents")
-    single, repeated = firsts.where("count = 1"), firsts.where("count > 1")
-    kept = join_facts(docs, single, "left_semi")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(join_facts(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rows = located(docs)
+    key = row_key().withField("locator", F.col("locator")).alias("row_key")
+    members = _fingerprinted(rows.select("doc.doc_id", "doc.text", "locator").select(key, "text"), shingle_words)
+    firsts = _components(members, max_distance).groupBy("component").agg(F.min("first").alias("first"))
+    return chosen(rows, firsts.select("first.row_key.locator")).select("doc.*")
