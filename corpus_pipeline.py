@@ -4,16 +4,23 @@ Each stage takes a session, the documents that the stage before it kept, and the
 labelled tables. All but the last return rows with the columns that they were given, whatever else
 those are called. A null text counts as empty, null ids, languages and sources are values like any
 other, and no documents in give no rows out.
+
+As a program, it keeps the result of every stage, and a second call goes on where the first one stopped.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from waxledger.llm import exact_dedup, packing, simhash, toxicity
-from waxledger.llm.documents import read
+from waxledger.llm.documents import read, shuffles_sized_for
 from waxledger.llm.queries import toxicity_model, training_mixture
+from waxledger.llm.stages import publish_stages
 from waxledger.llm.tokens import Vocabulary
+from waxledger.session import build_session
 from waxledger.sources import scratch
 
 
@@ -57,3 +64,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch.materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages that are not up to date, and print the rows and the place of each result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of tables")
+    parser.add_argument("--output", required=True, help="folder that keeps the result of each stage")
+    parser.add_argument("--redo", action="append", default=[], choices=dict(STAGES), help="run again from this stage")
+    args, spark = parser.parse_args(argv), build_session()
+    with shuffles_sized_for(spark, args.data):
+        for stage, path, rows, was_reused in publish_stages(spark, STAGES, args.data, args.output, args.redo):
+            print(f"{stage:<12} {'reused' if was_reused else 'ran':<6} {rows.count():>14,} rows  {path}", flush=True)
+
+
+if __name__ == "__main__":
+    main()

@@ -6,9 +6,9 @@ import argparse
 from collections.abc import Sequence
 
 from waxledger.llm import queries
-from waxledger.operators.sizing import partitions_for
-from waxledger.session import build_session, unless_set
-from waxledger.sources import files, versions
+from waxledger.llm.documents import shuffles_sized_for
+from waxledger.session import build_session
+from waxledger.sources import versions
 
 COMMANDS = (
     queries.toxicity_scores,
@@ -34,8 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command.add_argument("--data", required=True, help="folder of tables")
         command.add_argument("--output", help="folder in which the result is published as a new version")
     args, spark = parser.parse_args(argv), build_session()
-    n_partitions = partitions_for(spark, files.size_of(spark, args.data))
-    with unless_set(spark, {"spark.sql.shuffle.partitions": str(n_partitions)}):
+    with shuffles_sized_for(spark, args.data):
         rows = args.query(spark, args.data)
         (versions.publish(rows, args.output) if args.output else rows).show(truncate=60)
 

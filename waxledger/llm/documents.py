@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import islice
 
 import pyarrow as pa
@@ -11,6 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from waxledger.operators.sizing import partitions_for
+from waxledger.session import unless_set
+from waxledger.sources import files
+
 ROWS_PER_BATCH = 8192
 
 
@@ -24,6 +29,12 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def shuffles_sized_for(spark: SparkSession, data_dir: str) -> AbstractContextManager:
+    """Within the block, shuffles suit the size of a data folder, unless the session has chosen their partitions."""
+    n_partitions = partitions_for(spark, files.size_of(spark, data_dir))
+    return unless_set(spark, {"spark.sql.shuffle.partitions": str(n_partitions)})
+
+
 def whole_text() -> Column:
     """The column ``text``, with the empty text for null."""
     return F.coalesce("text", F.lit("")).alias("text")
@@ -34,18 +45,14 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("hash")).alias("row_key")
 
 
-def join_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
-    """Join documents with narrow ``facts`` that have one row per ``row_key``.
+def with_fact(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` of ``facts``, which have one row per ``row_key``; it is null where there is no fact.
 
     Facts grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
     """
-    return docs.join(facts.hint("shuffle_hash"), row_key() == facts["row_key"], how)
-
-
-def with_fact(docs: DataFrame, facts: DataFrame, name: str) -> DataFrame:
-    """Add the column ``name`` of ``facts`` to the documents; it is null for those without a fact."""
     docs = docs.drop(name)
-    return join_facts(docs, facts, "left").select(docs["*"], facts[name])
+    joined = docs.join(facts.hint("shuffle_hash"), row_key() == facts["row_key"], "left")
+    return joined.select(docs["*"], facts[name])
 
 
 def arrow_schema(schema: T.StructType | str) -> pa.Schema:
