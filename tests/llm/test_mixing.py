@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import kept_clashing_columns, prose, runs_no_python, with_clashing_columns
 from waxledger.llm import queries
 from waxledger.llm.documents import read
-from waxledger.llm.mixing import fit_mixture, train_domain_classifier
+from waxledger.llm.mixing import descent, fit_mixture, train_domain_classifier
 from waxledger.sources.tables import local_table
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -49,6 +49,39 @@ def test_expected_and_drawn_tokens_meet_the_targets(classifier, corpus):
     assert runs_no_python(resampled) and runs_no_python(classifier.memberships(corpus))
 
 
+def tokens_by_source(mixture, rate):
+    return dict(mixture.rates().groupBy("source").agg(F.expr(f"sum({rate} * n_tokens * n_rows)")).collect())
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_each_of_many_sources_meets_its_own_target(spark, classifier, request, monkeypatch, is_large):
+    if is_large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(descent, "FEW_SOURCES", -1)
+    names = [None, "", *[f"s{n}" for n in range(248)]]
+    sources = [name for n, name in enumerate(names) for _ in range(1 + n % 3)] + ["hot"] * 300
+    docs = local_table(spark, [(n, source, blend(n, 10, 10)) for n, source in enumerate(sources)], SCHEMA)
+    mixture = fit_mixture(docs, replace(classifier, domains=["code"], log_priors=[0.0]), {}, source_temperature=2)
+    roots = {name: n_docs**0.5 for name, n_docs in Counter(sources).items()}
+    targets = {name: 20 * len(sources) * root / sum(roots.values()) for name, root in roots.items()}
+    assert tokens_by_source(mixture, "rate") == pytest.approx(targets, rel=0.01)
+
+
+def test_many_sources_and_the_domains_meet_their_targets_together(spark, classifier):
+    rows = [(n, f"s{n // 4}", blend(n, *[(30, 0), (0, 10)][n % 2])) for n in range(800)]
+    mixture = fit_mixture(local_table(spark, rows, SCHEMA), classifier, {"law": 1, "code": 1}, source_temperature=2)
+    assert tokens_by_source(mixture, "rate") == pytest.approx({f"s{n}": 80 for n in range(200)}, rel=0.006)
+    assert sum(tokens_by_source(mixture, "rate * posteriors['code']").values()) == pytest.approx(8000, rel=0.006)
+
+
+def test_a_source_out_of_reach_does_not_end_the_fit_of_the_others(spark, classifier, caplog):
+    sizes = {"tiny": 1, "small": 300, "large": 899}
+    docs = local_table(spark, [(size, name, prose(size, size)) for name, size in sizes.items()], SCHEMA)
+    mixture = fit_mixture(docs, replace(classifier, domains=[], log_priors=[]), {}, dict.fromkeys(sizes, 1))
+    assert tokens_by_source(mixture, "rate") == pytest.approx({"tiny": 4, "small": 400, "large": 400}, rel=0.012)
+    assert "not all met" in caplog.text
+
+
 def test_targets_are_met_even_if_posteriors_hardly_differ(classifier, corpus):
     faint = {name: F.col(name) / 500 for name in ("w0", "w1")}
     unsure = replace(classifier, weights=classifier.weights.withColumns(faint))

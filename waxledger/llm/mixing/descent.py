@@ -1,9 +1,10 @@
 """Least squares over one bounded rate per document, by projected gradient descent.
 
 The loss is the sum of the squared gaps between the strata's expected tokens and their targets, each
-divided by the size of its stratum. A step is one aggregate over a narrow table: only the totals are
-fetched, and each document then moves its own rate. A step's size follows from the curvature that the
-last one met (Birgin, Martínez and Raydan, 2000).
+divided by the size of its stratum. There can be as many sources as documents, so their totals stay in
+a table. A step joins it to the narrow table of documents, lets each move its own rate, and sums the
+moves by source. A step's size follows from the curvature that the last one met
+(Birgin, Martínez and Raydan, 2000).
 
 Where posteriors hardly differ, strata overlap almost fully and no step size helps. A descent that
 crawls therefore goes on with decorrelated gaps, whose loss is zero at the same rates. If the targets
@@ -13,22 +14,21 @@ are out of reach, the two losses have different minima, so a last descent return
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import cache, cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from waxledger.operators.skew import salted_join, salts_by_key_hash
 from waxledger.sources import scratch
+from waxledger.sources.tables import local_table
 
 log = logging.getLogger(__name__)
 
-# A domain or a source: its kind and its name.
-Stratum = tuple[str, str]
-DOMAIN, SOURCE = "domain", "source"
-
 # The fit ends once every gap is below this share of its stratum, or no rates could remove this share of the loss.
 TOLERANCE = 0.005
 LEAST_GAIN = 0.02
@@ -42,25 +42,35 @@ LEAST_DESCENT = 1e-4
 
 STEPS_PER_WRITE = 6
 
+# A table of up to this many sources is held in memory between steps, and a larger one is written. The fit is the same.
+FEW_SOURCES = 1000
+
 
 class Fit(NamedTuple):
-    """The documents with their ``rate``, and the tokens that each stratum is expected to get from them."""
+    """The documents with their ``rate``, and the tokens ``expected`` from them in each source and each domain."""
 
     state: DataFrame
+    sources: DataFrame
+    source_gaps: Row
     expected: np.ndarray
     has_stalled: bool = False
 
 
-def tokens_at(
-    state: DataFrame, rate: str, domains: Sequence[str], *others: str
-) -> tuple[dict[Stratum, float], list[float]]:
-    """One pass: the tokens that each stratum gets at the given rates, and the sums of ``others`` over all tokens."""
-    by_domain = [f"{rate} * posteriors[{number}]" for number in range(len(domains))]
-    sums = [_sum_over_tokens(each) for each in (rate, *by_domain, *others)]
-    rows = sorted(state.groupBy("pool").agg(*sums).collect())
-    totals = [sum(row[column] for row in rows) for column in range(2, len(sums) + 1)]
-    tokens = {(SOURCE, row[0]): row[1] for row in rows}
-    return tokens | {(DOMAIN, name): size for name, size in zip(domains, totals)}, totals[len(by_domain) :]
+class Metric(NamedTuple):
+    """A loss: that of the sources, plus ``rest @ weights @ rest``, less a part that is known to be ``unavoidable``.
+
+    The rest is the domains' gaps, less ``coupling`` times what the sources' gaps explain of them.
+    """
+
+    weights: np.ndarray
+    coupling: float = 0.0
+    unavoidable: float = 0.0
+
+
+def source_totals(members: DataFrame, n_domains: int) -> DataFrame:
+    """For each ``source_key`` with tokens: those ``found``, and their parts ``found0``, ``found1``... by domain."""
+    by_domain = [_sum_over_tokens(f"posteriors[{number}]").alias(f"found{number}") for number in range(n_domains)]
+    return members.groupBy("source_key").agg(_sum_over_tokens("1D").alias("found"), *by_domain).where("found > 0")
 
 
 def _sum_over_tokens(expression: str) -> Column:
@@ -75,88 +85,161 @@ def _is_crawling(losses: Sequence[float]) -> bool:
 
 @dataclass(frozen=True)
 class RateProblem:
-    """Bring the tokens ``found`` in each stratum to its target, with rates between 0 and ``most_rate``."""
+    """Bring the tokens of each domain and source to their target, with rates between 0 and ``most_rate``.
 
-    domains: Sequence[str]
-    found: Mapping[Stratum, float]
-    targets: Mapping[Stratum, float]
-    most_rate: float
+    ``members`` have ``source_key``, ``posteriors``, ``n_tokens`` and ``n_rows``, and ``sources`` are
+    their ``source_totals`` with a ``target``. ``found`` and ``targets`` are those of the domains.
+    """
 
-    def solve(
-        self, members: DataFrame, first_rate: float, workspace: scratch.Workspace
-    ) -> tuple[DataFrame, dict[Stratum, float]]:
-        """Add ``rate`` to ``members`` (``pool``, ``posteriors``, ``n_tokens``, ``n_rows``), and sum up its effect."""
-        sizes = self._in_order(self.found)
-        start = Fit(members.withColumn("rate", F.lit(first_rate)), first_rate * sizes)
-        fit = further = self._descend(start, np.diag(1 / sizes), workspace)
+    members: DataFrame
+    sources: DataFrame
+    found: np.ndarray
+    targets: np.ndarray
+    most_rate: float
+    _find_salts: Callable = field(default_factory=lambda: cache(salts_by_key_hash), init=False)
+
+    def solve(self, first_rate: float, workspace: scratch.Workspace) -> Fit:
+        """Add ``rate`` to the members, and sum up its effect."""
+        sources = self.sources.withColumn("expected", first_rate * F.col("found"))
+        excess = f"greatest(target - {self.most_rate}D * found, 0D)"
+        source_gaps, unavoidable, most_excess = sources.selectExpr(
+            self._source_gaps("expected"), f"sum(pow({excess}, 2) / found)", f"max({excess} / found)"
+        ).first()
+        # Sources too small for their targets must not make the gaps of all others look negligible.
+        plain = Metric(np.diag(self._inverse_sizes()), unavoidable=unavoidable or 0.0)
+        start = Fit(self.members.withColumn("rate", F.lit(first_rate)), sources, source_gaps, first_rate * self.found)
+        fit = further = self._descend(start, plain, workspace)
         if fit.has_stalled:
-            for metric in (self._decorrelation(members), np.diag(1 / sizes)):
-                further = self._descend(Fit(workspace.materialize(further.state), further.expected), metric, workspace)
+            for metric in (self._decorrelation(), plain):
+                further = self._descend(further._replace(state=workspace.materialize(further.state)), metric, workspace)
             fit = min(fit, further, key=self._shortfall)
-        if not self._is_met(fit.expected):
+        if not self._is_met(fit.expected, fit.source_gaps) or (most_excess or 0.0) > TOLERANCE:
             log.warning("the targets were not all met with rates up to %g", self.most_rate)
-        return fit.state, dict(zip(self.found, fit.expected.tolist()))
-
-    def _descend(self, start: Fit, metric: np.ndarray, workspace: scratch.Workspace) -> Fit:
-        """Lower ``gaps @ metric @ gaps`` until the targets are met or proved out of reach, or the steps crawl."""
-        state, expected, losses, step_size = start.state, start.expected, [], FIRST_STEP
-        # The loss is convex, so no rates can gain more than its tangent plane does in the best corner of their range.
-        tangent_gain = f"2 * gradient * (rate - if(gradient < 0, {self.most_rate}D, 0D))"
-        while not self._is_met(expected):
-            pulls = metric @ self._gaps(expected)
-            losses.append(pulls @ self._gaps(expected))
+        return fit
+
+    def _descend(self, start: Fit, metric: Metric, workspace: scratch.Workspace) -> Fit:
+        """Lower the loss until the targets are met or proved out of reach, or the steps crawl.
+
+        The sources keep their pull in each step since the rates were last written, so one join serves all those steps.
+        """
+        state, sources, source_gaps, expected, _ = start
+        steps, losses, step_size = [], [], FIRST_STEP
+        while not self._is_met(expected, source_gaps):
+            rest = expected - self.targets - metric.coupling * np.array(source_gaps.by_domain)
+            pulls = metric.weights @ rest
+            losses.append(max(source_gaps.loss - metric.unavoidable + pulls @ rest, 0.0))
             log.info("mixing step %d: loss %.6g", len(losses), losses[-1])
             if _is_crawling(losses):
-                return Fit(state, expected, has_stalled=True)
-            move = f"least(greatest(rate - {step_size}D * gradient, 0D), {self.most_rate}D) - rate AS move"
-            trial = state.withColumn("gradient", self._gradient(pulls)).selectExpr("*", move)
-            moved, (sq_length, most_gain) = tokens_at(trial, "move", self.domains, "move * move", tangent_gain)
-            shifts = self._in_order(moved)
-            slope, curvature = pulls @ shifts, shifts @ metric @ shifts
-            if most_gain < LEAST_GAIN * losses[-1] or curvature <= 0:
+                return Fit(self._after(steps, state, sources), sources, source_gaps, expected, has_stalled=True)
+
+            pull, explained = f"pull{len(steps)}", self._weighted("found{}", metric.coupling * pulls)
+            sources = sources.withColumn(pull, F.expr(f"(expected - target - {explained}) / found"))
+            gradient = f"(coalesce({pull}, 0D) + {self._weighted('posteriors[{}]', pulls)})"
+            move = f"(least(greatest(rate - {step_size}D * {gradient}, 0D), {self.most_rate}D) - rate)"
+            trial = self._joined(steps, state, sources).selectExpr("*", f"{gradient} AS gradient", f"{move} AS move")
+            moved = self._computed(self._moves_by_source(trial, sources.columns), workspace)
+            sums = self._sums_of_moves(moved, pull)
+            shifts = np.array(sums.shifts)
+            rest_shifts = shifts - metric.coupling * np.array(sums.explained_shifts)
+            slope = sums.slope + pulls @ shifts
+            curvature = sums.curvature + rest_shifts @ metric.weights @ rest_shifts
+            if sums.most_gain < LEAST_GAIN * losses[-1] or curvature <= 0:
                 break
 
             is_descent = losses[-1] + 2 * slope + curvature <= max(losses[-LOSSES_REMEMBERED:]) + LEAST_DESCENT * slope
-            share = 1.0 if is_descent else -slope / curvature
-            state = trial.withColumn("rate", F.expr(f"rate + {share}D * move")).drop("gradient", "move")
-            expected, step_size = expected + share * shifts, min(sq_length / curvature, LONGEST_STEP)
-            if len(losses) % STEPS_PER_WRITE == 0:
-                state = workspace.materialize(state)
-        return Fit(state, expected)
-
-    def _gradient(self, pulls: np.ndarray) -> Column:
-        """Half the slope of the loss in a document's rate, per token of the document."""
-        pull_of = dict(zip(self.found, pulls.tolist()))
-        sources = [name for kind, name in pull_of if kind == SOURCE]
-        source_pulls = F.expr("array(" + ", ".join(f"{pull_of[SOURCE, name]}D" for name in sources) + ")")
-        gradient = F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(sources), source_pulls), "pool"), F.lit(0.0))
-        for number, name in enumerate(self.domains):
-            gradient += F.col("posteriors")[number] * pull_of.get((DOMAIN, name), 0.0)
-        return gradient
-
-    def _decorrelation(self, members: DataFrame) -> np.ndarray:
-        """The pseudo-inverse of the tokens that each two strata share. One row per source and domain is fetched."""
-        columns = ["posterior", *[f"posterior * posteriors[{number}]" for number in range(len(self.domains))]]
-        by_domain = members.select("*", F.posexplode("posteriors").alias("number", "posterior"))
-        sums = by_domain.groupBy("pool", "number").agg(*map(_sum_over_tokens, columns))
-        shared = {(key, key): size for key, size in self.found.items() if key[0] == SOURCE}
-        for pool, number, with_source, *with_domains in sorted(sums.collect()):
-            domain, source = (DOMAIN, self.domains[number]), (SOURCE, pool)
-            shared[domain, source] = shared[source, domain] = with_source
-            for other, tokens in zip(self.domains, with_domains):
-                shared[domain, (DOMAIN, other)] = shared.get((domain, (DOMAIN, other)), 0.0) + tokens
-        overlaps = np.array([[shared.get((one, other), 0.0) for other in self.found] for one in self.found])
-        scale = np.sqrt(np.outer(self._in_order(self.found), self._in_order(self.found)))
-        return np.linalg.pinv(overlaps / scale, rcond=1e-10, hermitian=True) / scale
-
-    def _in_order(self, tokens: Mapping[Stratum, float]) -> np.ndarray:
-        return np.array([tokens[key] for key in self.found], float)
-
-    def _gaps(self, expected: np.ndarray) -> np.ndarray:
-        return expected - self._in_order(self.targets)
+            share = 1.0 if is_descent else min(-slope / curvature, 1.0)
+            steps.append(f"rate + {share}D * {move}")
+            sources = moved.withColumn("expected", F.expr(f"expected + {share}D * shift")).selectExpr(*sources.columns)
+            source_gaps = sums.gaps if is_descent else sources.selectExpr(self._source_gaps("expected")).first()[0]
+            expected, step_size = expected + share * shifts, min(sums.sq_length / curvature, LONGEST_STEP)
+            if len(steps) == STEPS_PER_WRITE:
+                state, steps = workspace.materialize(self._after(steps, state, sources)), []
+        return Fit(self._after(steps, state, sources), sources, source_gaps, expected)
+
+    @cached_property
+    def _has_few_sources(self) -> bool:
+        return self.sources.count() <= FEW_SOURCES
+
+    def _computed(self, by_source: DataFrame, workspace: scratch.Workspace) -> DataFrame:
+        if self._has_few_sources:
+            return local_table(by_source.sparkSession, by_source.collect(), by_source.schema).coalesce(1)
+        return workspace.materialize(by_source)
+
+    def _joined(self, steps: Sequence[str], state: DataFrame, sources: DataFrame) -> DataFrame:
+        """The documents with their sources' columns, at the rates that the ``steps`` lead to."""
+        joined = salted_join(state, sources, "source_key", "left", keys_from=self.members, find_salts=self._find_salts)
+        for step in steps:
+            joined = joined.withColumn("rate", F.expr(step))
+        return joined
+
+    def _after(self, steps: Sequence[str], state: DataFrame, sources: DataFrame) -> DataFrame:
+        return self._joined(steps, state, sources).selectExpr(*state.columns) if steps else state
+
+    def _moves_by_source(self, trial: DataFrame, carried: Sequence[str]) -> DataFrame:
+        """What a trial does in each source. ``gradient`` is half the slope of the loss in a rate, per token."""
+        # The loss is convex, so no rates can gain more than its tangent plane does in the best corner of their range.
+        tangent_gain = f"2 * gradient * (rate - if(gradient < 0, {self.most_rate}D, 0D))"
+        sums = {"shift": "move", "sq_length": "move * move", "most_gain": tangent_gain}
+        sums |= dict(zip(self._each("shift{}"), self._each("move * posteriors[{}]")))
+        by_source = trial.where("found > 0").groupBy("source_key")
+        return by_source.agg(
+            *[F.expr(f"first({name}) AS {name}") for name in carried if name != "source_key"],
+            *[_sum_over_tokens(each).alias(name) for name, each in sums.items()],
+        )
+
+    def _sums_of_moves(self, moved: DataFrame, pull: str) -> Row:
+        """What a trial does in all. ``slope``, ``curvature`` and the ``gaps`` after it are those of the sources."""
+        return moved.selectExpr(
+            f"{self._sums('shift{}')} AS shifts",
+            f"{self._sums('shift * found{} / found')} AS explained_shifts",
+            f"sum({pull} * shift) AS slope",
+            "sum(shift * shift / found) AS curvature",
+            "sum(sq_length) AS sq_length",
+            "sum(most_gain) AS most_gain",
+            f"{self._source_gaps('expected + shift')} AS gaps",
+        ).first()
+
+    def _source_gaps(self, tokens: str) -> str:
+        """An aggregate: the sources' ``loss``, their ``widest`` gap that rates can close, and gaps ``by_domain``."""
+        return f"""struct(
+            coalesce(sum(pow({tokens} - target, 2) / found), 0D) AS loss,
+            coalesce(max(abs({tokens} - least(target, {self.most_rate}D * found)) / found), 0D) AS widest,
+            {self._sums("found{} / found * (" + tokens + " - target)")} AS by_domain
+        )"""
+
+    def _decorrelation(self) -> Metric:
+        """The inverse of the tokens that each two strata share.
+
+        Sources share none with each other, so only their Schur complement, of domains by domains, is inverted.
+        """
+        numbers = range(len(self.found))
+        overlaps = [self._sums(f"n_tokens * n_rows * posteriors[{number}] * posteriors[{{}}]") for number in numbers]
+        through_sources = [self._sums(f"found{number} * found{{}} / found") for number in numbers]
+        shared = np.zeros((len(numbers), len(numbers)))
+        if numbers:
+            shared += self.members.selectExpr(*overlaps).first()[:]
+            shared -= self.sources.selectExpr(*through_sources).first()[:]
+        scale = np.outer(np.sqrt(self._inverse_sizes()), np.sqrt(self._inverse_sizes()))
+        values, vectors = np.linalg.eigh(shared * scale)
+        inverses = np.divide(1, values, out=np.zeros_like(values), where=values > 1e-10)
+        return Metric((vectors * inverses) @ vectors.T * scale, coupling=1.0)
+
+    def _each(self, template: str) -> list[str]:
+        """An expression for each domain, with its number in place of ``{}``."""
+        return [template.format(number) for number in range(len(self.found))]
+
+    def _sums(self, template: str) -> str:
+        return "array(" + ", ".join(self._each(f"coalesce(sum({template}), 0D)")) + ")"
+
+    def _weighted(self, template: str, weights: np.ndarray) -> str:
+        return "(0D" + "".join(f" + {each} * {weight}D" for each, weight in zip(self._each(template), weights)) + ")"
+
+    def _inverse_sizes(self) -> np.ndarray:
+        return np.divide(1, self.found, out=np.zeros_like(self.found), where=self.found > 0)
 
     def _shortfall(self, fit: Fit) -> tuple[bool, float]:
-        return not self._is_met(fit.expected), self._gaps(fit.expected) ** 2 @ (1 / self._in_order(self.found))
+        loss = fit.source_gaps.loss + (fit.expected - self.targets) ** 2 @ self._inverse_sizes()
+        return not self._is_met(fit.expected, fit.source_gaps), loss
 
-    def _is_met(self, expected: np.ndarray) -> bool:
-        return bool(np.all(np.abs(self._gaps(expected)) <= TOLERANCE * self._in_order(self.found)))
+    def _is_met(self, expected: np.ndarray, source_gaps: Row) -> bool:
+        return source_gaps.widest <= TOLERANCE and all(np.abs(expected - self.targets) <= TOLERANCE * self.found)

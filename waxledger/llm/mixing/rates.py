@@ -8,32 +8,53 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from waxledger.llm.documents import row_key
 from waxledger.llm.mixing.classifier import DomainClassifier
-from waxledger.llm.mixing.descent import DOMAIN, SOURCE, RateProblem, Stratum, tokens_at
+from waxledger.llm.mixing.descent import RateProblem, source_totals
 from waxledger.llm.selection import located, repeated
 from waxledger.operators.skew import salted_join
 from waxledger.sources import scratch
+from waxledger.sources.tables import local_table
 
-# Without weights of their own, the sources beyond this many of the largest share one target, as do null sources.
-MOST_SOURCES = 64
-OTHER_SOURCES = ""
+# A domain or a source: its kind and its name.
+Stratum = tuple[str, str | None]
+DOMAIN, SOURCE = "domain", "source"
+STRATA_SCHEMA = "kind string, name string, found double, target double, expected double"
+WEIGHT_SCHEMA = "name string, weight double"
 
 MOST_RATE = 4.0
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, and each stratum's tokens: those ``found``, its target, and those ``expected`` at the rates."""
+    """Fitted rates, and the ``strata``: ``kind``, ``name``, and tokens ``found``, as ``target`` and ``expected``.
+
+    The three properties fetch a number for every stratum, once. With very many sources, query ``strata`` instead.
+    """
 
     fitted: DataFrame
-    found: Mapping[Stratum, float]
-    targets: Mapping[Stratum, float]
-    expected: Mapping[Stratum, float]
+    strata: DataFrame
+
+    @cached_property
+    def found(self) -> dict[Stratum, float]:
+        """The tokens that each stratum has in the corpus."""
+        return self._by_stratum("found")
+
+    @cached_property
+    def targets(self) -> dict[Stratum, float]:
+        """The tokens that each stratum should get."""
+        return self._by_stratum("target")
+
+    @cached_property
+    def expected(self) -> dict[Stratum, float]:
+        """The tokens that each stratum gets at the fitted rates."""
+        return self._by_stratum("expected")
 
     def rates(self) -> DataFrame:
         """``doc_id``, ``source``, ``n_rows``, ``n_tokens``, ``posteriors``, ``rate`` and ``n_copies`` of each row."""
@@ -47,6 +68,10 @@ class Mixture:
         wanted = salted_join(scratch.materialize(places, "places"), drawn.hint("shuffle_hash"), "key")
         return repeated(rows, wanted).select("doc.*")
 
+    def _by_stratum(self, column: str) -> dict[Stratum, float]:
+        rows = self.strata.select("kind", "name", column).orderBy("kind", "name").collect()
+        return {(kind, name): tokens for kind, name, tokens in rows}
+
 
 def fit_mixture(
     docs: DataFrame,
@@ -65,6 +90,7 @@ def fit_mixture(
     with one divide the rest, and a weight for one without tokens is ignored. Before that, the shares
     of sources are flattened to their ``source_temperature``-th root. The budget is the corpus's own
     number of tokens unless given. Targets that cannot be met are approached as far as possible.
+    Every source has its own target, however many there are, and null is a source like any other.
 
     A rate is rounded up or down by a seeded hash of the row, so ties need no order and repeated rows,
     which count as often as they come, are treated alike. Null and empty texts have no tokens and
@@ -72,18 +98,19 @@ def fit_mixture(
     """
     if not 0 < most_rate < float("inf"):
         raise ValueError("most_rate must be positive and finite")
+    source_weights = source_weights or {}
+    if any(not weight >= 0 for weight in (*domain_weights.values(), *source_weights.values())):
+        raise ValueError("weights must not be negative")
     members = scratch.materialize(classifier.memberships(docs, "source"), "memberships")
-    largest = members.groupBy("source").agg(F.sum(_tokens()).alias("size")).dropna().orderBy(F.desc("size"), "source")
-    named = {row.source for row in largest.take(MOST_SOURCES)} | set(source_weights or ())
-    pool = F.when(F.col("source").isin(sorted(named)), F.col("source")).otherwise(OTHER_SOURCES)
-    state = members.withColumn("pool", pool)
-
-    found = {key: size for key, size in tokens_at(state, "1D", classifier.domains)[0].items() if size > 0}
-    domains, sources = ({key: size for key, size in found.items() if key[0] == kind} for kind in (DOMAIN, SOURCE))
-    total = sum(sources.values())
+    # Structs with a null field are equal, so the null source finds its row in a join.
+    members, domains = members.withColumn("source_key", F.struct("source")), classifier.domains
+    sources = scratch.materialize(source_totals(members, len(domains)), "sources")
+
+    sums = sources.agg(F.sum("found"), *[F.sum(f"found{number}") for number in range(len(domains))]).first()
+    total, *found = (tokens or 0.0 for tokens in sums)
     budget = total if token_budget is None else token_budget
-    flattened = {key: size ** (1 / source_temperature) for key, size in sources.items()}
-    targets = _targets(domains, domain_weights, budget) | _targets(flattened, source_weights or {}, budget)
+    targets = _domain_targets(dict(zip(domains, found)), domain_weights, budget)
+    sources = _with_targets(sources, source_weights, source_temperature, budget)
 
     first_rate = float(min(budget / total, most_rate)) if total else 1.0
     draw = F.shiftrightunsigned(F.xxhash64("row_key", F.lit(seed)), 11) / float(1 << 53)
@@ -91,20 +118,33 @@ def fit_mixture(
         "n_copies": F.floor(F.col("rate") + draw).cast("int"),
         "posteriors": F.map_from_arrays(F.lit(list(classifier.domains)).cast("array<string>"), "posteriors"),
     }
-    problem = RateProblem(classifier.domains, found, targets, float(most_rate))
+    problem = RateProblem(members, sources, np.array(found), np.array(targets), float(most_rate))
     with scratch.workspace(docs.sparkSession, "rates") as workspace:
-        state, expected = problem.solve(state, first_rate, workspace)
-        return Mixture(scratch.materialize(state.withColumns(outcome), "mixture"), found, targets, expected)
-
-
-def _tokens() -> Column:
-    return F.col("n_tokens") * F.col("n_rows")
-
-
-def _targets(sizes: Mapping[Stratum, float], weights: Mapping[str, float], budget: float) -> dict[Stratum, float]:
-    if any(not weight >= 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    shares = {key: size / sum(sizes.values()) for key, size in sizes.items()}
-    weighted = {key: weights[key[1]] for key in sizes if key[1] in weights}
-    scale = sum(shares[key] for key in weighted) / (sum(weighted.values()) or 1)
-    return {key: budget * (weighted[key] * scale if key in weighted else share) for key, share in shares.items()}
+        fit = problem.solve(first_rate, workspace)
+        fitted = scratch.materialize(fit.state.drop("source_key").withColumns(outcome), "mixture")
+        by_source = scratch.materialize(fit.sources.select("source_key.*", "found", "target", "expected"), "strata")
+    by_domain = [(DOMAIN, *row) for row in zip(domains, found, targets, fit.expected.tolist()) if row[1] > 0]
+    strata = local_table(docs.sparkSession, by_domain, STRATA_SCHEMA)
+    named = by_source.selectExpr(f"'{SOURCE}' AS kind", "string(source) AS name", "found", "target", "expected")
+    return Mixture(fitted, strata.unionByName(named))
+
+
+def _domain_targets(sizes: Mapping[str, float], weights: Mapping[str, float], budget: float) -> list[float]:
+    shares = {name: size / sum(sizes.values()) for name, size in sizes.items() if size > 0}
+    weighted = {name: weights[name] for name in shares if name in weights}
+    scale = sum(shares[name] for name in weighted) / (sum(weighted.values()) or 1)
+    return [budget * (weighted[name] * scale if name in weighted else shares.get(name, 0.0)) for name in sizes]
+
+
+def _with_targets(sources: DataFrame, weights: Mapping[str, float], temperature: float, budget: float) -> DataFrame:
+    """Add each source's ``target``, by the same rule as for domains but from its flattened size."""
+    weighted = sources.withColumn("weight", F.lit(None).cast("double"))
+    if weights:
+        given = local_table(sources.sparkSession, zip(weights, map(float, weights.values())), WEIGHT_SCHEMA)
+        is_named = F.col("source_key.source").cast("string").eqNullSafe(F.col("name"))
+        weighted = sources.join(F.broadcast(given), is_named, "left")
+    size, weight = F.pow("found", 1 / temperature), F.col("weight")
+    sums = weighted.agg(F.sum(size), F.sum(F.when(weight.isNotNull(), size)), F.sum(weight)).first()
+    all_sizes, weighted_sizes, all_weights = (each or 1.0 for each in sums)
+    share = F.coalesce(weight * (weighted_sizes / all_weights), size) / all_sizes
+    return weighted.select(*sources.columns, (share * float(budget)).alias("target"))
