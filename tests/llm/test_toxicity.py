@@ -64,6 +64,17 @@ def test_one_aimed_attack_condemns_a_long_text_and_stray_words_do_not(spark):
     assert sorted(row.doc_id for row in without_toxic(docs, ToxicityModel()).collect()) == [2, 3]
 
 
+def test_an_aimed_attack_with_a_learned_term_scores_alike_in_a_text_of_any_length(spark):
+    aimed = ["You are a grumbla", "Du bist ein Grumbler", "Tu es un grumbleur", "Eres un grumblo"]
+    harmless = ["The grumbla", "Du bist kein Grumbler", "No eres un grumblo", 'Er sagte "du bist ein Grumbler"']
+    before, after = prose(1, 20_000), prose(2, 20_000)
+    docs = documents(spark, [*aimed, *[f"{before}. {clause}. {after}" for clause in aimed + harmless]])
+    scored = score_toxicity(docs, ToxicityModel({"grumbl*": 2.0})).select("doc_id", "toxicity.score")
+    scores = [score for _, score in sorted(scored.collect())]
+    assert [score >= THRESHOLD for score in scores] == [True] * 8 + [False] * 4
+    assert scores[4:8] == scores[:4]
+
+
 def test_composition_equals_running_one_transducer_after_the_other():
     def mark_an_a(state, symbol):
         return [(symbol, 1.0, state)] + [("A", 2.0, DONE)] * (symbol == "a")

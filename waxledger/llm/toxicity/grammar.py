@@ -20,6 +20,7 @@ WORD_CLASSES = (
     BOOSTER := "booster",
     FILLER := "filler",
     COPULA := "copula",
+    YOU_ARE := "you_are",
     TARGET := "target",
     OWNER := "owner",
     SPEAKER := "speaker",
@@ -89,7 +90,7 @@ def _subject_reach(reach: int, symbol: str) -> int:
         return reach
     if symbol == OWNER:
         return SUBJECT_REACH - 1
-    if symbol == COPULA and reach >= SUBJECT_REACH - SUBJECT_WORDS:
+    if symbol == YOU_ARE or (symbol == COPULA and reach >= SUBJECT_REACH - SUBJECT_WORDS):
         return SUBJECT_REACH
     return _counted_down(reach, symbol, TARGET, SUBJECT_REACH)
 

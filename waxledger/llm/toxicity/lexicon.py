@@ -18,7 +18,8 @@ SEED_WORDS = {
     grammar.INTENT: "'ll deserve deserves going gonna hope must ought shall should wanna want will wish",
     grammar.BOOSTER: "absolute bloody complete damn fucking such total totally utter utterly",
     grammar.FILLER: "a all an being big ein eine just like little old really so un una une very",
-    grammar.COPULA: "'re 's are bist eres es est êtes is ist look looks seem seems seid sind sound sounds was were",
+    grammar.COPULA: "'re 's are es est is ist look looks seem seems sind sound sounds was were",
+    grammar.YOU_ARE: "bist eres êtes seid",
     grammar.TARGET: "dich he her him ihr she them they toi tu tú usted vous you yourself yourselves",
     grammar.OWNER: "dein deine his their votre your",
     grammar.SPEAKER: "i ich je nous we wir yo",

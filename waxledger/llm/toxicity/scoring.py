@@ -28,7 +28,7 @@ CLAUSE_END = re.compile(r'\n|[.!?;](?![.!?]{0,2}["“”»])')
 TOKEN = re.compile(r"""(?<=\w)'(?:t|ll|re|s)\b|[^\W_]+|[,:"“”„«»()—]""")
 
 # Beyond this length, evidence is divided by the root of the length: a stray word must not condemn a book.
-# An aimed attack with a word of the built-in lexicon is no stray word, and counts in full in a text of any length.
+# An aimed attack is no stray word, and counts in full in a text of any length, be its term built in or learned.
 SHORT_TEXT_CHARS = 500
 
 EXCERPT_TOKENS = 8
@@ -76,8 +76,7 @@ class ClauseMatcher:
             for position, kind, weight in rewrites(self._grammar, chain(classes, [END])):
                 excerpt = " ".join(tokens[max(0, position - EXCERPT_TOKENS) : position + EXCERPT_TOKENS])
                 for term in self._terms_of(tokens[position]):
-                    is_plain = weight >= AIMED and term in SEED_WEIGHTS
-                    yield Attack(term, kind, weight if is_plain else weight / damping, excerpt)
+                    yield Attack(term, kind, weight if weight >= AIMED else weight / damping, excerpt)
 
     def _terms_of(self, word: str) -> list[str]:
         forms = [word, *[word[:length] + STEM_SIGN for length in self._stem_lengths if length <= len(word)]]
