@@ -4,7 +4,7 @@ import pytest
 
 from tests.support.compare import rows_of
 from tests.support.datasets import write_tables
-from tests.support.markup import master_page
+from tests.support.markup import listing_page, master_page
 from waxledger.functions.markup import Markup
 from waxledger.operators import elements
 from waxledger.operators.sizing import MEGABYTE
@@ -54,3 +54,11 @@ def test_a_run_of_large_pages_is_parted_in_batches_of_the_sessions_own_size(spar
     assert rows_of(masters) == [(key, 1, "Name", None, None) for key in range(len(sizes))]
     assert spark.conf.get(BATCH_SETTING) == "48m" and largest("batch") > sum(sizes)
     assert largest("block") < MOST_BYTES
+
+
+def test_a_crawl_reads_listings_and_records_a_few_megabytes_at_a_time(spark, tmp_path, largest):
+    listings = [listing_page(key, f"search{key}", 1, [f"/x/master/{key}"]) for key in range(150)]
+    records = [master_page(1000 + key, key) for key in range(160)]
+    harvested = QUERIES["crawl_and_harvest"](spark, write_tables(tmp_path, crawl_pages=map(padded, listings + records)))
+    assert rows_of(harvested) == [("master", key, 1000 + key, 1) for key in range(150)]
+    assert largest("batch") < MOST_BYTES and largest("block") < MOST_BYTES
