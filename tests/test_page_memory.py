@@ -1,5 +1,7 @@
 """How much html a task holds at once. The pages, some broken on purpose, are made up for the tests."""
 
+import json
+
 import pytest
 
 from tests.support.compare import rows_of
@@ -62,3 +64,11 @@ def test_a_crawl_reads_listings_and_records_a_few_megabytes_at_a_time(spark, tmp
     harvested = QUERIES["crawl_and_harvest"](spark, write_tables(tmp_path, crawl_pages=map(padded, listings + records)))
     assert rows_of(harvested) == [("master", key, 1000 + key, 1) for key in range(150)]
     assert largest("batch") < MOST_BYTES and largest("block") < MOST_BYTES
+
+
+def test_broken_pages_are_repaired_a_few_megabytes_at_a_time(spark, tmp_path, largest):
+    whole = [padded(master_page(key, key)) for key in range(300)]
+    pages = [(*facts, html.removesuffix("</body></html>")) for *facts, html in whole[:200]] + whole[200:]
+    recovered = rows_of(QUERIES["extract_from_broken_markup"](spark, write_tables(tmp_path, crawl_pages=pages)))
+    assert sorted(json.loads(row)["id_master"] for table, row in recovered if table == "master") == list(range(200))
+    assert largest("batch") < MOST_BYTES and largest("block") < MOST_BYTES
