@@ -3,6 +3,7 @@
 import os
 import re
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tests.support.compare import plan_of, rows_of
 from waxledger.operators import dedupe
 from waxledger.queries import QUERIES
-from waxledger.sources import lease, locators
+from waxledger.sources import files, lease, locators
 from waxledger.sources.schemas import ARTISTS
 from waxledger.sources.store import Store
 from waxledger.sources.tables import local_table
@@ -100,3 +101,16 @@ def test_short_writers_take_turns_and_a_killed_one_is_passed_over(spark, tmp_pat
     with ThreadPoolExecutor() as pool:
         list(pool.map(store.insert_absent, [ARTISTS] * 2, [rows] * 2))
     assert rows_of(store.read(ARTISTS)) == [(1, "A")] and left_behind.exists()
+
+
+def test_a_waiting_writer_does_not_seem_to_renew_a_lease(spark, tmp_path, monkeypatch):
+    rival = tmp_path / "_writers" / "rival"
+    rival.parent.mkdir()
+    rival.touch()
+    locate = files.locate
+    watched = Mock(wraps=locate(spark, str(tmp_path))[0])
+    monkeypatch.setattr(files, "locate", lambda *place: (watched, locate(*place)[1]))
+    monkeypatch.setattr(lease, "time", Mock(sleep=lambda seconds: rival.unlink()))
+    with lease.sole_writer(spark, str(tmp_path)):
+        first_try, second_try = [call.args[0].getName() for call in watched.create.call_args_list]
+    assert first_try != second_try and not any(rival.parent.iterdir())

@@ -57,6 +57,8 @@ def sole_writer(spark: SparkSession, folder: str) -> Iterator[None]:
             if any(first_seen.setdefault(name, renewed) != renewed for name, renewed in others.items()):
                 raise FolderBusyError(f"another job is writing to {folder}")
             time.sleep(random.uniform(0, RENEWAL_SECONDS / 4))
+            # Under the same name, another waiting writer would take the next try for a renewal.
+            _, own = files.locate(spark, f"{folder}/_writers/{uuid.uuid4().hex}")
             announce()
         with ThreadPoolExecutor(1) as pool:
             renewing = pool.submit(keep_fresh)
